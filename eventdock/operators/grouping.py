@@ -1,0 +1,79 @@
+"""Grouping that stays even when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import Literal, NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventdock.workspace import cut_lineage
+
+SALTS = 1024
+
+# This many rows of a few numbers each make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+class Fold(NamedTuple):
+    """An aggregate whose partial results combine by the same function."""
+
+    function: Literal["sum", "min", "max"]
+    value: str
+
+    def __str__(self) -> str:
+        return f"{self.function}({self.value})"
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Group by ``keys`` and compute ``measures``, all given as SQL such as ``count(*) AS n``."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def roll_up(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Like :func:`summarize`, with subtotals for each prefix of the key columns."""
+    return rows.rollup(*keys).agg(*map(F.expr, measures))
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of the parts, with null in the columns that a part lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """Line up summaries that have one row per key, like a full outer join in a single shuffle."""
+    rows = stacked(*summaries)
+    measures = [f"max({name}) AS {name}" for name in rows.columns if name not in keys]
+    return summarize(rows, keys, *measures)
+
+
+def salt(spread_by: str) -> str:
+    """Pick one of ``SALTS`` shares from a row's values, so that a retried task picks the same."""
+    return f"pmod(xxhash64({spread_by}), {SALTS})"
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Fold
+) -> DataFrame:
+    """Add aggregates of each row's whole group, as a window over ``keys`` would.
+
+    A window sends a whole group to one task. Here a group is salted by ``spread_by``, which should
+    vary within it, and only its at most ``SALTS`` partial results meet. Keys must not be null.
+    """
+    shares = [*keys, "_salt"]
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    salted = rows.selectExpr("*", f"{salt(spread_by)} AS _salt")
+    partial = summarize(salted, shares, *(f"{fold} AS {name}" for name, fold in totals.items()))
+    whole = partial.selectExpr(
+        *shares, *(f"{fold.function}({name}) {group} AS {name}" for name, fold in totals.items())
+    )
+    return salted.join(whole, shares).selectExpr(*rows.columns, *totals)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute rows of fixed width once, and mark them for broadcast if a count shows them few.
+
+    Spark would also find that out, but only after it has begun to shuffle the join's other side.
+    """
+    stored = cut_lineage(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

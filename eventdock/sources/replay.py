@@ -1,0 +1,79 @@
+"""Play archived rows or files back as a stream, in the order in which they once arrived.
+
+The archive is cut into waves by arrival time and written out by the executors. Each wave then moves
+into the watched folder whole, so it becomes one micro-batch however many files it has. That takes a
+file system that renames folders atomically, such as HDFS or any POSIX one.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventdock.sources.folder import Folder
+from eventdock.sources.landing import restore_landing, stream_landing
+
+WAVES = 3
+
+
+class Replay:
+    """Waves that wait under ``path`` to land in the folder that :meth:`stream` watches."""
+
+    def __init__(self, spark: SparkSession, path: str, watch: Callable[[str], DataFrame]):
+        self._folder = Folder(spark, path)
+        self._folder.create("watched")
+        self._watch = watch
+        self.watched = f"{self._folder.path}/watched"
+        names = self._folder.names("waiting/wave=*")
+        self.waiting = sorted(int(name.removeprefix("wave=")) for name in names)
+
+    def stream(self) -> DataFrame:
+        """A new stream of all that has landed, and all that lands from now on."""
+        return self._watch(self.watched)
+
+    def land_next(self) -> None:
+        """Move the earliest waiting wave into the watched folder."""
+        wave = self.waiting.pop(0)
+        self._folder.move(f"waiting/wave={wave}", f"watched/{wave}")
+
+    def play(self, drain: Callable[[], None], waves: int | None = None) -> None:
+        """Land the waiting waves, or the next few, and call ``drain`` after each."""
+        for _ in self.waiting[:waves]:
+            self.land_next()
+            drain()
+
+
+def even_cuts(rows: DataFrame, arrival: str = "landed_at", waves: int = WAVES) -> list[int]:
+    """Instants, in microseconds, that cut the rows into waves of about equal size."""
+    if waves < 2:
+        return []
+    shares = ", ".join(f"{wave / waves}D" for wave in range(1, waves))
+    (cuts,) = rows.selectExpr(
+        f"percentile_approx(unix_micros({arrival}), array({shares}), {100 * waves})"
+    ).first()
+    return cuts or []
+
+
+def replay_rows(
+    rows: DataFrame, path: str, arrival: str = "landed_at", cuts: Sequence[int] | None = None
+) -> Replay:
+    """Replay a table as a stream of Parquet files. Wave ``n`` starts at the ``n``-th cut."""
+    spark = rows.sparkSession
+    waves = rows.selectExpr("*", f"{_wave(rows, arrival, cuts)} AS wave")
+    waves.write.partitionBy("wave").parquet(f"{path}/waiting")
+
+    def watch(folder: str) -> DataFrame:
+        return spark.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+    return Replay(spark, path, watch)
+
+
+def replay_files(files: DataFrame, path: str, cuts: Sequence[int] | None = None) -> Replay:
+    """Replay an archived landing folder as its original CSV files."""
+    spark = files.sparkSession
+    restore_landing(files, f"{path}/waiting", f"concat('wave=', {_wave(files, 'landed_at', cuts)})")
+    return Replay(spark, path, lambda folder: stream_landing(spark, folder))
+
+
+def _wave(rows: DataFrame, arrival: str, cuts: Sequence[int] | None) -> str:
+    cuts = even_cuts(rows, arrival) if cuts is None else cuts
+    return " + ".join(f"int(unix_micros({arrival}) >= {cut})" for cut in cuts) or "0"
