@@ -105,7 +105,7 @@ def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = AbandonedVisits(spark, f"{run}/visits")
     with tracker.follow(replay.stream(), f"{run}/checkpoint", BACK_TO_BACK) as job:
         replay.play(job.drain)
-    return tracker.abandoned.read()
+    return tracker.read()
 
 
 STREAM_ABANDONED_VISITS_SQL = f"""

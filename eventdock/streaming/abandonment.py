@@ -45,6 +45,10 @@ class AbandonedVisits:
         query = write_batches(events, self._update, checkpoint_dir, trigger_seconds)
         return Running(self.spark, visits=query)
 
+    def read(self) -> DataFrame:
+        """The visits without a purchase that ended over 30 minutes before the newest event."""
+        return self.abandoned.read()
+
     def _update(self, events: DataFrame, batch: Batch) -> None:
         reach = slot_number(shifted("min(event_time)", -VISIT_GAP), DAY)
         (first_day,) = events.selectExpr(reach).first()

@@ -1,7 +1,10 @@
 """Watch a running load: sample its progress and its landing folder, and flag trouble."""
 
 import json
+import logging
+import math
 import time
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,10 @@ from eventdock.sources.folder import Folder
 from eventdock.sources.landing import list_landing
 from eventdock.streaming.queries import Running
 
+logger = logging.getLogger(__name__)
+
+ALARMS = ("backlog_growing", "throughput_falling", "trigger_overrun", "quarantine_stalled")
+
 # Throughput is falling when it is under this share of its mean over the last few samples.
 FALLING_SHARE = 0.5
 RECENT_SAMPLES = 6
@@ -20,7 +27,7 @@ RECENT_SAMPLES = 6
 STALL_TRIGGERS = 3
 
 _INTAKE = "intake"
-_SAMPLE_SCHEMA = (
+SAMPLE_SCHEMA = (
     "run_id string, sample_no bigint, sampled_at double, files_landed bigint, "
     "backlog_files bigint, batches bigint, records_read bigint, busy_sec double, "
     "longest_batch_sec double, quarantine_backlog_files bigint, quarantine_waiting_sec double, "
@@ -72,6 +79,7 @@ class LoadMonitor:
     """Samples a load that was started on a :func:`metered` feed, into a folder of JSON lines."""
 
     def __init__(self, load: Running, input_dir: str, health_dir: str):
+        self._load = load
         self._spark = load.spark
         self._input_dir = input_dir
         self._log = Folder(load.spark, health_dir)
@@ -81,8 +89,21 @@ class LoadMonitor:
         self._quarantine_moved = time.time()
         self._samples = 0
 
-    def sample(self) -> None:
-        """Record the backlog now, and the work done since the previous sample."""
+    def watch(self, seconds: float = 0, trigger_seconds: float = TRIGGER_SECONDS) -> None:
+        """Sample once per trigger and log a warning on trouble, for ``seconds`` or to the end."""
+        deadline = time.monotonic() + (seconds or math.inf)
+        recent = deque(maxlen=RECENT_SAMPLES + 1)
+        running = True
+        while running and (left := deadline - time.monotonic()) > 0:
+            running = self._load.wait(min(trigger_seconds, left))
+            recent.append(self.sample())
+            health = assess(read_samples(self._spark, *recent), trigger_seconds)
+            latest = health.where(f"sample_no = {self._samples}").first()
+            if alarms := [name for name in ALARMS if latest[name]]:
+                logger.warning("%s with %d files waiting", ", ".join(alarms), latest.backlog_files)
+
+    def sample(self) -> str:
+        """Record the backlog now and the work done since the last sample. Returns the file."""
         records_before = self._table.records
         durations = self._table.catch_up()
         quarantine_batches = self._quarantine.catch_up()
@@ -114,12 +135,14 @@ class LoadMonitor:
             "quarantine_waiting_sec": now - self._quarantine_moved,
             "quarantine_active": self._quarantine.query.isActive,
         }
-        self._log.publish_text(f"{run_id}.{self._samples:09d}.jsonl", json.dumps(sample) + "\n")
+        name = f"{run_id}.{self._samples:09d}.jsonl"
+        self._log.publish_text(name, json.dumps(sample) + "\n")
+        return f"{self._log.path}/{name}"
 
 
-def read_samples(spark: SparkSession, health_dir: str) -> DataFrame:
-    """The samples that monitors have written to a folder."""
-    return spark.read.schema(_SAMPLE_SCHEMA).json(health_dir)
+def read_samples(spark: SparkSession, *paths: str) -> DataFrame:
+    """The samples in a monitor's folder, or in some of its files."""
+    return spark.read.schema(SAMPLE_SCHEMA).json(list(paths))
 
 
 def assess(samples: DataFrame, trigger_seconds: float = TRIGGER_SECONDS) -> DataFrame:

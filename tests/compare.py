@@ -1,7 +1,9 @@
 """Comparison of Spark results with DuckDB statements and with plain Python values."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +32,13 @@ def records_of(result: DataFrame | pa.Table) -> list[dict]:
     return [dict(zip(result.schema.names, row)) for row in rows_of(result)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal columns, types and rows, in any order. Doubles may differ by rounding."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
