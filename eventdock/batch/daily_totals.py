@@ -1,10 +1,10 @@
 """Sales per day and product, kept current by merging in each load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import EVENT_DATE, SALES, SUMMED_SALES
+from eventdock.functions.measures import event_date, sales, summed_sales
 from eventdock.functions.money import TOTAL_TYPE
-from eventdock.operators.grouping import summarize
 from eventdock.sources.parquet_table import ParquetTable
 from eventdock.sources.target import Batch
 
@@ -20,23 +20,25 @@ class DailyTotals(ParquetTable):
     FIELDS = ("event_id", "event_time", "event_type", "product_id", "total_amount")
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, "event_date", sort_by=["product_id"])
+        super().__init__(spark, path, _SCHEMA, F.col("event_date"), sort_by=["product_id"])
 
     def build(self, events: DataFrame) -> None:
         """Compute all totals afresh from the event table."""
         self.create()
-        self.write(_totals(events, new_events="0L"), replacing=self.folders())
+        self.write(_totals(events, new_events=F.lit(0).cast("bigint")), replacing=self.folders())
 
     def add(self, new_events: DataFrame, load: Batch) -> None:
         """Count a load's new events under their own dates. The same load counts only once."""
-        self.merge(_totals(new_events, new_events="count(*)"), _added_up, load)
+        self.merge(_totals(new_events, new_events=F.count("*")), _added_up, load)
 
 
-def _totals(events: DataFrame, new_events: str) -> DataFrame:
-    keys = [f"{EVENT_DATE} AS event_date", "product_id"]
-    return summarize(events, keys, *SALES, f"{new_events} AS new_events")
+def _totals(events: DataFrame, new_events: Column) -> DataFrame:
+    return events.groupBy(event_date(), "product_id").agg(*sales(), new_events.alias("new_events"))
 
 
 def _added_up(old: DataFrame, new: DataFrame) -> DataFrame:
-    keys = ["event_date", "product_id"]
-    return summarize(old.unionByName(new), keys, *SUMMED_SALES, "sum(new_events) AS new_events")
+    return (
+        old.unionByName(new)
+        .groupBy("event_date", "product_id")
+        .agg(*summed_sales(), F.sum("new_events").alias("new_events"))
+    )

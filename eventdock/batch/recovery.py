@@ -4,34 +4,29 @@ import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import IS_PURCHASE
-from eventdock.operators.acceptance import candidates
-from eventdock.operators.cleaning import (
-    replace_columns,
-    stamp_ingest,
-    this_moment,
-    zero_view_amount,
-)
-from eventdock.operators.dedup import first_copies
-from eventdock.operators.quality import DEFAULT_RULES, Rule, label, valid_rows
+from eventdock.batch.backfill import load_once
+from eventdock.functions.measures import is_purchase
+from eventdock.operators.cleaning import zero_view_amount
+from eventdock.operators.quality import Rule
 from eventdock.schema import EVENT_FIELDS
 from eventdock.sources.event_table import EventTable
-from eventdock.sources.quarantine import append_rejected
 
 
 def repair(rejected: DataFrame, products: DataFrame) -> DataFrame:
     """Fix the faults that have one safe answer: a type's case, a missing price, a missing total."""
-    list_prices = products.selectExpr("product_id", "double(price) AS list_price")
+    list_prices = products.select("product_id", F.col("price").cast("double").alias("list_price"))
     # lower() would also fold letters of other scripts, some of them into ASCII.
-    lower_type = f"translate(event_type, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    priced = replace_columns(
-        rejected.join(list_prices, "product_id", "left"),
-        {"event_type": lower_type, "price": "coalesce(price, list_price)"},
+    lower_type = F.translate("event_type", string.ascii_uppercase, string.ascii_lowercase)
+    amount_due = F.when(is_purchase(), F.col("price") * F.col("quantity"))
+    return (
+        rejected.join(list_prices, "product_id", "left")
+        .withColumns({"event_type": lower_type, "price": F.coalesce("price", "list_price")})
+        .transform(zero_view_amount)
+        .withColumn("total_amount", F.coalesce("total_amount", amount_due))
+        .select(*rejected.columns)
     )
-    amount = f"coalesce(total_amount, if({IS_PURCHASE}, price * quantity, NULL))"
-    repaired = replace_columns(zero_view_amount(priced), {"total_amount": amount})
-    return repaired.selectExpr(*rejected.columns)
 
 
 def recover(
@@ -39,14 +34,12 @@ def recover(
     products: DataFrame,
     table: EventTable,
     quarantine_dir: str,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Sequence[Rule] | None = None,
 ) -> DataFrame:
     """Repair quarantined rows, validate them again, and return the events added to the table.
 
     Of several copies, the one quarantined first wins. Rows that still fail go to ``quarantine_dir``
     with their new reason.
     """
-    deliveries = rejected.selectExpr(*EVENT_FIELDS, "ingest_time AS landed_at")
-    labelled = label(stamp_ingest(repair(deliveries, products), this_moment()), rules)
-    append_rejected(labelled, quarantine_dir)
-    return table.insert_new(first_copies(candidates(valid_rows(labelled))))
+    deliveries = rejected.select(*EVENT_FIELDS, F.col("ingest_time").alias("landed_at"))
+    return load_once(repair(deliveries, products), table, quarantine_dir, rules)

@@ -1,5 +1,5 @@
-"""Scalar and aggregate expressions.
+"""Column expressions. None depends on the session's time zone or ANSI mode."""
 
-Each function takes Spark SQL text and returns Spark SQL text, for use in ``selectExpr``,
-``where`` or ``functions.expr``. None depends on the session's time zone or ANSI mode.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

@@ -7,40 +7,42 @@ same whatever the partitioning, and when a task is run again.
 from collections.abc import Mapping
 from itertools import accumulate
 
-from eventdock.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from eventdock.functions import ColumnOrName
+from eventdock.functions.logic import first_match
 
-def draw(seed: int, purpose: str, identity: str) -> str:
+DEFAULT_SEED = 42
+
+
+def draw(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     """64 random bits. Draws for different purposes are independent."""
-    return f"xxhash64({seed}L, {literal(purpose)}, {identity})"
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(purpose), *identity)
 
 
-def uniform_integer(bits: str, low: int, high: int) -> str:
+def uniform_integer(bits: Column, low: int, high: int) -> Column:
     """A whole number from ``low`` to ``high``, both included."""
-    return f"({low} + pmod({bits}, {high - low + 1}))"
+    return F.pmod(bits, high - low + 1) + low
 
 
-def uniform_share(bits: str) -> str:
+def uniform_share(bits: Column) -> Column:
     """A number strictly between 0 and 1."""
-    return f"((shiftrightunsigned({bits}, 12) + 0.5D) / {2**52})"
+    return (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
 
 
-def weighted_choice(bits: str, weights: Mapping[str, int]) -> str:
-    """One of the SQL values in ``weights``, as often as its whole-number weight says."""
+def weighted_choice(bits: Column, weights: Mapping[str, int] | Mapping[int, int]) -> Column:
+    """One of the keys of ``weights``, as often as its whole-number weight says."""
     ticket = uniform_integer(bits, 1, sum(weights.values()))
-    limits = zip(weights, accumulate(weights.values()))
-    branches = " ".join(f"WHEN {ticket} <= {limit} THEN {value}" for value, limit in limits)
-    return f"CASE {branches} END"
+    limits = accumulate(weights.values())
+    return first_match((ticket <= limit, value) for value, limit in zip(weights, limits))
 
 
-def unique_uuid(seed: int, purpose: str, number: str) -> str:
+def unique_uuid(seed: int, number: Column) -> Column:
     """A version 4 UUID that differs for every bigint ``number``.
 
     The hash of a single bigint is one-to-one, and all its 16 hex digits are in the result.
     """
-    head, tail = (
-        f"lower(lpad(hex({draw(seed, f'{purpose} {half}', number)}), 16, '0'))"
-        for half in ("head", "tail")
-    )
-    layout = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
-    return f"regexp_replace(concat({head}, {tail}), '{layout}', '$1-$2-4$3-8$4-$5')"
+    halves = (F.lpad(F.hex(draw(seed, half, number)), 16, "0") for half in ("id head", "id tail"))
+    digits = F.lower(F.concat(*halves))
+    return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-4$3-8$4-$5")

@@ -1,30 +1,82 @@
 """Business definitions that several jobs share, over the columns of the event table."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from eventdock.functions.money import total
 from eventdock.functions.times import seconds_between, utc_date, whole_seconds_between
 from eventdock.schema import UNKNOWN_SESSION
 
-IS_VIEW = "event_type = 'view'"
-IS_PURCHASE = "event_type = 'purchase'"
-HAS_SESSION = f"session_id != '{UNKNOWN_SESSION}'"
 
-EVENT_DATE = utc_date("event_time")
+def is_view() -> Column:
+    """True for events of exactly the type ``view``."""
+    return F.col("event_type") == "view"
+
+
+def is_purchase() -> Column:
+    """True for events of exactly the type ``purchase``."""
+    return F.col("event_type") == "purchase"
+
+
+def has_session() -> Column:
+    """False for events whose producer sent the placeholder instead of a session id."""
+    return F.col("session_id") != UNKNOWN_SESSION
+
+
+def event_date() -> Column:
+    """The UTC date on which an event happened, named ``event_date``."""
+    return utc_date("event_time").alias("event_date")
+
+
+def plain_category() -> Column:
+    """The category without the case and outer spaces in which producers' copies differ."""
+    return F.lower(F.trim("category"))
+
+
+def producer() -> Column:
+    """The producer run that delivered a row of a feed: its file's top ``folder``."""
+    return F.substring_index("file_name", "/", 1).alias("folder")
+
+
+def latency() -> Column:
+    """Seconds from event to ingest with their fraction, as audits report them."""
+    return seconds_between("event_time", "ingest_time")
+
+
+def batch_latency() -> Column:
+    """Seconds from event to ingest as loaders log them, with both clocks cut to seconds first."""
+    return whole_seconds_between("event_time", "ingest_time")
+
+
+def latency_figures() -> list[Column]:
+    """The aggregates ``avg_latency_sec`` and ``max_latency_sec``."""
+    return [F.avg(latency()).alias("avg_latency_sec"), F.max(latency()).alias("max_latency_sec")]
+
+
+def views() -> Column:
+    """The aggregate ``views``."""
+    return F.count_if(is_view()).alias("views")
+
+
+def purchases() -> Column:
+    """The aggregate ``purchases``."""
+    return F.count_if(is_purchase()).alias("purchases")
+
+
+def revenue() -> Column:
+    """The aggregate ``revenue``: what the purchases came to."""
+    return total(F.when(is_purchase(), F.col("total_amount"))).alias("revenue")
 
-# Producers' copies of a category differ in case and outer spaces.
-PLAIN_CATEGORY = "lower(trim(category))"
 
-# Audits keep the fractions of a second. The loaders' metrics cut both clocks to seconds first.
-LATENCY = seconds_between("event_time", "ingest_time")
-BATCH_LATENCY = whole_seconds_between("event_time", "ingest_time")
+def sales() -> list[Column]:
+    """``views``, ``purchases`` and ``revenue`` of a group of events."""
+    return [views(), purchases(), revenue()]
 
-VIEWS = f"count_if({IS_VIEW}) AS views"
-PURCHASES = f"count_if({IS_PURCHASE}) AS purchases"
-REVENUE = f"{total('total_amount', where=IS_PURCHASE)} AS revenue"
 
-# The sales figures of a group of events, and the same figures added up from finer groups.
-SALES = (VIEWS, PURCHASES, REVENUE)
-SUMMED_SALES = (
-    "sum(views) AS views",
-    "sum(purchases) AS purchases",
-    f"{total('revenue')} AS revenue",
-)
+def summed_sales() -> list[Column]:
+    """The figures of :func:`sales`, added up from finer groups."""
+    return [
+        F.sum("views").alias("views"),
+        F.sum("purchases").alias("purchases"),
+        total("revenue").alias("revenue"),
+    ]

@@ -1,19 +1,23 @@
 """Money is validated as double, and stored and totalled as decimal."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventdock.functions import ColumnOrName
+
 TOTAL_TYPE = "decimal(22,2)"
 
 
-def parse_money(text: str, keep_sign: bool = False) -> str:
+def parse_money(text: ColumnOrName, keep_sign: bool = False) -> Column:
     """Read the digits and dots of ``text`` as a double, or null if they form no number.
 
     That sheds currency signs and thousands separators, but also exponents, decimal commas and,
     unless ``keep_sign`` is set, the minus.
     """
     unwanted = "[^0-9.-]" if keep_sign else "[^0-9.]"
-    return f"try_cast(regexp_replace({text}, '{unwanted}', '') AS double)"
+    return F.regexp_replace(text, unwanted, "").try_cast("double")
 
 
-def total(amount: str, where: str | None = None) -> str:
-    """Sum money exactly, giving 0 for no rows."""
-    addend = f"if({where}, {amount}, NULL)" if where else amount
-    return f"cast(coalesce(sum({addend}), 0) AS {TOTAL_TYPE})"
+def total(amount: ColumnOrName) -> Column:
+    """Sum money exactly, giving 0 where there is none."""
+    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)

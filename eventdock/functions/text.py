@@ -1,31 +1,31 @@
 """Text handling. White space and digits mean their ASCII forms throughout."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(value: str) -> str:
-    """Quote a Python string as a Spark SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from eventdock.functions import ColumnOrName
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """True where the whole of ``text`` fits a Java regular expression."""
-    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def strip_whitespace(text: str) -> str:
+def strip_whitespace(text: ColumnOrName) -> Column:
     """Remove all white space, inner too."""
-    return rf"regexp_replace({text}, r'\s+', '')"
+    return F.regexp_replace(text, r"\s+", "")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column) -> Column:
     """True for text that is empty or nothing but white space."""
     return matches(text, r"\s*")
 
 
-def single_line(text: str) -> str:
+def single_line(text: ColumnOrName) -> Column:
     """Turn each CR or LF into a space."""
-    return rf"regexp_replace({text}, r'[\r\n]', ' ')"
+    return F.regexp_replace(text, r"[\r\n]", " ")
 
 
-def parse_integer(text: str, kind: str) -> str:
+def parse_integer(text: Column, kind: str) -> Column:
     """Read an optional sign and digits as type ``kind``. Other text, or overflow, gives null."""
-    return f"if({matches(text, '[+-]?[0-9]+')}, try_cast({text} AS {kind}), NULL)"
+    return F.when(matches(text, "[+-]?[0-9]+"), text.try_cast(kind))

@@ -2,6 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventdock.functions import ColumnOrName
 from eventdock.functions.text import matches
 
 MINUTE = 60
@@ -22,74 +26,78 @@ def epoch_micros(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(microseconds=1)
 
 
-def instant_literal(moment: datetime) -> str:
-    """A Python time with a zone, as an SQL constant."""
-    return f"timestamp_micros({epoch_micros(moment)})"
+def instant_literal(moment: datetime) -> Column:
+    """A Python time with a zone, as a constant column."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: ColumnOrName) -> Column:
     """Read a producer's time: a date, with or without clock time and zone. No zone means UTC.
 
     Other text and impossible dates give null. The shape is checked first, since a bare cast would
     also accept a lone year, or a clock time that it dates today.
     """
-    text = f"trim({text})"
-    return f"""try_cast(CASE
-        WHEN {matches(text, _DATE_AND_CLOCK + _ZONE)} THEN {text}
-        WHEN {matches(text, _DATE_AND_CLOCK)} THEN concat({text}, 'Z')
-        WHEN {matches(text, _DATE)} THEN concat({text}, 'T00:00:00Z')
-    END AS timestamp)"""
+    text = F.trim(text)
+    return (
+        F.when(matches(text, _DATE_AND_CLOCK + _ZONE), text)
+        .when(matches(text, _DATE_AND_CLOCK), F.concat(text, F.lit("Z")))
+        .when(matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
+        .try_cast("timestamp")
+    )
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time that names its zone. Anything else gives null."""
-    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)(?!:)', '$1:00')"
-    return f"if({matches(text, _ISO_INSTANT)}, try_cast({with_seconds} AS timestamp), NULL)"
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(matches(text, _ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
-def format_instant(instant: str) -> str:
+def format_instant(instant: ColumnOrName) -> Column:
     """Write an instant like ``2025-03-04T05:06:07.080000+00:00``, leaving out a zero fraction."""
-    clock = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-    micros = f"nullif(pmod(unix_micros({instant}), {MICROS_PER_SECOND}), 0)"
-    fraction = f"coalesce(concat('.', lpad(string({micros}), 6, '0')), '')"
-    return f"concat(replace(string({clock}), ' ', 'T'), {fraction}, '+00:00')"
+    utc_epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    clock = F.timestamp_add("SECOND", F.unix_seconds(instant), utc_epoch).cast("string")
+    micros = F.pmod(F.unix_micros(instant), MICROS_PER_SECOND)
+    digits = F.lpad(micros.cast("string"), 6, "0")
+    fraction = F.when(micros > 0, F.concat(F.lit("."), digits)).otherwise("")
+    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), fraction, F.lit("+00:00"))
 
 
-def slot_number(instant: str, seconds: int) -> str:
+def slot_number(instant: ColumnOrName, seconds: int) -> Column:
     """Number the epoch-aligned slot of the given length that holds an instant."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
-def slot_start(instant: str, seconds: int) -> str:
+def slot_start(instant: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned slot that holds an instant."""
-    return f"timestamp_seconds({slot_number(instant, seconds)} * {seconds})"
+    return F.timestamp_seconds(slot_number(instant, seconds) * seconds)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int({slot_number(instant, DAY)}))"
+    return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))
 
 
-def utc_week(instant: str) -> str:
+def utc_week(instant: ColumnOrName) -> Column:
     """The Monday of an instant's UTC week."""
-    return f"trunc({utc_date(instant)}, 'week')"
+    return F.trunc(utc_date(instant), "week")
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact time from ``start`` to ``end``, negative if ``end`` comes first."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from ``start`` to ``end`` in fractional seconds."""
-    return f"({micros_between(start, end)} / {MICROS_PER_SECOND})"
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
-def whole_seconds_between(start: str, end: str) -> str:
+def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from ``start`` to ``end`` after cutting each to whole seconds."""
-    return f"(unix_seconds({end}) - unix_seconds({start}))"
+    return F.unix_seconds(end) - F.unix_seconds(start)
 
 
-def shifted(instant: str, seconds: str | int) -> str:
+def shifted(instant: ColumnOrName, seconds: Column | int) -> Column:
     """Move an instant by a signed number of seconds."""
-    return f"timestamp_micros(unix_micros({instant}) + bigint({seconds}) * {MICROS_PER_SECOND})"
+    micros = F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
+    return F.timestamp_micros(F.unix_micros(instant) + micros)

@@ -9,10 +9,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import IS_PURCHASE, IS_VIEW, PLAIN_CATEGORY
+from eventdock.functions.measures import is_purchase, is_view, plain_category
 from eventdock.functions.times import shifted, slot_number
-from eventdock.operators.grouping import summarize
+from eventdock.operators.combining import stacked
 from eventdock.schema import CONVERSION_SECONDS
 from eventdock.workspace import cut_lineage
 
@@ -22,6 +23,7 @@ MAX_ITERATIONS = 20
 # Each weight has a normal prior around 0 with this standard deviation, in log odds.
 WEIGHT_PRIOR = 0.4
 
+_FEATURES = ["product", "shelf", "account"]
 _MATCH = ["user_id", "session_id", "product_id", "slot"]
 
 
@@ -31,36 +33,40 @@ def label_views(events: DataFrame) -> DataFrame:
     Time is cut into slots of that length. Only the last purchase of a view's own slot and the first
     of the next can decide, so each view is joined to one row, however many purchases follow it.
     """
-    slot = slot_number("event_time", CONVERSION_SECONDS)
-    purchases = summarize(
-        events.where(IS_PURCHASE).selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot"),
-        _MATCH,
-        f"max(if(slot = {slot}, event_time, NULL)) AS last_here",
-        f"min(if(slot < {slot}, event_time, NULL)) AS first_after",
+    time, own_slot = F.col("event_time"), slot_number("event_time", CONVERSION_SECONDS)
+    nearest_purchases = (
+        events.where(is_purchase())
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+        .groupBy(*_MATCH)
+        .agg(
+            F.max(F.when(F.col("slot") == own_slot, time)).alias("last_here"),
+            F.min(F.when(F.col("slot") < own_slot, time)).alias("first_after"),
+        )
     )
-    in_time = f"last_here >= event_time OR first_after <= {shifted('event_time', CONVERSION_SECONDS)}"
+    deadline = shifted(time, CONVERSION_SECONDS)
+    in_time = (F.col("last_here") >= time) | (F.col("first_after") <= deadline)
     return (
-        events.where(IS_VIEW)
-        .selectExpr("*", f"{slot} AS slot")
-        .join(purchases, _MATCH, "left")
-        .selectExpr(*events.columns, f"({in_time}) IS TRUE AS converted")
+        events.where(is_view())
+        .withColumn("slot", own_slot)
+        .join(nearest_purchases, _MATCH, "left")
+        .select(*events.columns, F.coalesce(in_time, F.lit(False)).alias("converted"))
     )
 
 
 def train(events: DataFrame) -> PipelineModel:
     """Fit the model to the views among ``events``, judged by the purchases among them."""
-    features = ["product", "shelf", "account"]
-    examples = summarize(
-        _with_features(label_views(events)), [*features, "double(converted) AS label"], "count(*) AS n"
-    )
+    label = F.col("converted").cast("double").alias("label")
+    observed = _with_features(label_views(events)).groupBy(*_FEATURES, label).count()
     # Laplace's rule: one pseudo-count per outcome keeps the fit finite on empty or one-sided data.
-    smoothing = events.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS n")
-    examples = cut_lineage(examples.unionByName(smoothing, allowMissingColumns=True))
-    (n_views,) = examples.selectExpr("sum(n)").first()
+    pseudo_counts = events.sparkSession.range(0, 2, 1, 1).select(
+        F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
+    )
+    examples = cut_lineage(stacked(observed, pseudo_counts))
+    (n_views,) = examples.agg(F.sum("count")).first()
     stages = [
-        FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
+        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(
-            weightCol="n",
+            weightCol="count",
             family="binomial",
             standardization=False,
             regParam=1 / (WEIGHT_PRIOR**2 * n_views),
@@ -77,6 +83,5 @@ def score(model: PipelineModel, views: DataFrame) -> DataFrame:
 
 
 def _with_features(views: DataFrame) -> DataFrame:
-    return views.selectExpr(
-        "*", "string(product_id) AS product", f"{PLAIN_CATEGORY} AS shelf", "string(user_id) AS account"
-    )
+    values = F.col("product_id").cast("string"), plain_category(), F.col("user_id").cast("string")
+    return views.withColumns(dict(zip(_FEATURES, values)))

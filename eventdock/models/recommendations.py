@@ -9,11 +9,12 @@ popular few, plus as many as they have already seen, so users are never scored a
 catalog, and the result is the same as if they were.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import PLAIN_CATEGORY
-from eventdock.operators.grouping import Fold, summarize, with_group_totals
-from eventdock.operators.ordered import numbered
+from eventdock.functions.measures import plain_category
+from eventdock.operators.ordered import Ordering, numbered
+from eventdock.operators.skew import with_group_totals
 from eventdock.workspace import cut_lineage
 
 # The shop's mix of categories weighs as much as this many products that the user has seen.
@@ -21,48 +22,56 @@ PRIOR_PRODUCTS = 8
 
 # Each product stands on its category's shelf and on one for the whole shop. That one supplies the
 # best products of the categories that a user has never touched.
-_WHOLE_SHOP = "'*'"
-_SHELVES = f"explode(array(concat('/', category), {_WHOLE_SHOP})) AS shelf"
+_WHOLE_SHOP = "*"
 
 
 def recommend(events: DataFrame, places: int = 5) -> DataFrame:
     """For each user of ``events``, the best products of ``events`` that are new to them."""
-    seen = cut_lineage(
-        summarize(events, ["user_id", "product_id"], f"min({PLAIN_CATEGORY}) AS category")
-    )
-    n_seen = seen.count()
-    products = cut_lineage(
-        summarize(
-            summarize(seen, ["product_id", "category"], "count(*) AS n"),
-            ["product_id"],
-            "min(struct(-n, category)).category AS category",
-            "sum(n) AS users",
-        )
-    )
-    stocked = with_group_totals(
-        products.selectExpr("product_id", "users", "-users AS most_first", _SHELVES),
-        ["shelf"],
-        "product_id",
-        shelf_users=Fold("sum", "users"),
-    )
-    ranked = numbered(stocked, ["shelf"], ["most_first", "product_id"], "position")
+    pair = ["user_id", "product_id"]
+    seen = cut_lineage(events.groupBy(*pair).agg(F.min(plain_category()).alias("category")))
+    shelves = cut_lineage(_stocked_shelves(seen))
 
-    history = seen.drop("category").join(products, "product_id").selectExpr("user_id", _SHELVES)
+    user = Window.partitionBy("user_id")
+    reach = F.sequence(F.lit(1), F.col("seen_here") + places)
     browsed = (
-        summarize(history, ["user_id", "shelf"], "count(*) AS seen_here")
-        .selectExpr("*", "max(seen_here) OVER (PARTITION BY user_id) AS seen_in_all")
-        .selectExpr("*", f"explode(sequence(1L, seen_here + {places})) AS position")
+        seen.join(shelves, "product_id")
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("seen_here"))
+        .withColumn("seen_in_all", F.max("seen_here").over(user))
+        .withColumn("position", F.explode(reach))
     )
-    by_taste = f"if(shelf = {_WHOLE_SHOP}, 0, seen_here * (users / shelf_users))"
-    by_fame = f"{PRIOR_PRODUCTS} * try_divide(users, {n_seen})"
-    scored = summarize(
-        browsed.join(ranked, ["shelf", "position"]),
-        ["user_id", "product_id"],
-        f"max(({by_taste} + {by_fame}) / (seen_in_all + {PRIOR_PRODUCTS})) AS score",
+    return (
+        browsed.join(shelves, ["shelf", "position"])
+        .groupBy(*pair)
+        .agg(F.max(_probability(seen.count())).alias("score"))
+        .join(seen, pair, "left_anti")
+        .withColumn("place", F.row_number().over(user.orderBy(F.desc("score"), "product_id")))
+        .where(F.col("place") <= places)
+        .select("user_id", "place", "product_id", "score")
     )
-    ranking = "PARTITION BY user_id ORDER BY score DESC, product_id"
+
+
+def _stocked_shelves(seen: DataFrame) -> DataFrame:
+    """Each product's ``position`` on its two shelves, by its number of ``users``."""
+    usual_category = F.min_by("category", F.struct(-F.col("count"), "category"))
+    own_shelves = F.array(F.concat(F.lit("/"), "category"), F.lit(_WHOLE_SHOP))
+    stock = cut_lineage(
+        seen.groupBy("product_id", "category")
+        .count()
+        .groupBy("product_id")
+        .agg(usual_category.alias("category"), F.sum("count").alias("users"))
+        .select("product_id", "users", F.explode(own_shelves).alias("shelf"))
+    )
+    popular_first = Ordering(["shelf"], ["fewer_users", "product_id"], F.col("fewer_users"))
     return (
-        scored.join(seen, ["user_id", "product_id"], "left_anti")
-        .selectExpr("user_id", f"row_number() OVER ({ranking}) AS place", "product_id", "score")
-        .where(f"place <= {places}")
+        with_group_totals(stock, ["shelf"], "product_id", shelf_users=F.sum("users"))
+        .withColumn("fewer_users", -F.col("users"))
+        .transform(numbered, popular_first, "position")
     )
+
+
+def _probability(n_seen: int) -> Column:
+    on_shelf = F.col("seen_here") * (F.col("users") / F.col("shelf_users"))
+    by_taste = F.when(F.col("shelf") != _WHOLE_SHOP, on_shelf).otherwise(0)
+    by_fame = PRIOR_PRODUCTS * F.try_divide("users", F.lit(n_seen))
+    return (by_taste + by_fame) / (F.col("seen_in_all") + PRIOR_PRODUCTS)

@@ -5,30 +5,31 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventdock.functions.measures import EVENT_DATE, PURCHASES, REVENUE, VIEWS
-from eventdock.operators.grouping import summarize
+from eventdock.functions.draws import DEFAULT_SEED
+from eventdock.functions.measures import event_date, purchases, revenue, views
 from eventdock.workspace import cut_lineage
 
 _MEASURES = ("views", "purchases", "active_days", "revenue")
 
 
-def segment(events: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def segment(events: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each user's activity, and their ``segment`` by k-means.
 
     Measures are compared on a standardised log scale, so that a few very busy accounts don't take
     all the segments.
     """
-    active_days = f"count(DISTINCT {EVENT_DATE}) AS active_days"
-    users = cut_lineage(summarize(events, ["user_id"], VIEWS, PURCHASES, active_days, REVENUE))
-
-    logs = [f"log1p(greatest(double({name}), 0D))" for name in _MEASURES]
-    moments = users.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in logs)).first()
-    if not any(spread for _, spread in moments):
-        return users.selectExpr("*", "0 AS segment")
-    point = ", ".join(
-        f"({x} - {mean!r}D) / {spread!r}D" if spread else "0D"
-        for x, (mean, spread) in zip(logs, moments)
-    )
-    points = users.withColumn("features", array_to_vector(F.expr(f"array({point})")))
+    active_days = F.count_distinct(event_date()).alias("active_days")
+    users = cut_lineage(events.groupBy("user_id").agg(views(), purchases(), active_days, revenue()))
+
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
+    # Rounding would give a constant measure a tiny spread, which standardising would blow up.
+    moments = users.agg(
+        *(F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)
+    ).first()
+    coordinates = [(x - mean) / spread for x, (mean, spread) in zip(logs, moments) if spread]
+    if not coordinates:
+        return users.withColumn("segment", F.lit(0))
+
+    points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -7,6 +7,7 @@ source numbers its records, ``row_id``.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventdock.operators.cleaning import clean, conform
 from eventdock.operators.dedup import first_copies, latest_copies
@@ -24,7 +25,7 @@ def candidates(valid: DataFrame, fields: Sequence[str] = STORED_COLUMNS) -> Data
     needed = {"event_id", "landed_at", "row_id", *fields}
     if "row_id" not in valid.columns:
         needed.update(EVENT_FIELDS)
-    return conform(valid.selectExpr(*(name for name in valid.columns if name in needed)))
+    return conform(valid.drop(*(name for name in valid.columns if name not in needed)))
 
 
 def accept(
@@ -36,4 +37,4 @@ def accept(
     """
     choose = latest_copies if latest else first_copies
     chosen = choose(candidates(valid_deliveries(feed), fields))
-    return chosen.selectExpr(*fields, "landed_at AS ingest_time")
+    return chosen.select(*fields, F.col("landed_at").alias("ingest_time"))

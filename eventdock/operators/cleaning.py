@@ -1,19 +1,18 @@
 """From delivered text to typed values. Everything here works on batches and on streams."""
 
-import time
-from collections.abc import Mapping
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import IS_VIEW
+from eventdock.functions import ColumnOrName
+from eventdock.functions.logic import computed_once
+from eventdock.functions.measures import is_view
 from eventdock.functions.money import parse_money
 from eventdock.functions.text import strip_whitespace
-from eventdock.functions.times import parse_time
+from eventdock.functions.times import instant_literal, parse_time
 from eventdock.schema import MONEY_DIGITS, STORED_TYPES
 
-DEFAULT_QUANTITY = 1
-PROCESSING_TIME = "current_timestamp()"
-
 
 def clean(feed: DataFrame, keep_sign: bool = False, keep_raw: bool = False) -> DataFrame:
     """Parse times and money, strip the type, default the quantity and zero the amount of views.
@@ -26,42 +25,39 @@ def clean(feed: DataFrame, keep_sign: bool = False, keep_raw: bool = False) -> D
         "event_time": parse_time("raw_event_time"),
         "event_type": strip_whitespace("raw_event_type"),
         "price": parse_money("raw_price", keep_sign),
-        "quantity": f"coalesce(raw_quantity, {DEFAULT_QUANTITY})",
+        "quantity": default_quantity("raw_quantity"),
         "total_amount": parse_money("raw_total_amount", keep_sign),
     }
     raw_names = {name: f"raw_{name}" for name in parsed}
-    # A filter on the rules would be pushed through a plain projection, and parse a field again for
-    # every rule that reads it. It can't pass a generator, so each field is parsed once.
-    values = ", ".join(f"{value} AS {name}" for name, value in parsed.items())
-    typed = feed.withColumnsRenamed(raw_names).selectExpr("*", f"inline(array(struct({values})))")
-    kept = [*feed.columns, *(raw_names.values() if keep_raw else ())]
-    return zero_view_amount(typed.selectExpr(*kept))
+    return (
+        feed.withColumnsRenamed(raw_names)
+        .select("*", computed_once(**parsed))
+        .select(*feed.columns, *(raw_names.values() if keep_raw else ()))
+        .transform(zero_view_amount)
+    )
+
+
+def default_quantity(quantity: ColumnOrName, default: int = 1) -> Column:
+    """A missing quantity means a single item."""
+    return F.coalesce(quantity, F.lit(default))
 
 
 def zero_view_amount(rows: DataFrame) -> DataFrame:
     """A view costs nothing, whatever its producer sent."""
-    return replace_columns(rows, {"total_amount": f"if({IS_VIEW}, 0D, total_amount)"})
+    return rows.withColumn("total_amount", F.when(is_view(), 0.0).otherwise(F.col("total_amount")))
 
 
-def stamp_ingest(rows: DataFrame, clock: str = PROCESSING_TIME) -> DataFrame:
+def stamp_ingest(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add ``ingest_time``. On a stream the default is one value per micro-batch, kept on replay."""
-    return rows.selectExpr("*", f"{clock} AS ingest_time")
+    return rows.withColumn("ingest_time", F.current_timestamp() if clock is None else clock)
 
 
-def this_moment() -> str:
+def this_moment() -> Column:
     """A clock for :func:`stamp_ingest` that reads the same in every output of a batch job."""
-    return f"timestamp_micros({time.time_ns() // 1000})"
+    return instant_literal(datetime.now(timezone.utc))
 
 
 def conform(valid: DataFrame) -> DataFrame:
     """Give money the event table's decimal types, rounding half up to cents."""
-    return replace_columns(
-        valid, {name: f"try_cast({name} AS {STORED_TYPES[name]})" for name in MONEY_DIGITS}
-    )
-
-
-def replace_columns(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Give existing columns new SQL values, in one projection."""
-    return rows.selectExpr(
-        *(f"{values[name]} AS {name}" if name in values else name for name in rows.columns)
-    )
+    money = [name for name in valid.columns if name in MONEY_DIGITS]
+    return valid.withColumns({name: F.col(name).try_cast(STORED_TYPES[name]) for name in money})

@@ -1,9 +1,14 @@
-"""One row per event id, within a set of deliveries and against a table."""
+"""One row per event id, within a set of deliveries and against a table.
 
-from pyspark.sql import DataFrame
+Copies are chosen by an aggregate, which thins out a much-repeated id before the shuffle.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventdock.operators.grouping import MAX_BROADCAST_ROWS, summarize
+from eventdock.operators.skew import MAX_BROADCAST_ROWS
 from eventdock.schema import EVENT_FIELDS
 
 # Copies compare by arrival. Deliveries from CSV files have no row_id, so their fields decide ties.
@@ -12,12 +17,18 @@ _PRECEDENCE = ("landed_at", "row_id", *EVENT_FIELDS)
 
 def first_copies(deliveries: DataFrame) -> DataFrame:
     """Keep the earliest delivery of each event, whatever the row order or partitioning."""
-    return _one_copy(deliveries, "min")
+    return _one_copy(deliveries, F.min)
 
 
 def latest_copies(deliveries: DataFrame) -> DataFrame:
     """Keep the latest delivery of each event."""
-    return _one_copy(deliveries, "max")
+    return _one_copy(deliveries, F.max)
+
+
+def comparable_copy(columns: Sequence[str]) -> Column:
+    """All ``columns`` but the id, as a struct that is least for an event's earliest delivery."""
+    in_order = dict.fromkeys([*_PRECEDENCE, *columns])
+    return F.struct(*(name for name in in_order if name in columns and name != "event_id"))
 
 
 def new_keys_only(events: DataFrame, stored: DataFrame, n_events: int | None = None) -> DataFrame:
@@ -26,17 +37,17 @@ def new_keys_only(events: DataFrame, stored: DataFrame, n_events: int | None = N
     Pass the number of events if it is known. For a small load, the table's keys are then narrowed
     to the load's key hashes while they are scanned, so that the table is not shuffled.
     """
-    keys = stored.selectExpr("event_id")
+    keys = stored.select("event_id")
     if n_events is not None and n_events <= MAX_BROADCAST_ROWS:
-        hashes = F.broadcast(events.selectExpr("xxhash64(event_id) AS key_hash"))
-        keys = keys.join(hashes, F.expr("xxhash64(event_id) = key_hash"), "left_semi")
+        key_hash = F.xxhash64("event_id")
+        incoming = F.broadcast(events.select(key_hash.alias("incoming_hash")))
+        keys = keys.join(incoming, key_hash == F.col("incoming_hash"), "left_semi")
     return events.join(keys, "event_id", "left_anti")
 
 
-def _one_copy(deliveries: DataFrame, extreme: str) -> DataFrame:
-    # An aggregate, unlike a window, thins out a much-repeated id before the shuffle.
-    columns = deliveries.columns
-    ranked = dict.fromkeys(name for name in (*_PRECEDENCE, *columns) if name in columns)
-    del ranked["event_id"]
-    kept = summarize(deliveries, ["event_id"], f"{extreme}(struct({', '.join(ranked)})) AS copy")
-    return kept.selectExpr(*(f"copy.{name}" if name in ranked else name for name in columns))
+def _one_copy(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+    return (
+        deliveries.groupBy("event_id")
+        .agg(pick(comparable_copy(deliveries.columns)).alias("copy"))
+        .select("event_id", "copy.*")
+    )

@@ -1,11 +1,14 @@
-"""Iterative graph algorithms as joins. Each iteration is checkpointed to shared storage."""
+"""Iterative graph algorithms as joins. Intermediate results go to shared storage."""
 
-from pyspark.sql import DataFrame
+from itertools import count
 
-from eventdock.operators.grouping import Fold, summarize, with_group_totals
-from eventdock.workspace import cut_lineage
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_BOTH_ENDS = "stack(2, high, low, low, high) AS (node, neighbour)"
+from eventdock.operators.skew import MAX_BROADCAST_ROWS, with_group_totals
+from eventdock.workspace import cut_lineage, new_run_folder, written
+
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,52 +18,86 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never grow in number, and the iterations grow with the
     logarithm of the longest chain. Loops from a node to itself are ignored.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = cut_lineage(links.distinct())
-    while not _only_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)).distinct())
-    return links.selectExpr("explode(array(high, low)) AS node", "low AS root").distinct()
+    folder = new_run_folder(edges.sparkSession, "components")
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
+    for iteration in count():
+        # A checkpoint would keep Spark's size estimate, which every self-join squares.
+        links = written(links.distinct(), f"{folder}/{iteration}")
+        if _only_stars(links):
+            break
+        links = _small_star(_large_star(links))
+    node = F.explode(F.array("high", "low"))
+    return links.select(node.alias("node"), F.col("low").alias("root")).distinct()
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
-    """The ``score`` of each ``node`` over edges ``source``, ``target`` and ``weight``.
+    """The ``score`` of each numeric ``node`` over edges ``source``, ``target`` and ``weight``.
 
     Scores start equal and sum to 1. A node without outgoing edges hands its score to all nodes.
     """
     n_nodes = nodes.count()
     if not n_nodes:
-        return nodes.selectExpr("node", "double(NULL) AS score")
-    weighted = with_group_totals(edges, ["source"], "target", out_weight=Fold("sum", "weight"))
-    shares = weighted.selectExpr("source AS node", "target", "weight / out_weight AS share")
-    # A loop without weight keeps a node that nothing points to in the result.
-    shares = cut_lineage(shares.union(nodes.selectExpr("node", "node", "0D")))
-
-    scores = nodes.selectExpr("node", f"1D / {n_nodes} AS score")
-    for _ in range(iterations):
-        flows = shares.join(scores, "node")
-        received = cut_lineage(summarize(flows, ["target AS node"], "sum(score * share) AS flow"))
-        # Whatever did not follow an edge, by damping or for want of one, is spread evenly.
-        (followed,) = received.selectExpr(f"{damping}D * sum(flow)").first()
-        even_share = (1 - followed) / n_nodes
-        scores = received.selectExpr("node", f"{damping}D * flow + {even_share!r}D AS score")
-    return scores
+        return nodes.withColumn("score", F.lit(0.0))
+    steps = cut_lineage(_steps(nodes, edges, n_nodes))
+
+    from_pool = F.isnull("source")
+    handed_on = damping * F.coalesce("score", F.lit(0.0)) + (1 - damping) * from_pool.cast("int")
+    flow = F.col("share") * handed_on
+    at_source = F.col("source").eqNullSafe(F.col("node"))
+
+    scores = _received(steps.where(from_pool), F.col("share"))
+    for iteration in range(1, iterations + 1):
+        if n_nodes <= MAX_BROADCAST_ROWS:
+            scores = F.broadcast(scores)
+        scores = _received(steps.join(scores, at_source, "left"), flow)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = cut_lineage(scores)
+    return scores.where(F.isnotnull("node"))
+
+
+def _steps(nodes: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
+    """The ``share`` of a ``source``'s score that each ``target`` gets.
+
+    The null node is a pool. It gets a copy of all that flows into dead ends, and leads evenly to
+    every node. An iteration is then one join and one sum, with no total to fetch in between.
+    """
+    pool = F.lit(None)
+    weighted = with_group_totals(edges, ["source"], "target", out_weight=F.sum("weight"))
+    share = F.col("weight") / F.col("out_weight")
+    steps = weighted.select("source", "target", share.alias("share")).union(
+        nodes.select(pool, "node", F.lit(1 / n_nodes))
+    )
+    with_exit = edges.select(F.col("source").alias("target")).distinct()
+    into_dead_ends = steps.join(with_exit, "target", "left_anti")
+    return steps.unionByName(into_dead_ends.withColumn("target", pool))
+
+
+def _received(steps: DataFrame, flow: Column) -> DataFrame:
+    return steps.groupBy("target").agg(F.sum(flow)).toDF("node", "score")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr(_BOTH_ENDS)
-    ends = with_group_totals(ends, ["node"], "neighbour", lowest=Fold("min", "neighbour"))
-    return ends.where("neighbour > node").selectExpr(
-        "neighbour AS high", "least(node, lowest) AS low"
+    ends = with_group_totals(_both_ways(links), ["node"], "neighbour", lowest=F.min("neighbour"))
+    return ends.where(F.col("neighbour") > F.col("node")).select(
+        F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    links = with_group_totals(links, ["high"], "low", lowest=Fold("min", "low"))
-    return links.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+    links = with_group_totals(links, ["high"], "low", lowest=F.min("low"))
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return links.select(high.alias("high"), F.col("lowest").alias("low"))
 
 
 def _only_stars(links: DataFrame) -> bool:
-    is_inner = "count(*) > 1 AND min(neighbour) < node AS is_inner"
-    return summarize(links.selectExpr(_BOTH_ENDS), ["node"], is_inner).where("is_inner").isEmpty()
+    is_inner = (F.count("*") > 1) & (F.min("neighbour") < F.col("node"))
+    nodes = _both_ways(links).groupBy("node").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

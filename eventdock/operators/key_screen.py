@@ -7,10 +7,12 @@ unknown id in 500.
 
 import json
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.operators.grouping import summarize
 from eventdock.sources.folder import Folder
 
 KEYS_PER_BLOCK = 16
@@ -22,8 +24,8 @@ _SIZE_FILE = "_size.json"
 def build_screen(stored: DataFrame, path: str) -> None:
     """Summarise the ``event_id`` column in a new folder."""
     n_blocks = max(1, math.ceil(stored.count() / KEYS_PER_BLOCK))
-    words = (f"bit_or({_mask(n)}) AS {word}" for n, word in enumerate(_WORDS))
-    summarize(_hashed(stored, n_blocks), ["block"], *words).write.parquet(path)
+    words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
+    _hashed(stored, n_blocks).groupBy("block").agg(*words).write.parquet(path)
     Folder(stored.sparkSession, path).publish_text(_SIZE_FILE, json.dumps({"blocks": n_blocks}))
 
 
@@ -31,33 +33,34 @@ def screen(spark: SparkSession, ids: DataFrame, path: str) -> DataFrame:
     """Give each ``event_id`` ``maybe_stored``, which is false only for ids that are not stored."""
     n_blocks = json.loads(Folder(spark, path).read_text(_SIZE_FILE))["blocks"]
     schema = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
-    all_set = " AND ".join(f"({_mask(n)} & ~{word}) = 0" for n, word in enumerate(_WORDS))
+    all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()))
     return (
         _hashed(ids, n_blocks)
         .join(spark.read.schema(schema).parquet(path), "block", "left")
-        .selectExpr("event_id", f"coalesce({all_set}, false) AS maybe_stored")
+        .select("event_id", F.coalesce(all_set, F.lit(False)).alias("maybe_stored"))
     )
 
 
 def confirm(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the exact answer ``is_stored``, looking up only the flagged ids."""
-    flagged = (
-        screened.where("maybe_stored")
-        .join(stored.selectExpr("event_id", "true AS found"), "event_id", "left")
-        .selectExpr("event_id", "maybe_stored", "found IS NOT NULL AS is_stored")
-    )
-    cleared = screened.where("NOT maybe_stored").selectExpr("*", "false AS is_stored")
-    return flagged.unionByName(cleared)
+    keys = stored.select("event_id", F.lit(True).alias("is_stored"))
+    flagged = screened.where("maybe_stored").join(keys, "event_id", "left")
+    cleared = screened.where(~F.col("maybe_stored"))
+    return flagged.unionByName(cleared, allowMissingColumns=True).fillna({"is_stored": False})
 
 
 def _hashed(ids: DataFrame, n_blocks: int) -> DataFrame:
-    return ids.selectExpr(
+    return ids.select(
         "event_id",
-        f"pmod(xxhash64('block', event_id), {n_blocks}) AS block",
-        "xxhash64('bits', event_id) AS bits",
+        F.pmod(F.xxhash64(F.lit("block"), "event_id"), n_blocks).alias("block"),
+        F.xxhash64(F.lit("bits"), "event_id").alias("bits"),
     )
 
 
-def _mask(word: int) -> str:
-    positions = (f"int(shiftrightunsigned(bits, {12 * word + shift}) & 63)" for shift in (0, 6))
-    return "(" + " | ".join(f"shiftleft(1L, {position})" for position in positions) + ")"
+def _masks() -> dict[str, Column]:
+    """The two bits that an id sets in each word. Six bits of its hash choose each of them."""
+
+    def bit(number: int) -> Column:
+        return F.expr(f"shiftleft(1L, int(shiftrightunsigned(bits, {6 * number}) & 63))")
+
+    return {word: bit(2 * n).bitwiseOR(bit(2 * n + 1)) for n, word in enumerate(_WORDS)}

@@ -5,96 +5,101 @@ of a table. These operators cut each sequence into blocks, run the window inside
 parallel, and add what the earlier blocks carry in, which takes one summary row per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventdock.operators.grouping import Fold, summarize
-from eventdock.workspace import cut_lineage
+from eventdock.functions import ColumnOrName
+from eventdock.functions.times import MINUTE, slot_number
+from eventdock.operators.skew import has_busy_key
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_UP_TO = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-_COMBINED = {
-    "sum": "coalesce({0} + {1}, {0}, {1})",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
+class Ordering(NamedTuple):
+    """How rows form sequences, and where these may be cut.
+
+    Attributes:
+        keys: Columns without nulls that say which sequence a row is in.
+        order: Columns without nulls that give each row its own place in the sequence.
+        block: A value that never decreases along a sequence and that not too many rows share, such
+            as a minute or a range of line numbers. It may be null throughout a short sequence.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    block: Column
+
+
+class Fold(NamedTuple):
+    """An aggregate of ``value``, and how its results for two runs of rows combine."""
+
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def sum_of(value: ColumnOrName) -> Fold:
+    """The sum of the values that are not null."""
+    return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def min_of(value: ColumnOrName) -> Fold:
+    """The least value that is not null."""
+    return Fold(value, F.min, F.least)
+
+
+def max_of(value: ColumnOrName) -> Fold:
+    """The greatest value that is not null."""
+    return Fold(value, F.max, F.greatest)
+
+
+def timelines(events: DataFrame, keys: Sequence[str], *ties: str) -> Ordering:
+    """Each key's events by ``event_time`` and then ``ties``. Only busy keys are cut, by minute."""
+    minute = F.when(has_busy_key(events, keys), slot_number("event_time", MINUTE))
+    return Ordering(keys, ["event_time", *ties], minute)
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    block: str | None = None,
-    inclusive: bool = True,
-    **running: Fold,
+    rows: DataFrame, ordering: Ordering, *, inclusive: bool = True, **running: Fold
 ) -> DataFrame:
-    """Add aggregates over the rows of the same key up to each row, or strictly before it.
-
-    ``keys`` and ``order`` are columns without nulls that together identify a row. ``block`` is an
-    expression that never decreases along the order and limits the rows per value, such as
-    ``line_no div 100000``. Where the data offers none, leave it out, and the rows are cut into
-    blocks of equal size at the cost of one more shuffle.
-    """
-    blocked = rows.selectExpr("*", f"{block} AS _block") if block else _cut(rows, [*keys, *order])
-    block_keys = [*keys, "_block"]
-
-    earlier_blocks = _over(keys, ["_block"], _BEFORE)
-    summaries = summarize(blocked, block_keys, *(f"{f} AS {name}" for name, f in running.items()))
-    carried = summaries.selectExpr(
-        *block_keys,
-        *(f"{f.function}({name}) {earlier_blocks} AS _in_{name}" for name, f in running.items()),
-    ).where(" OR ".join(f"_in_{name} IS NOT NULL" for name in running))
-
-    own_block = _over(block_keys, order, _UP_TO if inclusive else _BEFORE)
-    local = [f"{fold} {own_block} AS _own_{name}" for name, fold in running.items()]
-    combined = [
-        f"{_COMBINED[fold.function].format(f'_own_{name}', f'_in_{name}')} AS {name}"
-        for name, fold in running.items()
-    ]
+    """Add aggregates over the rows of the same sequence up to each row, or strictly before it."""
+    blocked = rows.withColumn("_block", ordering.block)
+    block_keys = [*ordering.keys, "_block"]
+    start, end = Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    in_block = Window.partitionBy(*block_keys).orderBy(*ordering.order).rowsBetween(start, end)
+    earlier_blocks = Window.partitionBy(*ordering.keys).orderBy("_block").rowsBetween(start, -1)
+
+    own, carried, combined = {}, [], {}
+    for name, fold in running.items():
+        own[name] = fold.aggregate(fold.value)
+        carried.append(fold.aggregate(name).over(earlier_blocks).alias(name))
+        combined[name] = fold.combine(F.col(name), F.col("_carried")[name])
+
+    carry_ins = (
+        blocked.where(F.isnotnull("_block"))
+        .groupBy(*block_keys)
+        .agg(*(aggregate.alias(name) for name, aggregate in own.items()))
+        .select(*block_keys, F.struct(*carried).alias("_carried"))
+    )
     return (
-        blocked.selectExpr("*", *local)
-        .join(carried, block_keys, "left")
-        .selectExpr(*rows.columns, *combined)
+        blocked.withColumns({name: aggregate.over(in_block) for name, aggregate in own.items()})
+        .join(carry_ins, block_keys, "left")
+        .withColumns(combined)
+        .select(*rows.columns, *running)
     )
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str] = (),
-    *,
-    where: str = "true",
-    block: str | None = None,
+    rows: DataFrame, ordering: Ordering, *columns: str, where: Column | None = None
 ) -> DataFrame:
     """Add ``previous``: the order and ``columns`` of the latest earlier row that fits ``where``."""
-    candidate = f"if({where}, struct({', '.join([*order, *columns])}), NULL)"
-    return with_running(
-        rows, keys, order, block=block, inclusive=False, previous=Fold("max", candidate)
-    )
-
-
-def numbered(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    *,
-    block: str | None = None,
-) -> DataFrame:
-    """Number the rows of each key from 1, as a bigint column called ``name``."""
-    return with_running(rows, keys, order, block=block, **{name: Fold("sum", "1L")})
-
-
-def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # Range boundaries differ from one evaluation to the next, so the blocks are stored before use.
-    ranges = rows.repartitionByRange(*order)
-    return cut_lineage(ranges.selectExpr("*", "spark_partition_id() AS _block"))
+    candidate = F.struct(*ordering.order, *columns)
+    if where is not None:
+        candidate = F.when(where, candidate)
+    return with_running(rows, ordering, inclusive=False, previous=max_of(candidate))
 
 
-def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+def numbered(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Number the rows of each sequence from 1, as a bigint column called ``name``."""
+    return with_running(rows, ordering, **{name: sum_of(F.lit(1))})

@@ -1,9 +1,9 @@
 """Samples of a fixed size per group that depend only on the seed and the rows' values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventdock.functions.draws import draw, uniform_share
-from eventdock.operators.grouping import summarize
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int, count_as: str) -> DataFrame:
@@ -14,22 +14,24 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int, count_as:
     the next one is due after an ``n``-th of such a time. Only their first ``size`` can matter, so a
     much-repeated row is never expanded.
     """
+
+    def after_next_wait(time: Column, copy: Column) -> Column:
+        wait = -F.log(uniform_share(draw(seed, "sample", "_row", copy)))
+        return time + wait / (F.col("_copies") - copy)
+
     columns = rows.columns
     # A hash skips nulls, so their positions are hashed too.
-    identity = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    wait = f"-ln({uniform_share(draw(seed, 'sample', '_row, copy'))}) / (_copies - copy)"
-    due = f"aggregate(sequence(0, _last_copy), 0D, (time, copy) -> time + {wait})"
+    identity = F.xxhash64(*(part for name in columns for part in (name, F.isnull(name))))
+    contenders = F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)
+    due = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), after_next_wait)
     drawn = (
-        summarize(rows, columns, "count(*) AS _copies")
-        .selectExpr(
-            "*",
-            f"xxhash64({identity}) AS _row",
-            f"explode(sequence(0, least(_copies, {size}) - 1)) AS _last_copy",
-        )
-        .selectExpr(*columns, f"{due} AS _due")
-        # With this filter on the rank, Spark keeps only each task's earliest rows before shuffling.
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY _due) AS _place")
-        .where(f"_place <= {size}")
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .select("*", identity.alias("_row"), F.explode(contenders).alias("_copy"))
+        .select(*columns, due.alias("_due"))
+        # With a filter on the rank, Spark keeps only each task's earliest rows before shuffling.
+        .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_due")))
+        .where(F.col("_place") <= size)
     )
-    sizes = summarize(rows, [key], f"count(*) AS {count_as}")
-    return drawn.join(sizes, key).selectExpr(*columns, count_as)
+    sizes = rows.groupBy(key).agg(F.count("*").alias(count_as))
+    return drawn.join(sizes, key).select(*columns, count_as)

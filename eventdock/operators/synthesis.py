@@ -2,45 +2,46 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventdock.functions.draws import (
+    DEFAULT_SEED,
     draw,
     uniform_integer,
     uniform_share,
     unique_uuid,
     weighted_choice,
 )
-from eventdock.functions.measures import IS_PURCHASE
+from eventdock.functions.measures import is_purchase
 from eventdock.functions.times import MICROS_PER_SECOND, epoch_micros, shifted
-from eventdock.operators.cleaning import replace_columns
-from eventdock.operators.ordered import numbered
-from eventdock.schema import FIELDS, STORED_TYPES
+from eventdock.operators.ordered import Ordering, numbered
+from eventdock.operators.skew import salt
+from eventdock.schema import CATALOG_SCHEMA, FIELDS
 from eventdock.workspace import cut_lineage
 
-DEFAULT_SEED = 42
-
 # The demo shop: product id, name, category and list price.
 DEMO_CATALOG = (
-    (101, "Wireless Mouse", "Electronics", "19.99"),
-    (102, "Mechanical Keyboard", "Electronics", "79.99"),
-    (103, "Water Bottle", "Home", "12.50"),
-    (104, "Running Shoes", "Sports", "59.90"),
-    (105, "Notebook", "Office", "3.99"),
-    (106, "Backpack", "Travel", "34.95"),
-    (107, "Coffee Beans", "Grocery", "14.25"),
-    (108, "Headphones", "Electronics", "49.99"),
+    (101, "Wireless Mouse", "Electronics", Decimal("19.99")),
+    (102, "Mechanical Keyboard", "Electronics", Decimal("79.99")),
+    (103, "Water Bottle", "Home", Decimal("12.50")),
+    (104, "Running Shoes", "Sports", Decimal("59.90")),
+    (105, "Notebook", "Office", Decimal("3.99")),
+    (106, "Backpack", "Travel", Decimal("34.95")),
+    (107, "Coffee Beans", "Grocery", Decimal("14.25")),
+    (108, "Headphones", "Electronics", Decimal("49.99")),
 )
 
 # The traffic mix in percent, and how many events are late by how many seconds.
-TYPE_WEIGHTS = {"'view'": 80, "'purchase'": 20}
-QUANTITY_WEIGHTS = {"1": 60, "2": 20, "3": 20}
+TYPE_WEIGHTS = {"view": 80, "purchase": 20}
+QUANTITY_WEIGHTS = {1: 60, 2: 20, 3: 20}
 LATE_SHARE = 0.05
 LATE_SECONDS = (60, 1259)
 
 MAX_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -57,58 +58,57 @@ class Assortment:
     """A catalog prepared for drawing products uniformly."""
 
     def __init__(self, products: DataFrame):
-        self._products = cut_lineage(numbered(products, [], ["product_id"], "product_no"))
-        row_bytes = "octet_length(product_name) + octet_length(category) + 64"
-        self.size, n_bytes = self._products.selectExpr("count(*)", f"sum({row_bytes})").first()
+        shuffled = Ordering([], ["product_id"], salt("product_id"))
+        self._products = cut_lineage(numbered(products, shuffled, "product_no"))
+        row_bytes = F.octet_length(F.concat("product_name", "category")) + _ROW_OVERHEAD_BYTES
+        self.size, n_bytes = self._products.agg(F.count("*"), F.sum(row_bytes)).first()
         if n_bytes and n_bytes <= MAX_BROADCAST_BYTES:
             self._products = F.broadcast(self._products)
 
-    def assign(self, rows: DataFrame, bits: str) -> DataFrame:
+    def assign(self, rows: DataFrame, bits: Column) -> DataFrame:
         """Add the columns of the product that each row's random ``bits`` pick."""
-        pick = uniform_integer(bits, 1, self.size) if self.size else None
-        if pick is None and not rows.isEmpty():
+        if not self.size and not rows.isEmpty():
             raise ValueError("Events can't be made from an empty catalog")
-        picks = rows.selectExpr("*", f"{pick or 0} AS product_no")
+        picks = rows.withColumn("product_no", uniform_integer(bits, 1, max(self.size, 1)))
         return picks.join(self._products, "product_no")
 
 
 def demo_catalog(spark: SparkSession) -> DataFrame:
     """Eight products, for trying a load without a catalog of one's own."""
-    products = ", ".join(map(str, DEMO_CATALOG))
-    return spark.sql(
-        f"""SELECT bigint(id) AS product_id, product_name, category,
-                   cast(price AS {STORED_TYPES["price"]}) AS price
-            FROM VALUES {products} AS catalog(id, product_name, category, price)"""
-    )
+    return spark.createDataFrame(DEMO_CATALOG, CATALOG_SCHEMA)
 
 
 def synthesize(numbers: DataFrame, assortment: Assortment, traffic: Traffic) -> DataFrame:
     """One typed event for each bigint ``id``, which alone decides its values under one seed."""
-    seed = traffic.seed
-    start = epoch_micros(traffic.start)
-    offset = f"id * {MICROS_PER_SECOND} div {traffic.events_per_second}"
-    quantity = weighted_choice(draw(seed, "quantity", "id"), QUANTITY_WEIGHTS)
+    seed, number = traffic.seed, F.col("id")
+    offset = F.expr(f"id * {MICROS_PER_SECOND} div {traffic.events_per_second:d}")
+    drawn = {
+        "event_id": unique_uuid(seed, 2 * number),
+        "session_id": unique_uuid(seed, 2 * number + 1),
+        "event_time": F.timestamp_micros(offset + epoch_micros(traffic.start)),
+        "user_id": uniform_integer(draw(seed, "user", number), 1, traffic.users),
+        "event_type": weighted_choice(draw(seed, "type", number), TYPE_WEIGHTS),
+    }
+    quantity = weighted_choice(draw(seed, "quantity", number), QUANTITY_WEIGHTS)
+    amount = F.col("price") * F.col("quantity")
     return (
-        assortment.assign(numbers, draw(seed, "product", "id"))
-        .selectExpr(
-            "*",
-            f"{unique_uuid(seed, 'id', '2 * id')} AS event_id",
-            f"{unique_uuid(seed, 'id', '2 * id + 1')} AS session_id",
-            f"timestamp_micros({start} + {offset}) AS event_time",
-            f"{uniform_integer(draw(seed, 'user', 'id'), 1, traffic.users)} AS user_id",
-            f"{weighted_choice(draw(seed, 'type', 'id'), TYPE_WEIGHTS)} AS event_type",
-        )
-        .selectExpr("*", f"if({IS_PURCHASE}, {quantity}, 1) AS quantity")
-        .selectExpr("*", f"if({IS_PURCHASE}, price * quantity, 0) AS total_amount")
-        .selectExpr(*(f"cast({field.name} AS {field.stored}) AS {field.name}" for field in FIELDS))
+        assortment.assign(numbers, draw(seed, "product", number))
+        .withColumns(drawn)
+        .withColumn("quantity", F.when(is_purchase(), quantity).otherwise(1))
+        .withColumn("total_amount", F.when(is_purchase(), amount).otherwise(0))
+        .select(*(F.col(field.name).cast(field.stored) for field in FIELDS))
     )
 
 
 def delay(events: DataFrame, share: float = LATE_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Date a share of the events back, so they arrive late. Adds ``original_time``, ``delay_sec``."""
-    is_late = f"{uniform_share(draw(seed, 'late', 'event_id'))} < {share}"
+    """Date a share of the events back, so that they arrive late.
+
+    Adds ``original_time`` and ``delay_sec``.
+    """
+    is_late = uniform_share(draw(seed, "late", "event_id")) < share
     seconds = uniform_integer(draw(seed, "delay", "event_id"), *LATE_SECONDS)
-    chosen = events.selectExpr(
-        "*", "event_time AS original_time", f"int(if({is_late}, {seconds}, 0)) AS delay_sec"
+    return (
+        events.withColumn("original_time", F.col("event_time"))
+        .withColumn("delay_sec", F.when(is_late, seconds).otherwise(0).cast("int"))
+        .withColumn("event_time", shifted("original_time", -F.col("delay_sec")))
     )
-    return replace_columns(chosen, {"event_time": shifted("event_time", "-delay_sec")})

@@ -1,25 +1,38 @@
 """Visits: runs of a user's events with no pause longer than the gap.
 
-All events of a user within one slot as long as the gap belong to the same visit. Events are
-therefore reduced to one *piece* per user and slot first, and only pieces are put in order. However
-busy a user is, they have at most 48 of those a day.
+Visits are put together from *pieces*: spans of time from ``first_event`` to ``last_event`` that lie
+within one visit. All events of a user within a slot as long as the gap make one piece, so however
+busy a user is, their events can be reduced to 48 pieces a day before they are put in order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventdock.functions.times import MINUTE, shifted, slot_number
 
 VISIT_GAP = 30 * MINUTE
 
-SLOT = f"{slot_number('event_time', VISIT_GAP)} AS slot"
-SPAN = ("min(event_time) AS first_event", "max(event_time) AS last_event")
 
+def with_slot(events: DataFrame) -> DataFrame:
+    """Add the ``slot`` of each event."""
+    return events.withColumn("slot", slot_number("event_time", VISIT_GAP))
 
-def with_visit_start(pieces: DataFrame) -> DataFrame:
-    """Add ``visit_start`` to pieces that span ``first_event`` to ``last_event`` and may overlap."""
-    in_order = "PARTITION BY user_id ORDER BY first_event"
-    reached = f"max(last_event) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opening = f"if(first_event <= {shifted('_reached', VISIT_GAP)}, NULL, first_event)"
-    return pieces.selectExpr("*", f"{reached} AS _reached").selectExpr(
-        *pieces.columns, f"max({opening}) OVER ({in_order}) AS visit_start"
+
+def slot_pieces(events: DataFrame, *measures: Column) -> DataFrame:
+    """One piece per user and slot, with the given aggregates of its events."""
+    span = F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
+    return with_slot(events).groupBy("user_id", "slot").agg(*span, *measures)
+
+
+def with_visit_start(
+    pieces: DataFrame, first_event: str = "first_event", last_event: str = "last_event"
+) -> DataFrame:
+    """Add ``visit_start`` to pieces, which may overlap."""
+    in_order = Window.partitionBy("user_id").orderBy(first_event)
+    reached = F.max(last_event).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_visit = F.isnull("_reached") | (F.col(first_event) > shifted("_reached", VISIT_GAP))
+    return (
+        pieces.withColumn("_reached", reached)
+        .withColumn("visit_start", F.max(F.when(opens_visit, F.col(first_event))).over(in_order))
+        .drop("_reached")
     )

@@ -1,6 +1,7 @@
 """Approximate answers from small summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventdock.operators.key_screen import build_screen, confirm, screen
 from eventdock.reports import estimates
@@ -32,9 +33,9 @@ FROM raw_events WHERE user_id IS NOT NULL GROUP BY user_id QUALIFY 100 * est_row
 
 
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the feed's event ids with a Bloom filter of the table's, and check the flagged ones."""
+    """Screen the feed's ids with a Bloom filter of the table's, and check the flagged ones."""
     summary = new_run_folder(spark, "key_screen")
     stored = datasets.stored_events(spark, data_dir)
     build_screen(stored, summary)
-    ids = datasets.raw_events(spark, data_dir).selectExpr("event_id").where("event_id != ''")
+    ids = datasets.raw_events(spark, data_dir).select("event_id").where(F.col("event_id") != "")
     return confirm(screen(spark, ids.distinct(), summary), stored)

@@ -68,7 +68,7 @@ CLEAN_EVENTS_SQL = f"SELECT row_id, {FIELDS_SQL} FROM ({CLEANING_SQL} FROM raw_e
 
 def label_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rule that each row of the feed fails, or null for a valid row."""
-    return label(clean(datasets.raw_events(spark, data_dir))).selectExpr("row_id", "dq_error")
+    return label(clean(datasets.raw_events(spark, data_dir))).select("row_id", "dq_error")
 
 
 RULE_OUTCOMES_SQL = """[

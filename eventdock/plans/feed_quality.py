@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventdock.functions.draws import DEFAULT_SEED
 from eventdock.operators.acceptance import valid_deliveries
 from eventdock.operators.cleaning import clean
 from eventdock.operators.quality import label
@@ -87,7 +88,7 @@ FEED_COMPLETENESS_SQL = " UNION ALL ".join(
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule's failures, also those behind an earlier rule, to show what a fix would recover."""
+    """Every rule's failures, also those behind an earlier rule, to show what a fix would gain."""
     return feed_quality.rule_failures(clean(datasets.raw_events(spark, data_dir)))
 
 
@@ -131,7 +132,7 @@ FROM money WHERE issue IS NOT NULL
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were delivered more than once with different content."""
-    return feed_quality.conflicting_copies(valid_deliveries(datasets.raw_events(spark, data_dir)))
+    return feed_quality.conflicting_copies(datasets.raw_events(spark, data_dir))
 
 
 DIFFERING_FIELDS_SQL = ", ".join(
@@ -238,7 +239,7 @@ GROUP BY 1, 2
 
 
 def sample_quarantine(
-    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 42
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A reproducible random sample of the quarantined rows of each reason, to inspect by hand."""
     rejected = datasets.rejected_events(spark, data_dir)

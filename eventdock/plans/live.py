@@ -1,19 +1,21 @@
 """Live tables. Each job replays its dataset as a stream, and returns the table it has kept."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventdock.functions.measures import IS_PURCHASE, IS_VIEW
+from eventdock.functions.measures import is_purchase, is_view
 from eventdock.operators.acceptance import valid_deliveries
 from eventdock.plans.feed import ACCEPT_EVENTS_SQL, LABELLED_SQL
 from eventdock.plans.journeys import VISIT_NUMBERS_SQL
 from eventdock.plans.upkeep import SALES_SQL
 from eventdock.reports.lateness import dedup_outcomes
 from eventdock.sources import datasets
-from eventdock.sources.replay import Replay, replay_rows
 from eventdock.streaming.abandonment import AbandonedVisits
 from eventdock.streaming.conversions import lossless_lateness, pair_up
 from eventdock.streaming.dedup import drop_repeats_within
 from eventdock.streaming.queries import BACK_TO_BACK, Running, write_parquet
+from eventdock.streaming.replay import Replay, replay_rows
 from eventdock.streaming.summaries import ErrorAlerts, UserTotals, WindowSales
 from eventdock.workspace import new_run_folder
 
@@ -23,7 +25,7 @@ def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFra
     run = new_run_folder(spark, "dedup")
     feed = datasets.raw_events(spark, data_dir)
     replay = replay_rows(feed, f"{run}/feed")
-    written = _append_all(drop_repeats_within(valid_deliveries(replay.stream())), replay, run)
+    written = _append_all(replay, lambda rows: drop_repeats_within(valid_deliveries(rows)), run)
     return dedup_outcomes(valid_deliveries(feed), written)
 
 
@@ -32,8 +34,7 @@ def stream_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "window_sales")
     replay = replay_rows(datasets.raw_events(spark, data_dir), f"{run}/feed")
     sales = WindowSales(spark, f"{run}/sales")
-    with sales.follow(replay.stream(), f"{run}/checkpoint", BACK_TO_BACK) as job:
-        replay.play(job.drain)
+    replay.play(lambda feed: sales.follow(feed, f"{run}/checkpoint", BACK_TO_BACK))
     return sales.read()
 
 
@@ -49,8 +50,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "alerts")
     replay = replay_rows(datasets.raw_events(spark, data_dir), f"{run}/feed")
     alerts = ErrorAlerts(spark, f"{run}/alerts")
-    with alerts.follow(replay.stream(), f"{run}/checkpoint", BACK_TO_BACK) as job:
-        replay.play(job.drain)
+    replay.play(lambda feed: alerts.follow(feed, f"{run}/checkpoint", BACK_TO_BACK))
     return alerts.read()
 
 
@@ -67,8 +67,7 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "user_totals")
     replay = _replay_stored(spark, data_dir, run)
     users = UserTotals(spark, f"{run}/users")
-    with users.follow(replay.stream(), f"{run}/checkpoint", BACK_TO_BACK) as job:
-        replay.play(job.drain)
+    replay.play(lambda events: users.follow(events, f"{run}/checkpoint", BACK_TO_BACK))
     return users.current()
 
 
@@ -83,10 +82,12 @@ def stream_view_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the purchases that followed it within 30 minutes, from two streams."""
     run = new_run_folder(spark, "conversions")
     replay = _replay_stored(spark, data_dir, run)
-    events = replay.stream()
     lateness = lossless_lateness(datasets.stored_events(spark, data_dir))
-    pairs = pair_up(events.where(IS_VIEW), events.where(IS_PURCHASE), lateness)
-    return _append_all(pairs, replay, run)
+
+    def conversions(events: DataFrame) -> DataFrame:
+        return pair_up(events.where(is_view()), events.where(is_purchase()), lateness)
+
+    return _append_all(replay, conversions, run)
 
 
 STREAM_VIEW_PURCHASE_PAIRS_SQL = """
@@ -103,8 +104,7 @@ def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "abandonment")
     replay = _replay_stored(spark, data_dir, run)
     tracker = AbandonedVisits(spark, f"{run}/visits")
-    with tracker.follow(replay.stream(), f"{run}/checkpoint", BACK_TO_BACK) as job:
-        replay.play(job.drain)
+    replay.play(lambda events: tracker.follow(events, f"{run}/checkpoint", BACK_TO_BACK))
     return tracker.read()
 
 
@@ -122,9 +122,11 @@ def _replay_stored(spark: SparkSession, data_dir: str, run: str) -> Replay:
     return replay_rows(events, f"{run}/feed", arrival="ingest_time")
 
 
-def _append_all(stream: DataFrame, replay: Replay, run: str) -> DataFrame:
-    spark = stream.sparkSession
-    query = write_parquet(stream, f"{run}/output", f"{run}/checkpoint", BACK_TO_BACK)
-    with Running(spark, output=query) as job:
-        replay.play(job.drain)
-    return spark.read.schema(stream.schema.toDDL()).parquet(f"{run}/output")
+def _append_all(replay: Replay, transform: Callable[[DataFrame], DataFrame], run: str) -> DataFrame:
+    def start(stream: DataFrame) -> Running:
+        query = write_parquet(transform(stream), f"{run}/output", f"{run}/checkpoint", BACK_TO_BACK)
+        return Running(stream.sparkSession, output=query)
+
+    replay.play(start)
+    output = transform(replay.stream())
+    return output.sparkSession.read.schema(output.schema.toDDL()).parquet(f"{run}/output")

@@ -3,13 +3,14 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventdock.functions.times import instant_literal
 from eventdock.models import propensity
 from eventdock.models.recommendations import recommend
 from eventdock.models.segments import segment
 from eventdock.sources import datasets
-from eventdock.workspace import new_run_folder
+from eventdock.workspace import new_run_folder, written
 
 TRAIN_UNTIL = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
@@ -22,11 +23,11 @@ def purchase_propensity(
 ) -> DataFrame:
     """Learn from the earlier events which views convert, save the model, and score later views."""
     events = datasets.stored_events(spark, data_dir)
-    split = instant_literal(train_until)
-    model = propensity.train(events.where(f"event_time < {split}"))
+    is_earlier = F.col("event_time") < instant_literal(train_until)
+    model = propensity.train(events.where(is_earlier))
     model.save(model_dir or new_run_folder(spark, "propensity_model"))
-    later_views = propensity.label_views(events.where(f"event_time >= {split}"))
-    return propensity.score(model, later_views).selectExpr("event_id", "converted", "probability")
+    later_views = propensity.label_views(events.where(~is_earlier))
+    return propensity.score(model, later_views).select("event_id", "converted", "probability")
 
 
 def recommend_products(
@@ -37,10 +38,8 @@ def recommend_products(
 ) -> DataFrame:
     """Write, and return, five products for each user of the earlier events that are new to them."""
     events = datasets.stored_events(spark, data_dir)
-    picks = recommend(events.where(f"event_time < {instant_literal(train_until)}"))
-    output_dir = output_dir or new_run_folder(spark, "recommendations")
-    picks.write.parquet(output_dir)
-    return spark.read.schema(picks.schema).parquet(output_dir)
+    picks = recommend(events.where(F.col("event_time") < instant_literal(train_until)))
+    return written(picks, output_dir or new_run_folder(spark, "recommendations"))
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:

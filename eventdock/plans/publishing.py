@@ -3,8 +3,10 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.operators.synthesis import DEFAULT_SEED, Assortment, Traffic, delay, synthesize
+from eventdock.functions.draws import DEFAULT_SEED
+from eventdock.operators.synthesis import Assortment, Traffic, delay, synthesize
 from eventdock.schema import EVENT_FIELDS, FIELDS
 from eventdock.sources import datasets
 from eventdock.sources.landing import ROWS_PER_FILE, read_landing, write_landing
@@ -26,9 +28,8 @@ def synthesize_landing_files(
     assortment = Assortment(datasets.products(spark, data_dir))
     events = synthesize(spark.range(n_rows), assortment, Traffic(FIRST_EVENT, seed))
     write_landing(events, landing, rows_per_file)
-    return read_landing(spark, landing).selectExpr(
-        *(f"cast({field.name} AS {field.stored}) AS {field.name}" for field in FIELDS)
-    )
+    typed = [F.col(field.name).cast(field.stored) for field in FIELDS]
+    return read_landing(spark, landing).select(*typed)
 
 
 def export_landing_csv(
@@ -38,7 +39,7 @@ def export_landing_csv(
     landing = new_run_folder(spark, "export")
     events = datasets.across_cores(datasets.stored_events(spark, data_dir))
     write_landing(events, landing, rows_per_file)
-    return read_landing(spark, landing).selectExpr(*EVENT_FIELDS)
+    return read_landing(spark, landing).select(*EVENT_FIELDS)
 
 
 EXPORT_LANDING_CSV_SQL = r"""
@@ -58,4 +59,4 @@ FROM stored_events
 def delay_events(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Date one stored event in twenty back by 1 to 21 minutes, the same ones for the same seed."""
     delayed = delay(datasets.stored_events(spark, data_dir), seed=seed)
-    return delayed.selectExpr("event_id", "original_time", "event_time", "delay_sec")
+    return delayed.select("event_id", "original_time", "event_time", "delay_sec")

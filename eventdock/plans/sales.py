@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventdock.reports import sales
+from eventdock.reports import baskets, sales
 from eventdock.sources import datasets
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, purchases, buyers and revenue by day and category, with subtotals and a grand total."""
+    """Views, purchases, buyers and revenue by day and category, with subtotals and a total."""
     return sales.revenue_rollup(datasets.stored_events(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ FROM periods
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that were bought in the same session at least twice, with their lift."""
-    return sales.bought_together(datasets.stored_events(spark, data_dir))
+    return baskets.bought_together(datasets.stored_events(spark, data_dir))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

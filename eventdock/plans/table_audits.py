@@ -25,7 +25,7 @@ FROM stored_events
 
 
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows per second in each busy minute and its trailing hour, and the idle time before."""
+    """Rows per second in each busy minute and its trailing hour, and the idle time before it."""
     return table_audits.throughput_per_minute(datasets.stored_events(spark, data_dir))
 
 

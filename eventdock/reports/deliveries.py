@@ -1,14 +1,16 @@
 """Files that landed twice, or never."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventdock.functions.times import seconds_between
-from eventdock.operators.grouping import Fold, summarize, with_group_totals
-from eventdock.operators.ordered import with_previous
+from eventdock.operators.ordered import Ordering, with_previous
+from eventdock.operators.skew import with_group_totals
 from eventdock.workspace import cut_lineage
 
 # A producer run's folder, and the number of the file in that run.
 _NUMBERED_FILE = r"\A([^/]+)/events_[0-9]{8}_[0-9]{6}_([0-9]{1,9})\.csv\z"
+_FILES_PER_BLOCK = 10_000
 
 
 def redelivered(files: DataFrame) -> DataFrame:
@@ -17,48 +19,53 @@ def redelivered(files: DataFrame) -> DataFrame:
     Files are compared by a SHA-256 digest of all their records, so no text is shuffled.
     """
     # With one line feed before each record and none elsewhere, equal records are equal text.
-    after_header = r"regexp_replace(body, r'\A[\r\n]*[^\r\n]*', '')"
-    records = rf"trim(TRAILING chr(10) FROM regexp_replace({after_header}, r'[\r\n]+', chr(10)))"
+    line_feed = F.lit("\n")
+    after_header = F.regexp_replace("body", r"\A[\r\n]*[^\r\n]*", "")
+    records = F.rtrim(F.regexp_replace(after_header, r"[\r\n]+", line_feed), line_feed)
+    n_records = F.octet_length("records") - F.octet_length(F.replace("records", line_feed))
     digests = cut_lineage(
-        files.where("endswith(file_name, '.csv')")
-        .selectExpr("file_name", "landed_at", f"{records} AS records")
-        .selectExpr(
+        files.where(F.col("file_name").endswith(".csv"))
+        .withColumn("records", records)
+        .select(
             "file_name",
             "landed_at",
-            "sha2(records, 256) AS digest",
-            "bigint(octet_length(records) - octet_length(replace(records, chr(10)))) AS n_records",
+            F.sha2("records", 256).alias("digest"),
+            n_records.cast("bigint").alias("n_records"),
         )
-    ).where("n_records > 0")
-    original = Fold("min", "struct(landed_at, file_name)")
+    ).where(F.col("n_records") > 0)
+
+    earliest = F.min(F.struct("landed_at", "file_name"))
     return (
-        with_group_totals(digests, ["digest"], "file_name", original=original)
-        .where("file_name != original.file_name")
-        .selectExpr(
+        with_group_totals(digests, ["digest"], "file_name", original=earliest)
+        .where(F.col("file_name") != F.col("original.file_name"))
+        .select(
             "file_name",
-            "original.file_name AS original_file",
+            F.col("original.file_name").alias("original_file"),
             "n_records",
-            f"{seconds_between('original.landed_at', 'landed_at')} AS delay_sec",
+            seconds_between("original.landed_at", "landed_at").alias("delay_sec"),
         )
     )
 
 
 def numbering_gaps(files: DataFrame) -> DataFrame:
     """The ranges of file numbers that a producer run skipped, and when each gap first showed."""
-    folder, number = (f"regexp_extract(file_name, r'{_NUMBERED_FILE}', {n})" for n in (1, 2))
-    seen = summarize(
-        files.where(f"file_name RLIKE r'{_NUMBERED_FILE}'"),
-        [f"{folder} AS folder", f"try_cast({number} AS bigint) AS number"],
-        "min(landed_at) AS noticed_at",
+    folder, digits = (F.regexp_extract("file_name", _NUMBERED_FILE, group) for group in (1, 2))
+    seen = (
+        files.where(F.col("file_name").rlike(_NUMBERED_FILE))
+        .groupBy(folder.alias("folder"), digits.try_cast("bigint").alias("number"))
+        .agg(F.min("landed_at").alias("noticed_at"))
     )
+    number, first_missing = F.col("number"), F.col("first_missing")
+    in_run = Ordering(["folder"], ["number"], F.floor(number / _FILES_PER_BLOCK))
     return (
-        with_previous(seen, ["folder"], ["number"], block="number div 50000")
-        .selectExpr("*", "coalesce(previous.number + 1, 0) AS first_missing")
-        .where("first_missing < number")
-        .selectExpr(
+        with_previous(seen, in_run)
+        .withColumn("first_missing", F.coalesce(F.col("previous.number") + 1, F.lit(0)))
+        .where(first_missing < number)
+        .select(
             "folder",
             "first_missing",
-            "number - 1 AS last_missing",
-            "number - first_missing AS n_missing",
+            (number - 1).alias("last_missing"),
+            (number - first_missing).alias("n_missing"),
             "noticed_at",
         )
     )

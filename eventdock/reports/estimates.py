@@ -1,10 +1,12 @@
 """Answers from summaries of fixed size, for tables too large to sort or deduplicate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import EVENT_DATE, LATENCY
+from eventdock.functions.measures import event_date, latency
 from eventdock.functions.times import utc_date
-from eventdock.operators.grouping import roll_up, summarize
+
+PERCENTILES = (50, 95, 99)
 
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
@@ -17,44 +19,47 @@ HEAVY_SHARE = 0.01
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
     """Estimated median and tail latency for each day of ingest, and for ``all`` days."""
-    latencies = events.selectExpr(f"string({utc_date('ingest_time')}) AS day", f"{LATENCY} AS latency")
-    estimates = f"percentile_approx(latency, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY}) AS p"
-    return roll_up(latencies, ["day"], "count(*) AS n_rows", estimates).selectExpr(
-        "coalesce(day, 'all') AS load_day",
-        "n_rows",
-        "p[0] AS p50_sec",
-        "p[1] AS p95_sec",
-        "p[2] AS p99_sec",
+    shares = [percent / 100 for percent in PERCENTILES]
+    estimates = F.percentile_approx("latency", shares, PERCENTILE_ACCURACY)
+    return (
+        events.select(utc_date("ingest_time").alias("day"), latency().alias("latency"))
+        .rollup("day")
+        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
+        .select(
+            F.coalesce(F.col("day").cast("string"), F.lit("all")).alias("load_day"),
+            "n_rows",
+            *(F.col("estimates")[n].alias(f"p{p}_sec") for n, p in enumerate(PERCENTILES)),
+        )
     )
 
 
 def write_user_sketches(events: DataFrame, path: str) -> None:
-    """Store a sketch of each date's users. Those of a later load can be added to the same folder."""
-    summarize(
-        events,
-        [f"{EVENT_DATE} AS event_date"],
-        "count(*) AS n_events",
-        f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS users",
-    ).write.mode("append").parquet(path)
+    """Store a sketch of each date's users. A later load's can be added to the same folder."""
+    sketches = events.groupBy(event_date()).agg(
+        F.count("*").alias("n_events"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
+    )
+    sketches.write.mode("append").parquet(path)
 
 
 def active_users(spark: SparkSession, path: str) -> DataFrame:
     """Estimated users of each day, its trailing week and all days so far, from sketches alone."""
-    sketches = spark.read.schema("event_date date, n_events bigint, users binary").parquet(path)
-    days = summarize(
-        sketches, ["event_date"], "sum(n_events) AS n_events", "hll_union_agg(users) AS users"
-    )
 
-    def since(start: str) -> str:
-        frame = f"ORDER BY unix_date(event_date) RANGE BETWEEN {start} PRECEDING AND CURRENT ROW"
-        return f"hll_sketch_estimate(hll_union_agg(users) OVER ({frame}))"
+    def users_since(days_back: int) -> Column:
+        days = Window.orderBy(F.unix_date("event_date")).rangeBetween(days_back, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("users").over(days))
 
-    return days.selectExpr(
-        "event_date",
-        "n_events",
-        "hll_sketch_estimate(users) AS users_day",
-        f"{since('6')} AS users_7d",
-        f"{since('UNBOUNDED')} AS users_to_date",
+    return (
+        spark.read.schema("event_date date, n_events bigint, users binary")
+        .parquet(path)
+        .groupBy("event_date")
+        .agg(F.sum("n_events").alias("n_events"), F.hll_union_agg("users").alias("users"))
+        .select(
+            "event_date",
+            "n_events",
+            F.hll_sketch_estimate("users").alias("users_day"),
+            users_since(-6).alias("users_7d"),
+            users_since(Window.unboundedPreceding).alias("users_to_date"),
+        )
     )
 
 
@@ -64,11 +69,12 @@ def heavy_users(feed: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A first scan keeps a frequent-items summary that can't miss such a user. A second counts only
     those candidates, exactly.
     """
-    users = feed.selectExpr("user_id").where("user_id IS NOT NULL")
+    user = F.col("user_id")
+    users = feed.select(user).where(user.isNotNull())
     (candidates,) = users.freqItems(["user_id"], share / 2).first()
-    listed = ", ".join(map(str, candidates)) or "NULL"
     return (
-        summarize(users, [f"if(user_id IN ({listed}), user_id, NULL) AS user_id"], "count(*) est_rows")
-        .selectExpr("*", "sum(est_rows) OVER () AS total_rows")
-        .where(f"user_id IS NOT NULL AND est_rows >= {share} * total_rows")
+        users.groupBy(F.when(user.isin(candidates), user).alias("user_id"))
+        .agg(F.count("*").alias("est_rows"))
+        .withColumn("total_rows", F.sum("est_rows").over(Window.partitionBy()))
+        .where(user.isNotNull() & (F.col("est_rows") / F.col("total_rows") >= share))
     )

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import IS_PURCHASE
+from eventdock.functions.logic import first_match
+from eventdock.functions.measures import is_purchase
 from eventdock.functions.money import parse_money
-from eventdock.functions.text import is_blank, literal
+from eventdock.functions.text import is_blank
 from eventdock.functions.times import HOUR, slot_start, utc_date
+from eventdock.operators.acceptance import valid_deliveries
 from eventdock.operators.cleaning import clean
+from eventdock.operators.combining import side_by_side
 from eventdock.operators.dedup import first_copies
-from eventdock.operators.grouping import side_by_side, summarize
-from eventdock.operators.quality import DEFAULT_RULES, Rule, label, valid_rows
+from eventdock.operators.quality import Rule, default_rules, label, rejection_counts, valid_rows
+from eventdock.operators.skew import narrow_to_groups
 from eventdock.schema import EVENT_FIELDS
 
 # Notations whose meaning is lost when only digits and dots are kept, in order of precedence.
@@ -24,164 +28,181 @@ MONEY_DISTORTIONS = {
 
 def error_rate(labelled: DataFrame) -> DataFrame:
     """One row: the share of rows that were rejected."""
-    return labelled.selectExpr(
-        "count(*) AS n_rows",
-        "count(dq_error) AS rejected",
-        "try_divide(count(dq_error), count(*)) AS error_rate",
-    )
+    return labelled.agg(*rejection_counts())
 
 
 def hourly_error_rate(labelled: DataFrame) -> DataFrame:
     """The share of rejected rows for each hour of landing, with the most frequent reason."""
-    hour = f"{slot_start('landed_at', HOUR)} AS hour_start"
-    return summarize(
-        summarize(labelled, [hour, "dq_error"], "count(*) AS n", "count(dq_error) AS failed"),
-        ["hour_start"],
-        "sum(n) AS n_rows",
-        "sum(failed) AS rejected",
-        "sum(failed) / sum(n) AS error_rate",
-        "min(struct(-failed, dq_error)).dq_error AS top_error",
+    return (
+        labelled.groupBy(slot_start("landed_at", HOUR).alias("hour_start"), "dq_error")
+        .agg(F.count("*").alias("n"), F.count("dq_error").alias("failed"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum("failed").alias("rejected"),
+            (F.sum("failed") / F.sum("n")).alias("error_rate"),
+            F.min_by("dq_error", F.struct(-F.col("failed"), "dq_error")).alias("top_error"),
+        )
     )
 
 
 def file_accounting(labelled: DataFrame, stored: DataFrame) -> DataFrame:
     """Sort each file's rows into rejected, repeated, already stored and new."""
-    delivered = summarize(labelled, ["file_name"], "count(*) AS n_rows", "count(dq_error) AS rejected")
-    kept = first_copies(
-        valid_rows(labelled).selectExpr("event_id", "landed_at", "row_id", "file_name")
-    )
-    accepted = summarize(
-        _with_is_stored(kept, stored),
-        ["file_name"],
-        "count_if(is_stored) AS already_stored",
-        "count_if(is_stored IS NULL) AS new_rows",
+    delivered = labelled.groupBy("file_name").agg(*rejection_counts())
+    copies = valid_rows(labelled).select("event_id", "landed_at", "row_id", "file_name")
+    accepted = (
+        _with_is_stored(first_copies(copies), stored)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("accepted"), F.count_if("is_stored").alias("already_stored"))
     )
     return (
         side_by_side(["file_name"], delivered, accepted)
         .fillna(0)
-        .selectExpr(
+        .select(
             "file_name",
             "n_rows",
             "rejected",
-            "n_rows - rejected - already_stored - new_rows AS repeated",
+            (F.col("n_rows") - F.col("rejected") - F.col("accepted")).alias("repeated"),
             "already_stored",
-            "new_rows",
+            (F.col("accepted") - F.col("already_stored")).alias("new_rows"),
         )
     )
 
 
 def field_profile(feed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Missing, blank and distinct values of each field as delivered, and its longest value."""
-    pairs = ", ".join(f"'{name}', string({name})" for name in fields)
-    cells = feed.selectExpr(f"stack({len(fields)}, {pairs}) AS (field, value)")
-    values = summarize(cells, ["field", "value"], "count(*) AS n")
+    values = (
+        feed.select(*(F.col(name).cast("string") for name in fields))
+        .unpivot([], list(fields), "field", "value")
+        .groupBy("field", "value")
+        .count()
+    )
     # An empty feed has its fields listed too.
-    names = ", ".join(map(literal, fields))
-    listed = feed.sparkSession.sql(f"SELECT explode(array({names})), string(NULL), 0L")
-    return summarize(
-        values.union(listed),
-        ["field"],
-        "sum(n) AS n_rows",
-        "sum(if(value IS NULL, n, 0)) AS n_null",
-        f"sum(if({is_blank('value')}, n, 0)) AS n_blank",
-        "count(value) AS n_distinct",
-        "max(length(value)) AS max_length",
+    no_rows = feed.sparkSession.range(1).select(F.explode(F.lit([*fields])), F.lit(None), F.lit(0))
+    return (
+        values.union(no_rows)
+        .groupBy("field")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            _rows_where(F.isnull("value")).alias("n_null"),
+            _rows_where(is_blank(F.col("value"))).alias("n_blank"),
+            F.count("value").alias("n_distinct"),
+            F.max(F.length("value")).alias("max_length"),
+        )
     )
 
 
-def rule_failures(cleaned: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def rule_failures(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """How often each rule fires at all, as the first to do so, and as the only one."""
-    flags = [f"fails_{n}" for n in range(len(rules))]
-    tests = [f"int(({rule.fails_when}) IS TRUE) AS {flag}" for rule, flag in zip(rules, flags)]
-    combinations = summarize(cleaned, tests, "count(*) AS n")
+    rules = default_rules() if rules is None else rules
+    outcomes = F.array(*(rule.fails_when.eqNullSafe(True) for rule in rules))
+    combinations = cleaned.groupBy(outcomes.alias("outcomes")).count()
     # An empty feed has its rules listed too.
-    none = cleaned.sparkSession.sql(f"SELECT {'0, ' * len(rules)} 0L")
-    codes = ", ".join(literal(rule.code) for rule in rules)
-    outcomes = (
-        combinations.union(none)
-        .selectExpr("n", f"array({', '.join(flags)}) AS flags", f"{' + '.join(flags)} AS n_failed")
-        .selectExpr("*", "posexplode(flags) AS (position, fails)")
-    )
-    return summarize(
-        outcomes,
-        [f"array({codes})[position] AS dq_error", "position + 1 AS rule_no"],
-        "sum(n * fails) AS fired",
-        "sum(if(array_position(flags, 1) = position + 1, n, 0)) AS fired_first",
-        "sum(if(n_failed = 1, n * fails, 0)) AS fired_alone",
+    all_pass = F.array_repeat(F.lit(False), len(rules))
+    no_rows = cleaned.sparkSession.range(1).select(all_pass, F.lit(0))
+
+    rule_no, fires = F.col("position") + 1, F.col("fires")
+    code = F.element_at(F.lit([rule.code for rule in rules]), rule_no)
+    n_fired = F.size(F.array_remove("outcomes", False))
+    return (
+        combinations.union(no_rows)
+        .select("*", F.posexplode("outcomes").alias("position", "fires"))
+        .groupBy(code.alias("dq_error"), rule_no.alias("rule_no"))
+        .agg(
+            _rows_where(fires).alias("fired"),
+            _rows_where(F.array_position("outcomes", True) == rule_no).alias("fired_first"),
+            _rows_where(fires & (n_fired == 1)).alias("fired_alone"),
+        )
     )
 
 
 def distorted_money(feed: DataFrame) -> DataFrame:
     """The money values that pass validation although cleaning changed what they mean."""
-    suspect = "|".join(MONEY_DISTORTIONS.values())
-    issue = " ".join(
-        f"WHEN raw_text RLIKE '{pattern}' THEN '{name}'" for name, pattern in MONEY_DISTORTIONS.items()
+    any_issue = "|".join(MONEY_DISTORTIONS.values())
+    suspects = feed.where(F.col("price").rlike(any_issue) | F.col("total_amount").rlike(any_issue))
+    price = F.lit("price"), "raw_price", "price"
+    amount = F.lit("total_amount"), F.when(is_purchase(), F.col("raw_total_amount")), "total_amount"
+    values = F.stack(F.lit(2), *price, *amount).alias("field", "raw_text", "cleaned_value")
+    issue = first_match(
+        (F.col("raw_text").rlike(pattern), name) for name, pattern in MONEY_DISTORTIONS.items()
     )
-    suspects = feed.where(f"price RLIKE '{suspect}' OR total_amount RLIKE '{suspect}'")
     return (
         valid_rows(label(clean(suspects, keep_raw=True)))
-        .selectExpr(
-            "row_id",
-            f"""stack(2, 'price', raw_price, price,
-                         'total_amount', if({IS_PURCHASE}, raw_total_amount, NULL), total_amount)
-                AS (field, raw_text, cleaned_value)""",
-        )
-        .selectExpr(
+        .select("row_id", values)
+        .select(
             "row_id",
             "field",
-            f"CASE {issue} END AS issue",
+            issue.alias("issue"),
             "raw_text",
             "cleaned_value",
-            f"{parse_money('raw_text', keep_sign=True)} AS signed_value",
+            parse_money("raw_text", keep_sign=True).alias("signed_value"),
         )
-        .where("issue IS NOT NULL")
+        .where(F.isnotnull("issue"))
     )
 
 
-def conflicting_copies(valid: DataFrame) -> DataFrame:
-    """The events whose valid copies disagree, so that deduplication picks a winner in silence."""
-    content = EVENT_FIELDS[1:]
-    versions = summarize(
-        valid, EVENT_FIELDS, "count(*) AS n", "min(landed_at) AS since", "max(landed_at) AS until"
+def conflicting_copies(feed: DataFrame) -> DataFrame:
+    """The events whose valid copies disagree, so that deduplication picks a winner in silence.
+
+    The ids alone show which rows repeat, so only those few are cleaned and compared.
+    """
+    repeated = narrow_to_groups(feed, ["event_id"], having=F.count("*") > 1)
+    versions = (
+        valid_deliveries(repeated)
+        .groupBy(*EVENT_FIELDS)
+        .agg(
+            F.count("*").alias("n"),
+            F.min("landed_at").alias("since"),
+            F.max("landed_at").alias("until"),
+        )
+    )
+    content = (name for name in EVENT_FIELDS if name != "event_id")
+    differing = (F.when(F.min(name) != F.max(name), name) for name in content)
+    return (
+        versions.groupBy("event_id")
+        .agg(
+            F.sum("n").alias("copies"),
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *differing).alias("differing_fields"),
+            F.min("since").alias("first_landed_at"),
+            F.max("until").alias("last_landed_at"),
+        )
+        .where(F.col("versions") > 1)
     )
-    differing = ", ".join(f"if(min({name}) != max({name}), '{name}', NULL)" for name in content)
-    return summarize(
-        versions,
-        ["event_id"],
-        "sum(n) AS copies",
-        "count(*) AS versions",
-        f"concat_ws(',', {differing}) AS differing_fields",
-        "min(since) AS first_landed_at",
-        "max(until) AS last_landed_at",
-    ).where("versions > 1")
 
 
 def quarantine_summary(rejected: DataFrame, stored: DataFrame) -> DataFrame:
     """The quarantine by day and reason, with how many of its events reached the table anyway."""
     keys = ["reject_date", "dq_error"]
-    rows = rejected.selectExpr(
-        f"{utc_date('ingest_time')} AS reject_date",
+    rows = rejected.select(
+        utc_date("ingest_time").alias("reject_date"),
         "dq_error",
-        "nullif(event_id, '') AS event_id",
+        F.nullif("event_id", F.lit("")).alias("event_id"),
         "user_id",
     )
-    sizes = summarize(
-        rows,
-        keys,
-        "count(*) AS n_rows",
-        "count_if(event_id IS NULL) AS rows_without_id",
-        "count(DISTINCT user_id) AS n_users",
+    sizes = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("event_id")).alias("rows_without_id"),
+        F.count_distinct("user_id").alias("n_users"),
     )
-    ids = rows.where("event_id IS NOT NULL").drop("user_id").distinct()
-    fates = summarize(
-        _with_is_stored(ids, stored),
-        keys,
-        "count(*) AS n_events",
-        "count_if(is_stored) AS events_stored",
-        "count_if(is_stored IS NULL) AS events_missing",
+    ids = rows.where(F.isnotnull("event_id")).drop("user_id").distinct()
+    fates = (
+        _with_is_stored(ids, stored)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_events"), F.count_if("is_stored").alias("events_stored"))
     )
-    return side_by_side(keys, sizes, fates).fillna(0).selectExpr("* EXCEPT (n_users)", "n_users")
+    missing = (F.col("n_events") - F.col("events_stored")).alias("events_missing")
+    return (
+        side_by_side(keys, sizes, fates)
+        .fillna(0)
+        .select(*keys, "n_rows", "rows_without_id", "n_events", "events_stored", missing, "n_users")
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
 def _with_is_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(stored.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
+    keys = stored.select("event_id", F.lit(True).alias("is_stored"))
+    return rows.join(keys, "event_id", "left")

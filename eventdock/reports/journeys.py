@@ -1,14 +1,20 @@
-"""How users move through the shop. No step gathers all events of one user or session in a task."""
+"""How users move through the shop. No step gathers a busy user's or session's events in a task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import HAS_SESSION, IS_PURCHASE, IS_VIEW, PURCHASES, REVENUE
-from eventdock.functions.money import total
-from eventdock.functions.times import DAY, seconds_between, shifted, utc_week
+from eventdock.functions.measures import has_session, is_purchase, is_view, purchases, revenue
+from eventdock.functions.times import DAY, MINUTE, seconds_between, shifted, slot_number, utc_week
+from eventdock.operators.combining import side_by_side
 from eventdock.operators.graph import connected_components, page_rank
-from eventdock.operators.grouping import Fold, side_by_side, summarize, with_group_totals
-from eventdock.operators.ordered import with_previous
-from eventdock.operators.visits import SLOT, SPAN, with_visit_start
+from eventdock.operators.ordered import Ordering, numbered, timelines, with_previous
+from eventdock.operators.skew import (
+    broadcast_if_few,
+    has_busy_key,
+    narrow_to_groups,
+    with_group_totals,
+)
+from eventdock.operators.visits import slot_pieces, with_slot, with_visit_start
 from eventdock.workspace import cut_lineage
 
 ATTRIBUTION_SECONDS = 7 * DAY
@@ -16,50 +22,62 @@ MAX_PERSONAL_LINKS = 10
 RANK_ITERATIONS = 20
 
 
+def history(events: DataFrame) -> DataFrame:
+    """Number each user's events in time order as ``event_no``."""
+    by_time = Ordering(["user_id"], ["event_time", "event_id"], slot_number("event_time", MINUTE))
+    return numbered(events, by_time, "event_no")
+
+
 def conversion_funnel(events: DataFrame) -> DataFrame:
-    """For each product: its viewers, its buyers, and the viewers who went on to buy, how soon."""
+    """For each product: its viewers, its buyers, and the viewers who went on to buy, how soon.
+
+    The first view and the first and last purchase settle nearly every user and product. Purchases
+    are looked at again only where someone bought both before and after their first view.
+    """
     pair = ["product_id", "user_id"]
-    reach = summarize(
-        summarize(events, pair, f"bool_or({IS_VIEW}) AS viewed", f"bool_or({IS_PURCHASE}) AS bought"),
-        ["product_id"],
-        "count_if(viewed) AS viewers",
-        "count_if(bought) AS buyers",
+    viewed_at = F.when(is_view(), F.col("event_time"))
+    bought_at = F.when(is_purchase(), F.col("event_time"))
+    pairs = cut_lineage(
+        events.groupBy(*pair).agg(
+            F.min(viewed_at).alias("first_view"),
+            F.min(bought_at).alias("first_purchase"),
+            F.max(bought_at).alias("last_purchase"),
+        )
     )
-    # Views are only aggregated, so only purchases need spreading.
-    later_purchases = with_group_totals(
-        events,
-        pair,
-        f"if({IS_PURCHASE}, event_id, NULL)",
-        first_view=Fold("min", f"if({IS_VIEW}, event_time, NULL)"),
-    ).where(f"{IS_PURCHASE} AND event_time >= first_view")
-    waits = summarize(later_purchases, pair, f"min({seconds_between('first_view', 'event_time')}) AS wait")
-    conversions = summarize(
-        waits, ["product_id"], "count(*) AS converted", "avg(wait) AS avg_seconds_to_buy"
+    viewed_first = F.col("first_view") <= F.col("first_purchase")
+    unsettled = pairs.where(~viewed_first & (F.col("first_view") <= F.col("last_purchase")))
+    bought_again = (
+        events.where(is_purchase())
+        .join(broadcast_if_few(unsettled), pair)
+        .where(F.col("event_time") >= F.col("first_view"))
+        .groupBy(*pair)
+        .agg(F.min(seconds_between("first_view", "event_time")).alias("wait"))
     )
+    wait = F.when(viewed_first, seconds_between("first_view", "first_purchase"))
     return (
-        side_by_side(["product_id"], reach, conversions)
-        .fillna(0, ["converted"])
-        .selectExpr(
-            "* EXCEPT (avg_seconds_to_buy)",
-            "try_divide(converted, viewers) AS conversion_rate",
-            "avg_seconds_to_buy",
+        pairs.withColumn("wait", wait)
+        .unionByName(bought_again, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            F.count("first_view").alias("viewers"),
+            F.count("first_purchase").alias("buyers"),
+            F.count("wait").alias("converted"),
+            F.try_divide(F.count("wait"), F.count("first_view")).alias("conversion_rate"),
+            F.avg("wait").alias("avg_seconds_to_buy"),
         )
     )
 
 
 def visits(events: DataFrame) -> DataFrame:
-    """Each user's visits, split by inactivity rather than by session id."""
-    piece = ["user_id", "slot"]
-    starts = with_visit_start(summarize(events, ["user_id", SLOT], *SPAN))
-    by_product = summarize(events, ["user_id", SLOT, "product_id"], "count(*) AS n", PURCHASES, REVENUE)
-    return summarize(
-        by_product.join(starts, piece),
-        ["user_id", "visit_start"],
-        "max(last_event) AS visit_end",
-        "sum(n) AS n_events",
-        "count(DISTINCT product_id) AS n_products",
-        "sum(purchases) AS purchases",
-        f"{total('revenue')} AS revenue",
+    """Each user's visits, split by inactivity rather than by session id.
+
+    Most users' events are put in order directly. A busy user's are reduced to pieces first.
+    """
+    is_busy = has_busy_key(events, ["user_id"])
+    quiet, busy = events.where(~is_busy), events.where(is_busy)
+    busy_visits = with_slot(busy).join(with_visit_start(slot_pieces(busy)), ["user_id", "slot"])
+    return _visit_totals(with_visit_start(quiet, "event_time", "event_time")).unionByName(
+        _visit_totals(busy_visits)
     )
 
 
@@ -69,46 +87,44 @@ def attribute_purchases(events: DataFrame, within_seconds: int = ATTRIBUTION_SEC
     Views and purchases form one timeline along which the latest view is carried forward, so no
     purchase is compared with more than one view.
     """
-    timeline = events.where(f"{IS_VIEW} OR {IS_PURCHASE}").selectExpr(
-        "user_id", "product_id", "event_time", f"{IS_PURCHASE} AS bought", "event_id", "price"
+    steps = events.where(is_view() | is_purchase()).select(
+        "user_id", "product_id", "event_time", is_purchase().alias("bought"), "event_id", "price"
     )
-    order = ["event_time", "bought", "event_id"]
-    is_recent = f"previous.event_time >= {shifted('event_time', -within_seconds)}"
+    views_first = timelines(steps, ["user_id", "product_id"], "bought", "event_id")
+    is_recent = F.col("previous.event_time") >= shifted("event_time", -within_seconds)
     return (
-        with_previous(timeline, ["user_id", "product_id"], order, ["price"], where="NOT bought")
+        with_previous(steps, views_first, "price", where=~F.col("bought"))
         .where("bought")
-        .selectExpr("*", f"if({is_recent}, previous, NULL) AS seen")
-        .selectExpr(
-            "event_id AS purchase_id",
+        .withColumn("view", F.when(is_recent, F.col("previous")))
+        .select(
+            F.col("event_id").alias("purchase_id"),
             "user_id",
             "product_id",
-            "seen.event_id AS view_id",
-            f"{seconds_between('seen.event_time', 'event_time')} AS gap_sec",
-            "price - seen.price AS price_change",
+            F.col("view.event_id").alias("view_id"),
+            seconds_between("view.event_time", "event_time").alias("gap_sec"),
+            (F.col("price") - F.col("view.price")).alias("price_change"),
         )
     )
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """How many of each week's new users are active, and buy, in the weeks that follow."""
-    active = summarize(
-        events, ["user_id", f"{utc_week('event_time')} AS week"], f"bool_or({IS_PURCHASE}) AS bought"
-    ).selectExpr("*", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        summarize(
-            active,
-            ["cohort_week", "int(datediff(week, cohort_week) div 7) AS weeks_later"],
-            "count(*) AS active_users",
-            "count_if(bought) AS buying_users",
-        )
-        .selectExpr(
+        events.groupBy("user_id", utc_week("event_time").alias("week"))
+        .agg(F.bool_or(is_purchase()).alias("bought"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buying_users"))
+        .select(
             "cohort_week",
             "weeks_later",
-            "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_users",
+            cohort_users.alias("cohort_users"),
             "active_users",
             "buying_users",
+            (F.col("active_users") / cohort_users).alias("retention"),
         )
-        .selectExpr("*", "active_users / cohort_users AS retention")
     )
 
 
@@ -117,54 +133,70 @@ def linked_users(events: DataFrame, max_links: int = MAX_PERSONAL_LINKS) -> Data
 
     An account with more than ``max_links`` others is a shared login, and connects nobody.
     """
-    members = events.where(HAS_SESSION).selectExpr("session_id", "user_id").distinct()
-    members = with_group_totals(members, ["session_id"], "user_id", size=Fold("sum", "1L"))
-    members = cut_lineage(members.where("size > 1"))
-
+    members = _members_of_shared_sessions(events)
     # Everyone in a crowded session is shared on that account alone, so its links are never listed.
-    crowded = f"size > {max_links + 1}"
-    circles = summarize(members.where(f"NOT {crowded}"), ["session_id"], "collect_set(user_id) users")
+    is_crowded = F.col("size") > max_links + 1
     links = cut_lineage(
-        circles.selectExpr("explode(users) AS a", "users")
-        .selectExpr("a", "explode(array_remove(users, a)) AS b")
+        members.where(~is_crowded)
+        .groupBy("session_id")
+        .agg(F.collect_set("user_id").alias("users"))
+        .select(F.explode("users").alias("a"), "users")
+        .select("a", F.explode(F.array_remove("users", F.col("a"))).alias("b"))
         .distinct()
     )
-    well_linked = summarize(links, ["a AS user_id"], "count(*) AS n").where(f"n > {max_links}")
-    in_crowd = members.where(crowded).selectExpr("user_id")
-    shared = cut_lineage(in_crowd.union(well_linked.drop("n")).distinct())
-
-    personal = links.where("a < b")
-    for end in "ab":
-        personal = personal.join(shared.toDF(end), end, "left_anti")
-    groups = with_group_totals(connected_components(personal), ["root"], "node", size=Fold("sum", "1L"))
+    well_linked = links.groupBy("a").count().where(F.col("count") > max_links).select("a")
+    shared = cut_lineage(members.where(is_crowded).select("user_id").union(well_linked).distinct())
+
+    personal = (
+        links.where(F.col("a") < F.col("b"))
+        .join(shared.toDF("a"), "a", "left_anti")
+        .join(shared.toDF("b"), "b", "left_anti")
+    )
+    groups = with_group_totals(connected_components(personal), ["root"], "node", size=F.count("*"))
     return side_by_side(
         ["user_id"],
-        events.selectExpr("user_id"),
-        shared.selectExpr("user_id", "true AS shared"),
+        events.select("user_id"),
+        shared.withColumn("shared", F.lit(True)),
         groups.withColumnRenamed("node", "user_id"),
-    ).selectExpr(
+    ).select(
         "user_id",
-        "shared IS NOT NULL AS is_shared",
-        "coalesce(root, user_id) AS group_id",
-        "coalesce(size, 1) AS group_size",
+        F.isnotnull("shared").alias("is_shared"),
+        F.coalesce("root", "user_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
 def navigation_rank(events: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """Rank products by PageRank over the steps from one product to another within sessions."""
-    order = ["event_time", "event_id"]
-    clicks = events.where(HAS_SESSION).selectExpr("session_id", *order, "product_id")
-    steps = with_previous(clicks, ["session_id"], order, ["product_id"])
+    clicks = events.where(has_session())
+    source, target = F.col("previous.product_id"), F.col("product_id")
     edges = cut_lineage(
-        summarize(
-            steps.where("previous.product_id != product_id"),
-            ["previous.product_id AS source", "product_id AS target"],
-            "count(*) AS weight",
-        )
+        with_previous(clicks, timelines(clicks, ["session_id"], "event_id"), "product_id")
+        .where(source != target)
+        .groupBy(source.alias("source"), target.alias("target"))
+        .agg(F.count("*").alias("weight"))
     )
-    products = cut_lineage(events.selectExpr("product_id AS node").distinct())
-    scores = page_rank(products, edges, iterations)
-    incoming = summarize(edges, ["target AS node"], "sum(weight) AS in_weight")
-    return side_by_side(["node"], incoming, scores).selectExpr(
-        "node AS product_id", "coalesce(in_weight, 0) AS in_weight", "score"
+    products = cut_lineage(events.select(F.col("product_id").alias("node")).distinct())
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    return (
+        side_by_side(["node"], incoming, page_rank(products, edges, iterations))
+        .fillna({"in_weight": 0})
+        .withColumnRenamed("node", "product_id")
     )
+
+
+def _visit_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", "visit_start").agg(
+        F.max("event_time").alias("visit_end"),
+        F.count("*").alias("n_events"),
+        F.count_distinct("product_id").alias("n_products"),
+        purchases(),
+        revenue(),
+    )
+
+
+def _members_of_shared_sessions(events: DataFrame) -> DataFrame:
+    logins = events.where(has_session()).select("session_id", "user_id")
+    several_users = F.min("user_id") != F.max("user_id")
+    members = narrow_to_groups(logins, ["session_id"], having=several_users).distinct()
+    return cut_lineage(with_group_totals(members, ["session_id"], "user_id", size=F.count("*")))

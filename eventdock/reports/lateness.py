@@ -1,19 +1,24 @@
-"""What an event-time watermark would do to a feed. ``valid`` are its valid rows, repeats included."""
+"""What an event-time watermark would do to a feed. ``valid`` are its valid rows, with repeats."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventdock.functions.money import total
 from eventdock.functions.times import MINUTE, seconds_between, shifted, slot_number
 from eventdock.operators.cleaning import conform
-from eventdock.operators.grouping import Fold, salt, side_by_side, summarize
-from eventdock.operators.ordered import with_running
+from eventdock.operators.combining import stacked
+from eventdock.operators.ordered import Ordering, max_of, with_running
+from eventdock.operators.skew import salt
 from eventdock.schema import WATERMARK_MINUTES
 from eventdock.workspace import cut_lineage
 
 CANDIDATE_DELAYS = (1, 5, 10, 20, 60, 1440)
 
+# Neighbouring rows share a salt, so that a file of ordinary size has only one or two.
+_ROWS_PER_SALT = 4096
+
 
 def with_frontier(valid: DataFrame, *columns: str, inclusive: bool = False) -> DataFrame:
     """Give each row ``frontier``: the newest event time that landed before it, or with it too.
@@ -21,50 +26,55 @@ def with_frontier(valid: DataFrame, *columns: str, inclusive: bool = False) -> D
     Only one summary row per landing time is put in order. It is joined back once for each salt that
     its rows have, so that an instant at which a huge file landed is still spread over tasks.
     """
-    rows = valid.selectExpr(
-        "row_id", "landed_at", "event_id", "event_time", *columns, f"{salt('row_id div 4096')} AS salt"
+    row_salt = salt(F.floor(F.col("row_id") / _ROWS_PER_SALT)).alias("salt")
+    rows = cut_lineage(
+        valid.select("row_id", "landed_at", "event_id", "event_time", *columns, row_salt)
+    )
+    landings = rows.groupBy("landed_at").agg(
+        F.max("event_time").alias("newest"), F.collect_set("salt").alias("salts")
     )
-    rows = cut_lineage(rows)
-    landings = summarize(rows, ["landed_at"], "max(event_time) AS newest", "collect_set(salt) AS salts")
-    frontiers = with_running(
-        landings,
-        [],
-        ["landed_at"],
-        block=slot_number("landed_at", 10 * MINUTE),
-        inclusive=inclusive,
-        frontier=Fold("max", "newest"),
-    ).selectExpr("landed_at", "explode(salts) AS salt", "frontier")
-    return rows.join(frontiers, ["landed_at", "salt"]).drop("salt")
+    by_arrival = Ordering([], ["landed_at"], slot_number("landed_at", 10 * MINUTE))
+    frontiers = with_running(landings, by_arrival, inclusive=inclusive, frontier=max_of("newest"))
+    per_salt = frontiers.select("landed_at", F.explode("salts").alias("salt"), "frontier")
+    return rows.join(per_salt, ["landed_at", "salt"]).drop("salt")
 
 
 def late_rows(valid: DataFrame, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
     """The rows that arrive at or behind the watermark, and by how much."""
     return (
         with_frontier(valid)
-        .selectExpr("row_id", "event_id", "event_time", f"{_watermark(delay_minutes)} AS watermark")
-        .where("event_time <= watermark")
-        .selectExpr("*", f"{seconds_between('event_time', 'watermark')} AS behind_sec")
+        .select("row_id", "event_id", "event_time", _watermark(delay_minutes).alias("watermark"))
+        .where(F.col("event_time") <= F.col("watermark"))
+        .withColumn("behind_sec", seconds_between("event_time", "watermark"))
     )
 
 
 def delay_tradeoff(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """For each delay in minutes: the rows it drops, and the events and revenue lost altogether."""
-    events = summarize(
-        conform(with_frontier(valid, "total_amount")),
-        ["event_id"],
-        "count(*) AS copies",
-        "min_by(total_amount, struct(landed_at, row_id)) AS amount",
-        *(f"count_if(event_time <= {_watermark(delay)}) AS late_{delay}" for delay in delays),
-    )
-    outcomes = ", ".join(
-        f"""struct({delay} AS delay_minutes,
-                   coalesce(sum(late_{delay}), 0) AS late_rows,
-                   try_divide(sum(late_{delay}), sum(copies)) AS late_share,
-                   count_if(late_{delay} = copies) AS lost_events,
-                   {total("amount", where=f"late_{delay} = copies")} AS lost_amount)"""
-        for delay in delays
+
+    def late_copies(delay: int) -> Column:
+        return F.count_if(F.col("event_time") <= _watermark(delay)).alias(f"late_{delay}")
+
+    def losses(delay: int) -> Column:
+        late = F.col(f"late_{delay}")
+        is_lost = late == F.col("copies")
+        return F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            F.coalesce(F.sum(late), F.lit(0)).alias("late_rows"),
+            F.try_divide(F.sum(late), F.sum("copies")).alias("late_share"),
+            F.count_if(is_lost).alias("lost_events"),
+            total(F.when(is_lost, F.col("total_amount"))).alias("lost_amount"),
+        )
+
+    first_amount = F.min_by("total_amount", F.struct("landed_at", "row_id")).alias("total_amount")
+    return (
+        with_frontier(valid, "total_amount")
+        .groupBy("event_id")
+        .agg(F.count("*").alias("copies"), first_amount, *map(late_copies, delays))
+        .transform(conform)
+        .agg(F.array(*map(losses, delays)).alias("losses"))
+        .select(F.inline("losses"))
     )
-    return events.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
 
 
 def dedup_outcomes(
@@ -74,15 +84,17 @@ def dedup_outcomes(
 
     An event is timely if no copy of it had fallen behind the watermark when its last one landed.
     """
-    events = summarize(
-        with_frontier(valid, inclusive=True),
-        ["event_id"],
-        "count(*) AS copies",
-        f"min(event_time) > max({_watermark(delay_minutes)}) AS timely",
+    output = written.select("event_id", F.lit(True).alias("written"))
+    return (
+        stacked(with_frontier(valid, inclusive=True), output)
+        .groupBy("event_id")
+        .agg(
+            F.count("row_id").alias("copies"),
+            (F.min("event_time") > F.max(_watermark(delay_minutes))).alias("timely"),
+            F.count("written").alias("times_written"),
+        )
     )
-    output = summarize(written, ["event_id"], "count(*) AS times_written")
-    return side_by_side(["event_id"], events, output).fillna(0, ["times_written"])
 
 
-def _watermark(delay_minutes: int) -> str:
+def _watermark(delay_minutes: int) -> Column:
     return shifted("frontier", -delay_minutes * MINUTE)

@@ -1,109 +1,111 @@
 """How the loaders have been doing. ``lines`` are ``log_name``, ``line_no`` and ``line`` of logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import BATCH_LATENCY
+from eventdock.functions.measures import batch_latency, latency_figures
 from eventdock.functions.times import DAY, MINUTE, slot_number, slot_start, utc_date
-from eventdock.operators.grouping import Fold, side_by_side, summarize
-from eventdock.operators.ordered import numbered, with_previous, with_running
-from eventdock.reports.table_audits import LATENCY_SUMMARY
+from eventdock.operators.combining import side_by_side
+from eventdock.operators.ordered import (
+    Ordering,
+    min_of,
+    numbered,
+    sum_of,
+    with_previous,
+    with_running,
+)
+from eventdock.operators.skew import with_group_totals
 from eventdock.schema import TRIGGER_SECONDS
 from eventdock.sources.metrics_log import entries, parse_lines
 from eventdock.workspace import cut_lineage
 
-# Line numbers are unique in a log, so no task orders more lines than this, however long a log is.
-BLOCK_LINES = 50_000
+# Line numbers are unique in a log, so no window orders more lines than this, however long a log is.
+BLOCK_LINES = 10_000
 
 
 def batch_health(lines: DataFrame, trigger_seconds: float = TRIGGER_SECONDS) -> DataFrame:
     """Each loader's range of batch size, time and rate, and how often it overran the trigger."""
-    ranges = {"rows": "n_rows", "time_sec": "batch_time_sec", "rate": "rows_per_sec"}
-    return summarize(
-        parse_lines(lines),
-        ["log_name"],
-        "count_if(is_entry) AS batches",
-        "count_if(NOT is_entry) AS damaged_lines",
-        *(f"{end}({value}) AS {end}_{name}" for name, value in ranges.items() for end in ("min", "max")),
-        f"count_if(batch_time_sec >= {trigger_seconds}) AS overruns",
+    return (
+        parse_lines(lines)
+        .groupBy("log_name")
+        .agg(
+            F.count_if("is_entry").alias("batches"),
+            F.count_if(~F.col("is_entry")).alias("damaged_lines"),
+            *_extremes("n_rows", "rows"),
+            *_extremes("batch_time_sec", "time_sec"),
+            *_extremes("rows_per_sec", "rate"),
+            F.count_if(F.col("batch_time_sec") >= trigger_seconds).alias("overruns"),
+        )
     )
 
 
 def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One row that sets the table's size against the log. ``diff`` is 0 when they agree."""
-    logged = entries(lines).selectExpr(
-        "count(*) AS batches",
-        "coalesce(sum(n_rows), 0) AS logged_rows",
-        "try_divide(sum(n_rows * avg_event_latency_sec), sum(n_rows)) AS avg_event_latency_sec",
+    total_latency = F.sum(F.col("n_rows") * F.col("avg_event_latency_sec"))
+    logged = entries(lines).agg(
+        F.count("*").alias("batches"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("logged_rows"),
+        F.try_divide(total_latency, F.sum("n_rows")).alias("avg_event_latency_sec"),
     )
-    return side_by_side([], logged, events.selectExpr("count(*) AS stored_rows")).selectExpr(
+    return side_by_side([], logged, events.agg(F.count("*").alias("stored_rows"))).select(
         "batches",
         "logged_rows",
         "stored_rows",
         "avg_event_latency_sec",
-        "stored_rows - logged_rows AS diff",
+        (F.col("stored_rows") - F.col("logged_rows")).alias("diff"),
     )
 
 
 def reconcile_by_date(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored against logged rows for each day, and the difference up to that day."""
-    stored = summarize(events, [f"{utc_date('ingest_time')} AS load_date"], "count(*) AS stored_rows")
-    logged = summarize(
-        entries(lines), [f"{utc_date('logged_at')} AS load_date"], "sum(n_rows) AS logged_rows"
-    )
+    stored = _daily(events, "ingest_time", F.count("*").alias("stored_rows"))
+    logged = _daily(entries(lines), "logged_at", F.sum("n_rows").alias("logged_rows"))
     return (
-        side_by_side(["load_date"], stored, logged)
+        side_by_side(["day"], stored, logged)
         .fillna(0)
-        .selectExpr("*", "stored_rows - logged_rows AS diff")
-        .selectExpr("*", "sum(diff) OVER (ORDER BY load_date) AS running_diff")
+        .withColumn("diff", F.col("stored_rows") - F.col("logged_rows"))
+        .withColumn("running_diff", F.sum("diff").over(Window.orderBy("day")))
+        .withColumnRenamed("day", "load_date")
     )
 
 
 def performance_by_date(events: DataFrame, rejected: DataFrame, lines: DataFrame) -> DataFrame:
     """Each day's error rate, throughput while busy, latency, and range of batch size and time."""
-    ingest_date = [f"{utc_date('ingest_time')} AS report_date"]
-    stored = summarize(
+    stored = _daily(
         events,
-        ingest_date,
-        "count(*) AS stored_rows",
-        f"count(DISTINCT {slot_number('ingest_time', MINUTE)}) AS busy_minutes",
-        *LATENCY_SUMMARY,
-    )
-    batches = summarize(
-        entries(lines),
-        [f"{utc_date('logged_at')} AS report_date"],
-        "min(n_rows) AS min_batch_rows",
-        "max(n_rows) AS max_batch_rows",
-        "min(batch_time_sec) AS min_batch_sec",
-        "max(batch_time_sec) AS max_batch_sec",
-    )
-    failed = summarize(rejected, ingest_date, "count(*) AS rejected_rows")
+        "ingest_time",
+        F.count("*").alias("stored_rows"),
+        F.count_distinct(slot_number("ingest_time", MINUTE)).alias("busy_minutes"),
+        *latency_figures(),
+    )
+    failed = _daily(rejected, "ingest_time", F.count("*").alias("rejected_rows"))
+    batch_ranges = [*_extremes("n_rows", "batch_rows"), *_extremes("batch_time_sec", "batch_sec")]
+    batches = _daily(entries(lines), "logged_at", *batch_ranges)
+    all_rows = F.col("stored_rows") + F.col("rejected_rows")
     return (
-        side_by_side(["report_date"], stored, failed, batches)
+        side_by_side(["day"], stored, failed, batches)
         .fillna(0, ["stored_rows", "rejected_rows"])
-        .selectExpr(
-            "report_date",
+        .select(
+            F.col("day").alias("report_date"),
             "stored_rows",
             "rejected_rows",
-            "try_divide(rejected_rows, stored_rows + rejected_rows) AS error_rate",
-            f"try_divide(stored_rows, {MINUTE} * busy_minutes) AS rows_per_sec",
+            F.try_divide("rejected_rows", all_rows).alias("error_rate"),
+            F.try_divide("stored_rows", MINUTE * F.col("busy_minutes")).alias("rows_per_sec"),
             "avg_latency_sec",
             "max_latency_sec",
-            *batches.columns[1:],
+            *batches.drop("day").columns,
         )
     )
 
 
 def trigger_batches(events: DataFrame, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """Size and mean latency of the non-empty batches that a trigger would make of these events."""
-    slots = summarize(
-        events,
-        [f"{slot_start('ingest_time', trigger_seconds)} AS slot_start"],
-        "count(*) AS n_rows",
-        f"avg({BATCH_LATENCY}) AS avg_event_latency_sec",
+    slots = events.groupBy(slot_start("ingest_time", trigger_seconds).alias("slot_start")).agg(
+        F.count("*").alias("n_rows"), F.avg(batch_latency()).alias("avg_event_latency_sec")
     )
-    day = slot_number("slot_start", DAY)
-    return numbered(cut_lineage(slots), [], ["slot_start"], "slot_no", block=day).selectExpr(
-        "slot_start", "slot_no - 1 AS batch_id", "n_rows", "avg_event_latency_sec"
+    by_time = Ordering([], ["slot_start"], slot_number("slot_start", DAY))
+    return numbered(cut_lineage(slots), by_time, "slot_no").select(
+        "slot_start", (F.col("slot_no") - 1).alias("batch_id"), "n_rows", "avg_event_latency_sec"
     )
 
 
@@ -116,87 +118,90 @@ def backlog_stretches(
     running sum of overruns minus that sum's lowest point so far, and the line of that lowest point
     names the stretch. Both are running aggregates.
     """
-    in_log = {"keys": ["log_name"], "order": ["line_no"], "block": f"line_no div {block_lines}"}
-    overrun = f"floor(batch_time_sec * 1000) - {trigger_seconds * 1000} AS overrun"
-    batches = cut_lineage(entries(lines).selectExpr("log_name", "line_no", "n_rows", overrun))
-
-    drifting = with_running(batches, **in_log, drift=Fold("sum", "overrun"))
-    low_point = "if(drift <= 0, struct(drift, -line_no AS latest_first), NULL)"
-    behind = (
-        with_running(drifting, **in_log, lowest=Fold("min", low_point))
-        .selectExpr("*", "drift - coalesce(lowest.drift, 0) AS backlog")
-        .where("backlog > 0")
+    overrun = (F.floor(F.col("batch_time_sec") * 1000) - trigger_seconds * 1000).alias("overrun")
+    batches = cut_lineage(entries(lines).select("log_name", "line_no", "n_rows", overrun))
+
+    in_log, drift = _line_order(block_lines), F.col("drift")
+    low_point = F.when(drift <= 0, F.struct(drift, (-F.col("line_no")).alias("latest_first")))
+    stretches = (
+        batches.transform(with_running, in_log, drift=sum_of("overrun"))
+        .transform(with_running, in_log, lowest=min_of(low_point))
+        .withColumn("backlog", drift - F.coalesce("lowest.drift", F.lit(0)))
+        .where(F.col("backlog") > 0)
+        .groupBy("log_name", "lowest")
+        .agg(
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.count("*").alias("batches"),
+            F.sum("n_rows").alias("n_rows"),
+            F.max("backlog").alias("peak_backlog_ms"),
+        )
     )
-    stretches = summarize(
-        behind,
-        ["log_name", "lowest"],
-        "min(line_no) AS first_line_no",
-        "max(line_no) AS last_line_no",
-        "count(*) AS batches",
-        "sum(n_rows) AS n_rows",
-        "max(backlog) AS peak_backlog_ms",
+    ends = batches.groupBy("log_name").agg(
+        F.max("line_no").alias("last_line_no"), F.lit(False).alias("caught_up")
     )
-    ends = summarize(batches, ["log_name"], "max(line_no) AS end_line_no")
-    return stretches.join(ends, "log_name").selectExpr(
-        "* EXCEPT (lowest, end_line_no)", "last_line_no < end_line_no AS caught_up"
+    return (
+        stretches.join(ends, ["log_name", "last_line_no"], "left")
+        .select(*stretches.drop("lowest").columns, "caught_up")
+        .fillna({"caught_up": True})
     )
 
 
 def runs(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each loader's runs between checkpoint resets. A batch logged twice in a row is a replay."""
-    in_log = {"keys": ["log_name"], "order": ["line_no"], "block": f"line_no div {block_lines}"}
-    batches = cut_lineage(entries(lines).drop("rows_per_sec", "avg_event_latency_sec"))
-    marked = with_previous(batches, **in_log, columns=["batch_id"]).selectExpr(
-        "* EXCEPT (previous)",
-        "(batch_id >= previous.batch_id) IS NOT TRUE AS starts_run",
-        "(batch_id = previous.batch_id) IS TRUE AS is_replay",
-    )
-    return summarize(
-        with_running(marked, **in_log, run_no=Fold("sum", "bigint(starts_run)")),
-        ["log_name", "run_no"],
-        "min(logged_at) AS started_at",
-        "max(logged_at) AS ended_at",
-        "count_if(NOT is_replay) AS batches",
-        "count_if(is_replay) AS replays",
-        "sum(if(is_replay, 0, n_rows)) AS n_rows",
-        "min_by(batch_time_sec, line_no) AS first_batch_sec",
+    in_log = _line_order(block_lines)
+    batch_id, previous_id = F.col("batch_id"), F.col("previous.batch_id")
+    starts_run = previous_id.isNull() | (batch_id < previous_id)
+    is_replay = batch_id.eqNullSafe(previous_id)
+    return (
+        cut_lineage(entries(lines).drop("rows_per_sec", "avg_event_latency_sec"))
+        .transform(with_previous, in_log, "batch_id")
+        .transform(with_running, in_log, run_no=sum_of(starts_run.cast("int")))
+        .groupBy("log_name", "run_no")
+        .agg(
+            F.min("logged_at").alias("started_at"),
+            F.max("logged_at").alias("ended_at"),
+            F.count_if(~is_replay).alias("batches"),
+            F.count_if(is_replay).alias("replays"),
+            F.sum(F.when(~is_replay, F.col("n_rows"))).alias("n_rows"),
+            F.min_by("batch_time_sec", "line_no").alias("first_batch_sec"),
+        )
     )
 
 
 def batch_costs(lines: DataFrame, trigger_seconds: float = TRIGGER_SECONDS) -> DataFrame:
-    """Fit each loader's batch time as a line over batch size, and see where it meets the trigger."""
-    batches = entries(lines).selectExpr("log_name", "n_rows", "batch_time_sec")
-    # Batches of one size shrink to their mean and scatter, which is all that least squares needs.
-    sizes = summarize(
-        batches,
-        ["log_name", "double(n_rows) AS x"],
-        "count(*) AS n",
-        "min(batch_time_sec) AS quickest",
-        "if(var_pop(batch_time_sec) = 0, min(batch_time_sec), avg(batch_time_sec)) AS y",
-        "var_pop(batch_time_sec) AS scatter",
-    )
-    log = "OVER (PARTITION BY log_name)"
-    # Times count from the quickest batch, so a constant time gives a slope of exactly 0.
-    centred = (
-        sizes.selectExpr("*", f"min(quickest) {log} AS base", f"sum(n) {log} AS batches")
-        .selectExpr(
-            "*",
-            f"sum(n * x) {log} / batches AS mean_x",
-            f"base + sum(n * (y - base)) {log} / batches AS mean_y",
-            f"batches >= 3 AND count(*) {log} > 1 AS can_fit",
-        )
-        .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
-        .selectExpr(
-            "*", f"if(can_fit, sum(n * dx * dy) {log} / sum(n * dx * dx) {log}, NULL) AS slope"
+    """Fit each loader's batch time as a line over batch size, and find the size that just fits."""
+    size, seconds = F.col("n_rows"), F.col("batch_time_sec")
+    batches = cut_lineage(entries(lines).select("log_name", "line_no", size, seconds))
+
+    can_fit = (F.count("*") >= 3) & (F.min(size) < F.max(size))
+    # Rounding would give a constant time a tiny slope, and with it a huge capacity.
+    is_constant = F.min(seconds) == F.max(seconds)
+    slope = F.when(can_fit & is_constant, 0.0).when(can_fit, F.regr_slope(seconds, size))
+    intercept = F.avg(seconds) - slope * F.avg(size)
+    fitted = with_group_totals(batches, ["log_name"], "line_no", slope=slope, intercept=intercept)
+
+    residual = seconds - F.col("intercept") - F.col("slope") * size
+    per_row, time_for_rows = F.col("sec_per_row"), trigger_seconds - F.col("fixed_sec")
+    return (
+        fitted.groupBy("log_name")
+        .agg(
+            F.count("*").alias("batches"),
+            F.max("intercept").alias("fixed_sec"),
+            F.max("slope").alias("sec_per_row"),
+            F.sqrt(F.avg(residual * residual)).alias("rmse_sec"),
         )
+        .withColumn("capacity_rows", F.when(per_row > 0, time_for_rows / per_row))
     )
-    return summarize(
-        centred,
-        ["log_name", "batches"],
-        "max(mean_y - slope * mean_x) AS fixed_sec",
-        "max(slope) AS sec_per_row",
-        "sqrt(sum(n * (scatter + pow(dy - slope * dx, 2))) / sum(n)) AS rmse_sec",
-    ).selectExpr(
-        "*",
-        f"if(sec_per_row > 0, ({trigger_seconds} - fixed_sec) / sec_per_row, NULL) AS capacity_rows",
-    )
+
+
+def _line_order(block_lines: int) -> Ordering:
+    return Ordering(["log_name"], ["line_no"], F.floor(F.col("line_no") / block_lines))
+
+
+def _daily(rows: DataFrame, instant: str, *measures: Column) -> DataFrame:
+    return rows.groupBy(utc_date(instant).alias("day")).agg(*measures)
+
+
+def _extremes(column: str, name: str) -> list[Column]:
+    return [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}")]

@@ -1,147 +1,77 @@
-"""What sells, at which price, and with what."""
+"""What sells, to whom, and at which price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import (
-    EVENT_DATE,
-    HAS_SESSION,
-    IS_PURCHASE,
-    PURCHASES,
-    REVENUE,
-    VIEWS,
-)
+from eventdock.functions.measures import event_date, is_purchase, purchases, revenue, views
 from eventdock.functions.times import utc_week
-from eventdock.operators.grouping import Fold, roll_up, summarize, with_group_totals
-from eventdock.workspace import cut_lineage
 
 UNKNOWN_CATEGORY = "(unknown)"
 
-# A task pairs up about this many products of one basket with as many others.
-TILE_PRODUCTS = 256
-
-_BASKET = ["user_id", "session_id"]
-
 
 def revenue_rollup(events: DataFrame) -> DataFrame:
     """Sales by date and category, by date, and in all."""
-    return roll_up(
-        events.selectExpr("*", f"{EVENT_DATE} AS event_date"),
-        ["event_date", "category"],
-        "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'date' ELSE 'all' END AS level",
-        VIEWS,
-        PURCHASES,
-        f"count(DISTINCT if({IS_PURCHASE}, user_id, NULL)) AS buyers",
-        f"sum(if({IS_PURCHASE}, quantity, 0)) AS units",
-        REVENUE,
-    ).selectExpr("level", "* EXCEPT (level)")
+    rolled_up = F.grouping_id()
+    level = F.when(rolled_up == 0, "category").when(rolled_up == 1, "date").otherwise("all")
+    totals = (
+        events.select("*", event_date())
+        .rollup("event_date", "category")
+        .agg(
+            level.alias("level"),
+            views(),
+            purchases(),
+            F.count_distinct(F.when(is_purchase(), F.col("user_id"))).alias("buyers"),
+            F.sum(F.when(is_purchase(), F.col("quantity")).otherwise(0)).alias("units"),
+            revenue(),
+        )
+    )
+    return totals.select("level", *totals.drop("level").columns)
 
 
 def best_sellers(events: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """Each week's leading products by revenue within their catalog category."""
     shelf = ["week_start", "category"]
-    weekly = summarize(
-        events.where(IS_PURCHASE),
-        [f"{utc_week('event_time')} AS week_start", "product_id"],
-        "sum(quantity) AS units",
-        REVENUE,
+    sold = (
+        events.where(is_purchase())
+        .groupBy(utc_week("event_time").alias("week_start"), "product_id")
+        .agg(F.sum("quantity").alias("units"), revenue())
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .fillna({"category": UNKNOWN_CATEGORY})
     )
-    categories = products.selectExpr("product_id", "category")
-    sold = weekly.join(categories, "product_id", "left").fillna({"category": UNKNOWN_CATEGORY})
-    ranking = "PARTITION BY week_start, category ORDER BY revenue DESC, product_id"
+    shelf_totals = sold.groupBy(*shelf).agg(F.sum("revenue").cast("double").alias("shelf_revenue"))
+    ranking = Window.partitionBy(*shelf).orderBy(F.desc("revenue"), "product_id")
+    share = F.try_divide(F.col("revenue").cast("double"), "shelf_revenue")
     return (
-        sold.selectExpr("*", f"row_number() OVER ({ranking}) AS place")
-        .where(f"place <= {places}")
-        .join(summarize(sold, shelf, "double(sum(revenue)) AS category_revenue"), shelf)
-        .selectExpr(
-            *shelf,
-            "place",
-            "product_id",
-            "units",
-            "revenue",
-            "try_divide(double(revenue), category_revenue) AS revenue_share",
-        )
+        sold.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .join(shelf_totals, shelf)
+        .select(*shelf, "place", "product_id", "units", "revenue", share.alias("revenue_share"))
     )
 
 
+def top_buyer(events: DataFrame) -> int | None:
+    """The user behind the largest single purchase, if anything was bought."""
+    largest_first = F.struct(-F.col("total_amount"), "user_id")
+    return events.where(is_purchase()).agg(F.min_by("user_id", largest_first)).first()[0]
+
+
 def price_periods(events: DataFrame) -> DataFrame:
     """The periods in which each product's most frequent daily price stayed the same."""
-    day = ["product_id", "event_date"]
-    prices = summarize(events, ["product_id", f"{EVENT_DATE} AS event_date", "price"], "count(*) AS n")
-    in_order = "OVER (PARTITION BY product_id ORDER BY event_date)"
+    usual_price = F.min_by("price", F.struct(-F.col("count"), "price"))
     days = (
-        summarize(prices, day, "min(struct(-n, price)).price AS price", "sum(n) AS n")
-        .selectExpr("*", f"if(price = lag(price) {in_order}, NULL, event_date) AS changed_on")
-        .selectExpr("*", f"max(changed_on) {in_order} AS valid_from")
-    )
-    return summarize(days, ["product_id", "valid_from", "price"], "sum(n) AS n_events").selectExpr(
-        "product_id",
-        "valid_from",
-        "lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to",
-        "price",
-        "n_events",
-    )
-
-
-def bought_together(events: DataFrame, tile_products: int = TILE_PRODUCTS) -> DataFrame:
-    """The product pairs that share at least two baskets, with their lift. Exact at any basket size.
-
-    Pairing up everything in a huge basket would swamp the job, so this uses prefix filtering
-    (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006). Each
-    product sits out its largest basket. Two products that share two baskets still meet in the
-    smaller one, and the single basket that they may have missed is then looked up.
-    """
-    items = events.where(f"{IS_PURCHASE} AND {HAS_SESSION}").selectExpr(*_BASKET, "product_id")
-    items = with_group_totals(
-        items.distinct(),
-        _BASKET,
-        "product_id",
-        size=Fold("sum", "1L"),
-        first_product=Fold("min", "product_id"),
-    ).selectExpr("struct(size, user_id, session_id) AS basket", "product_id", "first_product")
-    items = cut_lineage(
-        with_group_totals(
-            items, ["product_id"], "basket", baskets=Fold("sum", "1L"), largest=Fold("max", "basket")
-        )
-    )
-    n_baskets = items.where("product_id = first_product").count()
-
-    met = _count_meetings(items.where("basket.size > 1 AND basket != largest"), tile_products)
-    facts = items.where("basket = largest")
-    for side in "ab":
-        met = met.join(
-            facts.selectExpr(
-                f"product_id AS product_{side}",
-                f"baskets AS baskets_{side}",
-                f"largest AS largest_{side}",
-            ),
-            f"product_{side}",
-        )
-    # Only the smaller of the two baskets that were sat out can hold the other product as well.
-    missed = met.selectExpr(
-        "*",
-        "least(largest_a, largest_b) AS basket",
-        "if(largest_a < largest_b, product_b, product_a) AS product_id",
+        events.groupBy("product_id", event_date(), "price")
+        .count()
+        .groupBy("product_id", "event_date")
+        .agg(usual_price.alias("price"), F.sum("count").alias("n_events"))
     )
+    product = Window.partitionBy("product_id")
+    by_date = product.orderBy("event_date")
+    unchanged = F.col("price").eqNullSafe(F.lag("price").over(by_date))
+    valid_to = F.lead("valid_from").over(product.orderBy("valid_from"))
     return (
-        missed.join(items.selectExpr("basket", "product_id", "1 AS found"), ["basket", "product_id"], "left")
-        .selectExpr(
-            "product_a",
-            "product_b",
-            "meetings + coalesce(found, 0) AS baskets_both",
-            "baskets_a",
-            "baskets_b",
-        )
-        .where("baskets_both >= 2")
-        .selectExpr("*", f"baskets_both * {n_baskets}D / (double(baskets_a) * baskets_b) AS lift")
+        days.withColumn("changed_on", F.when(~unchanged, F.col("event_date")))
+        .withColumn("valid_from", F.max("changed_on").over(by_date))
+        .groupBy("product_id", "valid_from", "price")
+        .agg(F.sum("n_events").alias("n_events"))
+        .select("product_id", "valid_from", valid_to.alias("valid_to"), "price", "n_events")
     )
-
-
-def _count_meetings(items: DataFrame, tile_products: int) -> DataFrame:
-    # A large basket is cut into tiles, and every two tiles meet under a join key of their own.
-    tiles = f"ceil(basket.size / {tile_products})"
-    own_tile = f"pmod(xxhash64(product_id), {tiles})"
-    every_tile = f"explode(sequence(0L, {tiles} - 1))"
-    a = items.selectExpr("basket", "product_id product_a", f"{own_tile} tile_a", f"{every_tile} tile_b")
-    b = items.selectExpr("basket", "product_id product_b", f"{every_tile} tile_a", f"{own_tile} tile_b")
-    pairs = a.join(b, ["basket", "tile_a", "tile_b"]).where("product_a < product_b")
-    return summarize(pairs, ["product_a", "product_b"], "count(*) AS meetings")

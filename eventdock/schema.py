@@ -51,3 +51,6 @@ DELIVERED_SCHEMA = ", ".join(f"{field.name} {field.delivered}" for field in FIEL
 CLEANED_SCHEMA = ", ".join(f"{field.name} {field.cleaned}" for field in FIELDS)
 STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STORED_TYPES.items())
 QUARANTINE_SCHEMA = f"{CLEANED_SCHEMA}, ingest_time timestamp, dq_error string"
+CATALOG_SCHEMA = ", ".join(
+    f"{name} {STORED_TYPES[name]}" for name in ("product_id", "product_name", "category", "price")
+)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventdock.schema import DELIVERED_SCHEMA, QUARANTINE_SCHEMA, STORED_SCHEMA, STORED_TYPES
+from eventdock.schema import CATALOG_SCHEMA, DELIVERED_SCHEMA, QUARANTINE_SCHEMA, STORED_SCHEMA
+from eventdock.sources.folder import file_size
 
 SCHEMAS = {
     "raw_events": f"row_id bigint, file_name string, landed_at timestamp, {DELIVERED_SCHEMA}",
@@ -10,11 +11,12 @@ SCHEMAS = {
     "stored_events": STORED_SCHEMA,
     "rejected_events": QUARANTINE_SCHEMA,
     "batch_log": "log_name string, line_no bigint, line string",
-    "products": (
-        f"product_id bigint, product_name string, category string, price {STORED_TYPES['price']}"
-    ),
+    "products": CATALOG_SCHEMA,
 }
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed that waits to be loaded: delivered records, split into fields but not cleaned."""
@@ -47,9 +49,13 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def across_cores(dataset: DataFrame) -> DataFrame:
-    """Spread a dataset that has fewer files than there are cores. Others are left as they are."""
-    cores = dataset.sparkSession.sparkContext.defaultParallelism
-    return dataset if len(dataset.inputFiles()) >= cores else dataset.repartition(cores)
+    """Spread a dataset that is too small to give every core a part. Others are not shuffled."""
+    spark = dataset.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, dataset.inputFiles()
+    if len(files) >= cores:
+        return dataset
+    n_bytes = sum(file_size(spark, uri) for uri in files)
+    return dataset.repartition(cores) if n_bytes < cores * _ROW_GROUP_BYTES else dataset
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventdock.functions.measures import BATCH_LATENCY, EVENT_DATE
+from eventdock.functions.times import utc_date
 from eventdock.operators.dedup import new_keys_only
 from eventdock.schema import STORED_COLUMNS, STORED_SCHEMA
 from eventdock.sources.parquet_table import ParquetTable
-from eventdock.sources.target import Batch, Receipt
+from eventdock.sources.target import Batch, EventTarget, Receipt, batch_stats, discard
+from eventdock.workspace import cached
 
 
-class EventTable(ParquetTable):
-    """An :class:`~eventdock.sources.target.EventTarget` that needs nothing but a folder.
+class EventTable(ParquetTable, EventTarget):
+    """A target for loads that needs nothing but a folder.
 
     Ids stay unique as long as one job at a time inserts. Readers and compaction may run alongside.
     """
 
-    extra_rules = ()
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_SCHEMA, EVENT_DATE, sort_by=["event_time"])
+        super().__init__(spark, path, STORED_SCHEMA, utc_date("event_time"), ["event_time"])
 
     @classmethod
     def holding(cls, events: DataFrame, path: str) -> "EventTable":
@@ -36,23 +35,18 @@ class EventTable(ParquetTable):
         If the ids are ``new_to_writer`` and no one else has ever written, the table can't hold them
         and is not read at all. The cost of a micro-batch then doesn't grow with the table.
         """
-        events = events.selectExpr(*STORED_COLUMNS)
+        events = events.select(*STORED_COLUMNS)
         writers = self._version()["writers"]
         if batch and self.has(batch):
-            # A stream's state is saved as its micro-batch is read, even one that is not needed.
-            events.write.format("noop").mode("append").save()
+            discard(events)
             return self.read(writers[batch.writer]["folders"])
         cleared = {batch.writer} if batch and new_to_writer else set()
         if set(writers) <= cleared:
             return self.read(self.write(events, batch=batch))
-        events.persist()
-        try:
+        with cached(events):
             missing = new_keys_only(events, self.read(), events.count())
             return self.read(self.write(missing, batch=batch))
-        finally:
-            events.unpersist()
 
     def store(self, events: DataFrame, batch: Batch, new_to_writer: bool = False) -> Receipt:
         """Insert a micro-batch, and measure it from the files that were written."""
-        written = self.insert_new(events, batch, new_to_writer)
-        return Receipt(*written.selectExpr("count(*)", f"avg({BATCH_LATENCY})").first())
+        return batch_stats(self.insert_new(events, batch, new_to_writer))

@@ -1,9 +1,19 @@
 """Small control files on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# File systems with real folders. Object stores move a folder by copying file after file.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of the file at a percent-encoded address."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
 
 class Folder:
     """A folder, addressed through Hadoop's file system API. Names are relative to it."""
@@ -65,6 +75,10 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
+    def moves_atomically(self) -> bool:
+        """Tell whether a folder that is moved appears with all its files at once."""
+        return self.uri().partition(":")[0] in _ATOMIC_SCHEMES
+
     def _at(self, name: str):
         return self._hadoop_path(self._root, name)
 

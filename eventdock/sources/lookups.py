@@ -6,11 +6,11 @@ sorted Parquet files.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import EVENT_DATE, IS_PURCHASE
+from eventdock.functions import ColumnOrName
 from eventdock.functions.times import EPOCH, instant_literal, utc_date
-from eventdock.operators.ordered import numbered
 from eventdock.schema import STORED_SCHEMA
 from eventdock.session import overridden
 from eventdock.sources.parquet_table import WRITE_SETTINGS
@@ -20,7 +20,8 @@ USER_BUCKETS = 32
 
 def write_by_time(events: DataFrame, path: str) -> None:
     """Write events to a new folder, divided by date and sorted by time."""
-    _write(events, path, "event_date", EVENT_DATE, ["event_time"])
+    dated = events.withColumn("event_date", utc_date("event_time"))
+    _write(dated, path, "event_date", ["event_time"])
 
 
 def read_time_range(spark: SparkSession, path: str, after: datetime, until: datetime) -> DataFrame:
@@ -29,15 +30,15 @@ def read_time_range(spark: SparkSession, path: str, after: datetime, until: date
     return (
         spark.read.schema(f"{STORED_SCHEMA}, event_date date")
         .parquet(path)
-        .where(f"event_date >= {utc_date(start)} AND event_date <= {utc_date(end)}")
-        .where(f"event_time > {start} AND event_time <= {end}")
+        .where(F.col("event_date").between(utc_date(start), utc_date(end)))
+        .where((F.col("event_time") > start) & (F.col("event_time") <= end))
         .drop("event_date")
     )
 
 
 def latest_range(events: DataFrame, length: timedelta) -> tuple[datetime, datetime]:
     """The range of the given length that ends with the newest event, or an empty one."""
-    (micros,) = events.selectExpr("unix_micros(max(event_time))").first()
+    (micros,) = events.agg(F.unix_micros(F.max("event_time"))).first()
     if micros is None:
         return EPOCH, EPOCH
     newest = EPOCH + timedelta(microseconds=micros)
@@ -46,42 +47,32 @@ def latest_range(events: DataFrame, length: timedelta) -> tuple[datetime, dateti
 
 def write_by_user(events: DataFrame, path: str, buckets: int = USER_BUCKETS) -> None:
     """Write events to a new folder, divided by a hash of the user and sorted by user and time."""
-    _write(events, path, "user_bucket", user_bucket("user_id", buckets), ["user_id", "event_time"])
+    bucketed = events.withColumn("user_bucket", user_bucket("user_id", buckets))
+    _write(bucketed, path, "user_bucket", ["user_id", "event_time"])
 
 
 def read_user(
     spark: SparkSession, path: str, user_id: int | None, buckets: int = USER_BUCKETS
 ) -> DataFrame:
     """One user's events, or none for ``None``. ``buckets`` must be what the folder was given."""
-    user = "bigint(NULL)" if user_id is None else f"bigint({user_id:d})"
+    user = F.lit(user_id).cast("bigint")
     return (
         spark.read.schema(f"{STORED_SCHEMA}, user_bucket bigint")
         .parquet(path)
-        .where(f"user_bucket = {user_bucket(user, buckets)} AND user_id = {user}")
+        .where((F.col("user_bucket") == user_bucket(user, buckets)) & (F.col("user_id") == user))
         .drop("user_bucket")
     )
 
 
-def as_history(events: DataFrame) -> DataFrame:
-    """Number each user's events in time order as ``event_no``, even for the busiest account."""
-    return numbered(events, ["user_id"], ["event_time", "event_id"], "event_no")
+def user_bucket(user_id: ColumnOrName, buckets: int) -> Column:
+    """The bucket that a bigint user id falls in."""
+    return F.pmod(F.xxhash64(user_id), buckets)
 
 
-def top_buyer(events: DataFrame) -> int | None:
-    """The user behind the largest single purchase, if anything was bought."""
-    largest = "min(struct(-total_amount, user_id))"
-    return events.where(IS_PURCHASE).selectExpr(f"{largest}.user_id").first()[0]
-
-
-def user_bucket(user_id: str, buckets: int) -> str:
-    """SQL for the bucket that a user falls in."""
-    return f"pmod(xxhash64({user_id}), {buckets})"
-
-
-def _write(events: DataFrame, path: str, column: str, value: str, order: list[str]) -> None:
+def _write(events: DataFrame, path: str, partition_by: str, sort_by: list[str]) -> None:
     # Ranges give files that don't overlap. Ending the order with the unique id lets a busy user or
     # instant spread over as many of them as it needs.
-    layout = [column, *order, "event_id"]
-    rows = events.selectExpr("*", f"{value} AS {column}").repartitionByRange(*layout)
+    layout = [partition_by, *sort_by, "event_id"]
+    arranged = events.repartitionByRange(*layout).sortWithinPartitions(*layout)
     with overridden(events.sparkSession, WRITE_SETTINGS):
-        rows.sortWithinPartitions(*layout).write.partitionBy(column).parquet(path)
+        arranged.write.partitionBy(partition_by).parquet(path)

@@ -5,7 +5,9 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventdock.functions.logic import computed_once
 from eventdock.functions.times import parse_instant
 from eventdock.sources.folder import Folder
 from eventdock.sources.target import Batch, Receipt
@@ -16,7 +18,8 @@ LINE_SCHEMA = (
     "batch_id: bigint, rows: bigint, batch_time_sec: double, rows_per_sec: double, "
     "avg_event_latency_sec: double, timestamp_utc: string"
 )
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRITER_AND_BATCH = r"(.*)\.(\d+)\.jsonl"
 
 
 class MetricsLog:
@@ -44,9 +47,13 @@ class MetricsLog:
 
     def lines(self) -> DataFrame:
         """The log as ``log_name``, ``line_no`` and ``line``. Each writer counts as one log."""
-        name_part = r"regexp_extract(_metadata.file_name, r'(.*)\.(\d+)\.jsonl', {})".format
-        return self._spark.read.text(self._folder.path, pathGlobFilter="*.*.jsonl").selectExpr(
-            f"{name_part(1)} AS log_name", f"bigint({name_part(2)}) + 1 AS line_no", "value AS line"
+        writer, batch = (
+            F.regexp_extract("_metadata.file_name", _WRITER_AND_BATCH, group) for group in (1, 2)
+        )
+        return self._spark.read.text(self._folder.path, pathGlobFilter="*.*.jsonl").select(
+            writer.alias("log_name"),
+            (batch.cast("bigint") + 1).alias("line_no"),
+            F.col("value").alias("line"),
         )
 
 
@@ -54,29 +61,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Type each log line. A blank, cut or otherwise damaged one is kept with ``is_entry`` false."""
     # from_json ignores whatever follows the first object. Inside an array with one more element, a
     # line with anything after its object no longer parses, or gives another length.
-    padded = f"from_json(concat('[', line, ',{{}}]'), 'array<struct<{LINE_SCHEMA}>>', {_STRICT_JSON})"
-    values = {
-        "batch_id": "entry.batch_id",
-        "n_rows": "entry.rows",
-        "batch_time_sec": "entry.batch_time_sec",
-        "rows_per_sec": "entry.rows_per_sec",
-        "avg_event_latency_sec": "entry.avg_event_latency_sec",
-        "logged_at": "logged_at",
-    }
-    required = ("batch_id", "n_rows", "batch_time_sec", "logged_at")
-    is_entry = " AND ".join(f"{values[name]} IS NOT NULL" for name in required)
-    # The one-element generators keep a filter on is_entry from repeating the parsing.
-    return (
-        lines.selectExpr("log_name", "line_no", f"explode(array({padded})) AS objects")
-        .selectExpr("*", "if(size(objects) = 2, objects[0], NULL) AS entry")
-        .selectExpr("*", f"explode(array({parse_instant('entry.timestamp_utc')})) AS logged_at")
-        .selectExpr(
-            "log_name",
-            "line_no",
-            f"{is_entry} AS is_entry",
-            *(f"if({is_entry}, {value}, NULL) AS {name}" for name, value in values.items()),
-        )
+    padded = F.concat(F.lit("["), "line", F.lit(",{}]"))
+    objects = F.from_json(padded, f"array<struct<{LINE_SCHEMA}>>", _STRICT_JSON)
+    members = F.when(F.size("objects") == 2, F.get("objects", 0))
+    typed = (
+        lines.select("log_name", "line_no", computed_once(objects=objects))
+        .withColumn("members", members)
+        .select("log_name", "line_no", "members.*")
+        .withColumnRenamed("rows", "n_rows")
+        .select("*", computed_once(logged_at=parse_instant(F.col("timestamp_utc"))))
+        .drop("timestamp_utc")
+    )
+    is_entry = (
+        F.isnotnull("batch_id")
+        & F.isnotnull("n_rows")
+        & F.isnotnull("batch_time_sec")
+        & F.isnotnull("logged_at")
     )
+    values = [F.when(is_entry, F.col(name)).alias(name) for name in typed.columns[2:]]
+    return typed.select("log_name", "line_no", is_entry.alias("is_entry"), *values)
 
 
 def entries(lines: DataFrame) -> DataFrame:

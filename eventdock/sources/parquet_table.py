@@ -14,11 +14,13 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventdock.session import overridden, wide_listing
 from eventdock.sources.folder import Folder
 from eventdock.sources.target import Batch
+from eventdock.workspace import cached
 
 WRITE_SETTINGS = {
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
@@ -37,7 +39,7 @@ class ConcurrentChange(RuntimeError):
 
 
 class ParquetTable:
-    """A table split by the SQL expression ``partition_by``, and sorted by ``sort_by`` in files.
+    """A table split by the value of ``partition_by``, and sorted by ``sort_by`` within files.
 
     Partition values are dates or whole numbers, so there are few enough to list.
     """
@@ -47,7 +49,7 @@ class ParquetTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: str,
+        partition_by: Column,
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -81,7 +83,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that ``rows`` fall in."""
-        values = rows.selectExpr(f"string({self.partition_by})").distinct()
+        values = rows.select(self.partition_by.cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
     def paths(self, folders: Sequence[str]) -> list[str]:
@@ -92,8 +94,8 @@ class ParquetTable:
         """The table's rows, or those in the given folders."""
         paths = self.paths(self.folders() if folders is None else folders)
         if not paths:
-            no_rows = f"inline(cast(NULL AS array<struct<{self.schema}>>))"
-            return self.spark.range(0).selectExpr(no_rows)
+            row = F.lit(None).cast(f"struct<{self.schema}>")
+            return self.spark.range(0).select(row.alias("row")).select("row.*")
         with wide_listing(self.spark):
             return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -114,7 +116,7 @@ class ParquetTable:
         A small partition becomes one file, and a large one spreads over as many tasks as it needs.
         """
         with overridden(rows.sparkSession, WRITE_SETTINGS):
-            parts = rows.selectExpr("*", f"{self.partition_by} AS part")
+            parts = rows.withColumn("part", self.partition_by)
             added = self.stage(parts.hint("rebalance", "part", *split_by), split_by)
         self.commit(added, replacing, batch or _UNNUMBERED)
         return added
@@ -129,14 +131,11 @@ class ParquetTable:
 
         Other partitions are neither read nor written.
         """
-        changes.persist()
-        try:
+        with cached(changes):
             # Evaluated even for a repeated batch, because a stream's state is saved as it is read.
             touched = self.folders(self.partitions_of(changes))
             if not self.has(batch):
                 self.write(combine(self.read(touched), changes), touched, batch)
-        finally:
-            changes.unpersist()
 
     def stage(self, arranged: DataFrame, split_by: Sequence[str] = ()) -> list[str]:
         """Write rows to new folders by their ``part``, without making them part of the table.

@@ -1,10 +1,12 @@
 """What a load needs from the place that keeps its events."""
 
-from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventdock.functions.measures import batch_latency
 from eventdock.operators.quality import Rule
 
 
@@ -22,18 +24,22 @@ class Receipt(NamedTuple):
     avg_latency_sec: float | None
 
 
-class EventTarget(Protocol):
+class EventTarget(ABC):
     """A table of the twelve stored columns in which ``event_id`` is unique."""
 
-    # Rows that this kind of target can't hold, beyond the default rules.
-    extra_rules: Sequence[Rule]
+    def extra_rules(self) -> list[Rule]:
+        """Rows that this kind of target can't hold, beyond the default rules."""
+        return []
 
+    @abstractmethod
     def create(self) -> None:
         """Set up the table if it is missing. Existing rows are never harmed."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All stored events."""
 
+    @abstractmethod
     def store(self, events: DataFrame, batch: Batch, new_to_writer: bool = False) -> Receipt:
         """Add the events, one row per id, that the table lacks: all of them or none.
 
@@ -41,5 +47,16 @@ class EventTarget(Protocol):
         ``new_to_writer`` promises that no earlier batch of this writer held any of the ids.
         """
 
+    @abstractmethod
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
+
+
+def batch_stats(events: DataFrame) -> Receipt:
+    """Count stored events and average their latency in one pass."""
+    return Receipt(*events.agg(F.count("*"), F.avg(batch_latency())).first())
+
+
+def discard(rows: DataFrame) -> None:
+    """Read a micro-batch that is not needed, because a stream's state is saved as it is read."""
+    rows.write.format("noop").mode("append").save()

@@ -6,11 +6,11 @@ days that its events can reach, so a late event still extends, joins or cancels
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import PURCHASES
+from eventdock.functions.measures import purchases
 from eventdock.functions.times import DAY, MICROS_PER_SECOND, shifted, slot_number
-from eventdock.operators.grouping import summarize
-from eventdock.operators.visits import SLOT, SPAN, VISIT_GAP, with_visit_start
+from eventdock.operators.visits import VISIT_GAP, slot_pieces, with_visit_start
 from eventdock.schema import STORED_TYPES, TRIGGER_SECONDS
 from eventdock.sources.parquet_table import ParquetTable, partition_of
 from eventdock.sources.target import Batch
@@ -50,8 +50,8 @@ class AbandonedVisits:
         return self.abandoned.read()
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        reach = slot_number(shifted("min(event_time)", -VISIT_GAP), DAY)
-        (first_day,) = events.selectExpr(reach).first()
+        earliest_reach = shifted(F.min("event_time"), -VISIT_GAP)
+        (first_day,) = events.agg(slot_number(earliest_reach, DAY)).first()
         if first_day is None:
             return
         if not self.visits.has(batch):
@@ -63,30 +63,33 @@ class AbandonedVisits:
     def _report(self, first_changed_day: int, batch: Batch) -> None:
         days = _days(self.visits)
         latest = self.visits.read(_folders_from(self.visits, max(days)))
-        (now,) = latest.selectExpr("max(unix_micros(visit_end))").first()
+        (now,) = latest.agg(F.max(F.unix_micros("visit_end"))).first()
+        is_closed = F.unix_micros("visit_end") < now - VISIT_GAP * MICROS_PER_SECOND
+
         # Unchanged visits may have closed too, but none that ends before one already reported.
         first_day = min(first_changed_day, max(_days(self.abandoned), default=min(days)))
-        closed = f"unix_micros(visit_end) < {now - VISIT_GAP * MICROS_PER_SECOND}"
         recent = self.visits.read(_folders_from(self.visits, first_day))
         self.abandoned.write(
-            recent.where(f"purchases = 0 AND {closed}").drop("purchases"),
+            recent.where(is_closed & (F.col("purchases") == 0)).drop("purchases"),
             _folders_from(self.abandoned, first_day),
             batch,
         )
 
 
 def _extended(visits: DataFrame, events: DataFrame) -> DataFrame:
-    new = summarize(
-        events, ["user_id", SLOT], *SPAN, "count(*) AS n_events", "max(price) AS max_price", PURCHASES
-    )
     old = visits.withColumnsRenamed({"visit_start": "first_event", "visit_end": "last_event"})
-    return summarize(
-        with_visit_start(old.unionByName(new.drop("slot"))),
-        ["user_id", "visit_start"],
-        "max(last_event) AS visit_end",
-        "sum(n_events) AS n_events",
-        "max(max_price) AS max_price",
-        "sum(purchases) AS purchases",
+    new = slot_pieces(
+        events, F.count("*").alias("n_events"), F.max("price").alias("max_price"), purchases()
+    )
+    return (
+        with_visit_start(old.unionByName(new.drop("slot")))
+        .groupBy("user_id", "visit_start")
+        .agg(
+            F.max("last_event").alias("visit_end"),
+            F.sum("n_events").alias("n_events"),
+            F.max("max_price").alias("max_price"),
+            F.sum("purchases").alias("purchases"),
+        )
     )
 
 

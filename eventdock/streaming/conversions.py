@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventdock.functions.measures import HAS_SESSION, LATENCY
+from eventdock.functions.measures import has_session, latency
 from eventdock.functions.times import seconds_between, slot_number
 from eventdock.schema import CONVERSION_SECONDS
 
-_SHARED = ("user_id", "session_id", "product_id", "slot")
+_SHARED = ["user_id", "session_id", "product_id", "slot"]
 
 
 def pair_up(views: DataFrame, purchases: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -22,18 +22,18 @@ def pair_up(views: DataFrame, purchases: DataFrame, max_lateness: str | None = N
     # with an hour of its views rather than with all of them.
     slot = slot_number("event_time", CONVERSION_SECONDS)
     views = _side(views, "view", slot, max_lateness)
-    purchases = _side(purchases, "purchase", f"explode(array({slot}, {slot} - 1))", max_lateness)
+    purchases = _side(purchases, "purchase", F.explode(F.array(slot, slot - 1)), max_lateness)
+    deadline = F.col("view_time") + F.expr(f"INTERVAL {CONVERSION_SECONDS} SECONDS")
     conditions = [
-        *(f"view_{name} = purchase_{name}" for name in _SHARED),
-        "purchase_time >= view_time",
-        f"purchase_time <= view_time + INTERVAL {CONVERSION_SECONDS} SECONDS",
+        *(F.col(f"view_{name}") == F.col(f"purchase_{name}") for name in _SHARED),
+        F.col("purchase_time").between(F.col("view_time"), deadline),
     ]
-    return views.join(purchases, F.expr(" AND ".join(conditions))).selectExpr(
+    return views.join(purchases, conditions).select(
         "view_id",
         "purchase_id",
-        "view_user_id AS user_id",
-        "view_product_id AS product_id",
-        f"{seconds_between('view_time', 'purchase_time')} AS gap_sec",
+        F.col("view_user_id").alias("user_id"),
+        F.col("view_product_id").alias("product_id"),
+        seconds_between("view_time", "purchase_time").alias("gap_sec"),
     )
 
 
@@ -43,21 +43,21 @@ def lossless_lateness(events: DataFrame) -> str | None:
     An event can't trail an earlier arrival by more than the spread of all latencies. There is no
     such delay if events date from before 1970, which is where watermarks start.
     """
-    spread, oldest = events.selectExpr(
-        f"max({LATENCY}) - min({LATENCY})", "min(unix_seconds(event_time))"
+    spread, oldest = events.agg(
+        F.max(latency()) - F.min(latency()), F.min(F.unix_seconds("event_time"))
     ).first()
     return None if spread is None or oldest <= 0 else f"{math.ceil(spread) + 1} seconds"
 
 
-def _side(events: DataFrame, role: str, slot: str, max_lateness: str | None) -> DataFrame:
+def _side(events: DataFrame, role: str, slot: Column, max_lateness: str | None) -> DataFrame:
     if max_lateness:
         events = events.withWatermark("event_time", max_lateness)
     return (
-        events.where(HAS_SESSION)
-        .selectExpr("*", f"{slot} AS slot")
-        .selectExpr(
-            f"event_id AS {role}_id",
-            f"event_time AS {role}_time",
-            *(f"{name} AS {role}_{name}" for name in _SHARED),
+        events.where(has_session())
+        .withColumn("slot", slot)
+        .select(
+            F.col("event_id").alias(f"{role}_id"),
+            F.col("event_time").alias(f"{role}_time"),
+            *(F.col(name).alias(f"{role}_{name}") for name in _SHARED),
         )
     )

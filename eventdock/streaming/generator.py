@@ -26,7 +26,7 @@ def start_generator(
     rows_at_once = files_at_once * rows_per_file
 
     def publish(numbers: DataFrame, batch: Batch) -> None:
-        events = synthesize(numbers.selectExpr("value AS id"), assortment, traffic)
+        events = synthesize(numbers.select("value").toDF("id"), assortment, traffic)
         write_landing(delay(events, late_share, traffic.seed), output_dir, rows_per_file)
 
     numbers = spark.readStream.format("rate-micro-batch").load(

@@ -6,7 +6,7 @@ import math
 import time
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,8 +39,8 @@ def metered(feed: DataFrame) -> DataFrame:
     """Make every query on this feed report what it reads, for :class:`Intake`."""
     return feed.observe(
         _INTAKE,
-        F.expr("count(*) AS records"),
-        F.expr("max(unix_micros(landed_at)) AS newest_landing"),
+        F.count("*").alias("records"),
+        F.max(F.unix_micros("landed_at")).alias("newest_landing"),
     )
 
 
@@ -68,11 +68,11 @@ class Intake:
                 durations.append(progress.batchDuration / 1000)
         return durations
 
-    def unread(self) -> str:
-        """SQL that is true for the files or records that this query has yet to read."""
+    def unread(self) -> Column:
+        """True for the files or records that landed after the newest one this query has read."""
         if self.newest_landing is None:
-            return "true"
-        return f"unix_micros(landed_at) > {self.newest_landing}"
+            return F.lit(True)
+        return F.unix_micros("landed_at") > self.newest_landing
 
 
 class LoadMonitor:
@@ -109,10 +109,10 @@ class LoadMonitor:
         quarantine_batches = self._quarantine.catch_up()
         landed, backlog, quarantine_backlog = (
             list_landing(self._spark, self._input_dir)
-            .selectExpr(
-                "count(*)",
-                f"count_if({self._table.unread()})",
-                f"count_if({self._quarantine.unread()})",
+            .agg(
+                F.count("*"),
+                F.count_if(self._table.unread()),
+                F.count_if(self._quarantine.unread()),
             )
             .first()
         )
@@ -147,29 +147,28 @@ def read_samples(spark: SparkSession, *paths: str) -> DataFrame:
 
 def assess(samples: DataFrame, trigger_seconds: float = TRIGGER_SECONDS) -> DataFrame:
     """Flag the four kinds of trouble in each sample. A backlog grows if it rose twice in a row."""
-    in_order = "PARTITION BY run_id ORDER BY sample_no"
-    recent = f"{in_order} ROWS BETWEEN {RECENT_SAMPLES} PRECEDING AND 1 PRECEDING"
-    rate = "try_divide(records_read, busy_sec)"
-    trends = samples.selectExpr(
-        "*",
-        f"{rate} AS rows_per_sec",
-        f"avg({rate}) OVER ({recent}) AS usual_rate",
-        f"lag(backlog_files) OVER ({in_order}) AS last_backlog",
-        f"lag(backlog_files, 2) OVER ({in_order}) AS backlog_before",
+    in_order = Window.partitionBy("run_id").orderBy("sample_no")
+    backlog, last_backlog, backlog_before = (
+        F.lag("backlog_files", samples_back).over(in_order) for samples_back in range(3)
     )
-    return trends.selectExpr(
+    rate = F.try_divide("records_read", "busy_sec")
+    usual_rate = F.avg(rate).over(in_order.rowsBetween(-RECENT_SAMPLES, -1))
+    waited_too_long = F.col("quarantine_waiting_sec") > STALL_TRIGGERS * trigger_seconds
+    alarms = {
+        "backlog_growing": (backlog > last_backlog) & (last_backlog > backlog_before),
+        "throughput_falling": rate < FALLING_SHARE * usual_rate,
+        "trigger_overrun": F.col("longest_batch_sec") >= trigger_seconds,
+        "quarantine_stalled": ~F.col("quarantine_active") | waited_too_long,
+    }
+    return samples.select(
         "sample_no",
-        "timestamp_seconds(sampled_at) AS sampled_at",
+        F.timestamp_seconds("sampled_at").alias("sampled_at"),
         "files_landed",
         "backlog_files",
         "quarantine_backlog_files",
         "batches",
         "records_read",
-        "rows_per_sec",
+        rate.alias("rows_per_sec"),
         "longest_batch_sec",
-        "(backlog_files > last_backlog AND last_backlog > backlog_before) IS TRUE AS backlog_growing",
-        f"(rows_per_sec < {FALLING_SHARE} * usual_rate) IS TRUE AS throughput_falling",
-        f"(longest_batch_sec >= {trigger_seconds}) IS TRUE AS trigger_overrun",
-        f"NOT quarantine_active OR quarantine_waiting_sec > {STALL_TRIGGERS * trigger_seconds} "
-        "AS quarantine_stalled",
+        *(F.coalesce(alarms[name], F.lit(False)).alias(name) for name in ALARMS),
     )

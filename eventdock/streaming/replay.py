@@ -1,16 +1,18 @@
 """Play archived rows or files back as a stream, in the order in which they once arrived.
 
-The archive is cut into waves by arrival time and written out by the executors. Each wave then moves
-into the watched folder whole, so it becomes one micro-batch however many files it has. That takes a
-file system that renames folders atomically, such as HDFS or any POSIX one.
+The archive is cut into waves by arrival time and written out unchanged by the executors. Each wave
+then moves into the watched folder whole, so it becomes one micro-batch however many files it has.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventdock.sources.datasets import across_cores
 from eventdock.sources.folder import Folder
 from eventdock.sources.landing import restore_landing, stream_landing
+from eventdock.streaming.queries import Running
 
 WAVES = 3
 
@@ -35,21 +37,32 @@ class Replay:
         wave = self.waiting.pop(0)
         self._folder.move(f"waiting/wave={wave}", f"watched/{wave}")
 
-    def play(self, drain: Callable[[], None], waves: int | None = None) -> None:
-        """Land the waiting waves, or the next few, and call ``drain`` after each."""
-        for _ in self.waiting[:waves]:
+    def play(self, start: Callable[[DataFrame], Running], waves: int | None = None) -> None:
+        """Run ``start(stream)`` until it has read the waiting waves, or the next few, one by one.
+
+        On an object store a running query could see half of a wave that is being moved. There the
+        job is stopped after each wave and started again from its checkpoint.
+        """
+        left = len(self.waiting[:waves])
+        if left:
             self.land_next()
-            drain()
+            left -= 1
+        with start(self.stream()) as job:
+            job.drain()
+            while left and self._folder.moves_atomically():
+                self.land_next()
+                left -= 1
+                job.drain()
+        for _ in range(left):
+            self.play(start, waves=1)
 
 
 def even_cuts(rows: DataFrame, arrival: str = "landed_at", waves: int = WAVES) -> list[int]:
     """Instants, in microseconds, that cut the rows into waves of about equal size."""
     if waves < 2:
         return []
-    shares = ", ".join(f"{wave / waves}D" for wave in range(1, waves))
-    (cuts,) = rows.selectExpr(
-        f"percentile_approx(unix_micros({arrival}), array({shares}), {100 * waves})"
-    ).first()
+    shares = [wave / waves for wave in range(1, waves)]
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100 * waves)).first()
     return cuts or []
 
 
@@ -58,7 +71,7 @@ def replay_rows(
 ) -> Replay:
     """Replay a table as a stream of Parquet files. Wave ``n`` starts at the ``n``-th cut."""
     spark = rows.sparkSession
-    waves = rows.selectExpr("*", f"{_wave(rows, arrival, cuts)} AS wave")
+    waves = across_cores(rows).withColumn("wave", _wave(rows, arrival, cuts))
     waves.write.partitionBy("wave").parquet(f"{path}/waiting")
 
     def watch(folder: str) -> DataFrame:
@@ -70,10 +83,11 @@ def replay_rows(
 def replay_files(files: DataFrame, path: str, cuts: Sequence[int] | None = None) -> Replay:
     """Replay an archived landing folder as its original CSV files."""
     spark = files.sparkSession
-    restore_landing(files, f"{path}/waiting", f"concat('wave=', {_wave(files, 'landed_at', cuts)})")
+    subfolder = F.format_string("wave=%d", _wave(files, "landed_at", cuts))
+    restore_landing(files, f"{path}/waiting", subfolder)
     return Replay(spark, path, lambda folder: stream_landing(spark, folder))
 
 
-def _wave(rows: DataFrame, arrival: str, cuts: Sequence[int] | None) -> str:
+def _wave(rows: DataFrame, arrival: str, cuts: Sequence[int] | None) -> Column:
     cuts = even_cuts(rows, arrival) if cuts is None else cuts
-    return " + ".join(f"int(unix_micros({arrival}) >= {cut})" for cut in cuts) or "0"
+    return sum(((F.unix_micros(arrival) >= cut).cast("int") for cut in cuts), F.lit(0))

@@ -5,23 +5,25 @@ is dropped for being late, so the tables don't depend on how rows fall into micr
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventdock.functions.measures import SALES, SUMMED_SALES
+from eventdock.functions.measures import producer, sales, summed_sales
 from eventdock.functions.money import TOTAL_TYPE
 from eventdock.functions.times import utc_date
 from eventdock.operators.acceptance import candidates, valid_deliveries
 from eventdock.operators.cleaning import clean
-from eventdock.operators.grouping import summarize
-from eventdock.operators.quality import label
+from eventdock.operators.quality import label, rejection_counts
 from eventdock.schema import TRIGGER_SECONDS
 from eventdock.sources.lookups import user_bucket
 from eventdock.sources.parquet_table import ParquetTable
 from eventdock.sources.target import Batch
-from eventdock.streaming.dedup import first_sightings, mark_repeats
+from eventdock.streaming.dedup import first_sightings, with_copy_counts
 from eventdock.streaming.queries import Running, write_batches
 
-SALES_WINDOW = "window(event_time, '10 minutes', '5 minutes')"
-ALERT_WINDOW = "window(landed_at, '10 minutes')"
+SALES_WINDOW = "10 minutes"
+SALES_SLIDE = "5 minutes"
+
+ALERT_WINDOW = "10 minutes"
 ALERT_MIN_ROWS = 10
 ALERT_MIN_RATE = 1 / 8
 
@@ -31,6 +33,8 @@ _SALES_SCHEMA = f"views bigint, purchases bigint, revenue {TOTAL_TYPE}"
 class WindowSales(ParquetTable):
     """Views, purchases and revenue per category over sliding windows of event time."""
 
+    _KEYS = ("window_start", "category")
+
     def __init__(self, spark: SparkSession, path: str):
         schema = f"window_start timestamp, category string, {_SALES_SCHEMA}"
         super().__init__(spark, path, schema, utc_date("window_start"), ["window_start"])
@@ -39,20 +43,24 @@ class WindowSales(ParquetTable):
         self, feed: DataFrame, checkpoint_dir: str, trigger_seconds: float | None = TRIGGER_SECONDS
     ) -> Running:
         """Keep the table current from a streaming feed, counting each valid event once."""
-
-        def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
-            return summarize(old.unionByName(new), ["window_start", "category"], *SUMMED_SALES)
-
-        def update(rows: DataFrame, batch: Batch) -> None:
-            events = first_sightings(rows).selectExpr("*", f"{SALES_WINDOW}.start AS window_start")
-            self.merge(summarize(events, ["window_start", "category"], *SALES), add_up, batch)
-
         self.create()
         fields = ["event_time", "event_type", "category", "total_amount"]
-        stream = mark_repeats(candidates(valid_deliveries(feed), fields))
-        query = write_batches(stream, update, checkpoint_dir, trigger_seconds, "update")
+        stream = with_copy_counts(candidates(valid_deliveries(feed), fields))
+        query = write_batches(stream, self._update, checkpoint_dir, trigger_seconds, "update")
         return Running(self.spark, sales=query)
 
+    def _update(self, rows: DataFrame, batch: Batch) -> None:
+        changes = (
+            first_sightings(rows)
+            .withColumn("window_start", F.window("event_time", SALES_WINDOW, SALES_SLIDE).start)
+            .groupBy(*self._KEYS)
+            .agg(*sales())
+        )
+        self.merge(changes, self._added_up, batch)
+
+    def _added_up(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy(*self._KEYS).agg(*summed_sales())
+
 
 class ErrorAlerts(ParquetTable):
     """The producers and windows of landing time with a high share of rejected rows."""
@@ -76,37 +84,27 @@ class ErrorAlerts(ParquetTable):
         The stream keeps two counts per producer and window. If files are never read more than some
         time out of landing order, give it as ``max_disorder``, and older counts are let go.
         """
-        keys = ["folder", "window_start"]
-
-        def revise(alerts: DataFrame, counts: DataFrame) -> DataFrame:
-            raised = counts.where(f"n_rows >= {ALERT_MIN_ROWS} AND error_rate >= {ALERT_MIN_RATE}")
-            return alerts.join(counts, keys, "left_anti").unionByName(raised)
-
         self.create()
         labelled = label(clean(feed))
         if max_disorder:
             labelled = labelled.withWatermark("landed_at", max_disorder)
-        counts = summarize(
-            labelled,
-            ["substring_index(file_name, '/', 1) AS folder", ALERT_WINDOW],
-            "count(*) AS n_rows",
-            "count(dq_error) AS rejected",
-        ).selectExpr(
-            "folder",
-            "window.start AS window_start",
-            "n_rows",
-            "rejected",
-            "rejected / n_rows AS error_rate",
-        )
-        query = write_batches(
-            counts,
-            lambda changed, batch: self.merge(changed, revise, batch),
-            checkpoint_dir,
-            trigger_seconds,
-            "update",
+        counts = (
+            labelled.groupBy(producer(), F.window("landed_at", ALERT_WINDOW))
+            .agg(*rejection_counts())
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
+        query = write_batches(counts, self._update, checkpoint_dir, trigger_seconds, "update")
         return Running(self.spark, alerts=query)
 
+    def _update(self, counts: DataFrame, batch: Batch) -> None:
+        self.merge(counts, self._revised, batch)
+
+    def _revised(self, alerts: DataFrame, counts: DataFrame) -> DataFrame:
+        alarming = (F.col("n_rows") >= ALERT_MIN_ROWS) & (F.col("error_rate") >= ALERT_MIN_RATE)
+        unchanged = alerts.join(counts, ["folder", "window_start"], "left_anti")
+        return unchanged.unionByName(counts.where(alarming))
+
 
 class UserTotals(ParquetTable):
     """One current row per user. The table is the only state; choose ``buckets`` for its size."""
@@ -125,29 +123,27 @@ class UserTotals(ParquetTable):
         trigger_seconds: float | None = TRIGGER_SECONDS,
     ) -> Running:
         """Upsert the users of a stream of stored events. An older event never hides a newer one."""
-
-        def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
-            extremes = ("min(first_seen) AS first_seen", "max(latest) AS latest")
-            return summarize(old.unionByName(new), ["user_id"], *SUMMED_SALES, *extremes)
-
-        def update(rows: DataFrame, batch: Batch) -> None:
-            changes = summarize(
-                rows,
-                ["user_id"],
-                *SALES,
-                "min(event_time) AS first_seen",
-                "max(struct(event_time, event_id, product_id)) AS latest",
-            )
-            self.merge(changes, add_up, batch)
-
         self.create()
-        query = write_batches(events, update, checkpoint_dir, trigger_seconds)
+        query = write_batches(events, self._update, checkpoint_dir, trigger_seconds)
         return Running(self.spark, users=query)
 
     def current(self) -> DataFrame:
         """Each user's totals, first and last event time, and last product."""
-        return self.read().selectExpr(
-            "* EXCEPT (latest)",
-            "latest.event_time AS last_seen",
-            "latest.product_id AS last_product_id",
+        return (
+            self.read()
+            .withColumn("last_seen", F.col("latest.event_time"))
+            .withColumn("last_product_id", F.col("latest.product_id"))
+            .drop("latest")
+        )
+
+    def _update(self, events: DataFrame, batch: Batch) -> None:
+        changes = events.groupBy("user_id").agg(
+            *sales(),
+            F.min("event_time").alias("first_seen"),
+            F.max(F.struct("event_time", "event_id", "product_id")).alias("latest"),
         )
+        self.merge(changes, self._added_up, batch)
+
+    def _added_up(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        extremes = F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest")
+        return old.unionByName(new).groupBy("user_id").agg(*summed_sales(), *extremes)

@@ -78,7 +78,7 @@ def test_readers_share_the_rows_evenly_and_read_each_once(spark, table):
 def test_rows_that_a_database_would_refuse_are_rejected_first(spark, dialect, reasons):
     changes = [{"event_id": "é" * 1301}, {"category": "a\0"}, {"event_time": "0000-06-01"}, {}]
     feed = frame(spark, "raw_events", [delivery(row_id=n, **c) for n, c in enumerate(changes)])
-    labels = label(clean(feed), dialect.unstorable).selectExpr("row_id", "dq_error")
+    labels = label(clean(feed), dialect.unstorable()).selectExpr("row_id", "dq_error")
     assert rows_of(labels) == list(enumerate(reasons))
 
 

@@ -192,7 +192,7 @@ def test_lookups_open_only_the_folders_that_they_need(spark, events, tmp_path):
     assert "PushedFilters: [IsNotNull(event_time), GreaterThan(event_time" in plan_of(latest)
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,3)]" in plan_of(history)
 
-    (bucket,) = spark.sql(f"SELECT {lookups.user_bucket('3L', lookups.USER_BUCKETS)}").first()
+    (bucket,) = spark.range(3, 4).select(lookups.user_bucket("id", lookups.USER_BUCKETS)).first()
     needed = ("=2025-03-30", "=2025-03-31", "=2025-04-01", f"={bucket}")
     for path in Path(tmp_path).rglob("*.parquet"):
         if not path.parent.name.endswith(needed):

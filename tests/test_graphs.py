@@ -8,8 +8,8 @@ import pytest
 
 from eventdock.operators.graph import connected_components, page_rank
 from eventdock.plans.journeys import product_navigation_rank
+from eventdock.reports.baskets import bought_together
 from eventdock.reports.journeys import linked_users
-from eventdock.reports.sales import bought_together
 from tests.compare import assert_rows, rows_of
 from tests.rows import event, frame, read_dataset
 

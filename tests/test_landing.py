@@ -3,7 +3,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from eventdock.sources.landing import list_landing, read_landing, restore_landing, write_landing
@@ -44,6 +44,7 @@ def test_times_and_money_are_written_as_producers_write_them(spark, tmp_path):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text() | st.text('",\\ \t\r\n#a\0'), min_size=40, max_size=80))
+@example(['"\0', ",\0", '\0"', '\0\0"'])
 def test_any_text_survives_the_trip_through_a_file(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("trip"))
     rows = [event(text, user_id=n, category=text) for n, text in enumerate(texts)]

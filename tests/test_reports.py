@@ -20,7 +20,7 @@ def test_single_audits(spark):
     assert records_of(table_audits.completeness(events)) == [{"n": 3, "null_event_time": 1}]
     assert rows_of(table_audits.latency_summary(events)) == [(-0.75, 0.25)]
     assert rows_of(table_audits.counts_by(events)) == [("purchase", 1), ("view", 2)]
-    assert rows_of(table_audits.count_violations(events)) == [(1,)]
+    assert rows_of(table_audits.count_violations(events, table_audits.is_nonzero_view())) == [(1,)]
     assert rows_of(table_audits.throughput(events)) == [(0.05,)]
     assert rows_of(table_audits.audit(events)) == [(3, 1, -0.75, 0.25, 2, 1, 0, 1)]
 

@@ -3,13 +3,25 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventdock.operators.grouping import Fold, side_by_side, with_group_totals
-from eventdock.operators.ordered import numbered, with_previous, with_running
-from tests.compare import rows_of
+from eventdock.operators import skew
+from eventdock.operators.combining import side_by_side
+from eventdock.operators.ordered import (
+    Ordering,
+    max_of,
+    min_of,
+    numbered,
+    sum_of,
+    with_previous,
+    with_running,
+)
+from eventdock.session import overridden
+from tests.compare import plan_of, rows_of
 from tests.rows import frame
 
-BLOCKS = ["floor(place / 7)", "0", None]
+BLOCKS = ["floor(place / 7)", "0", "bigint(NULL)"]
+ONLY_HOT_KEY_CUT = "if(key = 'hot', floor(place / 7), NULL)"
 
 
 @pytest.fixture
@@ -29,28 +41,47 @@ def rows(spark, many_tasks):
 @pytest.mark.parametrize("block", BLOCKS)
 @pytest.mark.parametrize("keys, inclusive", [(["key"], True), (["key"], False), ([], False)])
 def test_running_aggregates(rows, block, keys, inclusive):
-    folds = {f"{name}_so_far": Fold(name, "value") for name in ("sum", "min", "max")}
+    folds = {"sum": sum_of("value"), "min": min_of("value"), "max": max_of("value")}
     end = "CURRENT ROW" if inclusive else "1 PRECEDING"
     partition = "PARTITION BY key" if keys else ""
     window = f"{partition} ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
-    expected = rows.selectExpr("*", *(f"{fold} OVER ({window})" for fold in folds.values()))
-    result = with_running(rows, keys, ["place"], block=block, inclusive=inclusive, **folds)
-    assert rows_of(result) == rows_of(expected)
+    expected = rows.selectExpr("*", *(f"{name}(value) OVER ({window})" for name in folds))
+    ordering = Ordering(keys, ["place"], F.expr(block))
+    assert rows_of(with_running(rows, ordering, inclusive=inclusive, **folds)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("block", BLOCKS)
+@pytest.mark.parametrize("block", [*BLOCKS, ONLY_HOT_KEY_CUT])
 def test_predecessors_and_row_numbers(rows, block):
-    window = "OVER (PARTITION BY key ORDER BY place)"
-    expected = rows.selectExpr("place", f"lag(value) IGNORE NULLS {window}", f"row_number() {window}")
-    result = with_previous(rows, ["key"], ["place"], ["value"], where="value IS NOT NULL", block=block)
-    result = numbered(result, ["key"], ["place"], "n", block=block)
-    assert rows_of(result.selectExpr("place", "previous.value", "n")) == rows_of(expected)
+    over = "OVER (PARTITION BY key ORDER BY place)"
+    expected = rows.selectExpr("place", f"lag(value) IGNORE NULLS {over}", f"row_number() {over}")
+    ordering = Ordering(["key"], ["place"], F.expr(block))
+    result = with_previous(rows, ordering, "value", where=F.isnotnull("value"))
+    result = numbered(result, ordering, "n")
+    assert rows_of(result.select("place", "previous.value", "n")) == rows_of(expected)
 
 
 def test_group_totals(rows):
-    result = with_group_totals(rows, ["key"], "place", n=Fold("sum", "1L"), low=Fold("min", "value"))
+    result = skew.with_group_totals(rows, ["key"], "place", n=F.count("*"), low=F.min("value"))
     group = "OVER (PARTITION BY key)"
-    assert rows_of(result) == rows_of(rows.selectExpr("*", f"count(*) {group}", f"min(value) {group}"))
+    expected = rows.selectExpr("*", f"count(*) {group}", f"min(value) {group}")
+    assert rows_of(result) == rows_of(expected)
+
+
+def test_a_busy_key_is_found_among_many_quiet_ones(spark):
+    rows = spark.range(0, 100_000, 1, 5).selectExpr("if(id % 25 = 0, -1, id) AS key")
+    flagged = rows_of(rows.where(skew.has_busy_key(rows, ["key"])).distinct())
+    assert (-1,) in flagged
+    assert len(flagged) <= 1000
+
+
+@pytest.mark.parametrize("limit, broadcast", [(2, True), (1, False)])
+def test_wanted_groups_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    rows = spark.sql("SELECT explode(array('a', 'a', 'b', 'c', 'c', 'c')) AS key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repeated = skew.narrow_to_groups(rows, ["key"], having=F.count("*") > 1)
+        assert ("BroadcastExchange" in plan_of(repeated)) == broadcast
+        assert "".join(key for (key,) in rows_of(repeated)) == "aaccc"
 
 
 def test_side_by_side_keeps_keys_of_either_side(spark):
