@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventdock.batch.backfill import load_once
 from eventdock.functions.measures import is_purchase
 from eventdock.operators.cleaning import zero_view_amount
-from eventdock.operators.quality import Rule
+from eventdock.operators.quality import DEFAULT_RULES, Rule
 from eventdock.schema import EVENT_FIELDS
 from eventdock.sources.event_table import EventTable
 
@@ -34,7 +34,7 @@ def recover(
     products: DataFrame,
     table: EventTable,
     quarantine_dir: str,
-    rules: Sequence[Rule] | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Repair quarantined rows, validate them again, and return the events added to the table.
 

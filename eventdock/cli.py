@@ -14,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from eventdock import plans
 from eventdock.batch.backfill import backfill
 from eventdock.batch.compaction import compact
+from eventdock.batch.recovery import recover
+from eventdock.operators.quality import DEFAULT_RULES, Rule
 from eventdock.operators.synthesis import LATE_SHARE, Traffic, demo_catalog
 from eventdock.reports import loader_health, table_audits
 from eventdock.schema import TRIGGER_SECONDS
 from eventdock.session import build_session
 from eventdock.sources.database import DatabaseSettings, DatabaseTable
 from eventdock.sources.event_table import EventTable
-from eventdock.sources.landing import ROWS_PER_FILE
+from eventdock.sources.landing import ROWS_PER_FILE, write_landing
 from eventdock.sources.metrics_log import MetricsLog
+from eventdock.sources.quarantine import read_quarantine
 from eventdock.sources.target import EventTarget
 from eventdock.streaming.dedup import WATERMARK
 from eventdock.streaming.generator import start_generator
 from eventdock.streaming.load import DEDUP_MODES, LoadSettings, reset_load, run_load
 from eventdock.streaming.queries import UNTIL_DRAINED
-from eventdock.workspace import new_run_folder
+from eventdock.workspace import new_run_folder, written
 
 # Credentials come from the environment, so that they stay out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "EVENTDOCK_DB_USER", "password": "EVENTDOCK_DB_PASSWORD"}
@@ -59,6 +62,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         trigger_seconds=UNTIL_DRAINED if options.once else options.trigger_seconds,
         dedup=options.dedup,
         watermark=options.watermark,
+        rules=[*DEFAULT_RULES, *options.rule],
         keep_sign=options.keep_sign,
         keep_raw=options.keep_raw,
         **{
@@ -120,7 +124,21 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a backlog of CSV files into a Parquet event table, and exit."""
     table = EventTable(spark, options.table)
     table.create()
-    print(f"Added {backfill(options.landing, table, options.quarantine_dir).count()} events.")
+    rules = [*DEFAULT_RULES, *options.rule]
+    added = backfill(options.landing, table, options.quarantine_dir, rules)
+    print(f"Added {added.count()} events.")
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair quarantined rows, and add those that then pass to a Parquet event table."""
+    added = recover(
+        read_quarantine(spark, options.rejected),
+        spark.read.parquet(options.catalog),
+        EventTable(spark, options.table),
+        options.quarantine_dir,
+        [*DEFAULT_RULES, *options.rule],
+    )
+    print(f"Recovered {added.count()} events.")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,6 +146,23 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Compacted {len(compact(EventTable(spark, options.table)))} dates.")
 
 
+def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that a Parquet event table no longer uses."""
+    table = EventTable(spark, options.table)
+    for path in table.paths(table.retired_folders()):
+        print(path)
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the event table to a plain Parquet folder."""
+    print(f"Copied {written(_target(spark, options).read(), options.output).count()} events.")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the event table as landing CSV files."""
+    write_landing(_target(spark, options).read(), options.landing, options.rows_per_file)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job over a folder of datasets."""
     result = jobs()[options.job](spark, options.data)
@@ -154,6 +189,13 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> EventTarget:
     return DatabaseTable(spark, settings)
 
 
+def _rule(text: str) -> Rule:
+    code, _, condition = text.partition(":")
+    if not code.isidentifier() or not condition.strip():
+        raise argparse.ArgumentTypeError(f"expected CODE:CONDITION, not {text!r}")
+    return Rule(code, condition)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventdock")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,7 +219,17 @@ def _parser() -> argparse.ArgumentParser:
     timed.add_argument("--landing", required=True, help="the landing folder")
     timed.add_argument("--run-seconds", type=float, default=0, help="by default, run until killed")
 
-    option = command(_load, timed, target)
+    validated = argparse.ArgumentParser(add_help=False)
+    validated.add_argument(
+        "--rule",
+        type=_rule,
+        action="append",
+        default=[],
+        metavar="CODE:CONDITION",
+        help="also reject cleaned rows for which this SQL condition is true; may be repeated",
+    )
+
+    option = command(_load, timed, target, validated)
     option("--state", required=True, help="folder for checkpoint, quarantine and metrics")
     for name in ("checkpoint", "quarantine", "metrics"):
         option(f"--{name}-dir", help=f"keep the {name} here instead")
@@ -200,12 +252,24 @@ def _parser() -> argparse.ArgumentParser:
     command(_setup, target)
     command(_audit, target)("--metrics-dir")
     command(_reset, target)("--new-state", required=True)
+    command(_snapshot, target)("--output", required=True, help="a new folder")
     command(_compact)("--table", required=True)
+    command(_retired)("--table", required=True)
 
-    option = command(_backfill)
+    option = command(_export, target)
+    option("--landing", required=True)
+    option("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
+    option = command(_backfill, validated)
     for name in ("--landing", "--table", "--quarantine-dir"):
         option(name, required=True)
 
+    option = command(_recover, validated)
+    option("--rejected", required=True, help="the quarantine to recover from")
+    option("--catalog", required=True, help="Parquet file of products, for missing prices")
+    option("--table", required=True)
+    option("--quarantine-dir", required=True, help="another folder, for rows that still fail")
+
     option = command(_run)
     option("job", choices=sorted(jobs()), metavar="job", help="one of %(choices)s")
     option("--data", required=True, help="folder of the Parquet datasets")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventdock.functions import ColumnOrName
+from eventdock.functions import ColumnOrName, as_column
 
 TOTAL_TYPE = "decimal(22,2)"
 
@@ -14,8 +14,11 @@ def parse_money(text: ColumnOrName, keep_sign: bool = False) -> Column:
     That sheds currency signs and thousands separators, but also exponents, decimal commas and,
     unless ``keep_sign`` is set, the minus.
     """
-    unwanted = "[^0-9.-]" if keep_sign else "[^0-9.]"
-    return F.regexp_replace(text, unwanted, "").try_cast("double")
+    wanted = "0123456789.-" if keep_sign else "0123456789."
+    # Nearly all text has nothing to shed, and a trim shows that faster than a regular expression.
+    is_plain = F.ltrim(text, F.lit(wanted)) == ""
+    shed = F.regexp_replace(text, f"[^{wanted}]", "")
+    return F.when(is_plain, as_column(text)).otherwise(shed).try_cast("double")
 
 
 def total(amount: ColumnOrName) -> Column:

@@ -1,9 +1,11 @@
 """Text handling. White space and digits mean their ASCII forms throughout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventdock.functions import ColumnOrName
+from eventdock.functions import ColumnOrName, as_column
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -11,9 +13,10 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def strip_whitespace(text: ColumnOrName) -> Column:
-    """Remove all white space, inner too."""
-    return F.regexp_replace(text, r"\s+", "")
+def strip_whitespace(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
+    """Remove all white space, inner too. The ``usual`` values have none, and are not searched."""
+    text = as_column(text)
+    return F.when(text.isin(*usual), text).otherwise(F.regexp_replace(text, r"\s+", ""))
 
 
 def is_blank(text: Column) -> Column:
@@ -23,7 +26,8 @@ def is_blank(text: Column) -> Column:
 
 def single_line(text: ColumnOrName) -> Column:
     """Turn each CR or LF into a space."""
-    return F.regexp_replace(text, r"[\r\n]", " ")
+    space = F.lit(" ")
+    return F.replace(F.replace(text, F.lit("\r"), space), F.lit("\n"), space)
 
 
 def parse_integer(text: Column, kind: str) -> Column:

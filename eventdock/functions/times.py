@@ -39,7 +39,7 @@ def parse_time(text: ColumnOrName) -> Column:
     """
     text = F.trim(text)
     return (
-        F.when(matches(text, _DATE_AND_CLOCK + _ZONE), text)
+        F.when(matches(text, _DATE_AND_CLOCK + _ZONE), _utc_as_z(text))
         .when(matches(text, _DATE_AND_CLOCK), F.concat(text, F.lit("Z")))
         .when(matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
         .try_cast("timestamp")
@@ -49,7 +49,8 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time that names its zone. Anything else gives null."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(matches(text, _ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    readings = (form.try_cast("timestamp") for form in (_utc_as_z(text), with_seconds))
+    return F.when(matches(text, _ISO_INSTANT), F.coalesce(*readings))
 
 
 def format_instant(instant: ColumnOrName) -> Column:
@@ -101,3 +102,8 @@ def shifted(instant: ColumnOrName, seconds: Column | int) -> Column:
     """Move an instant by a signed number of seconds."""
     micros = F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
     return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
+def _utc_as_z(text: Column) -> Column:
+    """The usual offset in its short spelling, which Spark reads faster."""
+    return F.replace(text, F.lit("+00:00"), F.lit("Z"))

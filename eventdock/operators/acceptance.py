@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventdock.operators.cleaning import clean, conform
 from eventdock.operators.dedup import first_copies, latest_copies
 from eventdock.operators.quality import label, valid_rows
+from eventdock.operators.skew import narrow_to_groups
 from eventdock.schema import EVENT_FIELDS, STORED_COLUMNS
 
 
@@ -20,6 +21,14 @@ def valid_deliveries(feed: DataFrame) -> DataFrame:
     return valid_rows(label(clean(feed)))
 
 
+def repeated_deliveries(feed: DataFrame) -> DataFrame:
+    """The valid deliveries of the events that came more than once, and hardly any others.
+
+    The ids alone show which rows repeat, so only those few are cleaned.
+    """
+    return valid_deliveries(narrow_to_groups(feed, ["event_id"], having=F.count("*") > 1))
+
+
 def candidates(valid: DataFrame, fields: Sequence[str] = STORED_COLUMNS) -> DataFrame:
     """Reduce valid rows to the given stored fields and to what decides between copies."""
     needed = {"event_id", "landed_at", "row_id", *fields}

@@ -11,7 +11,7 @@ from eventdock.functions.measures import is_view
 from eventdock.functions.money import parse_money
 from eventdock.functions.text import strip_whitespace
 from eventdock.functions.times import instant_literal, parse_time
-from eventdock.schema import MONEY_DIGITS, STORED_TYPES
+from eventdock.schema import EVENT_TYPES, MONEY_DIGITS, STORED_TYPES
 
 
 def clean(feed: DataFrame, keep_sign: bool = False, keep_raw: bool = False) -> DataFrame:
@@ -23,7 +23,7 @@ def clean(feed: DataFrame, keep_sign: bool = False, keep_raw: bool = False) -> D
     """
     parsed = {
         "event_time": parse_time("raw_event_time"),
-        "event_type": strip_whitespace("raw_event_type"),
+        "event_type": strip_whitespace("raw_event_type", usual=EVENT_TYPES),
         "price": parse_money("raw_price", keep_sign),
         "quantity": default_quantity("raw_quantity"),
         "total_amount": parse_money("raw_total_amount", keep_sign),

@@ -32,17 +32,22 @@ def comparable_copy(columns: Sequence[str]) -> Column:
 
 
 def new_keys_only(events: DataFrame, stored: DataFrame, n_events: int | None = None) -> DataFrame:
-    """Drop the events whose id is in ``stored``.
+    """Drop the events whose id is in ``stored``. Pass their number if it is known."""
+    keys = possible_matches(stored.select("event_id"), events, n_events)
+    return events.join(keys, "event_id", "left_anti")
+
 
-    Pass the number of events if it is known. For a small load, the table's keys are then narrowed
-    to the load's key hashes while they are scanned, so that the table is not shuffled.
+def possible_matches(stored: DataFrame, events: DataFrame, n_events: int | None) -> DataFrame:
+    """The rows of ``stored`` that a join with ``events`` on the id needs, and perhaps others.
+
+    If ``n_events`` shows the events to be few, the table is narrowed to the hashes of their ids as
+    it is scanned, so a small load never shuffles a large table.
     """
-    keys = stored.select("event_id")
-    if n_events is not None and n_events <= MAX_BROADCAST_ROWS:
-        key_hash = F.xxhash64("event_id")
-        incoming = F.broadcast(events.select(key_hash.alias("incoming_hash")))
-        keys = keys.join(incoming, key_hash == F.col("incoming_hash"), "left_semi")
-    return events.join(keys, "event_id", "left_anti")
+    if n_events is None or n_events > MAX_BROADCAST_ROWS:
+        return stored
+    key_hash = F.xxhash64("event_id")
+    incoming = F.broadcast(events.select(key_hash.alias("incoming_hash")))
+    return stored.join(incoming, key_hash == F.col("incoming_hash"), "left_semi")
 
 
 def _one_copy(deliveries: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:

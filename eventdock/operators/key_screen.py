@@ -13,7 +13,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventdock.operators.combining import stacked
+from eventdock.operators.dedup import possible_matches
 from eventdock.sources.folder import Folder
+from eventdock.workspace import cut_lineage
 
 KEYS_PER_BLOCK = 16
 
@@ -33,20 +36,21 @@ def screen(spark: SparkSession, ids: DataFrame, path: str) -> DataFrame:
     """Give each ``event_id`` ``maybe_stored``, which is false only for ids that are not stored."""
     n_blocks = json.loads(Folder(spark, path).read_text(_SIZE_FILE))["blocks"]
     schema = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
-    all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()))
+    is_set = (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items())
     return (
         _hashed(ids, n_blocks)
         .join(spark.read.schema(schema).parquet(path), "block", "left")
-        .select("event_id", F.coalesce(all_set, F.lit(False)).alias("maybe_stored"))
+        .select("event_id", F.coalesce(reduce(and_, is_set), F.lit(False)).alias("maybe_stored"))
     )
 
 
 def confirm(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the exact answer ``is_stored``, looking up only the flagged ids."""
+    screened = cut_lineage(screened)
+    flagged, cleared = screened.where("maybe_stored"), screened.where("NOT maybe_stored")
     keys = stored.select("event_id", F.lit(True).alias("is_stored"))
-    flagged = screened.where("maybe_stored").join(keys, "event_id", "left")
-    cleared = screened.where(~F.col("maybe_stored"))
-    return flagged.unionByName(cleared, allowMissingColumns=True).fillna({"is_stored": False})
+    checked = flagged.join(possible_matches(keys, flagged, flagged.count()), "event_id", "left")
+    return stacked(checked, cleared).fillna({"is_stored": False})
 
 
 def _hashed(ids: DataFrame, n_blocks: int) -> DataFrame:

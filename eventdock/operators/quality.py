@@ -7,61 +7,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.functions.logic import first_match
-from eventdock.functions.measures import is_purchase
 from eventdock.schema import EVENT_TYPES, MONEY_DIGITS
 
 AMOUNT_TOLERANCE = 0.01
 
 
 class Rule(NamedTuple):
-    """A row is rejected as ``code`` where the condition is true. Null is not true."""
+    """A row is rejected as ``code`` where ``fails_when``, SQL text or a column, is true.
 
-    code: str
-    fails_when: Column
-
-
-def quality_rules() -> list[Rule]:
-    """What makes an event meaningless. The codes appear in the quarantine, and earlier ones win."""
-    amount_error = F.abs(F.col("total_amount") - F.col("price") * F.col("quantity"))
-    return [
-        Rule("missing_event_id", F.coalesce("event_id", F.lit("")) == ""),
-        Rule("bad_event_time", F.isnull("event_time")),
-        Rule("bad_event_type", ~F.col("event_type").isin(*EVENT_TYPES)),
-        Rule("missing_user_id", F.isnull("user_id")),
-        Rule("missing_product_id", F.isnull("product_id")),
-        Rule("bad_price", _missing_or_below("price", 0)),
-        Rule("bad_quantity", _missing_or_below("quantity", 1)),
-        Rule("bad_total_amount", _missing_or_below("total_amount", 0)),
-        Rule("purchase_amount_mismatch", is_purchase() & (amount_error > AMOUNT_TOLERANCE)),
-    ]
-
-
-def constraint_rules() -> list[Rule]:
-    """What the quality rules let through but the event table can't hold.
-
-    One such row would fail its whole micro-batch, and again on every restart.
+    Null is not true.
     """
-    required = ("session_id", "event_type", "product_name", "category")
-    # Money overflows from half a cent below its column's limit, where rounding goes up to it.
-    too_large = {name: float("9" * (digits - 2) + ".995") for name, digits in MONEY_DIGITS.items()}
-    return [
-        *(Rule(f"null_{name}", F.isnull(name)) for name in required),
-        *(Rule(f"{name}_overflow", F.col(name) >= limit) for name, limit in too_large.items()),
-    ]
 
-
-def default_rules() -> list[Rule]:
-    """The rules of a load that is given no others."""
-    return quality_rules() + constraint_rules()
-
-
-def label(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    code: str
+    fails_when: str | Column
+
+    def fires(self) -> Column:
+        """The condition as a column."""
+        return F.expr(self.fails_when) if isinstance(self.fails_when, str) else self.fails_when
+
+
+# What makes an event meaningless. The codes appear in the quarantine, and earlier ones win.
+QUALITY_RULES = (
+    Rule("missing_event_id", "coalesce(event_id, '') = ''"),
+    Rule("bad_event_time", "event_time IS NULL"),
+    Rule("bad_event_type", f"event_type NOT IN {EVENT_TYPES}"),
+    Rule("missing_user_id", "user_id IS NULL"),
+    Rule("missing_product_id", "product_id IS NULL"),
+    Rule("bad_price", "(price >= 0) IS NOT TRUE"),
+    Rule("bad_quantity", "(quantity >= 1) IS NOT TRUE"),
+    Rule("bad_total_amount", "(total_amount >= 0) IS NOT TRUE"),
+    Rule(
+        "purchase_amount_mismatch",
+        f"event_type = 'purchase' AND abs(total_amount - price * quantity) > {AMOUNT_TOLERANCE}",
+    ),
+)
+
+# What the quality rules let through but the event table can't hold. One such row would fail its
+# whole micro-batch, and again on every restart. Money overflows from half a cent below its column's
+# limit, where rounding goes up to it.
+CONSTRAINT_RULES = (
+    *(
+        Rule(f"null_{name}", f"{name} IS NULL")
+        for name in ("session_id", "event_type", "product_name", "category")
+    ),
+    *(
+        Rule(f"{name}_overflow", f"{name} >= {10 ** (digits - 2)} - 0.005")
+        for name, digits in MONEY_DIGITS.items()
+    ),
+)
+
+DEFAULT_RULES = (*QUALITY_RULES, *CONSTRAINT_RULES)
+
+
+def label(cleaned: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Add ``dq_error``: the first rule that the row fails, or null."""
-    rules = default_rules() if rules is None else rules
     if not rules:
         raise ValueError("At least one rule is needed")
-    first_failure = first_match((rule.fails_when, rule.code) for rule in rules)
-    return cleaned.withColumn("dq_error", first_failure)
+    return cleaned.withColumn("dq_error", first_match((rule.fires(), rule.code) for rule in rules))
 
 
 def valid_rows(labelled: DataFrame) -> DataFrame:
@@ -79,7 +81,3 @@ def rejection_counts() -> list[Column]:
     n_rows, rejected = F.count("*"), F.count("dq_error")
     rate = F.try_divide(rejected, n_rows)
     return [n_rows.alias("n_rows"), rejected.alias("rejected"), rate.alias("error_rate")]
-
-
-def _missing_or_below(name: str, least: int) -> Column:
-    return F.isnull(name) | (F.col(name) < least)

@@ -113,6 +113,11 @@ SELECT {FIELDS_SQL}, landed_at AS ingest_time FROM ({IN_CENTS_SQL} FROM ({VALID_
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at, row_id) = 1
 """
 
+LATEST_COPIES_SQL = f"""
+SELECT {FIELDS_SQL}, landed_at AS ingest_time FROM ({IN_CENTS_SQL} FROM ({VALID_SQL}))
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at DESC, row_id DESC) = 1
+"""
+
 
 def accepted_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many views and purchases a load of the feed stores in an empty table."""

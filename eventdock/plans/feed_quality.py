@@ -1,21 +1,21 @@
-"""Reports on what the producers deliver."""
+"""Reports on the rows that the producers deliver, and on the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock.functions.draws import DEFAULT_SEED
-from eventdock.operators.acceptance import valid_deliveries
+from eventdock.operators.acceptance import accept
 from eventdock.operators.cleaning import clean
 from eventdock.operators.quality import label
 from eventdock.operators.sampling import sample_per_group
 from eventdock.plans.feed import (
-    ACCEPT_EVENTS_SQL,
     CLEANING_SQL,
     FIELDS_SQL,
     LABELLED_SQL,
+    LATEST_COPIES_SQL,
     RULE_OUTCOMES_SQL,
     VALID_SQL,
 )
-from eventdock.reports import deliveries, feed_quality, lateness
+from eventdock.reports import feed_quality
 from eventdock.schema import EVENT_FIELDS
 from eventdock.sources import datasets
 
@@ -46,6 +46,22 @@ GROUP BY hour_start
 """
 
 
+def producer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer run's rejected rows, late rows and rows from a clock that runs ahead."""
+    return feed_quality.producer_scorecard(label(clean(datasets.raw_events(spark, data_dir))))
+
+
+PRODUCER_SCORECARD_SQL = f"""
+SELECT split_part(file_name, '/', 1) AS folder, count(DISTINCT file_name) AS n_files,
+       count(*) AS n_rows, count(dq_error) AS rejected, rejected / n_rows AS error_rate,
+       count(*) FILTER (ahead < -600) AS late_rows, count(*) FILTER (ahead > 0) AS ahead_rows,
+       max(ahead) FILTER (ahead > 0) AS max_ahead_sec
+FROM (SELECT *, if(dq_error IS NULL, (epoch_us(event_time) - epoch_us(landed_at)) / 1e6, NULL) ahead
+      FROM ({LABELLED_SQL}))
+GROUP BY 1
+"""
+
+
 def file_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: its rejected, repeated, already stored and new rows."""
     return feed_quality.file_accounting(
@@ -147,76 +163,19 @@ FROM ({VALID_SQL}) GROUP BY event_id HAVING versions > 1
 """
 
 
-def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows that land behind a 10-minute event-time watermark."""
-    return lateness.late_rows(valid_deliveries(datasets.raw_events(spark, data_dir)))
+def changed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events whose latest copy in the feed differs: a preview of their correction."""
+    resent = accept(datasets.raw_events(spark, data_dir), latest=True)
+    return feed_quality.changed_resends(resent, datasets.stored_events(spark, data_dir))
 
 
-FRONTIER_SQL = f"""
-SELECT *, max(event_time) OVER (ORDER BY landed_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
-              AS frontier
-FROM ({VALID_SQL})
-"""
+CHANGED_FIELDS_SQL = ", ".join(f"if(r.{name} != s.{name}, '{name}', NULL)" for name in EVENT_FIELDS)
 
-LATE_EVENTS_SQL = f"""
-SELECT row_id, event_id, event_time, frontier - INTERVAL 10 MINUTE AS watermark,
-       (epoch_us(watermark) - epoch_us(event_time)) / 1e6 AS behind_sec
-FROM ({FRONTIER_SQL}) WHERE event_time <= watermark
-"""
-
-
-def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, events and revenue that each of six watermark delays would lose."""
-    return lateness.delay_tradeoff(valid_deliveries(datasets.raw_events(spark, data_dir)))
-
-
-WATERMARK_DELAY_TRADEOFF_SQL = f"""
-WITH delays AS (SELECT unnest([1, 5, 10, 20, 60, 1440]) AS delay_minutes), judged AS (
-    SELECT delay_minutes, event_id, count(*) AS copies,
-           count(*) FILTER (event_time <= frontier - to_minutes(delay_minutes)) AS late
-    FROM (SELECT *, unnest([1, 5, 10, 20, 60, 1440]) AS delay_minutes FROM ({FRONTIER_SQL}))
-    GROUP BY ALL
-)
-SELECT delay_minutes, coalesce(sum(late), 0)::BIGINT AS late_rows,
-       sum(late) / sum(copies) AS late_share, count(*) FILTER (late = copies) AS lost_events,
-       coalesce(sum(total_amount) FILTER (late = copies), 0)::DECIMAL(22, 2) AS lost_amount
-FROM delays LEFT JOIN judged USING (delay_minutes) LEFT JOIN ({ACCEPT_EVENTS_SQL}) USING (event_id)
-GROUP BY ALL
-"""
-
-
-def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files that repeat the records of an earlier file under another name."""
-    return deliveries.redelivered(datasets.landing_files(spark, data_dir))
-
-
-REDELIVERED_FILES_SQL = r"""
-SELECT file_name, first(file_name) OVER alike AS original_file, len(records) AS n_records,
-       (epoch_us(landed_at) - epoch_us(first(landed_at) OVER alike)) / 1e6 AS delay_sec
-FROM (SELECT *, list_filter(regexp_split_to_array(body, '[\r\n]'), lambda x: x != '')[2:] AS records
-      FROM landing_files WHERE ends_with(file_name, '.csv'))
-WHERE len(records) > 0
-WINDOW alike AS (PARTITION BY records ORDER BY landed_at, file_name)
-QUALIFY row_number() OVER alike > 1
-"""
-
-
-def missing_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each producer run's file numbers, which are files that never landed."""
-    return deliveries.numbering_gaps(datasets.landing_files(spark, data_dir))
-
-
-MISSING_LANDING_FILES_SQL = r"""
-WITH seen AS (
-    SELECT split_part(file_name, '/', 1) AS folder,
-           try_cast(regexp_extract(file_name, '(\d+)\.csv$', 1) AS BIGINT) AS n,
-           min(landed_at) AS noticed_at
-    FROM landing_files
-    WHERE regexp_full_match(file_name, '[^/]+/events_\d{8}_\d{6}_\d{1,9}\.csv') GROUP BY ALL
-)
-SELECT folder, lag(n, 1, -1) OVER (PARTITION BY folder ORDER BY n) + 1 AS first_missing,
-       n - 1 AS last_missing, n - first_missing AS n_missing, noticed_at
-FROM seen QUALIFY n_missing > 0
+CHANGED_RESENDS_SQL = f"""
+SELECT event_id, concat_ws(',', {CHANGED_FIELDS_SQL}) AS differing_fields,
+       (r.total_amount - s.total_amount)::DECIMAL(13, 2) AS amount_change,
+       s.ingest_time AS stored_at, r.ingest_time AS resent_at
+FROM ({LATEST_COPIES_SQL}) r JOIN stored_events s USING (event_id) WHERE differing_fields != ''
 """
 
 

@@ -1,6 +1,6 @@
 """Live tables. Each job replays its dataset as a stream, and returns the table it has kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from eventdock.plans.upkeep import SALES_SQL
 from eventdock.reports.lateness import dedup_outcomes
 from eventdock.sources import datasets
 from eventdock.streaming.abandonment import AbandonedVisits
-from eventdock.streaming.conversions import lossless_lateness, pair_up
+from eventdock.streaming.conversions import PAIRING_FIELDS, lossless_lateness, pair_up
 from eventdock.streaming.dedup import drop_repeats_within
 from eventdock.streaming.queries import BACK_TO_BACK, Running, write_parquet
 from eventdock.streaming.replay import Replay, replay_rows
@@ -65,7 +65,7 @@ FROM ({LABELLED_SQL}) GROUP BY 1, 2 HAVING n_rows >= 10 AND 8 * rejected >= n_ro
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, upserted from the stream of stored events."""
     run = new_run_folder(spark, "user_totals")
-    replay = _replay_stored(spark, data_dir, run)
+    replay = _replay_stored(spark, data_dir, run, UserTotals.FIELDS)
     users = UserTotals(spark, f"{run}/users")
     replay.play(lambda events: users.follow(events, f"{run}/checkpoint", BACK_TO_BACK))
     return users.current()
@@ -81,7 +81,7 @@ FROM stored_events GROUP BY ALL
 def stream_view_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the purchases that followed it within 30 minutes, from two streams."""
     run = new_run_folder(spark, "conversions")
-    replay = _replay_stored(spark, data_dir, run)
+    replay = _replay_stored(spark, data_dir, run, ["event_type", *PAIRING_FIELDS])
     lateness = lossless_lateness(datasets.stored_events(spark, data_dir))
 
     def conversions(events: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ WHERE v.event_type = 'view' AND p.event_type = 'purchase' AND session_id != 'unk
 def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that went quiet without a purchase, detected from the stream of stored events."""
     run = new_run_folder(spark, "abandonment")
-    replay = _replay_stored(spark, data_dir, run)
+    replay = _replay_stored(spark, data_dir, run, AbandonedVisits.FIELDS)
     tracker = AbandonedVisits(spark, f"{run}/visits")
     replay.play(lambda events: tracker.follow(events, f"{run}/checkpoint", BACK_TO_BACK))
     return tracker.read()
@@ -117,8 +117,8 @@ HAVING NOT bool_or(event_type = 'purchase')
 """
 
 
-def _replay_stored(spark: SparkSession, data_dir: str, run: str) -> Replay:
-    events = datasets.stored_events(spark, data_dir)
+def _replay_stored(spark: SparkSession, data_dir: str, run: str, fields: Sequence[str]) -> Replay:
+    events = datasets.stored_events(spark, data_dir).select(*fields, "ingest_time")
     return replay_rows(events, f"{run}/feed", arrival="ingest_time")
 
 

@@ -55,6 +55,24 @@ FROM ({READ_METRICS_LOG_SQL}) GROUP BY ALL
 """
 
 
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the size of the event table against all that the loaders logged."""
+    return loader_health.reconcile(
+        datasets.stored_events(spark, data_dir), datasets.batch_log(spark, data_dir)
+    )
+
+
+RECONCILE_TOTALS_SQL = f"""
+SELECT *, stored_rows - logged_rows AS diff
+FROM (SELECT count(*) AS batches, coalesce(sum(n_rows), 0)::BIGINT AS logged_rows,
+             (SELECT count(*) FROM stored_events) AS stored_rows,
+             sum(n_rows * avg_event_latency_sec)
+                 / nullif(sum(n_rows) FILTER (avg_event_latency_sec IS NOT NULL), 0)
+                 AS avg_event_latency_sec
+      FROM ({ENTRIES_SQL}))
+"""
+
+
 def reconcile_stored_and_logged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the rows in the event table against the rows that the loaders logged."""
     return loader_health.reconcile_by_date(

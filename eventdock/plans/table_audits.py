@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventdock.plans.feed import LABELLING_SQL
 from eventdock.reports import table_audits
 from eventdock.sources import datasets
 
@@ -24,6 +25,70 @@ FROM stored_events
 """
 
 
+def event_time_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the size of the table and its rows without an event time, from one column."""
+    return table_audits.completeness(datasets.stored_events(spark, data_dir))
+
+
+EVENT_TIME_COMPLETENESS_SQL = f"SELECT n, null_event_time FROM ({AUDIT_EVENT_TABLE_SQL})"
+
+
+def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the mean and the longest time from event to table."""
+    return table_audits.latency_summary(datasets.stored_events(spark, data_dir))
+
+
+LATENCY_SUMMARY_SQL = f"SELECT avg_latency_sec, max_latency_sec FROM ({AUDIT_EVENT_TABLE_SQL})"
+
+
+def stored_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each event type that the table holds, expected or not."""
+    return table_audits.counts_by(datasets.stored_events(spark, data_dir))
+
+
+STORED_COUNTS_BY_TYPE_SQL = "SELECT event_type, count(*) AS n FROM stored_events GROUP BY ALL"
+
+
+def views_with_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of stored views that have an amount, which should be 0."""
+    events = datasets.stored_events(spark, data_dir)
+    return table_audits.count_violations(events, table_audits.is_nonzero_view())
+
+
+VIEWS_WITH_AMOUNT_SQL = f"SELECT nonzero_views AS n FROM ({AUDIT_EVENT_TABLE_SQL})"
+
+
+def revalidate_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the table's constraints let through but a load's rules would not, and since when."""
+    return table_audits.rule_breaches(datasets.stored_events(spark, data_dir))
+
+
+REVALIDATE_STORED_EVENTS_SQL = f"""
+WITH labelled AS (
+    {LABELLING_SQL}
+    FROM (SELECT * REPLACE (price::DOUBLE AS price, total_amount::DOUBLE AS total_amount),
+                 s.total_amount AS amount
+          FROM stored_events s)
+)
+SELECT coalesce(dq_error, 'nonzero_view') AS dq_error, count(*) AS n_events,
+       sum(amount)::DECIMAL(22, 2) AS total_amount, min(ingest_time) AS first_stored_at,
+       max(ingest_time) AS last_stored_at
+FROM labelled WHERE dq_error IS NOT NULL OR (event_type = 'view' AND amount != 0) GROUP BY 1
+"""
+
+
+def overall_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the rows stored per second from the table's first ingest to its last."""
+    return table_audits.throughput(datasets.stored_events(spark, data_dir), seconds=None)
+
+
+OVERALL_THROUGHPUT_SQL = """
+SELECT 1e6 * count(*) / nullif(epoch_us(max(ingest_time)) - epoch_us(min(ingest_time)), 0)
+    AS rows_per_sec
+FROM stored_events
+"""
+
+
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per second in each busy minute and its trailing hour, and the idle time before it."""
     return table_audits.throughput_per_minute(datasets.stored_events(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Files that landed twice, or never."""
+"""Files that landed twice, never, half-written or under the wrong header."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventdock.functions.times import seconds_between
 from eventdock.operators.ordered import Ordering, with_previous
 from eventdock.operators.skew import with_group_totals
+from eventdock.schema import EVENT_FIELDS
 from eventdock.workspace import cut_lineage
 
 # A producer run's folder, and the number of the file in that run.
@@ -69,3 +70,48 @@ def numbering_gaps(files: DataFrame) -> DataFrame:
             "noticed_at",
         )
     )
+
+
+def header_faults(files: DataFrame) -> DataFrame:
+    """The finished files with a first line that is not the usual header.
+
+    A load skips that line and binds fields by position, so it notices none of these. A ``missing``
+    header costs the file its first record. Under a ``reordered`` or otherwise ``different`` one,
+    the ``misplaced_fields`` are read from the wrong place. Quotes, case, white space and byte order
+    marks are no faults.
+    """
+    first_line = F.regexp_extract("body", r"\A\s*([^\r\n]*)", 1)
+    names = F.split(F.lower(F.regexp_replace(first_line, r'[\s"\x{FEFF}]', "")), ",")
+    expected = F.lit(list(EVENT_FIELDS))
+    has_header = F.arrays_overlap("names", expected)
+    fault = (
+        F.when(~has_header, "missing")
+        .when(F.sort_array("names") == F.sort_array(expected), "reordered")
+        .otherwise("different")
+    )
+    misplaced = F.filter(expected, lambda name, place: ~name.eqNullSafe(F.get("names", place)))
+    n_lines = F.regexp_count("body", F.lit(r"\S[^\r\n]*"))
+    return (
+        files.where(F.col("file_name").endswith(".csv") & F.col("body").rlike(r"\S"))
+        .withColumn("names", names)
+        .where(F.col("names") != expected)
+        .select(
+            "file_name",
+            fault.alias("fault"),
+            F.when(has_header, F.array_join(misplaced, ",")).alias("misplaced_fields"),
+            (n_lines - 1).cast("bigint").alias("records_read"),
+        )
+    )
+
+
+def unfinished_uploads(files: DataFrame) -> DataFrame:
+    """The ``.tmp`` files, with the time at which each one's ``.csv`` landed, if it ever did."""
+    name = F.col("file_name")
+    drafts = files.where(name.endswith(".tmp")).select(
+        name,
+        "landed_at",
+        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        F.regexp_replace(name, r"\.tmp\z", ".csv").alias("final_name"),
+    )
+    finished = files.select(name.alias("final_name"), F.col("landed_at").alias("finished_at"))
+    return drafts.join(finished, "final_name", "left").drop("final_name")

@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.functions.logic import first_match
-from eventdock.functions.measures import is_purchase
+from eventdock.functions.measures import is_purchase, producer
 from eventdock.functions.money import parse_money
 from eventdock.functions.text import is_blank
-from eventdock.functions.times import HOUR, slot_start, utc_date
-from eventdock.operators.acceptance import valid_deliveries
+from eventdock.functions.times import HOUR, MINUTE, seconds_between, slot_start, utc_date
+from eventdock.operators.acceptance import repeated_deliveries
 from eventdock.operators.cleaning import clean
 from eventdock.operators.combining import side_by_side
 from eventdock.operators.dedup import first_copies
-from eventdock.operators.quality import Rule, default_rules, label, rejection_counts, valid_rows
-from eventdock.operators.skew import narrow_to_groups
-from eventdock.schema import EVENT_FIELDS
+from eventdock.operators.quality import DEFAULT_RULES, Rule, label, rejection_counts, valid_rows
+from eventdock.schema import CONTENT_FIELDS, EVENT_FIELDS, WATERMARK_MINUTES
 
 # Notations whose meaning is lost when only digits and dots are kept, in order of precedence.
 MONEY_DISTORTIONS = {
@@ -46,6 +45,21 @@ def hourly_error_rate(labelled: DataFrame) -> DataFrame:
     )
 
 
+def producer_scorecard(labelled: DataFrame, late_minutes: int = WATERMARK_MINUTES) -> DataFrame:
+    """For each producer run: its rejected rows, and how its valid rows' times fit their landing.
+
+    A clock that runs ahead moves a watermark for every producer, and makes the others' rows late.
+    """
+    wait = F.when(F.isnull("dq_error"), seconds_between("event_time", "landed_at"))
+    return labelled.groupBy(producer()).agg(
+        F.count_distinct("file_name").alias("n_files"),
+        *rejection_counts(),
+        F.count_if(wait > late_minutes * MINUTE).alias("late_rows"),
+        F.count_if(wait < 0).alias("ahead_rows"),
+        F.max(F.when(wait < 0, -wait)).alias("max_ahead_sec"),
+    )
+
+
 def file_accounting(labelled: DataFrame, stored: DataFrame) -> DataFrame:
     """Sort each file's rows into rejected, repeated, already stored and new."""
     delivered = labelled.groupBy("file_name").agg(*rejection_counts())
@@ -92,10 +106,9 @@ def field_profile(feed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Data
     )
 
 
-def rule_failures(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+def rule_failures(cleaned: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """How often each rule fires at all, as the first to do so, and as the only one."""
-    rules = default_rules() if rules is None else rules
-    outcomes = F.array(*(rule.fails_when.eqNullSafe(True) for rule in rules))
+    outcomes = F.array(*(rule.fires().eqNullSafe(True) for rule in rules))
     combinations = cleaned.groupBy(outcomes.alias("outcomes")).count()
     # An empty feed has its rules listed too.
     all_pass = F.array_repeat(F.lit(False), len(rules))
@@ -142,13 +155,9 @@ def distorted_money(feed: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(feed: DataFrame) -> DataFrame:
-    """The events whose valid copies disagree, so that deduplication picks a winner in silence.
-
-    The ids alone show which rows repeat, so only those few are cleaned and compared.
-    """
-    repeated = narrow_to_groups(feed, ["event_id"], having=F.count("*") > 1)
+    """The events whose valid copies disagree, so that deduplication picks a winner in silence."""
     versions = (
-        valid_deliveries(repeated)
+        repeated_deliveries(feed)
         .groupBy(*EVENT_FIELDS)
         .agg(
             F.count("*").alias("n"),
@@ -156,8 +165,7 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
             F.max("landed_at").alias("until"),
         )
     )
-    content = (name for name in EVENT_FIELDS if name != "event_id")
-    differing = (F.when(F.min(name) != F.max(name), name) for name in content)
+    differing = (F.when(F.min(name) != F.max(name), name) for name in CONTENT_FIELDS)
     return (
         versions.groupBy("event_id")
         .agg(
@@ -171,6 +179,23 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
     )
 
 
+def changed_resends(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accepted events that the table holds with other content, which a load would not apply."""
+    old = stored.select("event_id", F.struct(*CONTENT_FIELDS, "ingest_time").alias("old"))
+    differing = (F.when(F.col(name) != F.col("old")[name], name) for name in CONTENT_FIELDS)
+    return (
+        accepted.join(old, "event_id")
+        .select(
+            "event_id",
+            F.concat_ws(",", *differing).alias("differing_fields"),
+            (F.col("total_amount") - F.col("old.total_amount")).alias("amount_change"),
+            F.col("old.ingest_time").alias("stored_at"),
+            F.col("ingest_time").alias("resent_at"),
+        )
+        .where(F.col("differing_fields") != "")
+    )
+
+
 def quarantine_summary(rejected: DataFrame, stored: DataFrame) -> DataFrame:
     """The quarantine by day and reason, with how many of its events reached the table anyway."""
     keys = ["reject_date", "dq_error"]

@@ -10,7 +10,7 @@ from eventdock.functions.times import MINUTE, seconds_between, shifted, slot_num
 from eventdock.operators.cleaning import conform
 from eventdock.operators.combining import stacked
 from eventdock.operators.ordered import Ordering, max_of, with_running
-from eventdock.operators.skew import salt
+from eventdock.operators.skew import salt, with_group_totals
 from eventdock.schema import WATERMARK_MINUTES
 from eventdock.workspace import cut_lineage
 
@@ -77,6 +77,31 @@ def delay_tradeoff(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -
     )
 
 
+def memory_tradeoff(valid: DataFrame, memories: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+    """For each span in minutes: the repeats that land longer than that after their first copy.
+
+    A consumer that forgets an id after such a span lets these through a second time.
+    """
+
+    def misses(minutes: int) -> Column:
+        is_missed = F.col("landed_at") > shifted("first_landed_at", minutes * MINUTE)
+        repeats = F.sum("count") - F.count_if(F.col("landed_at") == F.col("first_landed_at"))
+        missed = F.coalesce(F.sum(F.when(is_missed, F.col("count"))), F.lit(0))
+        return F.struct(
+            F.lit(minutes).alias("memory_minutes"),
+            F.coalesce(repeats, F.lit(0)).alias("repeats"),
+            missed.alias("missed_repeats"),
+            F.try_divide(missed, repeats).alias("missed_share"),
+        )
+
+    landings = cut_lineage(valid.groupBy("event_id", "landed_at").count())
+    return (
+        with_group_totals(landings, ["event_id"], "landed_at", first_landed_at=F.min("landed_at"))
+        .agg(F.array(*map(misses, memories)).alias("misses"))
+        .select(F.inline("misses"))
+    )
+
+
 def dedup_outcomes(
     valid: DataFrame, written: DataFrame, delay_minutes: int = WATERMARK_MINUTES
 ) -> DataFrame:

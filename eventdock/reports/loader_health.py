@@ -42,10 +42,11 @@ def batch_health(lines: DataFrame, trigger_seconds: float = TRIGGER_SECONDS) ->
 def reconcile(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One row that sets the table's size against the log. ``diff`` is 0 when they agree."""
     total_latency = F.sum(F.col("n_rows") * F.col("avg_event_latency_sec"))
+    rows_with_latency = F.sum(F.when(F.isnotnull("avg_event_latency_sec"), F.col("n_rows")))
     logged = entries(lines).agg(
         F.count("*").alias("batches"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("logged_rows"),
-        F.try_divide(total_latency, F.sum("n_rows")).alias("avg_event_latency_sec"),
+        F.try_divide(total_latency, rows_with_latency).alias("avg_event_latency_sec"),
     )
     return side_by_side([], logged, events.agg(F.count("*").alias("stored_rows"))).select(
         "batches",

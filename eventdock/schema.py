@@ -44,6 +44,7 @@ WATERMARK_MINUTES = 10
 CONVERSION_SECONDS = 30 * 60
 
 EVENT_FIELDS = tuple(field.name for field in FIELDS)
+CONTENT_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 STORED_TYPES = {field.name: field.stored for field in FIELDS} | {"ingest_time": "timestamp"}
 STORED_COLUMNS = tuple(STORED_TYPES)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock.schema import CATALOG_SCHEMA, DELIVERED_SCHEMA, QUARANTINE_SCHEMA, STORED_SCHEMA
-from eventdock.sources.folder import file_size
+from eventdock.sources.folder import parquet_shape
 
 SCHEMAS = {
     "raw_events": f"row_id bigint, file_name string, landed_at timestamp, {DELIVERED_SCHEMA}",
@@ -14,8 +14,8 @@ SCHEMAS = {
     "products": CATALOG_SCHEMA,
 }
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 << 20
+# With fewer rows than this, a shuffle takes longer than it saves.
+_ROWS_WORTH_SPREADING = 50_000
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics files of earlier loads, line by line."""
-    return _read(spark, data_dir, "batch_log")
+    """The metrics files of earlier loads, line by line, spread out for parsing."""
+    return across_cores(_read(spark, data_dir, "batch_log"))
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,19 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def across_cores(dataset: DataFrame) -> DataFrame:
-    """Spread a dataset that is too small to give every core a part. Others are not shuffled."""
+    """Spread a dataset before costly work on each row, if most cores would otherwise be idle.
+
+    A task reads at least one Parquet row group, and a single file may have very few. Any other
+    dataset is returned as it is, without a shuffle.
+    """
     spark = dataset.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, dataset.inputFiles()
-    if len(files) >= cores:
+    if len(files) != 1:
+        return dataset
+    n_rows, n_row_groups = parquet_shape(spark, files[0])
+    if n_rows < _ROWS_WORTH_SPREADING or 2 * n_row_groups >= cores:
         return dataset
-    n_bytes = sum(file_size(spark, uri) for uri in files)
-    return dataset.repartition(cores) if n_bytes < cores * _ROW_GROUP_BYTES else dataset
+    return dataset.repartition(cores, *dataset.columns)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -35,18 +35,18 @@ class EventTable(ParquetTable, EventTarget):
         If the ids are ``new_to_writer`` and no one else has ever written, the table can't hold them
         and is not read at all. The cost of a micro-batch then doesn't grow with the table.
         """
-        events = events.select(*STORED_COLUMNS)
-        writers = self._version()["writers"]
         if batch and self.has(batch):
             discard(events)
-            return self.read(writers[batch.writer]["folders"])
+            return self.read(self.last_written_by(batch.writer))
         cleared = {batch.writer} if batch and new_to_writer else set()
-        if set(writers) <= cleared:
-            return self.read(self.write(events, batch=batch))
+        if self.writers() <= cleared:
+            return self._append(events, batch)
         with cached(events):
-            missing = new_keys_only(events, self.read(), events.count())
-            return self.read(self.write(missing, batch=batch))
+            return self._append(new_keys_only(events, self.read(), events.count()), batch)
 
     def store(self, events: DataFrame, batch: Batch, new_to_writer: bool = False) -> Receipt:
         """Insert a micro-batch, and measure it from the files that were written."""
         return batch_stats(self.insert_new(events, batch, new_to_writer))
+
+    def _append(self, events: DataFrame, batch: Batch | None) -> DataFrame:
+        return self.read(self.write(events.select(*STORED_COLUMNS), batch=batch))

@@ -1,6 +1,7 @@
 """Small control files on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import SparkSession
 _ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of the file at a percent-encoded address."""
+def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups of the Parquet file at a percent-encoded address."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), path)) as reader:
+        return reader.getRecordCount(), reader.getRowGroups().size()
 
 
 class Folder:
@@ -47,11 +50,8 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._at(name))
-        try:
+        with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole. Return false, and leave it alone, if it is already there."""
@@ -59,11 +59,8 @@ class Folder:
         if self._fs.exists(target):
             return False
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         if self._fs.exists(target):

@@ -13,10 +13,13 @@ from eventdock.functions import ColumnOrName
 from eventdock.functions.times import EPOCH, instant_literal, utc_date
 from eventdock.schema import STORED_SCHEMA
 from eventdock.session import overridden
+from eventdock.sources.folder import Folder
 from eventdock.sources.parquet_table import WRITE_SETTINGS
 
 USER_BUCKETS = 32
 
+_BUCKETS_FILE = "_buckets.txt"
+
 
 def write_by_time(events: DataFrame, path: str) -> None:
     """Write events to a new folder, divided by date and sorted by time."""
@@ -49,12 +52,12 @@ def write_by_user(events: DataFrame, path: str, buckets: int = USER_BUCKETS) ->
     """Write events to a new folder, divided by a hash of the user and sorted by user and time."""
     bucketed = events.withColumn("user_bucket", user_bucket("user_id", buckets))
     _write(bucketed, path, "user_bucket", ["user_id", "event_time"])
+    Folder(events.sparkSession, path).publish_text(_BUCKETS_FILE, str(buckets))
 
 
-def read_user(
-    spark: SparkSession, path: str, user_id: int | None, buckets: int = USER_BUCKETS
-) -> DataFrame:
-    """One user's events, or none for ``None``. ``buckets`` must be what the folder was given."""
+def read_user(spark: SparkSession, path: str, user_id: int | None) -> DataFrame:
+    """One user's events, or none for ``None``."""
+    buckets = int(Folder(spark, path).read_text(_BUCKETS_FILE))
     user = F.lit(user_id).cast("bigint")
     return (
         spark.read.schema(f"{STORED_SCHEMA}, user_bucket bigint")

@@ -104,6 +104,14 @@ class ParquetTable:
         latest = self._version()["writers"].get(batch.writer)
         return latest is not None and latest["batch"] >= batch.number
 
+    def writers(self) -> set[str]:
+        """Who has added rows since the table was last empty. Unnumbered writes count as ``""``."""
+        return set(self._version()["writers"])
+
+    def last_written_by(self, writer: str) -> list[str]:
+        """The folders that a writer's latest batch added."""
+        return self._version()["writers"][writer]["folders"]
+
     def write(
         self,
         rows: DataFrame,

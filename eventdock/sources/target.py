@@ -1,6 +1,7 @@
 """What a load needs from the place that keeps its events."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,8 @@ class Receipt(NamedTuple):
 class EventTarget(ABC):
     """A table of the twelve stored columns in which ``event_id`` is unique."""
 
-    def extra_rules(self) -> list[Rule]:
-        """Rows that this kind of target can't hold, beyond the default rules."""
-        return []
+    # Rows that this kind of target can't hold, beyond the default rules.
+    extra_rules: Sequence[Rule] = ()
 
     @abstractmethod
     def create(self) -> None:

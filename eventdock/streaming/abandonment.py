@@ -1,11 +1,12 @@
 """Find visits that went quiet without a purchase, as events arrive.
 
 Spark's session windows either drop late events or emit every session again in each micro-batch.
-Here the visits so far are a table, divided by the day on which they end. A micro-batch reopens the
-days that its events can reach, so a late event still extends, joins or cancels reported visits.
+Here the visits so far are a table, divided by the day on which they end. A micro-batch reopens only
+the days that its events can reach, so a late event still extends, joins or cancels reported visits,
+and one from a wrong clock doesn't rewrite all the years since.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventdock.functions.measures import purchases
@@ -21,16 +22,21 @@ _ABANDONED_SCHEMA = (
     f"max_price {STORED_TYPES['price']}"
 )
 
+# The few visits of over a day, as shared accounts make them, can be reached from far back. They are
+# kept under this day number, which no timestamp has, and every micro-batch reopens them.
+_LONG_VISITS = -(10**9)
+
 
 class AbandonedVisits:
     """Two tables in one folder: all ``visits`` so far, and the ``abandoned`` ones among them."""
 
+    FIELDS = ("event_time", "user_id", "event_type", "price")
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        last_day = slot_number("visit_end", DAY)
-        self.abandoned = ParquetTable(spark, f"{path}/abandoned", _ABANDONED_SCHEMA, last_day)
+        self.abandoned = ParquetTable(spark, f"{path}/abandoned", _ABANDONED_SCHEMA, _filing_day())
         self.visits = ParquetTable(
-            spark, f"{path}/visits", f"{_ABANDONED_SCHEMA}, purchases bigint", last_day
+            spark, f"{path}/visits", f"{_ABANDONED_SCHEMA}, purchases bigint", _filing_day()
         )
 
     def follow(
@@ -50,30 +56,41 @@ class AbandonedVisits:
         return self.abandoned.read()
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        earliest_reach = shifted(F.min("event_time"), -VISIT_GAP)
-        (first_day,) = events.agg(slot_number(earliest_reach, DAY)).first()
-        if first_day is None:
+        days = _days_in_reach(events)
+        if not days:
             return
+        days.add(_LONG_VISITS)
         if not self.visits.has(batch):
-            reopened = _folders_from(self.visits, first_day)
+            reopened = _folders(self.visits, days)
             self.visits.write(_extended(self.visits.read(reopened), events), reopened, batch)
         if not self.abandoned.has(batch):
-            self._report(first_day, batch)
+            self._report(days, batch)
 
-    def _report(self, first_changed_day: int, batch: Batch) -> None:
-        days = _days(self.visits)
-        latest = self.visits.read(_folders_from(self.visits, max(days)))
+    def _report(self, changed_days: set[int], batch: Batch) -> None:
+        all_days = _days(self.visits)
+        latest = self.visits.read(_folders(self.visits, {max(all_days), _LONG_VISITS}))
         (now,) = latest.agg(F.max(F.unix_micros("visit_end"))).first()
         is_closed = F.unix_micros("visit_end") < now - VISIT_GAP * MICROS_PER_SECOND
 
         # Unchanged visits may have closed too, but none that ends before one already reported.
-        first_day = min(first_changed_day, max(_days(self.abandoned), default=min(days)))
-        recent = self.visits.read(_folders_from(self.visits, first_day))
-        self.abandoned.write(
-            recent.where(is_closed & (F.col("purchases") == 0)).drop("purchases"),
-            _folders_from(self.abandoned, first_day),
-            batch,
-        )
+        reported_until = max(_days(self.abandoned), default=_LONG_VISITS)
+        days = changed_days | {day for day in all_days if day >= reported_until}
+        visits = self.visits.read(_folders(self.visits, days))
+        abandoned = visits.where(is_closed & (F.col("purchases") == 0)).drop("purchases")
+        self.abandoned.write(abandoned, _folders(self.abandoned, days), batch)
+
+
+def _filing_day() -> Column:
+    is_long = F.col("visit_end") > shifted("visit_start", DAY)
+    return F.when(is_long, _LONG_VISITS).otherwise(slot_number("visit_end", DAY))
+
+
+def _days_in_reach(events: DataFrame) -> set[int]:
+    """The days on which a visit of up to a day can end, if one of the events belongs to it."""
+    first = slot_number(shifted("event_time", -VISIT_GAP), DAY)
+    last = slot_number(shifted("event_time", VISIT_GAP + DAY), DAY)
+    spans = events.select(first, last).distinct().collect()
+    return {day for start, end in spans for day in range(start, end + 1)}
 
 
 def _extended(visits: DataFrame, events: DataFrame) -> DataFrame:
@@ -93,9 +110,9 @@ def _extended(visits: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _days(table: ParquetTable) -> list[int]:
-    return [int(partition_of(name)) for name in table.folders()]
+def _days(table: ParquetTable) -> set[int]:
+    return {int(partition_of(name)) for name in table.folders()}
 
 
-def _folders_from(table: ParquetTable, first_day: int) -> list[str]:
-    return [name for name in table.folders() if int(partition_of(name)) >= first_day]
+def _folders(table: ParquetTable, days: set[int]) -> list[str]:
+    return table.folders({str(day) for day in days})

@@ -9,6 +9,8 @@ from eventdock.functions.measures import has_session, latency
 from eventdock.functions.times import seconds_between, slot_number
 from eventdock.schema import CONVERSION_SECONDS
 
+PAIRING_FIELDS = ("event_id", "event_time", "user_id", "session_id", "product_id")
+
 _SHARED = ["user_id", "session_id", "product_id", "slot"]
 
 

@@ -42,7 +42,11 @@ class WindowSales(ParquetTable):
     def follow(
         self, feed: DataFrame, checkpoint_dir: str, trigger_seconds: float | None = TRIGGER_SECONDS
     ) -> Running:
-        """Keep the table current from a streaming feed, counting each valid event once."""
+        """Keep the table current from a streaming feed, counting each valid event once.
+
+        Of copies that differ, the one that a load stores counts: the earliest of the first
+        micro-batch that holds any.
+        """
         self.create()
         fields = ["event_time", "event_type", "category", "total_amount"]
         stream = with_copy_counts(candidates(valid_deliveries(feed), fields))
@@ -109,6 +113,8 @@ class ErrorAlerts(ParquetTable):
 class UserTotals(ParquetTable):
     """One current row per user. The table is the only state; choose ``buckets`` for its size."""
 
+    FIELDS = ("event_id", "event_time", "user_id", "event_type", "product_id", "total_amount")
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         schema = (
             f"user_id bigint, {_SALES_SCHEMA}, first_seen timestamp, "

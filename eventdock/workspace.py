@@ -41,6 +41,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside the block. Lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

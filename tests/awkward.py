@@ -111,6 +111,10 @@ def _landing_files(rng: random.Random) -> list[dict]:
         "other/events_20250401_120000_60000.csv": "\r\n\r\n".join(["", "any header", *twice, ""]),
         "other/events_20250401_120000_60001.csv": "\n".join([HEADER, *reversed(twice)]),
         "a/b/events_20250401_120000_4.csv": "\n".join([HEADER, *twice]),
+        "other/events_20250401_120000_0.tmp": HEADER[:20],
+        "swapped.csv": "\n".join([HEADER.replace("price,quantity", "Quantity, price"), *twice]),
+        "wider.csv": "\n".join([f"{HEADER},coupon", *twice]),
+        "narrower.csv": HEADER.removesuffix(",total_amount"),
         "loud.CSV": "\n".join([HEADER, *records(3)]),
         "_hidden/.csv": "\n".join([HEADER, "short,row", ",", '""', csv_line(delivery()) + ",x,y"]),
         "../k=v: 100% [é]*+~@.csv": "\n".join([HEADER, *records(20)]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventdock.operators.acceptance import accept
 from eventdock.operators.cleaning import clean, stamp_ingest
-from eventdock.operators.quality import Rule, default_rules, label, rejected_rows, valid_rows
+from eventdock.operators.quality import DEFAULT_RULES, Rule, label, rejected_rows, valid_rows
 from eventdock.session import overridden
 from tests.compare import records_of, rows_of
 from tests.rows import at, delivery, frame
@@ -83,8 +83,9 @@ def test_raw_values_can_be_kept(spark):
     assert (row["quantity"], row["raw_quantity"]) == (1, None)
 
 
-def test_own_rules_follow_the_default_ones(spark):
-    rules = [*default_rules(), Rule("guest's order", F.col("user_id") == 0)]
+@pytest.mark.parametrize("form", [str, F.expr], ids=["text", "column"])
+def test_own_rules_follow_the_default_ones(spark, form):
+    rules = [*DEFAULT_RULES, Rule("guest's order", form("user_id = 0"))]
     feed = feed_of(spark, {"user_id": 0}, {"user_id": 0, "price": None}, {})
     labels = label(clean(feed), rules).selectExpr("row_id", "dq_error")
     assert rows_of(labels) == [(0, "guest's order"), (1, "bad_price"), (2, None)]
