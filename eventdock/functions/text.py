@@ -32,4 +32,6 @@ def single_line(text: ColumnOrName) -> Column:
 
 def parse_integer(text: Column, kind: str) -> Column:
     """Read an optional sign and digits as type ``kind``. Other text, or overflow, gives null."""
-    return F.when(matches(text, "[+-]?[0-9]+"), text.try_cast(kind))
+    # The cast is that strict, except that it would skip white space at either end.
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    return F.when(first.between("+", "9") & last.between("0", "9"), text.try_cast(kind))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventdock.functions.measures import is_purchase, is_view, plain_category
 from eventdock.functions.times import shifted, slot_number
 from eventdock.operators.combining import stacked
+from eventdock.operators.skew import salted_join
 from eventdock.schema import CONVERSION_SECONDS
 from eventdock.workspace import cut_lineage
 
@@ -45,11 +46,9 @@ def label_views(events: DataFrame) -> DataFrame:
     )
     deadline = shifted(time, CONVERSION_SECONDS)
     in_time = (F.col("last_here") >= time) | (F.col("first_after") <= deadline)
-    return (
-        events.where(is_view())
-        .withColumn("slot", own_slot)
-        .join(nearest_purchases, _MATCH, "left")
-        .select(*events.columns, F.coalesce(in_time, F.lit(False)).alias("converted"))
+    views = events.where(is_view()).withColumn("slot", own_slot)
+    return salted_join(views, nearest_purchases, _MATCH, "event_id", "left").select(
+        *events.columns, F.coalesce(in_time, F.lit(False)).alias("converted")
     )
 
 

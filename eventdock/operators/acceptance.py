@@ -26,7 +26,7 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
 
     The ids alone show which rows repeat, so only those few are cleaned.
     """
-    return valid_deliveries(narrow_to_groups(feed, ["event_id"], having=F.count("*") > 1))
+    return valid_deliveries(narrow_to_groups(feed, ["event_id"], "row_id", F.count("*") > 1))
 
 
 def candidates(valid: DataFrame, fields: Sequence[str] = STORED_COLUMNS) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventdock.functions import ColumnOrName
-from eventdock.functions.times import MINUTE, slot_number
+from eventdock.operators.combining import stacked
 from eventdock.operators.skew import has_busy_key
+from eventdock.workspace import cut_lineage
 
 
 class Ordering(NamedTuple):
@@ -54,10 +55,18 @@ def max_of(value: ColumnOrName) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def timelines(events: DataFrame, keys: Sequence[str], *ties: str) -> Ordering:
-    """Each key's events by ``event_time`` and then ``ties``. Only busy keys are cut, by minute."""
-    minute = F.when(has_busy_key(events, keys), slot_number("event_time", MINUTE))
-    return Ordering(keys, ["event_time", *ties], minute)
+def in_even_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Ordering]:
+    """Add a ``block`` to rows that have no natural one, and return them with their ordering.
+
+    Only busy keys are cut, into ranges of about equal size however their rows bunch in time.
+    """
+    is_busy = has_busy_key(rows, keys)
+    ranges = rows.where(is_busy).repartitionByRange(*keys, *order)
+    # The bounds of the ranges come from a sample, and would differ in a second evaluation.
+    busy = cut_lineage(ranges.withColumn("block", F.spark_partition_id()))
+    return stacked(rows.where(~is_busy), busy), Ordering(keys, order, F.col("block"))
 
 
 def with_running(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventdock.functions import ColumnOrName
 from eventdock.workspace import cut_lineage
 
+# A power of two, so that a salt is a few bits of a hash.
 SALTS = 1024
 
 # This many rows of a few numbers each make a broadcast of some tens of megabytes.
@@ -19,17 +20,18 @@ _COUNTERS = (50, 10_000)
 
 def salt(*spread_by: ColumnOrName) -> Column:
     """Pick one of ``SALTS`` shares from a row's values, so that a retried task picks the same."""
-    return F.pmod(F.xxhash64(*spread_by), SALTS)
+    return F.xxhash64(*spread_by).bitwiseAND(SALTS - 1)
 
 
 def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every key with over a quarter of one core's share of ``rows``.
+    """A condition that holds for every key with over a quarter of one task's share of ``rows``.
 
     The keys come from one scan with a frequent-items summary of fixed size. It may name a few quiet
     keys too, so use the condition to choose how rows are processed, never which.
     """
     fewest, most = _COUNTERS
-    counters = min(max(4 * rows.sparkSession.sparkContext.defaultParallelism, fewest), most)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counters = min(max(4 * tasks, fewest), most)
     key_hash = F.xxhash64(*keys)
     (busy,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / counters).first()
     return key_hash.isin(busy)
@@ -53,23 +55,46 @@ def with_group_totals(
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute rows of fixed width once, and mark them for broadcast if a count shows them few.
+def salted_join(
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to the one entry of their key, as an ``inner`` or ``left`` join.
+
+    The rows of busy keys are salted by ``spread_by``, and their entries are copied for every salt.
+    """
+    is_busy = has_busy_key(rows, keys)
+    salted = rows.withColumn("_salt", F.when(is_busy, salt(spread_by)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_busy, SALTS - 1).otherwise(0))
+    copies = entries.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
 
-    Spark would also find that out, but only after it has begun to shuffle the join's other side.
-    Too many rows are joined by a shuffle, whose skewed partitions adaptive execution splits.
+def look_up(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: ColumnOrName
+) -> DataFrame:
+    """Like an inner :func:`salted_join`, for entries of fixed width that are usually few.
+
+    They are computed once, and broadcast if a count allows it, so that ``rows`` are not shuffled.
+    Spark would find that out too, but only after it has begun to shuffle them.
     """
-    stored = cut_lineage(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    entries = cut_lineage(entries)
+    if entries.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(entries), list(keys))
+    return salted_join(rows, entries, keys, spread_by)
 
 
-def narrow_to_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
+def narrow_to_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, having: Column
+) -> DataFrame:
     """Keep the groups of rows for which the aggregate ``having`` holds, and hardly any others.
 
     This is a cheap first step when few groups matter. Groups are told apart by a hash of their
     keys, so the condition must stay true when more rows join a group.
     """
-    key_hash = F.xxhash64(*keys)
-    groups = rows.groupBy(key_hash.alias("_group")).agg(having.alias("_wanted"))
-    wanted = broadcast_if_few(groups.where("_wanted").select("_group"))
-    return rows.join(wanted, key_hash == F.col("_group"), "left_semi")
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    wanted = hashed.groupBy("_group").agg(having.alias("_wanted")).where("_wanted").select("_group")
+    return look_up(hashed, wanted, ["_group"], spread_by).drop("_group")

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventdock.functions.measures import has_session, is_purchase, is_view, purchases, revenue
-from eventdock.functions.times import DAY, MINUTE, seconds_between, shifted, slot_number, utc_week
+from eventdock.functions.times import DAY, seconds_between, shifted, utc_week
 from eventdock.operators.combining import side_by_side
 from eventdock.operators.graph import connected_components, page_rank
-from eventdock.operators.ordered import Ordering, numbered, timelines, with_previous
-from eventdock.operators.skew import (
-    broadcast_if_few,
-    has_busy_key,
-    narrow_to_groups,
-    with_group_totals,
-)
+from eventdock.operators.ordered import in_even_blocks, numbered, with_previous
+from eventdock.operators.skew import has_busy_key, look_up, narrow_to_groups, with_group_totals
 from eventdock.operators.visits import slot_pieces, with_slot, with_visit_start
 from eventdock.workspace import cut_lineage
 
@@ -21,11 +16,13 @@ ATTRIBUTION_SECONDS = 7 * DAY
 MAX_PERSONAL_LINKS = 10
 RANK_ITERATIONS = 20
 
+_BY_TIME = ("event_time", "event_id")
+
 
 def history(events: DataFrame) -> DataFrame:
     """Number each user's events in time order as ``event_no``."""
-    by_time = Ordering(["user_id"], ["event_time", "event_id"], slot_number("event_time", MINUTE))
-    return numbered(events, by_time, "event_no")
+    events, by_time = in_even_blocks(events, ["user_id"], _BY_TIME)
+    return numbered(events, by_time, "event_no").drop("block")
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
@@ -47,8 +44,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     viewed_first = F.col("first_view") <= F.col("first_purchase")
     unsettled = pairs.where(~viewed_first & (F.col("first_view") <= F.col("last_purchase")))
     bought_again = (
-        events.where(is_purchase())
-        .join(broadcast_if_few(unsettled), pair)
+        look_up(events.where(is_purchase()), unsettled, pair, "event_id")
         .where(F.col("event_time") >= F.col("first_view"))
         .groupBy(*pair)
         .agg(F.min(seconds_between("first_view", "event_time")).alias("wait"))
@@ -75,7 +71,8 @@ def visits(events: DataFrame) -> DataFrame:
     """
     is_busy = has_busy_key(events, ["user_id"])
     quiet, busy = events.where(~is_busy), events.where(is_busy)
-    busy_visits = with_slot(busy).join(with_visit_start(slot_pieces(busy)), ["user_id", "slot"])
+    pieces = with_visit_start(slot_pieces(busy))
+    busy_visits = look_up(with_slot(busy), pieces, ["user_id", "slot"], "event_id")
     return _visit_totals(with_visit_start(quiet, "event_time", "event_time")).unionByName(
         _visit_totals(busy_visits)
     )
@@ -90,7 +87,9 @@ def attribute_purchases(events: DataFrame, within_seconds: int = ATTRIBUTION_SEC
     steps = events.where(is_view() | is_purchase()).select(
         "user_id", "product_id", "event_time", is_purchase().alias("bought"), "event_id", "price"
     )
-    views_first = timelines(steps, ["user_id", "product_id"], "bought", "event_id")
+    steps, views_first = in_even_blocks(
+        steps, ["user_id", "product_id"], ["event_time", "bought", "event_id"]
+    )
     is_recent = F.col("previous.event_time") >= shifted("event_time", -within_seconds)
     return (
         with_previous(steps, views_first, "price", where=~F.col("bought"))
@@ -168,10 +167,11 @@ def linked_users(events: DataFrame, max_links: int = MAX_PERSONAL_LINKS) -> Data
 
 def navigation_rank(events: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """Rank products by PageRank over the steps from one product to another within sessions."""
-    clicks = events.where(has_session())
+    clicks = events.where(has_session()).select("session_id", *_BY_TIME, "product_id")
+    clicks, in_session = in_even_blocks(clicks, ["session_id"], _BY_TIME)
     source, target = F.col("previous.product_id"), F.col("product_id")
     edges = cut_lineage(
-        with_previous(clicks, timelines(clicks, ["session_id"], "event_id"), "product_id")
+        with_previous(clicks, in_session, "product_id")
         .where(source != target)
         .groupBy(source.alias("source"), target.alias("target"))
         .agg(F.count("*").alias("weight"))
@@ -196,7 +196,10 @@ def _visit_totals(events: DataFrame) -> DataFrame:
 
 
 def _members_of_shared_sessions(events: DataFrame) -> DataFrame:
-    logins = events.where(has_session()).select("session_id", "user_id")
     several_users = F.min("user_id") != F.max("user_id")
-    members = narrow_to_groups(logins, ["session_id"], having=several_users).distinct()
+    members = (
+        narrow_to_groups(events.where(has_session()), ["session_id"], "event_id", several_users)
+        .select("session_id", "user_id")
+        .distinct()
+    )
     return cut_lineage(with_group_totals(members, ["session_id"], "user_id", size=F.count("*")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventdock.functions.measures import event_date, is_purchase, purchases, revenue, views
 from eventdock.functions.times import utc_week
+from eventdock.workspace import cut_lineage
 
 UNKNOWN_CATEGORY = "(unknown)"
 
@@ -31,7 +32,7 @@ def revenue_rollup(events: DataFrame) -> DataFrame:
 def best_sellers(events: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """Each week's leading products by revenue within their catalog category."""
     shelf = ["week_start", "category"]
-    sold = (
+    sold = cut_lineage(
         events.where(is_purchase())
         .groupBy(utc_week("event_time").alias("week_start"), "product_id")
         .agg(F.sum("quantity").alias("units"), revenue())

@@ -1,5 +1,7 @@
 """The event table as Parquet files, divided by the UTC date of the event."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock.functions.times import utc_date
@@ -27,6 +29,11 @@ class EventTable(ParquetTable, EventTarget):
         table.insert_new(events)
         return table
 
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """The events of a range of UTC dates, ends included. No other date's files are listed."""
+        dates = {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
+        return self.read(self.folders(dates))
+
     def insert_new(
         self, events: DataFrame, batch: Batch | None = None, new_to_writer: bool = False
     ) -> DataFrame:

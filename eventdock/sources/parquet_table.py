@@ -64,7 +64,7 @@ class ParquetTable:
         """Set up the table, and the folders above it, if it is missing."""
         self._folder.create("_versions")
         if self._folder.last_name("_versions/*.json") is None:
-            self._publish({"number": 0, "folders": [], "writers": {}})
+            self._publish({"number": 0, "schema": self.schema, "folders": [], "writers": {}})
 
     def truncate(self) -> None:
         """Empty the table, and forget which batches were written to it."""
@@ -160,7 +160,7 @@ class ParquetTable:
     def commit(
         self, added: Sequence[str], replacing: Sequence[str] = (), batch: Batch | None = None
     ) -> None:
-        """Swap staged folders in. Give no ``batch`` only if they hold the rows that they replace."""
+        """Swap staged folders in. Give no ``batch`` only if they hold the rows they replace."""
 
         def swapped(version: dict) -> dict:
             retired = set(replacing)
@@ -184,13 +184,16 @@ class ParquetTable:
             name = self._folder.last_name("_versions/*.json")
             if name is None:
                 raise FileNotFoundError(f"No table has been created at {self.path}")
-            self._latest = json.loads(self._folder.read_text(f"_versions/{name}"))
+            found = json.loads(self._folder.read_text(f"_versions/{name}"))
+            if found["schema"] != self.schema:
+                raise ValueError(f"The table at {self.path} has other columns: {found['schema']}")
+            self._latest = found
         return self._latest
 
     def _change(self, change: Callable[[dict], dict]) -> None:
         while True:
             version = self._version()
-            if self._publish({"number": version["number"] + 1, **change(version)}):
+            if self._publish(version | change(version) | {"number": version["number"] + 1}):
                 return
 
     def _publish(self, version: dict) -> bool:

@@ -1,7 +1,8 @@
 """The quarantine: a Parquet folder of rejected rows, each with the rule that it failed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from eventdock.operators.cleaning import stamp_ingest
 from eventdock.operators.quality import rejected_rows
 from eventdock.schema import QUARANTINE_SCHEMA
 from eventdock.sources.folder import Folder
@@ -10,11 +11,19 @@ from eventdock.sources.folder import Folder
 SINK_LOG = "_spark_metadata"
 
 
-def append_rejected(labelled: DataFrame, path: str) -> None:
-    """Add the rejected rows of a batch job to a quarantine that no stream writes to."""
-    if Folder(labelled.sparkSession, path).exists(SINK_LOG):
+def append_rejected(labelled: DataFrame, path: str, clock: Column | None = None) -> None:
+    """Stamp the rejected rows of a batch job, and add them to a quarantine that no stream owns.
+
+    Rows that an earlier run has put there are not added again.
+    """
+    spark = labelled.sparkSession
+    folder = Folder(spark, path)
+    if folder.exists(SINK_LOG):
         raise ValueError(f"{path} belongs to a stream, and its readers would not see added rows")
-    rejected_rows(labelled).write.mode("append").parquet(path)
+    rejected = rejected_rows(labelled)
+    if folder.exists():
+        rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(path))
+    stamp_ingest(rejected, clock).write.mode("append").parquet(path)
 
 
 def read_quarantine(spark: SparkSession, path: str, *extra_columns: str) -> DataFrame:

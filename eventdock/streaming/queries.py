@@ -32,11 +32,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.pollingDelay": "50ms",
 }
 
-# On a POSIX file system, the default manager starts several shell commands for every rename.
 _POSIX_SETTINGS = {
+    # On a POSIX file system, the default manager starts several shell commands for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop already keeps a checksum beside every file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

@@ -15,17 +15,17 @@ ODD_IDS = ["a", "A", "a ", " a", " ", "#a", "é", "～", "\U0001f600"]
 ODD_TEXT = ["", " padded ", 'say "hi"', "a,b", "back\\", '\\"', '"', "null", "Café", "x" * 40_000]
 ODD_TIMES = [
     None, "", "pending", "1743380177", "2025", "12:00:00", "2025-04-01T12:00", "2025-04-01Z",
-    "2025-02-30T00:00:00Z", "2025-04-01T24:00:00", "2025-04-01T12:00:60", "2025-04-01T12:00:00+0200",
-    "2025-04-01t12:00:00", "2025-04-01T12:00:00\t", "2025-04-01T12:00:00.", "2025-4-1", "2025-04-01",
-    " 2025-04-01 11:59:59 ", "2025-03-09 02:30:00", "2025-04-01T11:00:00.9999999Z",
-    "2025-04-01T17:30:00+05:30", "2025-04-01T04:00:00.5-07:00", "1969-12-31T23:59:59.5Z",
-    "1500-01-01T00:00:00Z",
+    "2025-02-30T00:00:00Z", "2025-04-01T24:00:00", "2025-04-01T12:00:60",
+    "2025-04-01T12:00:00+0200", "2025-04-01t12:00:00", "2025-04-01T12:00:00\t",
+    "2025-04-01T12:00:00.", "2025-4-1", "2025-04-01", " 2025-04-01 11:59:59 ",
+    "2025-03-09 02:30:00", "2025-04-01T11:00:00.9999999Z", "2025-04-01T17:30:00+05:30",
+    "2025-04-01T04:00:00.5-07:00", "1969-12-31T23:59:59.5Z", "1500-01-01T00:00:00Z",
 ]
 ODD_TYPES = [None, "", "VIEW", "Purchase", " view\t", "pur chase", "view ", "vi\x0bew", "refund"]
 ODD_MONEY = [
-    None, "", ".", "1.2.3", "tbd", "４５", "$1,000.00", "-4.50", "4.50-", "2e2", "1E-2", "4,50", "4,5",
-    "1,000", "1.005", "2.675", ".5", "5.", "0", "99999999.994", "99999999.995", "9999999999.995",
-    "9" * 400, "NaN",
+    None, "", ".", "1.2.3", "tbd", "４５", "$1,000.00", "-4.50", "4.50-", "2e2", "1E-2", "4,50",
+    "4,5", "1,000", "1.005", "2.675", ".5", "5.", "0", "99999999.994", "99999999.995",
+    "9999999999.995", "9" * 400, "NaN",
 ]
 PRICES = [Decimal("5.00"), Decimal("4.50"), Decimal("0.00")]
 
@@ -56,8 +56,9 @@ def _delivery(rng: random.Random, landed_at: datetime) -> dict:
     price = _sometimes(rng, ODD_MONEY, rng.choice(["5.00", "12.50", "99999999"]), 0.25)
     exact = f"{float(price) * (quantity or 1):.2f}" if price and price not in ODD_MONEY else price
     happened = landed_at - timedelta(minutes=rng.choice([0, 0, 1, 5, 10, 15, 25, 70, 2000, -3]))
+    event_id = rng.choice(["hot", *[f"e{rng.randrange(1500)}"] * 2])
     return delivery(
-        _sometimes(rng, [None, "", *ODD_IDS], rng.choice(["hot", *[f"e{rng.randrange(1500)}"] * 2])),
+        _sometimes(rng, [None, "", *ODD_IDS], event_id),
         landed_at=landed_at,
         event_time=_sometimes(rng, ODD_TIMES, happened.isoformat()),
         user_id=_sometimes(rng, [None, -1, 2**63 - 1], rng.choice([0, rng.randrange(150)])),
@@ -101,7 +102,9 @@ def _landing_files(rng: random.Random) -> list[dict]:
     ]
     bodies = {
         "run/events_20250401_120000_2.csv": "\r\n".join([HEADER, *records(150), ""]),
-        "run/events_20250401_120001_002.csv": "\n".join(["", " \t", "\x0b", HEADER, "", *records(60), " "]),
+        "run/events_20250401_120001_002.csv": "\n".join(
+            ["", " \t", "\x0b", HEADER, "", *records(60), " "]
+        ),
         "run/events_20250401_120002_3.csv": "\r".join(["﻿" + HEADER, *records(60, True)]),
         "run/events_20250401_120003_7.csv": "\n".join([*records(40), HEADER, *garbled]),
         "run/events_20250401_120004_5.tmp": "\n".join([HEADER, *twice]),
@@ -138,17 +141,25 @@ def _stored_events(rng: random.Random) -> list[dict]:
         )
         latency = rng.choice([0, -1e-6, 0.2, 1.048576, 600, 600.000001, rng.uniform(-60, 4000)])
         neighbours = f"pair{user - rng.randrange(2) if user % 20 else user}"
+        mingles = user > 46
+        stray_share = 0.3 if mingles else 0.02
         rows.append(
             event(
                 event_id,
                 event_time=happened,
                 user_id=user,
-                session_id=_sometimes(rng, ["unknown", "crowd" if user > 46 else ""], neighbours, 0.3 if user > 46 else 0.02),
-                event_type=_sometimes(rng, ["refund", "VIEW", "view "], rng.choice(["view", "view", "purchase"])),
+                session_id=_sometimes(
+                    rng, ["unknown", "crowd" if mingles else ""], neighbours, stray_share
+                ),
+                event_type=_sometimes(
+                    rng, ["refund", "VIEW", "view "], rng.choice(["view", "view", "purchase"])
+                ),
                 product_id=rng.choice([0, rng.randrange(14), rng.randrange(14)]),
                 product_name=_sometimes(rng, [*ODD_TEXT, "a\r\nb", "\n"], "Lamp", 0.05),
                 category=_sometimes(rng, ["", "home", "Home ", "Toys"], "Home"),
-                price=_sometimes(rng, [Decimal("-99999999.99"), Decimal("99999999.99")], rng.choice(PRICES)),
+                price=_sometimes(
+                    rng, [Decimal("-99999999.99"), Decimal("99999999.99")], rng.choice(PRICES)
+                ),
                 quantity=rng.choice([1, 1, 0, 2**31 - 1]),
                 total_amount=rng.choice([*PRICES, Decimal("-5.00"), Decimal("9999999999.99")]),
                 ingest_time=happened + timedelta(seconds=latency),
@@ -181,21 +192,19 @@ def _rejected_events(rng: random.Random) -> list[dict]:
 def _batch_log(rng: random.Random) -> list[dict]:
     sound = log_line()
     odd = [
-        "", " ", "null", "{}", sound[:-1], sound + " x", sound + sound, f"{sound},{sound}", f"[{sound}]",
-        f" {sound}\t", sound.replace('"', "'"), sound.replace("rows", "Rows"), log_line(rows="200"),
-        log_line(rows=2.0), log_line(batch_id=2**63), log_line(seconds="1.0"), log_line(seconds=None),
-        log_line(seconds=3), log_line(rows_per_sec="NaN"), log_line(rows_per_sec={"rows": 1}),
+        "", " ", "null", "{}", sound[:-1], sound + " x", sound + sound, f"{sound},{sound}",
+        f"[{sound}]", f" {sound}\t", sound.replace('"', "'"), sound.replace("rows", "Rows"),
+        log_line(rows="200"), log_line(rows=2.0), log_line(batch_id=2**63),
+        log_line(seconds="1.0"), log_line(seconds=None), log_line(seconds=3),
+        log_line(rows_per_sec="NaN"), log_line(rows_per_sec={"rows": 1}),
         log_line(avg_event_latency_sec=[1]), log_line(extra={"batch_id": "x"}),
         log_line(timestamp_utc="2025-04-01T12:00:00"), log_line(timestamp_utc="2025-04-01"),
         log_line(timestamp_utc=1743508800), log_line(timestamp_utc="2025-02-30T00:00:00Z"),
         log_line(timestamp_utc="2025-03-09T23:30:00.1234567-07:00"),
     ]
+    seconds = [0, 1.1, 9.999, 10, 10.001, 13, 25.5]
     busy = [
-        _sometimes(
-            rng,
-            odd,
-            log_line(rng.randrange(4), rng.randrange(50), rng.choice([0, 1.1, 9.999, 10, 10.001, 13, 25.5])),
-        )
+        _sometimes(rng, odd, log_line(rng.randrange(4), rng.randrange(50), rng.choice(seconds)))
         for _ in range(300)
     ]
     logs = {

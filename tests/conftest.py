@@ -11,7 +11,7 @@ from tests.rows import write_datasets
 def spark(tmp_path_factory):
     """A session far from UTC, with daylight saving, since no result may depend on its zone."""
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:

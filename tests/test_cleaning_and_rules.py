@@ -54,7 +54,10 @@ EDGE_ROWS = [
     ({"product_name": None}, "null_product_name"),
     ({"category": None}, "null_category"),
     (VIEW | {"price": "99999999.995"}, "price_overflow"),
-    ({"price": "99999999", "quantity": 200, "total_amount": "19999999800"}, "total_amount_overflow"),
+    (
+        {"price": "99999999", "quantity": 200, "total_amount": "19999999800"},
+        "total_amount_overflow",
+    ),
 ]
 
 
@@ -67,14 +70,15 @@ def test_edge_rows(spark, ansi):
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         results = records_of(label(clean(feed_of(spark, *(change for change, _ in EDGE_ROWS)))))
     for (change, outcome), row in zip(EDGE_ROWS, results, strict=True):
-        expected = {"dq_error": outcome} if isinstance(outcome, str) else outcome | {"dq_error": None}
+        is_rejected = isinstance(outcome, str)
+        expected = {"dq_error": outcome} if is_rejected else outcome | {"dq_error": None}
         assert {name: row[name] for name in expected} == expected, change
 
 
 def test_kept_sign_makes_negative_money_fail(spark):
     feed = feed_of(spark, {"price": "-19.99"}, {"total_amount": "$-39.98"}, {"price": "19-99"}, {})
     labels = label(clean(feed, keep_sign=True)).selectExpr("row_id", "dq_error")
-    assert rows_of(labels) == [(0, "bad_price"), (1, "bad_total_amount"), (2, "bad_price"), (3, None)]
+    assert rows_of(labels) == list(enumerate(["bad_price", "bad_total_amount", "bad_price", None]))
 
 
 def test_raw_values_can_be_kept(spark):

@@ -54,7 +54,8 @@ def test_a_batch_that_breaks_a_constraint_leaves_nothing_behind(table):
         store(table, 0, *(event(f"e{n}") for n in range(20)), event("z", event_type="refund"))
     assert table.read().count() == 0
     with table.transaction() as database:
-        assert database.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == ["1"]
+        n_tables = database.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'")
+    assert n_tables == ["1"]
 
 
 def test_readers_share_the_rows_evenly_and_read_each_once(spark, table):

@@ -42,6 +42,11 @@ def test_a_table_must_be_created_first(spark, tmp_path):
         EventTable(spark, str(tmp_path)).read()
 
 
+def test_a_table_of_another_kind_is_left_alone(spark, table):
+    with pytest.raises(ValueError, match="has other columns"):
+        DailyTotals(spark, table.path).truncate()
+
+
 def test_setup_keeps_rows_and_truncation_keeps_the_definition(table, events):
     table.insert_new(events(event("a")))
     table.create()
@@ -53,6 +58,13 @@ def test_setup_keeps_rows_and_truncation_keeps_the_definition(table, events):
     assert ids(table.insert_new(events(event("a")))) == ["a"]
 
 
+def test_a_range_of_dates_is_read_from_its_own_files(table, events):
+    table.insert_new(events(*(event(f"e{n}", event_time=at(days=n)) for n in range(4))))
+    middle = table.read_dates(at(days=1).date(), at(days=2).date())
+    assert ids(middle) == ["e1", "e2"]
+    assert len(middle.inputFiles()) == 2
+
+
 def test_a_repeated_batch_adds_nothing_and_gives_the_same_receipt(spark, table, events):
     batch = events(event("a", event_time=at(seconds=0.9)), event("b", event_time=at(2)))
     assert table.store(batch, Batch("w", 0), new_to_writer=True) == Receipt(2, 0.0)
@@ -146,12 +158,12 @@ def test_an_upsert_moves_rows_between_dates_and_rewrites_no_others(table, events
 
 
 def test_a_second_backfill_adds_nothing(spark, table, tmp_path):
-    land(tmp_path / "in", "1", delivery("a"), delivery("a"), delivery("b", price="tbd"))
+    land(tmp_path / "in", "1", *[delivery("a"), delivery("b", price="tbd")] * 2)
     arguments = str(tmp_path / "in"), table, str(tmp_path / "quarantine")
-    assert ids(backfill(*arguments)) == ["a"]
-    rejected = read_quarantine(spark, arguments[2], "file_name string")
-    assert rows_of(rejected.selectExpr("file_name", "dq_error")) == [("1.csv", "bad_price")]
-    assert ids(backfill(*arguments)) == []
+    for added in (["a"], []):
+        assert ids(backfill(*arguments)) == added
+        rejected = read_quarantine(spark, arguments[2], "file_name string")
+        assert rows_of(rejected.select("file_name", "dq_error")) == [("1.csv", "bad_price")] * 2
 
 
 def test_recovery_quarantines_what_still_fails_and_adds_nothing_twice(spark, table, tmp_path):

@@ -34,7 +34,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     pairs += [(700, 701), (701, 702), (702, 700), (701, 700), (800, 800)]
     edges = frame(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in pairs])
     roots = {node: -50 for node in chain} | {node: 400 for node in [*range(400, 480), 500]}
-    assert rows_of(connected_components(edges)) == sorted((roots | {700: 700, 701: 700, 702: 700}).items())
+    roots |= {700: 700, 701: 700, 702: 700}
+    assert rows_of(connected_components(edges)) == sorted(roots.items())
 
 
 def test_page_rank_with_dead_ends_and_an_isolated_node(spark):
@@ -75,9 +76,11 @@ def test_shared_accounts_start_above_the_limit_and_connect_nobody(spark):
         "same two again": [23, 22],
         "unknown": [1, 30, 31],
     }
-    rows = [event(session_id=name, user_id=user) for name, users in sessions.items() for user in users]
-    result = {row[0]: row[1:] for row in rows_of(linked_users(frame(spark, "stored_events", rows), 2))}
-    assert result == {
+    rows = [
+        event(session_id=name, user_id=user) for name, users in sessions.items() for user in users
+    ]
+    result = rows_of(linked_users(frame(spark, "stored_events", rows), max_links=2))
+    assert {row[0]: row[1:] for row in result} == {
         **{user: (False, 1, 3) for user in (1, 2, 3)},
         **{user: (True, user, 1) for user in (10, 11, 12, 13, 20)},
         **{user: (False, user, 1) for user in (14, 21, 30, 31)},

@@ -1,14 +1,18 @@
 import os
+import re
 from datetime import datetime, timezone
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from eventdock.functions.text import parse_integer
+from eventdock.schema import EVENT_FIELDS
 from eventdock.sources.landing import list_landing, read_landing, restore_landing, write_landing
 from tests.compare import records_of, rows_of
-from tests.rows import HEADER, at, delivery, event, frame, land
+from tests.rows import HEADER, at, csv_line, delivery, event, frame, land
 
 
 def test_finished_files_are_read_with_their_names_and_landing_times(spark, tmp_path):
@@ -24,6 +28,35 @@ def test_finished_files_are_read_with_their_names_and_landing_times(spark, tmp_p
     assert rows_of(list_landing(spark, str(root))) == [("run 1/é+100%.csv", at())]
 
 
+@pytest.mark.parametrize("quote_all", [False, True])
+def test_any_field_may_straddle_the_end_of_the_parsers_buffer(spark, tmp_path, quote_all):
+    rows = [delivery("x" * length, category='a "b", c') for length in range(16_270, 16_390)]
+    lines = [HEADER, *(csv_line(row, quote_all) for row in rows)]
+    (tmp_path / "long.csv").write_text("\r\n".join(lines))
+    for fields in (EVENT_FIELDS, ["category", "total_amount"], ["quantity"]):
+        expected = sorted(tuple(row[name] for name in fields) for row in rows)
+        assert rows_of(read_landing(spark, str(tmp_path)).select(*fields)) == expected
+
+
+def test_tens_of_thousands_of_surplus_fields_are_dropped(spark, tmp_path):
+    lines = [HEADER, *(csv_line(delivery(f"e{n}")) + ",x" * n for n in (1, 50_000, 2))]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    records = read_landing(spark, str(tmp_path))
+    expected = [("e1", "39.98"), ("e2", "39.98"), ("e50000", "39.98")]
+    assert rows_of(records.select("event_id", "total_amount")) == expected
+    assert [(row["event_id"], row["total_amount"]) for row in records_of(records)] == expected
+
+
+def test_integers_are_a_sign_and_ascii_digits_and_nothing_else(spark):
+    symbols = ["", "+", "-", "0", "7", ".", ",", "e", "L", " ", "\t", "\x7f", "４", str(2**31)]
+    texts = {"".join(parts) for parts in product(symbols, repeat=3)}
+    numbers = {text: int(text) for text in texts if re.fullmatch("[+-]?[0-9]+", text)}
+    rows = frame(spark, "text string", [{"text": text} for text in texts])
+    parsed = rows.select("text", parse_integer(rows.text, "int")).dropna()
+    fitting = {text: n for text, n in numbers.items() if -(2**31) <= n < 2**31}
+    assert dict(rows_of(parsed)) == fitting
+
+
 def test_written_files_have_a_header_and_a_limited_size(spark, tmp_path):
     events = frame(spark, "stored_events", [event(f"e{n}") for n in range(25)]).coalesce(1)
     write_landing(events, str(tmp_path), rows_per_file=10)

@@ -158,7 +158,9 @@ def test_a_stop_lets_the_running_batch_finish(site):
     assert Path(site.settings.checkpoint_dir, "table", "commits", "0").exists()
 
 
-def test_a_new_checkpoint_refuses_an_old_quarantine_and_a_reset_starts_afresh(spark, site, tmp_path):
+def test_a_new_checkpoint_refuses_an_old_quarantine_and_a_reset_starts_afresh(
+    spark, site, tmp_path
+):
     site.land(delivery("a"), delivery(None))
     site.run()
     with pytest.raises(ValueError, match="another checkpoint"):

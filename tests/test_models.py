@@ -38,7 +38,8 @@ def test_views_are_labelled_by_purchases_within_half_an_hour(spark, awkward_dir)
     def converts(view, row):
         same = all(view[name] == row[name] for name in ("user_id", "session_id", "product_id"))
         wait = row["event_time"] - view["event_time"]
-        return same and row["event_type"] == "purchase" and timedelta() <= wait <= timedelta(minutes=30)
+        in_time = timedelta() <= wait <= timedelta(minutes=30)
+        return same and row["event_type"] == "purchase" and in_time
 
     views = (row for row in events if row["event_type"] == "view")
     expected = [(view["event_id"], any(converts(view, row) for row in events)) for view in views]
@@ -69,7 +70,8 @@ def test_the_saved_model_has_not_seen_later_events(spark, awkward_dir, tmp_path)
 
 def test_propensity_without_any_history(spark, tmp_path):
     data_dir = write_datasets(tmp_path, stored_events=[event("first ever")])
-    assert_rows(rows_of(predictions.purchase_propensity(spark, data_dir)), [("first ever", False, 0.5)])
+    scored = predictions.purchase_propensity(spark, data_dir)
+    assert_rows(rows_of(scored), [("first ever", False, 0.5)])
 
 
 def test_recommendations_equal_scoring_every_product_for_every_user(spark, data_dir):
@@ -88,7 +90,8 @@ def test_recommendations_equal_scoring_every_product_for_every_user(spark, data_
     for user, seen in products_by_user(events).items():
         taste = Counter(category[product] for product in seen)
         scores = {
-            p: taste[category[p]] * (n / category_users[category[p]]) + PRIOR_PRODUCTS * (n / len(spellings))
+            p: taste[category[p]] * (n / category_users[category[p]])
+            + PRIOR_PRODUCTS * (n / len(spellings))
             for p, n in users.items()
             if p not in seen
         }

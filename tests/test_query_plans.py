@@ -8,7 +8,13 @@ from eventdock.cli import jobs
 from eventdock.session import overridden
 from tests.compare import plan_of
 
-REPORT_MODULES = ("feed_quality", "loader_health", "table_audits", "sales")
+REPORT_MODULES = ("deliveries", "feed_quality", "lateness", "loader_health", "audits", "sales")
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(spark, monkeypatch):
+    """A checkpoint would hide the steps before it."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
 
 
 def columns_read(plan):

@@ -46,6 +46,7 @@ def test_backlog_equals_its_step_by_step_definition(spark):
         lines = list(group)
         if behind:
             peak = max(backlogs[line] for line in lines)
-            expected.append(("log", lines[0], lines[-1], len(lines), len(lines), peak, lines[-1] < 400))
+            first, last = lines[0], lines[-1]
+            expected.append(("log", first, last, len(lines), len(lines), peak, last < 400))
     log = frame(spark, "batch_log", log_rows([log_line(rows=1, seconds=s) for s in seconds]))
     assert_rows(rows_of(loader_health.backlog_stretches(log, block_lines=9)), expected)

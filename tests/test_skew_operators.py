@@ -9,6 +9,7 @@ from eventdock.operators import skew
 from eventdock.operators.combining import side_by_side
 from eventdock.operators.ordered import (
     Ordering,
+    in_even_blocks,
     max_of,
     min_of,
     numbered,
@@ -60,6 +61,15 @@ def test_predecessors_and_row_numbers(rows, block):
     assert rows_of(result.select("place", "previous.value", "n")) == rows_of(expected)
 
 
+def test_a_busy_key_is_cut_evenly_even_if_all_its_rows_share_an_instant(spark, many_tasks):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id div 4) AS key", "0 AS time", "id")
+    blocked, ordering = in_even_blocks(rows, ["key"], ["time", "id"])
+    sizes = [n for _, n in rows_of(blocked.where("key = -1").groupBy("block").count())]
+    assert max(sizes) < 2 * 10_000 / 8
+    expected = rows.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY id)")
+    assert rows_of(numbered(blocked, ordering, "n").select("id", "n")) == rows_of(expected)
+
+
 def test_group_totals(rows):
     result = skew.with_group_totals(rows, ["key"], "place", n=F.count("*"), low=F.min("value"))
     group = "OVER (PARTITION BY key)"
@@ -79,12 +89,24 @@ def test_wanted_groups_are_broadcast_only_while_they_are_few(spark, monkeypatch,
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
     rows = spark.sql("SELECT explode(array('a', 'a', 'b', 'c', 'c', 'c')) AS key")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        repeated = skew.narrow_to_groups(rows, ["key"], having=F.count("*") > 1)
+        repeated = skew.narrow_to_groups(rows, ["key"], "key", having=F.count("*") > 1)
         assert ("BroadcastExchange" in plan_of(repeated)) == broadcast
         assert "".join(key for (key,) in rows_of(repeated)) == "aaccc"
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    entries = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = skew.look_up(rows, entries, ["key"], "id")
+        assert rows_of(found) == rows_of(rows.join(entries, "key"))
+        task_sizes = [n for _, n in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert max(task_sizes) < 1.3 * sum(task_sizes) / 8
+
+
 def test_side_by_side_keeps_keys_of_either_side(spark):
     left = spark.sql("VALUES (1, 'a'), (2, 'b') AS t(key, x)")
     right = spark.sql("VALUES (2, 20), (3, 30) AS t(key, y)")
-    assert rows_of(side_by_side(["key"], left, right)) == [(1, "a", None), (2, "b", 20), (3, None, 30)]
+    both = side_by_side(["key"], left, right)
+    assert rows_of(both) == [(1, "a", None), (2, "b", 20), (3, None, 30)]

@@ -25,7 +25,8 @@ def assert_uniform(values, low, high):
 
 
 def test_generated_events_are_sound_and_mixed_as_intended(spark, data_dir):
-    events = sorted(records_of(synthesize_landing_files(spark, data_dir)), key=lambda e: e["event_time"])
+    events = records_of(synthesize_landing_files(spark, data_dir))
+    events.sort(key=lambda event: event["event_time"])
     n_rows = len(read_dataset(data_dir, "raw_events"))
     times = [FIRST_EVENT + timedelta(milliseconds=50 * n) for n in range(n_rows)]
     assert [row["event_time"] for row in events] == times
