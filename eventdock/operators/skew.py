@@ -23,18 +23,25 @@ def salt(*spread_by: ColumnOrName) -> Column:
     return F.xxhash64(*spread_by).bitwiseAND(SALTS - 1)
 
 
-def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every key with over a quarter of one task's share of ``rows``.
+def busy_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of every key with over a quarter of one task's share of ``rows``.
 
-    The keys come from one scan with a frequent-items summary of fixed size. It may name a few quiet
-    keys too, so use the condition to choose how rows are processed, never which.
+    One scan finds a bounded number of candidates with a frequent-items summary. A second counts
+    those alone, so no key is shuffled. A key with fewer rows than there are salts is never busy.
     """
     fewest, most = _COUNTERS
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counters = min(max(4 * tasks, fewest), most)
-    key_hash = F.xxhash64(*keys)
-    (busy,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / counters).first()
-    return key_hash.isin(busy)
+    hashes, key = rows.select(F.xxhash64(*keys).alias("key")), F.col("key")
+    (candidates,) = hashes.freqItems(["key"], 1 / counters).first()
+    counts = dict(hashes.groupBy(F.when(key.isin(candidates), key)).count().collect())
+    least = max(sum(counts.values()) / counters, SALTS)
+    return [candidate for candidate in candidates if counts[candidate] > least]
+
+
+def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the busy keys of ``rows``, and for any that hash alike."""
+    return F.xxhash64(*keys).isin(busy_hashes(rows, keys))
 
 
 def with_group_totals(

@@ -12,7 +12,7 @@ from eventdock.plans.upkeep import SALES_SQL
 from eventdock.reports.lateness import dedup_outcomes
 from eventdock.sources import datasets
 from eventdock.streaming.abandonment import AbandonedVisits
-from eventdock.streaming.conversions import PAIRING_FIELDS, lossless_lateness, pair_up
+from eventdock.streaming.conversions import PAIRING_FIELDS, find_crowds, lossless_lateness, pair_up
 from eventdock.streaming.dedup import drop_repeats_within
 from eventdock.streaming.queries import BACK_TO_BACK, Running, write_parquet
 from eventdock.streaming.replay import Replay, replay_rows
@@ -82,10 +82,11 @@ def stream_view_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the purchases that followed it within 30 minutes, from two streams."""
     run = new_run_folder(spark, "conversions")
     replay = _replay_stored(spark, data_dir, run, ["event_type", *PAIRING_FIELDS])
-    lateness = lossless_lateness(datasets.stored_events(spark, data_dir))
+    stored = datasets.stored_events(spark, data_dir)
+    lateness, crowds = lossless_lateness(stored), find_crowds(stored)
 
     def conversions(events: DataFrame) -> DataFrame:
-        return pair_up(events.where(is_view()), events.where(is_purchase()), lateness)
+        return pair_up(events.where(is_view()), events.where(is_purchase()), lateness, crowds)
 
     return _append_all(replay, conversions, run)
 

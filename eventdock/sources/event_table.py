@@ -39,7 +39,7 @@ class EventTable(ParquetTable, EventTarget):
     ) -> DataFrame:
         """Add the events, one row per id, that the table lacks, and return them as written.
 
-        If the ids are ``new_to_writer`` and no one else has ever written, the table can't hold them
+        If the ids are ``new_to_writer`` and all rows are that writer's, the table can't hold them
         and is not read at all. The cost of a micro-batch then doesn't grow with the table.
         """
         if batch and self.has(batch):
@@ -55,5 +55,11 @@ class EventTable(ParquetTable, EventTarget):
         """Insert a micro-batch, and measure it from the files that were written."""
         return batch_stats(self.insert_new(events, batch, new_to_writer))
 
+    def hand_over(self, writer: str, path: str) -> None:
+        """Read the table's ids once now, so that the writer's micro-batches need not."""
+        if folders := self.folders():
+            self.read(folders).select("event_id").write.mode("append").parquet(path)
+            self.credit_to(writer, folders)
+
     def _append(self, events: DataFrame, batch: Batch | None) -> DataFrame:
         return self.read(self.write(events.select(*STORED_COLUMNS), batch=batch))

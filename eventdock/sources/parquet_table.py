@@ -112,6 +112,11 @@ class ParquetTable:
         """The folders that a writer's latest batch added."""
         return self._version()["writers"][writer]["folders"]
 
+    def credit_to(self, writer: str, folders: Sequence[str]) -> None:
+        """Make a new writer the only one so far, if the table still consists of ``folders``."""
+        sole_writer = {"writers": {writer: {"batch": -1, "folders": []}}}
+        self._change(lambda version: sole_writer if version["folders"] == list(folders) else {})
+
     def write(
         self,
         rows: DataFrame,

@@ -47,6 +47,12 @@ class EventTarget(ABC):
         ``new_to_writer`` promises that no earlier batch of this writer held any of the ids.
         """
 
+    def hand_over(self, writer: str, path: str) -> None:
+        """Write the stored ids to a Parquet folder, for a new writer to remember as its own.
+
+        A target that can look ids up cheaply, or that holds none, writes nothing.
+        """
+
     @abstractmethod
     def truncate(self) -> None:
         """Empty the table and keep its definition."""

@@ -1,10 +1,9 @@
 """Starting streaming queries, and watching several as one job."""
 
-import json
 import time
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -42,6 +41,21 @@ _POSIX_SETTINGS = {
 }
 
 
+def writer_name(checkpoint: Folder) -> str:
+    """The name under which a checkpoint's micro-batches are written.
+
+    It survives restarts and changes with a fresh checkpoint, whose batch numbers are therefore
+    never taken for repeats.
+    """
+    checkpoint.publish_text("writer", uuid.uuid4().hex)
+    return checkpoint.read_text("writer")
+
+
+def is_fresh(checkpoint: Folder) -> bool:
+    """Tell whether no query has been started with this checkpoint yet."""
+    return not checkpoint.exists("metadata")
+
+
 def write_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], None],
@@ -49,19 +63,11 @@ def write_batches(
     trigger_seconds: float | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``, which must cope with getting the latest one again.
-
-    The batch's writer is the id of the checkpoint. It survives restarts and changes with a fresh
-    checkpoint, whose batch numbers are therefore never taken for repeats.
-    """
+    """Hand each micro-batch to ``handle``, which must cope with getting the latest one again."""
     checkpoint = Folder(stream.sparkSession, checkpoint_dir)
-
-    @cache
-    def writer_id() -> str:
-        return json.loads(checkpoint.read_text("metadata"))["id"]
-
+    name = writer_name(checkpoint)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-        lambda rows, number: handle(rows, Batch(writer_id(), number))
+        lambda rows, number: handle(rows, Batch(name, number))
     )
     return _start(stream.sparkSession, writer, checkpoint, trigger_seconds)
 
@@ -72,7 +78,7 @@ def write_parquet(
     """Append a stream to a Parquet folder, each row exactly once."""
     spark = stream.sparkSession
     checkpoint = Folder(spark, checkpoint_dir)
-    if Folder(spark, path).last_name(f"{SINK_LOG}/*") and not checkpoint.exists("metadata"):
+    if Folder(spark, path).last_name(f"{SINK_LOG}/*") and is_fresh(checkpoint):
         raise ValueError(
             f"{path} was written under another checkpoint. Spark would skip the batch numbers that "
             "it has already seen there, so a new checkpoint needs a new output folder."

@@ -47,6 +47,22 @@ def datasets() -> dict[str, list[dict]]:
     }
 
 
+def crowded_datasets() -> dict[str, list[dict]]:
+    """The same, with a user who has a third of the events, and two large groups of near copies."""
+    rows = datasets()
+    stored = rows["stored_events"]
+    stored += [
+        row | {"event_id": f"{row['event_id']}+{n}", "event_time": row["event_time"] + later}
+        for row in stored
+        if row["user_id"] == 0
+        for n, later in enumerate(timedelta(hours=hours) for hours in (0, 0.5, 11, 30, 168))
+    ]
+    for kind, partner in (("view", "purchase"), ("purchase", "view")):
+        model = next(row for row in stored if row["event_type"] == partner and row["user_id"])
+        stored += [model | {"event_id": f"{kind}{n}", "event_type": kind} for n in range(1200)]
+    return rows
+
+
 def _sometimes(rng: random.Random, odd: list, usual, share: float = 0.12):
     return rng.choice(odd) if rng.random() < share else usual
 

@@ -63,6 +63,11 @@ def awkward_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.datasets())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    return write_datasets(tmp_path_factory.mktemp("crowded"), **awkward.crowded_datasets())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"))

@@ -11,7 +11,7 @@ from eventdock.batch.compaction import compact, file_counts
 from eventdock.batch.corrections import upsert
 from eventdock.batch.daily_totals import DailyTotals
 from eventdock.batch.recovery import recover
-from eventdock.plans.upkeep import compact_event_table
+from eventdock.plans.upkeep import compact_event_table, lookup_user_history
 from eventdock.sources import lookups
 from eventdock.sources.event_table import EventTable
 from eventdock.sources.parquet_table import ConcurrentChange
@@ -211,3 +211,11 @@ def test_lookups_open_only_the_folders_that_they_need(spark, events, tmp_path):
             path.write_bytes(b"destroyed for the test")
     assert ids(latest) == ["e0", "e1"]
     assert ids(history) == ["e3"]
+
+
+def test_a_busy_users_history_is_numbered_without_gaps(spark, crowded_dir, many_tasks):
+    expected = """
+        SELECT *, row_number() OVER (ORDER BY event_time, event_id) AS event_no
+        FROM stored_events WHERE user_id = 0
+    """
+    assert_same(lookup_user_history(spark, crowded_dir, user_id=0), run_sql(expected, crowded_dir))

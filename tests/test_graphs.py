@@ -49,6 +49,7 @@ def test_page_rank_with_dead_ends_and_an_isolated_node(spark):
     assert dict(rows_of(scores)) == pytest.approx(brute_force_rank(range(5), weights, 7))
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "awkward", "crowded", "empty"], indirect=True)
 def test_navigation_rank(spark, data_dir):
     events = read_dataset(data_dir, "stored_events")
     sessions = defaultdict(list)

@@ -15,6 +15,16 @@ STATED = {
     if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
 }
 
+SPLITTING_BUSY_KEYS = [
+    "conflicting_duplicates",
+    "hourly_latency",
+    "linked_users",
+    "product_conversion",
+    "purchase_attribution",
+    "stream_view_purchase_pairs",
+    "user_visits",
+]
+
 STAMPED = [
     (loads.ingest_csv_stream, loads.LANDED_EVENTS_SQL),
     (loads.quarantine_stream, loads.REJECTED_ROWS_SQL),
@@ -29,6 +39,15 @@ def test_job_matches_its_statement(spark, data_dir, name):
     assert_same(job(spark, data_dir), run_sql(sql, data_dir))
 
 
+@pytest.mark.parametrize("name", SPLITTING_BUSY_KEYS)
+def test_job_matches_its_statement_when_busy_keys_are_split_and_nothing_is_broadcast(
+    spark, crowded_dir, many_tasks, monkeypatch, name
+):
+    monkeypatch.setattr("eventdock.operators.skew.MAX_BROADCAST_ROWS", 0)
+    job, sql = STATED[name]
+    assert_same(job(spark, crowded_dir), run_sql(sql, crowded_dir))
+
+
 @pytest.mark.parametrize("job, sql", STAMPED, ids=[job.__name__ for job, _ in STAMPED])
 def test_job_matches_its_statement_and_stamps_the_processing_time(spark, data_dir, job, sql):
     started = datetime.now(timezone.utc)

@@ -20,7 +20,7 @@ from eventdock.sources.target import Batch, Receipt
 from eventdock.streaming.load import LoadSettings, reset_load, run_load, start_load
 from eventdock.streaming.queries import BACK_TO_BACK, UNTIL_DRAINED
 from tests.compare import assert_same, records_of, rows_of, run_sql
-from tests.rows import at, delivery, land
+from tests.rows import at, delivery, event, frame, land
 
 
 class Site:
@@ -100,6 +100,25 @@ def test_repeats_and_late_rows_over_five_batches(site, dedup, late_kept):
     assert site.logged() == [(0, 2), (1, 1), (2, 2), (3, 1 + late_kept)]
 
 
+def test_a_load_reads_a_filled_table_once_and_again_only_after_others_write(
+    spark, site, monkeypatch
+):
+    site.table.create()
+    site.table.insert_new(frame(spark, "stored_events", [event("old"), event("older")]))
+    with monkeypatch.context() as patch:
+        patch.setattr("eventdock.sources.event_table.new_keys_only", crash)
+        site.land(delivery("old"), delivery("a"), delivery("a"))
+        site.land(delivery("b"))
+        site.run(files_per_batch=1)
+        site.land(delivery("older"), delivery("a"), delivery("c"))
+        site.run()
+    site.table.insert_new(frame(spark, "stored_events", [event("foreign")]))
+    site.land(delivery("foreign"), delivery("d"))
+    site.run()
+    assert site.stored() == ["a", "b", "c", "d", "foreign", "old", "older"]
+    assert site.logged() == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("target", ["parquet", "database"])
 @pytest.mark.parametrize("moment", ["before the log", "after the log"])
 def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(

@@ -32,8 +32,9 @@ def products_by_user(events):
     return seen
 
 
-def test_views_are_labelled_by_purchases_within_half_an_hour(spark, awkward_dir):
-    events = read_dataset(awkward_dir, "stored_events")
+@pytest.mark.parametrize("data_dir", ["awkward", "crowded"], indirect=True)
+def test_views_are_labelled_by_purchases_within_half_an_hour(spark, data_dir):
+    events = read_dataset(data_dir, "stored_events")
 
     def converts(view, row):
         same = all(view[name] == row[name] for name in ("user_id", "session_id", "product_id"))
@@ -43,7 +44,7 @@ def test_views_are_labelled_by_purchases_within_half_an_hour(spark, awkward_dir)
 
     views = (row for row in events if row["event_type"] == "view")
     expected = [(view["event_id"], any(converts(view, row) for row in events)) for view in views]
-    labelled = propensity.label_views(datasets.stored_events(spark, awkward_dir))
+    labelled = propensity.label_views(datasets.stored_events(spark, data_dir))
     assert_rows(rows_of(labelled.selectExpr("event_id", "converted")), expected)
 
 

@@ -80,8 +80,7 @@ def test_group_totals(rows):
 def test_a_busy_key_is_found_among_many_quiet_ones(spark):
     rows = spark.range(0, 100_000, 1, 5).selectExpr("if(id % 25 = 0, -1, id) AS key")
     flagged = rows_of(rows.where(skew.has_busy_key(rows, ["key"])).distinct())
-    assert (-1,) in flagged
-    assert len(flagged) <= 1000
+    assert flagged == [(-1,)]
 
 
 @pytest.mark.parametrize("limit, broadcast", [(2, True), (1, False)])
