@@ -16,7 +16,7 @@ def parse_money(text: ColumnOrName, keep_sign: bool = False) -> Column:
     """
     wanted = "0123456789.-" if keep_sign else "0123456789."
     # Nearly all text has nothing to shed, and a trim shows that faster than a regular expression.
-    is_plain = F.ltrim(text, F.lit(wanted)) == ""
+    is_plain = F.btrim(text, F.lit(wanted)) == ""
     shed = F.regexp_replace(text, f"[^{wanted}]", "")
     return F.when(is_plain, as_column(text)).otherwise(shed).try_cast("double")
 

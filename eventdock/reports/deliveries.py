@@ -19,11 +19,11 @@ def redelivered(files: DataFrame) -> DataFrame:
 
     Files are compared by a SHA-256 digest of all their records, so no text is shuffled.
     """
-    # With one line feed before each record and none elsewhere, equal records are equal text.
+    # With a single line feed around and between the records, equal records are equal text.
     line_feed = F.lit("\n")
     after_header = F.regexp_replace("body", r"\A[\r\n]*[^\r\n]*", "")
-    records = F.rtrim(F.regexp_replace(after_header, r"[\r\n]+", line_feed), line_feed)
-    n_records = F.octet_length("records") - F.octet_length(F.replace("records", line_feed))
+    records = F.regexp_replace(F.concat(after_header, line_feed), r"[\r\n]+", line_feed)
+    n_records = F.octet_length("records") - F.octet_length(F.replace("records", line_feed)) - 1
     digests = cut_lineage(
         files.where(F.col("file_name").endswith(".csv"))
         .withColumn("records", records)

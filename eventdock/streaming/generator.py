@@ -1,5 +1,8 @@
 """A producer for load tests: sound events, published to a landing folder at a steady rate."""
 
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 
 from eventdock.operators.synthesis import Assortment, Traffic, delay, synthesize
@@ -18,20 +21,23 @@ def start_generator(
 ) -> Running:
     """Publish a file whenever ``traffic`` has filled one, or once a second as many as it has.
 
-    A restart may publish the latest events again, with the same ids.
+    Events are dated just before their publication, so their latency is that of the load. A restart
+    may publish the latest ones again, with the same ids.
     """
     spark = products.sparkSession
     assortment = Assortment(products)
     files_at_once = max(1, round(traffic.events_per_second / rows_per_file))
     rows_at_once = files_at_once * rows_per_file
+    interval = rows_at_once / traffic.events_per_second
 
     def publish(numbers: DataFrame, batch: Batch) -> None:
-        events = synthesize(numbers.select("value").toDF("id"), assortment, traffic)
+        start = datetime.now(timezone.utc) - timedelta(seconds=(batch.number + 1) * interval)
+        ids = numbers.select("value").toDF("id")
+        events = synthesize(ids, assortment, replace(traffic, start=start))
         write_landing(delay(events, late_share, traffic.seed), output_dir, rows_per_file)
 
     numbers = spark.readStream.format("rate-micro-batch").load(
         rowsPerBatch=rows_at_once,
         numPartitions=min(files_at_once, spark.sparkContext.defaultParallelism),
     )
-    interval = rows_at_once / traffic.events_per_second
     return Running(spark, generator=write_batches(numbers, publish, checkpoint_dir, interval))
