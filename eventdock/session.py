@@ -56,7 +56,15 @@ def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
         yield
 
 
-def wide_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many paths with one task per core, rather than one task per path."""
+def for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep tasks large while many small files are listed or read.
+
+    By default Spark lists one path per task, and gives a task at most 32 files to read. A running
+    stream takes both settings from the session that started it, in every micro-batch.
+    """
     cores = str(spark.sparkContext.defaultParallelism)
-    return defaulted(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return defaulted(spark, settings)

@@ -17,7 +17,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventdock.session import overridden, wide_listing
+from eventdock.session import overridden, for_small_files
 from eventdock.sources.folder import Folder
 from eventdock.sources.target import Batch
 from eventdock.workspace import cached
@@ -96,7 +96,7 @@ class ParquetTable:
         if not paths:
             row = F.lit(None).cast(f"struct<{self.schema}>")
             return self.spark.range(0).select(row.alias("row")).select("row.*")
-        with wide_listing(self.spark):
+        with for_small_files(self.spark):
             return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def has(self, batch: Batch) -> bool:

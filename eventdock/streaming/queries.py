@@ -8,7 +8,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventdock.session import defaulted, wide_listing
+from eventdock.session import defaulted, for_small_files
 from eventdock.sources.folder import Folder
 from eventdock.sources.quarantine import SINK_LOG
 from eventdock.sources.target import Batch
@@ -104,7 +104,7 @@ class Running:
 
     def drain(self) -> None:
         """Wait until every query has processed all input that is there now."""
-        with wide_listing(self.spark):
+        with for_small_files(self.spark):
             for query in self.queries.values():
                 query.processAllAvailable()
 
@@ -114,7 +114,7 @@ class Running:
         The failure of any query is raised at once.
         """
         deadline = time.monotonic() + (seconds or float("inf"))
-        with wide_listing(self.spark):
+        with for_small_files(self.spark):
             while True:
                 active = any(query.isActive for query in self.queries.values())
                 self.raise_failure()

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventdock.session import wide_listing
+from eventdock.session import for_small_files
 from eventdock.sources.datasets import across_cores
 from eventdock.sources.folder import Folder
 from eventdock.sources.landing import restore_landing, stream_landing
@@ -49,7 +49,7 @@ class Replay:
             self.land_next()
             left -= 1
         stream = self.stream()
-        with wide_listing(stream.sparkSession), start(stream) as job:
+        with for_small_files(stream.sparkSession), start(stream) as job:
             job.drain()
             while left and self._folder.moves_atomically():
                 self.land_next()

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,15 +36,17 @@ def products_by_user(events):
 @pytest.mark.parametrize("data_dir", ["awkward", "crowded"], indirect=True)
 def test_views_are_labelled_by_purchases_within_half_an_hour(spark, data_dir):
     events = read_dataset(data_dir, "stored_events")
+    match = itemgetter("user_id", "session_id", "product_id")
+    purchase_times = defaultdict(set)
+    for row in events:
+        if row["event_type"] == "purchase":
+            purchase_times[match(row)].add(row["event_time"])
 
-    def converts(view, row):
-        same = all(view[name] == row[name] for name in ("user_id", "session_id", "product_id"))
-        wait = row["event_time"] - view["event_time"]
-        in_time = timedelta() <= wait <= timedelta(minutes=30)
-        return same and row["event_type"] == "purchase" and in_time
+    def converts(view):
+        waits = (time - view["event_time"] for time in purchase_times[match(view)])
+        return any(timedelta() <= wait <= timedelta(minutes=30) for wait in waits)
 
-    views = (row for row in events if row["event_type"] == "view")
-    expected = [(view["event_id"], any(converts(view, row) for row in events)) for view in views]
+    expected = [(row["event_id"], converts(row)) for row in events if row["event_type"] == "view"]
     labelled = propensity.label_views(datasets.stored_events(spark, data_dir))
     assert_rows(rows_of(labelled.selectExpr("event_id", "converted")), expected)
 
