@@ -21,8 +21,8 @@ def start_generator(
 ) -> Running:
     """Publish a file whenever ``traffic`` has filled one, or once a second as many as it has.
 
-    Events are dated just before their publication, so their latency is that of the load. A restart
-    may publish the latest ones again, with the same ids.
+    Events are dated just before their publication, whatever ``traffic.start`` says, so that their
+    latency is that of the load. A restart may publish the latest ones again, with the same ids.
     """
     spark = products.sparkSession
     assortment = Assortment(products)
