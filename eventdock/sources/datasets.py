@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock.schema import CATALOG_SCHEMA, DELIVERED_SCHEMA, QUARANTINE_SCHEMA, STORED_SCHEMA
-from eventdock.sources.folder import parquet_shape
+from eventdock.sources.folder import count_row_groups
 
 SCHEMAS = {
     "raw_events": f"row_id bigint, file_name string, landed_at timestamp, {DELIVERED_SCHEMA}",
@@ -14,9 +14,6 @@ SCHEMAS = {
     "products": CATALOG_SCHEMA,
 }
 
-# With fewer rows than this, a shuffle takes longer than it saves.
-_ROWS_WORTH_SPREADING = 50_000
-
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed that waits to be loaded: delivered records, split into fields but not cleaned."""
@@ -56,10 +53,7 @@ def across_cores(dataset: DataFrame) -> DataFrame:
     """
     spark = dataset.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, dataset.inputFiles()
-    if len(files) != 1:
-        return dataset
-    n_rows, n_row_groups = parquet_shape(spark, files[0])
-    if n_rows < _ROWS_WORTH_SPREADING or 2 * n_row_groups >= cores:
+    if len(files) != 1 or 2 * count_row_groups(spark, files[0]) >= cores:
         return dataset
     return dataset.repartition(cores, *dataset.columns)
 

@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 _ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
 
 
-def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """The numbers of rows and of row groups of the Parquet file at a percent-encoded address."""
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups of the Parquet file at a percent-encoded address."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     with closing(readers.open(spark._jsc.hadoopConfiguration(), path)) as reader:
-        return reader.getRecordCount(), reader.getRowGroups().size()
+        return reader.getRowGroups().size()
 
 
 class Folder:
