@@ -50,7 +50,7 @@ def pack(
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", (F.sum("total").over(earlier) - F.col("total")).alias("base"))
-    bases = broadcast_if_small(stored(bases, "offsets"), F.lit(2))
+    bases = broadcast_if_small(stored(bases, "offsets"))
 
     first = F.col("base") + F.col("before")
     end = first + F.col("doc_tokens")

@@ -64,7 +64,7 @@ def judge_quality(
         .agg(F.map_from_entries(F.collect_set(F.struct("position", "word_chars"))))
         .toDF(key, removal)
     )
-    removals = broadcast_if_small(stored(removals, "removals"), F.size(removal) + 8)
+    removals = broadcast_if_small(stored(removals, "removals"))
 
     measures, removed = F.col(own), F.col(removal)
     n_words, word_chars = measures["n_words"], measures["word_chars"]

@@ -86,8 +86,7 @@ def find_secrets(
     if indexed:
         index = trigrams.build_index(docs) if index is None else index
         found = trigrams.search(index, [queries[rule] for rule in indexed])
-        found = stored(found, "secret_candidates").toDF(block, matches)
-        found = broadcast_if_small(found, F.size(matches) + 1)
+        found = broadcast_if_small(stored(found, "secret_candidates").toDF(block, matches))
         docs = docs.join(found, trigrams.block_of(doc_id) == F.col(block), "left")
 
     def if_it_matches(rank: int, rule: SecretRule) -> Column:

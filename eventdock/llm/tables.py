@@ -4,14 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from eventdock.operators.skew import look_up
+from eventdock.operators.skew import salted_join
 from eventdock.session import overridden
 from eventdock.workspace import new_run_folder
 
 # This many numbers make a broadcast of some tens of megabytes.
 MAX_BROADCAST_VALUES = 4_000_000
 
+# What a row takes in a broadcast besides its own values.
+_VALUES_PER_ROW = 8
+
 # Once a table is written, the shuffle files that led to it are of no more use.
 _WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -27,10 +31,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, values_in_row: Column) -> DataFrame:
-    """Mark a stored table for broadcast if a count of its numbers allows it."""
-    (n_values,) = table.agg(F.sum(values_in_row)).first()
-    return F.broadcast(table) if (n_values or 0) <= MAX_BROADCAST_VALUES else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of numbers, or collections of them, for broadcast if it has few."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def joined(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their entry in a stored table: by broadcast if it is small, else salted."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
 
 
 def tiled(
@@ -46,7 +58,7 @@ def tiled(
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            look_up(rows, counts, keys, spread_by)
+            joined(rows, counts, keys, spread_by)
             .withColumn(own, F.pmod(F.xxhash64(spread_by), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
@@ -54,3 +66,13 @@ def tiled(
     left_tile, right_tile = TILE_KEYS
     counts = stored(n_tiles(left, left_tile).join(n_tiles(right, right_tile), list(keys)), "tiles")
     return dealt(left, left_tile, right_tile), dealt(right, right_tile, left_tile)
+
+
+def _is_small(table: DataFrame) -> bool:
+    def n_values(field: StructField) -> Column:
+        if isinstance(field.dataType, (ArrayType, MapType)):
+            return F.size(field.name) + 2
+        return F.lit(len(field.dataType) + 2 if isinstance(field.dataType, StructType) else 1)
+
+    (total,) = table.agg(F.sum(sum(map(n_values, table.schema), F.lit(_VALUES_PER_ROW)))).first()
+    return (total or 0) <= MAX_BROADCAST_VALUES
