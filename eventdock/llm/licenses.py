@@ -8,7 +8,7 @@ calibrated on held-out examples. A paragraph is a line of the text.
 import random
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import pairwise, product
+from itertools import cycle, islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ MIN_SIMILARITY = 0.8
 # One line of a wrapped notice is enough to confirm it, if it has this many word pairs.
 _PAIRS_OF_A_LINE = 8
 
-_EXAMPLES_PER_FAMILY = 200
+_EXAMPLES_PER_FAMILY = 300
 _MAX_EXAMPLE_CHARS = 2000
 _HELD_OUT_EVERY = 5
 
@@ -190,9 +190,8 @@ def _examples(
         return prose[:cut] + words + prose[cut:]
 
     def varied(words: list[str]) -> list[str]:
-        if len(words) > _PAIRS_OF_A_LINE + 2:
-            start = draw.randrange(len(words) - _PAIRS_OF_A_LINE)
-            line = words[start : draw.randint(start + _PAIRS_OF_A_LINE + 1, len(words))]
+        if len(words) > _PAIRS_OF_A_LINE:
+            line = words[: draw.randint(_PAIRS_OF_A_LINE + 1, len(words))]
             return [word for word in line if draw.random() > 0.05]
         if draw.random() < 0.25:
             return words
@@ -203,14 +202,19 @@ def _examples(
     unnamed = [varied(["under", "the", "other", "license"]) for _ in range(_EXAMPLES_PER_FAMILY)]
     unknown = [*background, *map(amid_prose, [*jumbles, *unnamed, *lookalikes * 20])]
     examples = [(words, 0) for words in unknown] + [
-        (amid_prose(varied(own[i % len(own)])), label)
+        (amid_prose(varied(words)), label)
         for label, own in enumerate(wordings, 1)
-        for i in range(_EXAMPLES_PER_FAMILY)
+        for words in islice(cycle(_line_starts(own)), _EXAMPLES_PER_FAMILY)
     ]
     draw.shuffle(examples)
     return [(" ".join(words), label) for words, label in examples]
 
 
+def _line_starts(wordings: Sequence[list[str]]) -> list[list[str]]:
+    """Each wording from every word at which a wrapped line could begin."""
+    return [w[i:] for w in wordings for i in range(max(len(w) - _PAIRS_OF_A_LINE, 1))]
+
+
 def _fit(
     spark: SparkSession, grams: Grams, examples: Sequence[tuple[str, int]]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -56,10 +56,10 @@ FORMAT_RULES = (
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+"),
     SecretRule("bearer", r"(?i)authorization: bearer ([\w.~+/=-]{16,})", group=1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", group=1),
-    SecretRule("github_token", r"\bgh[opsru]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("google_key", r"\bAIza[\w-]{35}"),
+    SecretRule("github_token", r"(?<!\w)gh[opsru]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe_key", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("google_key", r"(?<!\w)AIza[\w-]{35}"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
