@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.operators.skew import MAX_BROADCAST_ROWS
-from eventdock.schema import EVENT_FIELDS
+from eventdock.schema import CONTENT_FIELDS, EVENT_FIELDS
 
 # Copies compare by arrival. Deliveries from CSV files have no row_id, so their fields decide ties.
 _PRECEDENCE = ("landed_at", "row_id", *EVENT_FIELDS)
@@ -31,6 +31,13 @@ def comparable_copy(columns: Sequence[str]) -> Column:
     return F.struct(*(name for name in in_order if name in columns and name != "event_id"))
 
 
+def is_correction(old: Column) -> Column:
+    """True for an event that replaces its stored row ``old``: it is newer, and it differs."""
+    stored_content = F.struct(*(old[name].alias(name) for name in CONTENT_FIELDS))
+    differs = F.struct(*CONTENT_FIELDS) != stored_content
+    return differs & (F.col("ingest_time") > old["ingest_time"])
+
+
 def new_keys_only(events: DataFrame, stored: DataFrame, n_events: int | None = None) -> DataFrame:
     """Drop the events whose id is in ``stored``. Pass their number if it is known."""
     keys = possible_matches(stored.select("event_id"), events, n_events)

@@ -73,10 +73,17 @@ def unfinished_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.unfinished_uploads(datasets.landing_files(spark, data_dir))
 
 
-UNFINISHED_UPLOADS_SQL = """
-SELECT draft.file_name, draft.landed_at, strlen(draft.body) AS n_bytes,
-       finished.landed_at AS finished_at
-FROM landing_files draft
-LEFT JOIN landing_files finished ON finished.file_name = draft.file_name[:-5] || '.csv'
-WHERE ends_with(draft.file_name, '.tmp')
+UNFINISHED_UPLOADS_SQL = r"""
+WITH files AS (
+    SELECT *, regexp_extract(file_name, '(.*)/events_\d{8}_\d{6}_(\d+)\....$', ['folder', 'n']) AS place
+    FROM landing_files
+)
+SELECT file_name, landed_at, strlen(body) AS n_bytes, (
+    SELECT min(landed_at) FROM files finished
+    WHERE ends_with(finished.file_name, '.csv') AND (
+        finished.file_name[:-5] = draft.file_name[:-5]
+        OR finished.place.folder = draft.place.folder
+        AND try_cast(finished.place.n AS HUGEINT) = try_cast(draft.place.n AS HUGEINT))
+) AS finished_at
+FROM files draft WHERE ends_with(file_name, '.tmp')
 """

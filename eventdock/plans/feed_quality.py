@@ -164,7 +164,7 @@ FROM ({VALID_SQL}) GROUP BY event_id HAVING versions > 1
 
 
 def changed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events whose latest copy in the feed differs: a preview of their correction."""
+    """The stored events with a newer and different copy in the feed: a preview of the upsert."""
     resent = accept(datasets.raw_events(spark, data_dir), latest=True)
     return feed_quality.changed_resends(resent, datasets.stored_events(spark, data_dir))
 
@@ -175,7 +175,8 @@ CHANGED_RESENDS_SQL = f"""
 SELECT event_id, concat_ws(',', {CHANGED_FIELDS_SQL}) AS differing_fields,
        (r.total_amount - s.total_amount)::DECIMAL(13, 2) AS amount_change,
        s.ingest_time AS stored_at, r.ingest_time AS resent_at
-FROM ({LATEST_COPIES_SQL}) r JOIN stored_events s USING (event_id) WHERE differing_fields != ''
+FROM ({LATEST_COPIES_SQL}) r JOIN stored_events s USING (event_id)
+WHERE differing_fields != '' AND r.ingest_time > s.ingest_time
 """
 
 

@@ -52,12 +52,15 @@ def dedup_memory_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUP_MEMORY_TRADEOFF_SQL = f"""
-WITH repeated AS (
-    SELECT landed_at - first(landed_at) OVER copies AS wait FROM ({VALID_SQL})
-    WINDOW copies AS (PARTITION BY event_id ORDER BY landed_at) QUALIFY row_number() OVER copies > 1
+WITH RECURSIVE valid AS MATERIALIZED ({VALID_SQL}), passed AS (
+    SELECT event_id, unnest([1, 5, 10, 20, 60, 1440]) AS span, false AS again, min(landed_at) AS since
+    FROM valid GROUP BY event_id
+    UNION ALL
+    SELECT event_id, span, true, min(landed_at) FROM passed JOIN valid USING (event_id)
+    WHERE landed_at > since + to_minutes(span) GROUP BY event_id, span
 )
 SELECT *, missed_repeats / nullif(repeats, 0) AS missed_share
-FROM (SELECT memory_minutes, (SELECT count(*) FROM repeated) AS repeats,
-             (SELECT count(*) FROM repeated WHERE wait > to_minutes(memory_minutes)) missed_repeats
+FROM (SELECT memory_minutes, (SELECT count(*) - count(DISTINCT event_id) FROM valid) AS repeats,
+             (SELECT count(*) FROM passed WHERE again AND span = memory_minutes) AS missed_repeats
       FROM (SELECT unnest([1, 5, 10, 20, 60, 1440]) AS memory_minutes))
 """

@@ -105,13 +105,20 @@ def header_faults(files: DataFrame) -> DataFrame:
 
 
 def unfinished_uploads(files: DataFrame) -> DataFrame:
-    """The ``.tmp`` files, with the time at which each one's ``.csv`` landed, if it ever did."""
+    """The ``.tmp`` files, with the time at which each one's ``.csv`` first landed, if it did.
+
+    A producer stamps the name anew when it tries again, so a numbered file is matched by its folder
+    and number. Any other is matched by its stem.
+    """
     name = F.col("file_name")
+    stem = F.regexp_replace(name, r"\.(csv|tmp)\z", "")
+    upload = F.regexp_replace(stem, r"/events_[0-9]{8}_[0-9]{6}_0*([0-9]+)\z", "//$1")
     drafts = files.where(name.endswith(".tmp")).select(
         name,
         "landed_at",
         F.octet_length("body").cast("bigint").alias("n_bytes"),
-        F.regexp_replace(name, r"\.tmp\z", ".csv").alias("final_name"),
+        upload.alias("upload"),
     )
-    finished = files.select(name.alias("final_name"), F.col("landed_at").alias("finished_at"))
-    return drafts.join(finished, "final_name", "left").drop("final_name")
+    finished = files.where(name.endswith(".csv")).groupBy(upload.alias("upload"))
+    finished = finished.agg(F.min("landed_at").alias("finished_at"))
+    return drafts.join(finished, "upload", "left").drop("upload")

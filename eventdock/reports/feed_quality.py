@@ -13,7 +13,7 @@ from eventdock.functions.times import HOUR, MINUTE, seconds_between, slot_start,
 from eventdock.operators.acceptance import repeated_deliveries
 from eventdock.operators.cleaning import clean
 from eventdock.operators.combining import side_by_side
-from eventdock.operators.dedup import first_copies
+from eventdock.operators.dedup import first_copies, is_correction
 from eventdock.operators.quality import DEFAULT_RULES, Rule, label, rejection_counts, valid_rows
 from eventdock.schema import CONTENT_FIELDS, EVENT_FIELDS, WATERMARK_MINUTES
 
@@ -180,11 +180,12 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
 
 
 def changed_resends(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The accepted events that the table holds with other content, which a load would not apply."""
+    """The accepted events that an upsert would apply as corrections, and that a load ignores."""
     old = stored.select("event_id", F.struct(*CONTENT_FIELDS, "ingest_time").alias("old"))
     differing = (F.when(F.col(name) != F.col("old")[name], name) for name in CONTENT_FIELDS)
     return (
         accepted.join(old, "event_id")
+        .where(is_correction(F.col("old")))
         .select(
             "event_id",
             F.concat_ws(",", *differing).alias("differing_fields"),
@@ -192,7 +193,6 @@ def changed_resends(accepted: DataFrame, stored: DataFrame) -> DataFrame:
             F.col("old.ingest_time").alias("stored_at"),
             F.col("ingest_time").alias("resent_at"),
         )
-        .where(F.col("differing_fields") != "")
     )
 
 

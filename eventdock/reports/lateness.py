@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.functions.money import total
-from eventdock.functions.times import MINUTE, seconds_between, shifted, slot_number
+from eventdock.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between, shifted, slot_number
 from eventdock.operators.cleaning import conform
 from eventdock.operators.combining import stacked
 from eventdock.operators.ordered import Ordering, max_of, with_running
-from eventdock.operators.skew import salt, with_group_totals
+from eventdock.operators.skew import salt
 from eventdock.schema import WATERMARK_MINUTES
 from eventdock.workspace import cut_lineage
 
@@ -78,25 +78,32 @@ def delay_tradeoff(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -
 
 
 def memory_tradeoff(valid: DataFrame, memories: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
-    """For each span in minutes: the repeats that land longer than that after their first copy.
+    """For each span in minutes: the repeats that slip through if ids are forgotten after it.
 
-    A consumer that forgets an id after such a span lets these through a second time.
+    A copy that slips through is remembered afresh, so the span starts again with it. Each id is
+    reduced to its distinct landing times before they are put in order.
     """
 
     def misses(minutes: int) -> Column:
-        is_missed = F.col("landed_at") > shifted("first_landed_at", minutes * MINUTE)
-        repeats = F.sum("count") - F.count_if(F.col("landed_at") == F.col("first_landed_at"))
-        missed = F.coalesce(F.sum(F.when(is_missed, F.col("count"))), F.lit(0))
+        def step(state: Column, landed: Column) -> Column:
+            is_missed = landed > state[0] + minutes * MINUTE * MICROS_PER_SECOND
+            return F.when(is_missed, F.array(landed, state[1] + 1)).otherwise(state)
+
+        of_one_id = F.aggregate("landings", F.array(F.col("landings")[0], F.lit(0)), step)[1]
+        repeats, missed = (F.coalesce(F.sum(n), F.lit(0)) for n in ("repeats", of_one_id))
         return F.struct(
             F.lit(minutes).alias("memory_minutes"),
-            F.coalesce(repeats, F.lit(0)).alias("repeats"),
+            repeats.alias("repeats"),
             missed.alias("missed_repeats"),
             F.try_divide(missed, repeats).alias("missed_share"),
         )
 
-    landings = cut_lineage(valid.groupBy("event_id", "landed_at").count())
+    landings = F.sort_array(F.collect_list(F.unix_micros("landed_at"))).alias("landings")
     return (
-        with_group_totals(landings, ["event_id"], "landed_at", first_landed_at=F.min("landed_at"))
+        valid.groupBy("event_id", "landed_at")
+        .count()
+        .groupBy("event_id")
+        .agg(landings, (F.sum("count") - 1).alias("repeats"))
         .agg(F.array(*map(misses, memories)).alias("misses"))
         .select(F.inline("misses"))
     )

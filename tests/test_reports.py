@@ -4,10 +4,14 @@ import random
 from decimal import Decimal
 from itertools import accumulate, groupby
 
-from eventdock.reports import loader_health, table_audits
+from eventdock.plans.deliveries import unfinished_uploads
+from eventdock.plans.feed_quality import changed_resends
+from eventdock.plans.lateness import dedup_memory_tradeoff
+from eventdock.plans.upkeep import upsert_corrected_events
+from eventdock.reports import deliveries, lateness, loader_health, table_audits
 from eventdock.sources.metrics_log import entries
 from tests.compare import assert_rows, records_of, rows_of
-from tests.rows import at, event, frame, log_line, log_rows
+from tests.rows import at, delivery, event, frame, log_line, log_rows
 
 
 def test_single_audits(spark):
@@ -50,3 +54,36 @@ def test_backlog_equals_its_step_by_step_definition(spark):
             expected.append(("log", first, last, len(lines), len(lines), peak, last < 400))
     log = frame(spark, "batch_log", log_rows([log_line(rows=1, seconds=s) for s in seconds]))
     assert_rows(rows_of(loader_health.backlog_stretches(log, block_lines=9)), expected)
+
+
+def test_a_draft_is_finished_by_a_file_of_its_folder_and_number_or_its_stem(spark):
+    names = [
+        "a/events_20250401_120000_9.tmp",
+        "a/events_20250401_120001_9.csv",
+        "a/events_20250401_120002_9.csv",
+        "b/events_20250401_120000_9.tmp",
+        "loose.tmp",
+        "loose.csv",
+    ]
+    files = [{"file_name": name, "landed_at": at(n), "body": ""} for n, name in enumerate(names)]
+    drafts = deliveries.unfinished_uploads(frame(spark, "landing_files", files))
+    assert [row["finished_at"] for row in records_of(drafts)] == [at(1), None, at(5)]
+
+
+def test_a_copy_that_slips_through_is_remembered_again(spark):
+    copies = [delivery(landed_at=at(minute)) for minute in (0, 120, 120, 120, 180, 181)]
+    misses = lateness.memory_tradeoff(frame(spark, "raw_events", copies), [10, 60, 1440])
+    assert rows_of(misses) == [(10, 5, 2, 0.4), (60, 5, 2, 0.4), (1440, 5, 0, 0.0)]
+
+
+def test_drafts_and_missed_repeats_of_the_large_sample(spark, large_dir):
+    drafts = records_of(unfinished_uploads(spark, large_dir))
+    assert sum(draft["finished_at"] is not None for draft in drafts) == len(drafts) == 20
+    misses = [row["missed_repeats"] for row in records_of(dedup_memory_tradeoff(spark, large_dir))]
+    assert misses == [899, 789, 685, 484, 261, 2]
+
+
+def test_the_preview_of_corrections_lists_what_the_upsert_updates(spark, awkward_dir):
+    updated = upsert_corrected_events(spark, awkward_dir).where("action = 'updated'")
+    previewed = rows_of(changed_resends(spark, awkward_dir).select("event_id"))
+    assert previewed == rows_of(updated.select("event_id")) != []
