@@ -41,9 +41,9 @@ class EventTarget(ABC):
 
     @abstractmethod
     def store(self, events: DataFrame, batch: Batch, new_to_writer: bool = False) -> Receipt:
-        """Add the events, one row per id, that the table lacks: all of them or none.
+        """Add the events, one row per id, that the table lacks.
 
-        Repeating a writer's latest batch adds nothing and gives the same receipt.
+        Repeating a writer's latest batch completes it if need be, and gives its whole receipt.
         ``new_to_writer`` promises that no earlier batch of this writer held any of the ids.
         """
 
