@@ -1,6 +1,5 @@
 """Win events back from the quarantine."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventdock.batch.backfill import load_once
 from eventdock.functions.measures import is_purchase
+from eventdock.functions.text import lower_ascii
 from eventdock.operators.cleaning import zero_view_amount
 from eventdock.operators.quality import DEFAULT_RULES, Rule
 from eventdock.schema import EVENT_FIELDS
@@ -17,8 +17,7 @@ from eventdock.sources.event_table import EventTable
 def repair(rejected: DataFrame, products: DataFrame) -> DataFrame:
     """Fix the faults that have one safe answer: a type's case, a missing price, a missing total."""
     list_prices = products.select("product_id", F.col("price").cast("double").alias("list_price"))
-    # lower() would also fold letters of other scripts, some of them into ASCII.
-    lower_type = F.translate("event_type", string.ascii_uppercase, string.ascii_lowercase)
+    lower_type = lower_ascii("event_type")
     amount_due = F.when(is_purchase(), F.col("price") * F.col("quantity"))
     return (
         rejected.join(list_prices, "product_id", "left")

@@ -12,8 +12,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock import plans
+from eventdock.batch.archive import ArchivedTable
 from eventdock.batch.backfill import backfill
 from eventdock.batch.compaction import compact
+from eventdock.batch.erasure import erase_users
 from eventdock.batch.recovery import recover
 from eventdock.operators.quality import DEFAULT_RULES, Rule
 from eventdock.operators.synthesis import LATE_SHARE, Traffic, demo_catalog
@@ -22,7 +24,7 @@ from eventdock.schema import TRIGGER_SECONDS
 from eventdock.session import build_session
 from eventdock.sources.database import DatabaseSettings, DatabaseTable
 from eventdock.sources.event_table import EventTable
-from eventdock.sources.landing import ROWS_PER_FILE, write_landing
+from eventdock.sources.landing import ROWS_PER_FILE, read_landing, reread_by_header, write_landing
 from eventdock.sources.metrics_log import MetricsLog
 from eventdock.sources.quarantine import read_quarantine
 from eventdock.sources.target import EventTarget
@@ -125,7 +127,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     table = EventTable(spark, options.table)
     table.create()
     rules = [*DEFAULT_RULES, *options.rule]
-    added = backfill(options.landing, table, options.quarantine_dir, rules)
+    read = reread_by_header if options.misread_files else read_landing
+    added = backfill(options.landing, table, options.quarantine_dir, rules, read)
     print(f"Added {added.count()} events.")
 
 
@@ -148,11 +151,26 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that a Parquet event table no longer uses."""
-    table = EventTable(spark, options.table)
-    for path in table.paths(table.retired_folders()):
+    for path in EventTable(spark, options.table).swaps.leftovers():
         print(path)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the events before a cutoff from a Parquet event table to its archive."""
+    both = _target(spark, options)
+    if not isinstance(both, ArchivedTable):
+        raise SystemExit("This needs --table, --archive and --cutoff.")
+    both.create()
+    print(f"Archived {both.move_old().count()} events.")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase users from a Parquet event table and a quarantine."""
+    users, table = spark.read.parquet(options.users), EventTable(spark, options.table)
+    superseded = erase_users(users, table, options.quarantine_dir)
+    print("To complete the erasure, delete these folders:", *superseded, sep="\n")
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the event table to a plain Parquet folder."""
     print(f"Copied {written(_target(spark, options).read(), options.output).count()} events.")
@@ -173,6 +191,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _target(spark: SparkSession, options: argparse.Namespace) -> EventTarget:
+    if options.archive or options.cutoff:
+        if not (options.table and options.archive and options.cutoff):
+            raise SystemExit("--table, --archive and --cutoff go together.")
+        tables = EventTable(spark, options.table), EventTable(spark, options.archive)
+        return ArchivedTable(*tables, options.cutoff)
     if options.table:
         return EventTable(spark, options.table)
     credentials = {
@@ -196,6 +219,11 @@ def _rule(text: str) -> Rule:
     return Rule(code, condition)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventdock")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -210,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     either = target.add_mutually_exclusive_group(required=True)
     either.add_argument("--table", help="folder of a Parquet event table")
     either.add_argument("--jdbc-url", help="address of a PostgreSQL or Derby database")
+    target.add_argument("--archive", help="folder of the Parquet table's archive")
+    target.add_argument("--cutoff", type=_instant, help="earlier events belong in the archive")
     target.add_argument("--jdbc-schema", default=DatabaseSettings.schema)
     target.add_argument("--jdbc-table", default=DatabaseSettings.table)
     target.add_argument("--jdbc-writers", type=int, default=DatabaseSettings.writers)
@@ -263,6 +293,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_backfill, validated)
     for name in ("--landing", "--table", "--quarantine-dir"):
         option(name, required=True)
+    option("--misread-files", action="store_true", help="read odd files by their own headers")
+
+    option = command(_erase)
+    option("--users", required=True, help="Parquet file or folder with a user_id column")
+    for name in ("--table", "--quarantine-dir"):
+        option(name, required=True)
 
     option = command(_recover, validated)
     option("--rejected", required=True, help="the quarantine to recover from")

@@ -1,6 +1,7 @@
 """Text handling. White space and digits mean their ASCII forms throughout."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def strip_whitespace(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
     return F.when(text.isin(*usual), text).otherwise(F.regexp_replace(text, r"\s+", ""))
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """Lower-case A-Z alone. ``lower`` would also fold other letters, some of them into ASCII."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def is_blank(text: Column) -> Column:
     """True for text that is empty or nothing but white space."""
     return matches(text, r"\s*")

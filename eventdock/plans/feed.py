@@ -8,7 +8,7 @@ from eventdock.operators.quality import label
 from eventdock.reports.table_audits import counts_by
 from eventdock.schema import EVENT_FIELDS
 from eventdock.sources import datasets
-from eventdock.sources.landing import read_landing, restore_landing
+from eventdock.sources.restored import read_restored, restore_landing
 from eventdock.workspace import new_run_folder
 
 FIELDS_SQL = ", ".join(EVENT_FIELDS)
@@ -18,21 +18,22 @@ def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived landing folder, and read the records of its finished files."""
     landing = new_run_folder(spark, "landing")
     restore_landing(datasets.landing_files(spark, data_dir), landing)
-    return read_landing(spark, landing).drop("landed_at")
-
-
-LANDED_RECORDS_SQL = r"""
-WITH lines AS (
-    SELECT file_name, landed_at,
-           unnest(list_filter(regexp_split_to_array(body, '\r\n|\r|\n'),
-                              lambda line: regexp_matches(line, '[^ \t\v\f]'))[2:]) AS line
-    FROM landing_files WHERE ends_with(file_name, '.csv')
-), split AS (
-    SELECT *, list_transform(
-        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda x: nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')) AS f
-    FROM lines
-)
+    return read_restored(spark, landing).drop("landed_at")
+
+
+LANDED_LINES_SQL = r"""
+SELECT file_name, landed_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+FROM (SELECT *, list_filter(regexp_split_to_array(body, '\r\n|\r|\n'),
+                            lambda line: regexp_matches(line, '[^ \t\v\f]')) AS lines
+      FROM landing_files WHERE ends_with(file_name, '.csv'))
+"""
+
+CELLS_SQL = """
+list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda x: nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), ''))
+"""
+
+BINDING_SQL = """
 SELECT file_name, landed_at, f[1] AS event_id, f[2] AS event_time,
        try_cast(regexp_extract(f[3], '^[+-]?[0-9]+$') AS BIGINT) AS user_id,
        f[4] AS session_id, f[5] AS event_type,
@@ -40,7 +41,10 @@ SELECT file_name, landed_at, f[1] AS event_id, f[2] AS event_time,
        f[7] AS product_name, f[8] AS category, f[9] AS price,
        try_cast(regexp_extract(f[10], '^[+-]?[0-9]+$') AS INTEGER) AS quantity,
        f[11] AS total_amount
-FROM split
+"""
+
+LANDED_RECORDS_SQL = f"""
+{BINDING_SQL} FROM (SELECT *, {CELLS_SQL} AS f FROM ({LANDED_LINES_SQL}) WHERE line_no > 1)
 """
 
 READ_LANDING_CSV_SQL = f"SELECT * EXCLUDE (landed_at) FROM ({LANDED_RECORDS_SQL})"

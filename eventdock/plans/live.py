@@ -12,19 +12,22 @@ from eventdock.plans.upkeep import SALES_SQL
 from eventdock.reports.lateness import dedup_outcomes
 from eventdock.sources import datasets
 from eventdock.streaming.abandonment import AbandonedVisits
-from eventdock.streaming.conversions import PAIRING_FIELDS, find_crowds, lossless_lateness, pair_up
+from eventdock.streaming.conversions import PAIRING_FIELDS, pair_up
 from eventdock.streaming.dedup import drop_repeats_within
 from eventdock.streaming.queries import BACK_TO_BACK, Running, write_parquet
-from eventdock.streaming.replay import Replay, replay_rows
+from eventdock.streaming.replay import Replay, even_cuts, replay_rows
 from eventdock.streaming.summaries import ErrorAlerts, UserTotals, WindowSales
 from eventdock.workspace import new_run_folder
 
+# State is let go two micro-batches after the rows that outdate it, so a few waves would free none.
+MIN_WATERMARK_WAVES = 10
+
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the feed with bounded state, and show how often each event was written."""
     run = new_run_folder(spark, "dedup")
     feed = datasets.raw_events(spark, data_dir)
-    replay = replay_rows(feed, f"{run}/feed")
+    replay = replay_rows(feed, f"{run}/feed", cuts=even_cuts(feed, min_waves=MIN_WATERMARK_WAVES))
     written = _append_all(replay, lambda rows: drop_repeats_within(valid_deliveries(rows)), run)
     return dedup_outcomes(valid_deliveries(feed), written)
 
@@ -82,11 +85,9 @@ def stream_view_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with the purchases that followed it within 30 minutes, from two streams."""
     run = new_run_folder(spark, "conversions")
     replay = _replay_stored(spark, data_dir, run, ["event_type", *PAIRING_FIELDS])
-    stored = datasets.stored_events(spark, data_dir)
-    lateness, crowds = lossless_lateness(stored), find_crowds(stored)
 
     def conversions(events: DataFrame) -> DataFrame:
-        return pair_up(events.where(is_view()), events.where(is_purchase()), lateness, crowds)
+        return pair_up(events.where(is_view()), events.where(is_purchase()))
 
     return _append_all(replay, conversions, run)
 

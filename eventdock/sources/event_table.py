@@ -1,25 +1,34 @@
-"""The event table as Parquet files, divided by the UTC date of the event."""
+"""The event table as Parquet files, divided by the UTC date of the event and sorted by user."""
 
+import time
+import uuid
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventdock.functions.times import utc_date
 from eventdock.operators.dedup import new_keys_only
 from eventdock.schema import STORED_COLUMNS, STORED_SCHEMA
 from eventdock.sources.parquet_table import ParquetTable
+from eventdock.sources.swaps import Move
 from eventdock.sources.target import Batch, EventTarget, Receipt, batch_stats, discard
 from eventdock.workspace import cached
 
 
 class EventTable(ParquetTable, EventTarget):
-    """A target for loads that needs nothing but a folder.
+    """A target for loads that needs nothing but a folder, and that plain SQL can query.
 
-    Ids stay unique as long as one job at a time inserts. Readers and compaction may run alongside.
+    The last writer that the table's ids were handed over to is its *keeper*. Ids that others add
+    later are noted for it, so that it never has to read the table again.
     """
 
+    LEVEL = "event_date"
+
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_SCHEMA, utc_date("event_time"), ["event_time"])
+        order = ["user_id", "event_time"]
+        super().__init__(spark, path, STORED_SCHEMA, utc_date("event_time"), order)
 
     @classmethod
     def holding(cls, events: DataFrame, path: str) -> "EventTable":
@@ -34,32 +43,60 @@ class EventTable(ParquetTable, EventTarget):
         dates = {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
         return self.read(self.folders(dates))
 
+    def read_users(self, user_ids: Collection[int]) -> DataFrame:
+        """A few users' events. The sorted files' statistics skip all pages without them."""
+        return self.read().where(F.col("user_id").isin(*user_ids))
+
     def insert_new(
         self, events: DataFrame, batch: Batch | None = None, new_to_writer: bool = False
     ) -> DataFrame:
         """Add the events, one row per id, that the table lacks, and return them as written.
 
-        If the ids are ``new_to_writer`` and all rows are that writer's, the table can't hold them
-        and is not read at all. The cost of a micro-batch then doesn't grow with the table.
+        Ids that are ``new_to_writer`` and come from the keeper are checked only against those that
+        others have added. The cost of a micro-batch then doesn't grow with the table.
         """
         if batch and self.has(batch):
             discard(events)
-            return self.read(self.last_written_by(batch.writer))
-        cleared = {batch.writer} if batch and new_to_writer else set()
-        if self.writers() <= cleared:
+            return self.added_by(batch)
+        if batch and new_to_writer and batch.writer == self._keeper():
+            known = self._ids_of_others(batch.writer)
+        else:
+            known = self.read() if self.swaps.aside.names("notes/{batches,others}") else None
+        if known is None:
             return self._append(events, batch)
         with cached(events):
-            return self._append(new_keys_only(events, self.read(), events.count()), batch)
+            return self._append(new_keys_only(events, known, events.count()), batch)
 
     def store(self, events: DataFrame, batch: Batch, new_to_writer: bool = False) -> Receipt:
         """Insert a micro-batch, and measure it from the files that were written."""
         return batch_stats(self.insert_new(events, batch, new_to_writer))
 
     def hand_over(self, writer: str, path: str) -> None:
-        """Read the table's ids once now, so that the writer's micro-batches need not."""
-        if folders := self.folders():
-            self.read(folders).select("event_id").write.mode("append").parquet(path)
-            self.credit_to(writer, folders)
+        """Make a writer the keeper, and read the table's ids once for it."""
+        self.swaps.aside.publish_text(f"notes/keepers/{time.time_ns()}.{writer}", "")
+        if not (stored := self.read()).isEmpty():
+            stored.select("event_id").write.mode("append").parquet(path)
 
     def _append(self, events: DataFrame, batch: Batch | None) -> DataFrame:
         return self.read(self.write(events.select(*STORED_COLUMNS), batch=batch))
+
+    def _keeper(self) -> str | None:
+        latest = self.swaps.aside.last_name("notes/keepers/*")
+        return latest and latest.partition(".")[2]
+
+    def _ids_of_others(self, keeper: str) -> DataFrame | None:
+        aside, name = self.swaps.aside, f"notes/ids/{keeper}"
+        if not aside.exists(name):
+            return None
+        reader = self.spark.read.schema("event_id string")
+        return reader.parquet(f"{aside.path}/{name}", recursiveFileLookup=True)
+
+    def _announce(
+        self, added: Sequence[str], replacing: Sequence[str], batch: Batch | None
+    ) -> list[Move]:
+        keeper, name = self._keeper(), uuid.uuid4().hex
+        if not added or keeper in (None, batch and batch.writer):
+            return []
+        ids = new_keys_only(self._read_staged(added).select("event_id"), self.read(replacing))
+        ids.write.parquet(f"{self.swaps.aside.path}/staged/{name}")
+        return [(f"staged/{name}", f"notes/ids/{keeper}/{name}")]

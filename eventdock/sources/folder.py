@@ -39,10 +39,20 @@ class Folder:
         """Tell whether the folder, or an entry of it, is there."""
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Tell whether an entry is a folder."""
+        return self._fs.isDirectory(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that fit a glob, in sorted order."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]
 
+    def matches(self, pattern: str) -> list[str]:
+        """Like :meth:`names`, but with as many path segments as the glob has."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of :meth:`names`, without fetching the others."""
         entries = self._glob(pattern)
@@ -54,13 +64,18 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> bool:
+        """Like :meth:`publish`, in UTF-8."""
+        return self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole. Return false, and leave it alone, if it is already there."""
         target = self._at(name)
         if self._fs.exists(target):
             return False
         draft = self._at(f"_draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+        self._fs.mkdirs(target.getParent())
         if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         if self._fs.exists(target):
@@ -69,7 +84,8 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry to a name that is still free."""
-        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+        target = self._at(new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
     def moves_atomically(self) -> bool:
@@ -77,7 +93,7 @@ class Folder:
         return self.uri().partition(":")[0] in _ATOMIC_SCHEMES
 
     def _at(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._hadoop_path(self._root, f"./{name}")
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._at(pattern)) or []

@@ -1,24 +1,29 @@
-"""Partitioned Parquet tables that change all at once or not at all.
+"""Partitioned Parquet folders that any reader can query, and that survive a failed write.
 
-Overwriting a Parquet folder in place loses rows if the job dies halfway, and appending to one
-doubles them when a micro-batch is repeated. So every write goes to a new folder, and takes effect
-when a small JSON file that lists the table's current folders is published::
+::
 
-    <table>/<write>/part=<value>/*.parquet
-    <table>/_versions/<number>.json
+    <table>/<level>=<value>/write=<id>/*.parquet
 
-No file is ever changed or deleted, so readers keep a consistent view while others write.
+The folder holds the current rows and nothing else. Rows are written beside it and then moved in,
+and replaced rows are moved out, by a :mod:`swap <eventdock.sources.swaps>`. One job at a time may
+change a table, and a query that overlaps a rewrite must be run again.
 """
 
-import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from eventdock.session import overridden, for_small_files
+from eventdock.session import for_small_files, overridden
 from eventdock.sources.folder import Folder
+from eventdock.sources.swaps import Move, Swaps
 from eventdock.sources.target import Batch
 from eventdock.workspace import cached
 
@@ -31,7 +36,10 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
-_UNNUMBERED = Batch("", -1)
+# A file without rows tells readers the columns of an empty table.
+DEFINITION = "write=definition"
+
+_SCHEMA_FILE = "schema.txt"
 
 
 class ConcurrentChange(RuntimeError):
@@ -44,6 +52,9 @@ class ParquetTable:
     Partition values are dates or whole numbers, so there are few enough to list.
     """
 
+    # The name of the partition column, and any value of its type.
+    LEVEL, ANY_VALUE = "part", "1970-01-01"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -57,83 +68,90 @@ class ParquetTable:
         self.schema = schema
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self.swaps = Swaps(spark, path)
         self._folder = Folder(spark, path)
-        self._latest: dict | None = None
+        self._is_checked = False
 
     def create(self) -> None:
         """Set up the table, and the folders above it, if it is missing."""
-        self._folder.create("_versions")
-        if self._folder.last_name("_versions/*.json") is None:
-            self._publish({"number": 0, "schema": self.schema, "folders": [], "writers": {}})
+        if not self.swaps.aside.exists(_SCHEMA_FILE):
+            empty, content = to_arrow_schema(StructType.fromDDL(self.schema)), pa.BufferOutputStream()
+            pq.write_table(empty.empty_table(), content, store_decimal_as_integer=True)
+            name = f"{self.LEVEL}={self.ANY_VALUE}/{DEFINITION}/empty.parquet"
+            self._folder.publish(name, content.getvalue().to_pybytes())
+            self.swaps.aside.publish_text(_SCHEMA_FILE, self.schema)
+        self._open()
 
     def truncate(self) -> None:
         """Empty the table, and forget which batches were written to it."""
-        self._change(lambda version: {"folders": [], "writers": {}})
+        moves = list(map(self.swaps.retiring, self.folders()))
+        if self.swaps.aside.exists("notes"):
+            moves.append(("notes", f"retired/notes-{uuid.uuid4().hex}"))
+        self.swaps.apply(moves, f"../retired/truncation-{uuid.uuid4().hex}")
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table now, or only the given partition values."""
-        current = self._version()["folders"]
-        return [name for name in current if partitions is None or partition_of(name) in partitions]
+        self._open()
+        patterns = (f"{self.LEVEL}={v}/write=*" for v in (["*"] if partitions is None else partitions))
+        names = (name for pattern in patterns for name in self._folder.matches(pattern))
+        return sorted(name for name in names if not name.endswith(DEFINITION))
+
+    def partitions(self) -> list[str]:
+        """The partition values that have, or once had, rows."""
+        self._open()
+        values = map(partition_of, self._folder.names(f"{self.LEVEL}=*"))
+        return [value for value in values if value != self.ANY_VALUE or self.folders([value])]
 
     def retired_folders(self) -> list[str]:
-        """Folders that are not part of the table. They may be removed while no job uses it."""
-        writes = [name for name in self._folder.names("*") if not name.startswith("_")]
-        current = set(self.folders())
-        return [name for write in writes for name in self._written(write) if name not in current]
+        """The folders that were once part of the table, and still lie beside it."""
+        names = self.swaps.aside.matches(f"retired/{self.LEVEL}=*/*")
+        return [name.removeprefix("retired/") for name in names]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values that ``rows`` fall in."""
         values = rows.select(self.partition_by.cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
-    def paths(self, folders: Sequence[str]) -> list[str]:
-        """Where the given folders are."""
-        return [f"{self.path}/{name}" for name in folders]
-
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those in the given folders."""
-        paths = self.paths(self.folders() if folders is None else folders)
-        if not paths:
-            row = F.lit(None).cast(f"struct<{self.schema}>")
-            return self.spark.range(0).select(row.alias("row")).select("row.*")
-        with for_small_files(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        """The table's rows, or those in the given folders. Later appends don't show in them."""
+        if folders is None:
+            self._open()
+            return self._read([self.path])
+        try:
+            return self._read([f"{self.path}/{name}" for name in folders])
+        except AnalysisException:
+            self._require(folders)
+            raise
 
     def has(self, batch: Batch) -> bool:
         """Tell whether a batch has already taken effect."""
-        latest = self._version()["writers"].get(batch.writer)
-        return latest is not None and latest["batch"] >= batch.number
-
-    def writers(self) -> set[str]:
-        """Who has added rows since the table was last empty. Unnumbered writes count as ``""``."""
-        return set(self._version()["writers"])
-
-    def last_written_by(self, writer: str) -> list[str]:
-        """The folders that a writer's latest batch added."""
-        return self._version()["writers"][writer]["folders"]
+        return self.swaps.noted(_note(batch)) is not None
 
-    def credit_to(self, writer: str, folders: Sequence[str]) -> None:
-        """Make a new writer the only one so far, if the table still consists of ``folders``."""
-        sole_writer = {"writers": {writer: {"batch": -1, "folders": []}}}
-        self._change(lambda version: sole_writer if version["folders"] == list(folders) else {})
+    def added_by(self, batch: Batch) -> DataFrame:
+        """The rows that a batch has added, even if they have been rewritten since."""
+        prefix, aside = self.swaps.in_place(""), self.swaps.aside
+        targets = [target for _, target in self.swaps.noted(_note(batch)) or ()]
+        names = [target.removeprefix(prefix) for target in targets if target.startswith(prefix)]
+        places = (place for name in names for place in self.swaps.retiring(name))
+        return self._read([f"{aside.path}/{place}" for place in places if aside.exists(place)])
 
     def write(
         self,
         rows: DataFrame,
         replacing: Sequence[str] = (),
         batch: Batch | None = None,
-        split_by: Sequence[str] = (),
+        split_by: str | None = None,
     ) -> list[str]:
-        """Add ``rows`` in place of the folders in ``replacing``, and return the new folders.
-
-        A small partition becomes one file, and a large one spreads over as many tasks as it needs.
-        """
-        with overridden(rows.sparkSession, WRITE_SETTINGS):
-            parts = rows.withColumn("part", self.partition_by)
-            added = self.stage(parts.hint("rebalance", "part", *split_by), split_by)
-        self.commit(added, replacing, batch or _UNNUMBERED)
+        """Add ``rows`` in place of the folders in ``replacing``, and return the new folders."""
+        added = self.stage(self.arranged(rows, split_by))
+        self.commit(added, replacing, batch, self._announce(added, replacing, batch))
         return added
 
+    def rewrite(self, rows: DataFrame, replacing: Sequence[str]) -> None:
+        """Put some or all of the rows of the folders in ``replacing`` in their place."""
+        if replacing:
+            self.commit(self.stage(self.arranged(rows)), replacing)
+
     def merge(
         self,
         changes: DataFrame,
@@ -150,68 +168,117 @@ class ParquetTable:
             if not self.has(batch):
                 self.write(combine(self.read(touched), changes), touched, batch)
 
-    def stage(self, arranged: DataFrame, split_by: Sequence[str] = ()) -> list[str]:
-        """Write rows to new folders by their ``part``, without making them part of the table.
+    def arranged(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Add ``part``, and deal rows out so that a small partition becomes one file.
+
+        A large one spreads over as many tasks as it needs. ``split_by`` names a ``split`` column.
+        """
+        parts = rows.withColumn("part", self.partition_by)
+        with overridden(rows.sparkSession, WRITE_SETTINGS):
+            if split_by:
+                return parts.withColumnRenamed(split_by, "split").hint("rebalance", "part", "split")
+            return parts.hint("rebalance", "part")
+
+    def stage(self, arranged: DataFrame, tier: int = 0) -> list[str]:
+        """Write rows beside the table by their ``part``, and return their future folders.
 
-        Rows that differ in the extra columns ``split_by`` share no file.
+        Rows that differ in an extra whole number called ``split`` share no file.
         """
-        write = uuid.uuid4().hex[:16]
-        levels = ["part", *split_by]
+        write, aside = f"{tier}-{uuid.uuid4().hex[:16]}", self.swaps.aside
+        levels = [name for name in ("part", "split") if name in arranged.columns]
         with overridden(arranged.sparkSession, WRITE_SETTINGS):
             ordered = arranged.sortWithinPartitions(*levels, *self.sort_by)
-            ordered.write.partitionBy(*levels).parquet(f"{self.path}/{write}")
-        return self._written(write)
+            ordered.write.partitionBy(*levels).parquet(f"{aside.path}/staged/{write}")
+        folders = []
+        for name in aside.matches("/".join(["staged", write, *(f"{level}=*" for level in levels)])):
+            part, *split = (segment.partition("=")[2] for segment in name.split("/")[2:])
+            folders.append(f"{self.LEVEL}={part}/write={'.'.join([write, *split])}")
+        return folders
 
     def commit(
-        self, added: Sequence[str], replacing: Sequence[str] = (), batch: Batch | None = None
+        self,
+        added: Sequence[str],
+        replacing: Sequence[str] = (),
+        batch: Batch | None = None,
+        besides: Sequence[Move] = (),
     ) -> None:
-        """Swap staged folders in. Give no ``batch`` only if they hold the rows they replace."""
-
-        def swapped(version: dict) -> dict:
-            retired = set(replacing)
-            if not retired <= set(version["folders"]):
-                raise ConcurrentChange(f"Another job has rewritten part of {self.path}")
-            writers = dict(version["writers"])
-            if batch:
-                writers[batch.writer] = {"batch": batch.number, "folders": list(added)}
-            kept = [name for name in version["folders"] if name not in retired]
-            return {"folders": [*kept, *added], "writers": writers}
-
-        if added or replacing:
-            self._change(swapped)
-
-    def _written(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/part=*")]
-
-    def _version(self) -> dict:
-        known = self._latest
-        if known is None or self._folder.exists(_version_file(known["number"] + 1)):
-            name = self._folder.last_name("_versions/*.json")
-            if name is None:
+        """Swap staged folders in, together with the moves ``besides``."""
+        self._require(replacing)
+        arriving = [(_staged(name), self.swaps.in_place(name)) for name in added]
+        if moves := [*map(self.swaps.retiring, replacing), *arriving, *besides]:
+            self.swaps.apply(moves, batch and _note(batch))
+
+    def _announce(
+        self, added: Sequence[str], replacing: Sequence[str], batch: Batch | None
+    ) -> list[Move]:
+        """Further moves that must accompany new rows."""
+        return []
+
+    def _require(self, folders: Sequence[str]) -> None:
+        if not set(folders) <= set(self.folders({*map(partition_of, folders)})):
+            raise ConcurrentChange(f"Another job has rewritten part of {self.path}")
+
+    def _read_staged(self, added: Sequence[str]) -> DataFrame:
+        return self._read([f"{self.swaps.aside.path}/{_staged(name)}" for name in added])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            row = F.lit(None).cast(f"struct<{self.schema}>")
+            return self.spark.range(0).select(row.alias("row")).select("row.*")
+        with for_small_files(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _open(self) -> None:
+        if not self._is_checked:
+            if not self.swaps.aside.exists(_SCHEMA_FILE):
                 raise FileNotFoundError(f"No table has been created at {self.path}")
-            found = json.loads(self._folder.read_text(f"_versions/{name}"))
-            if found["schema"] != self.schema:
-                raise ValueError(f"The table at {self.path} has other columns: {found['schema']}")
-            self._latest = found
-        return self._latest
+            if (found := self.swaps.aside.read_text(_SCHEMA_FILE)) != self.schema:
+                raise ValueError(f"The table at {self.path} has other columns: {found}")
+            self._is_checked = True
+        self.swaps.finish()
+
 
-    def _change(self, change: Callable[[dict], dict]) -> None:
-        while True:
-            version = self._version()
-            if self._publish(version | change(version) | {"number": version["number"] + 1}):
-                return
+class ChangeTable(ParquetTable):
+    """A table that is only appended to, and whose rows ``fold`` adds up to the current state.
 
-    def _publish(self, version: dict) -> bool:
-        published = self._folder.publish_text(_version_file(version["number"]), json.dumps(version))
-        if published:
-            self._latest = version
-        return published
+    Whenever a partition has ``FAN_IN`` folders of one tier, they are folded into one of the next.
+    A row is thus rewritten only a logarithmic number of times, and a read opens few files.
+    """
+
+    ANY_VALUE = "0"
+    FAN_IN = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Column,
+        sort_by: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, partition_by, sort_by)
+        self.fold = fold
+
+    def tidy(self, partitions: Collection[str]) -> None:
+        """Fold the full tiers of these partitions."""
+        tiers = defaultdict(list)
+        for name in self.folders(partitions):
+            tiers[partition_of(name), int(name.rpartition("=")[2].partition("-")[0])].append(name)
+        for (_, tier), names in tiers.items():
+            if len(names) >= self.FAN_IN:
+                self.commit(self.stage(self.arranged(self.fold(self.read(names))), tier + 1), names)
 
 
 def partition_of(folder: str) -> str:
     """The partition value whose rows a table folder holds."""
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[0].partition("=")[2]
+
+
+def _staged(folder: str) -> str:
+    write, _, split = folder.rpartition("=")[2].partition(".")
+    return f"staged/{write}/part={partition_of(folder)}" + (split and f"/split={split}")
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+def _note(batch: Batch) -> str:
+    return f"batches/{batch.writer}/{batch.number:012d}"

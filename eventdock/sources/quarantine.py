@@ -1,11 +1,15 @@
 """The quarantine: a Parquet folder of rejected rows, each with the rule that it failed."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventdock.operators.cleaning import stamp_ingest
 from eventdock.operators.quality import rejected_rows
 from eventdock.schema import QUARANTINE_SCHEMA
 from eventdock.sources.folder import Folder
+from eventdock.sources.swaps import Swaps
 
 # A streaming file sink lists its files here, and readers of its folder see no others.
 SINK_LOG = "_spark_metadata"
@@ -33,3 +37,25 @@ def read_quarantine(spark: SparkSession, path: str, *extra_columns: str) -> Data
     types, such as ``"file_name string"`` or ``"raw_price string"``.
     """
     return spark.read.schema(", ".join([*extra_columns, QUARANTINE_SCHEMA])).parquet(path)
+
+
+def thin_quarantine(spark: SparkSession, path: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a quarantine by the rows that ``keep`` picks from it, unless those are all.
+
+    A stream's quarantine becomes a plain folder by this, so stop the load first, and give it a new
+    state afterwards.
+    """
+    folder, swaps, write = Folder(spark, path), Swaps(spark, path), uuid.uuid4().hex
+    swaps.finish()
+    if not (files := folder.names("*.parquet")):
+        return
+    rows = spark.read.parquet(path, mergeSchema=True)
+    if (kept := keep(rows)).count() == rows.count():
+        return
+    kept.write.parquet(f"{swaps.aside.path}/staged/{write}")
+    leaving = [*folder.names(f"{SINK_LOG}*"), *files]
+    arriving = swaps.aside.names(f"staged/{write}/*.parquet")
+    swaps.apply(
+        [(swaps.in_place(name), f"retired/{write}/{name}") for name in leaving]
+        + [(f"staged/{write}/{name}", swaps.in_place(name)) for name in arriving]
+    )

@@ -1,9 +1,10 @@
 """Find visits that went quiet without a purchase, as events arrive.
 
 Spark's session windows either drop late events or emit every session again in each micro-batch.
-Here the visits so far are a table, divided by the day on which they end. A micro-batch reopens only
-the days that its events can reach, so a late event still extends, joins or cancels reported visits,
-and one from a wrong clock doesn't rewrite all the years since.
+Here the visits so far are a table of changes, divided by the day on which a visit ends. A row with
+``change`` 1 adds a visit, and the same row with -1 withdraws it. A micro-batch recomputes only its
+own users, on the days that its events can reach, and appends the difference. So a late event still
+extends, joins or cancels reported visits, and no other visit is written again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,21 +12,25 @@ from pyspark.sql import functions as F
 
 from eventdock.functions.measures import purchases
 from eventdock.functions.times import DAY, MICROS_PER_SECOND, shifted, slot_number
+from eventdock.operators.skew import MAX_BROADCAST_ROWS
 from eventdock.operators.visits import VISIT_GAP, slot_pieces, with_visit_start
 from eventdock.schema import STORED_TYPES, TRIGGER_SECONDS
-from eventdock.sources.parquet_table import ParquetTable, partition_of
+from eventdock.sources.parquet_table import ChangeTable, partition_of
 from eventdock.sources.target import Batch
 from eventdock.streaming.queries import Running, write_batches
 
-_ABANDONED_SCHEMA = (
+_VISIT = (
     "user_id bigint, visit_start timestamp, visit_end timestamp, n_events bigint, "
     f"max_price {STORED_TYPES['price']}"
 )
 
 # The few visits of over a day, as shared accounts make them, can be reached from far back. They are
-# kept under this day number, which no timestamp has, and every micro-batch reopens them.
+# kept under this day number, which no timestamp has, and every micro-batch looks at them.
 _LONG_VISITS = -(10**9)
 
+# Microseconds from before every timestamp.
+_NEVER = -(2**62)
+
 
 class AbandonedVisits:
     """Two tables in one folder: all ``visits`` so far, and the ``abandoned`` ones among them."""
@@ -33,11 +38,14 @@ class AbandonedVisits:
     FIELDS = ("event_time", "user_id", "event_type", "price")
 
     def __init__(self, spark: SparkSession, path: str):
+        def table(name: str, columns: str) -> ChangeTable:
+            schema = f"{columns}, change bigint"
+            return ChangeTable(spark, f"{path}/{name}", schema, _filing_day(), ["user_id"], _net)
+
         self.spark = spark
-        self.abandoned = ParquetTable(spark, f"{path}/abandoned", _ABANDONED_SCHEMA, _filing_day())
-        self.visits = ParquetTable(
-            spark, f"{path}/visits", f"{_ABANDONED_SCHEMA}, purchases bigint", _filing_day()
-        )
+        self.abandoned = table("abandoned", _VISIT)
+        self.visits = table("visits", f"{_VISIT}, purchases bigint")
+        self._newest: int | None = None
 
     def follow(
         self,
@@ -48,36 +56,50 @@ class AbandonedVisits:
         """Keep both tables current from a stream of stored events, in any order."""
         self.visits.create()
         self.abandoned.create()
+        self._newest = None
         query = write_batches(events, self._update, checkpoint_dir, trigger_seconds)
         return Running(self.spark, visits=query)
 
     def read(self) -> DataFrame:
         """The visits without a purchase that ended over 30 minutes before the newest event."""
-        return self.abandoned.read()
+        return _net(self.abandoned.read()).drop("change")
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        days = _days_in_reach(events)
-        if not days:
+        days, n_events, newest = _reach(events)
+        if not n_events or self.abandoned.has(batch):
             return
-        days.add(_LONG_VISITS)
+        before = self._newest_without(batch) if self._newest is None else self._newest
         if not self.visits.has(batch):
-            reopened = _folders(self.visits, days)
-            self.visits.write(_extended(self.visits.read(reopened), events), reopened, batch)
-        if not self.abandoned.has(batch):
-            self._report(days, batch)
-
-    def _report(self, changed_days: set[int], batch: Batch) -> None:
-        all_days = _days(self.visits)
-        latest = self.visits.read(_folders(self.visits, {max(all_days), _LONG_VISITS}))
-        (now,) = latest.agg(F.max(F.unix_micros("visit_end"))).first()
-        is_closed = F.unix_micros("visit_end") < now - VISIT_GAP * MICROS_PER_SECOND
-
-        # Unchanged visits may have closed too, but none that ends before one already reported.
-        reported_until = max(_days(self.abandoned), default=_LONG_VISITS)
-        days = changed_days | {day for day in all_days if day >= reported_until}
-        visits = self.visits.read(_folders(self.visits, days))
-        abandoned = visits.where(is_closed & (F.col("purchases") == 0)).drop("purchases")
-        self.abandoned.write(abandoned, _folders(self.abandoned, days), batch)
+            users = events.select("user_id")
+            users = F.broadcast(users) if n_events <= MAX_BROADCAST_ROWS else users.distinct()
+            old = _net(_read_days(self.visits, days).join(users, "user_id", "semi"))
+            withdrawn = old.withColumn("change", -F.col("change"))
+            self.visits.write(_net(_extended(old, events).unionByName(withdrawn)), batch=batch)
+        self._newest = max(before, newest)
+        added = self.abandoned.write(self._report(batch, before, self._newest), batch=batch)
+        self.visits.tidy(set(map(str, days)))
+        self.abandoned.tidy(set(map(partition_of, added)))
+
+    def _report(self, batch: Batch, before: int, now: int) -> DataFrame:
+        """The batch's changes to visits that were closed already, and the visits that it closes."""
+        first, last = (moment - VISIT_GAP * MICROS_PER_SECOND for moment in (before, now))
+        end, day = F.unix_micros("visit_end"), DAY * MICROS_PER_SECOND
+        days = {n for n in _days(self.visits) if first // day <= n <= last // day}
+        closing = _read_days(self.visits, days | {_LONG_VISITS}).where((end >= first) & (end < last))
+        changes = self.visits.added_by(batch).where(end < first).unionByName(_net(closing))
+        return changes.where(F.col("purchases") == 0).drop("purchases")
+
+    def _newest_without(self, batch: Batch) -> int:
+        """The newest event time of the earlier batches, worked out once after a start."""
+        own = self.visits.added_by(batch).withColumn("change", -F.col("change"))
+        for day in sorted(_days(self.visits), reverse=True):
+            days = {day, _LONG_VISITS}
+            visits = _read_days(self.visits, days).unionByName(own.where(_filing_day().isin(*days)))
+            on_day = F.bool_or(_filing_day() == day)
+            newest, is_found = _net(visits).agg(F.max(F.unix_micros("visit_end")), on_day).first()
+            if is_found:
+                return newest
+        return _NEVER
 
 
 def _filing_day() -> Column:
@@ -85,12 +107,21 @@ def _filing_day() -> Column:
     return F.when(is_long, _LONG_VISITS).otherwise(slot_number("visit_end", DAY))
 
 
-def _days_in_reach(events: DataFrame) -> set[int]:
-    """The days on which a visit of up to a day can end, if one of the events belongs to it."""
+def _reach(events: DataFrame) -> tuple[set[int], int, int]:
+    """Where visits that the events belong to can be filed, their number, and their newest time."""
     first = slot_number(shifted("event_time", -VISIT_GAP), DAY)
     last = slot_number(shifted("event_time", VISIT_GAP + DAY), DAY)
-    spans = events.select(first, last).distinct().collect()
-    return {day for start, end in spans for day in range(start, end + 1)}
+    spans = events.groupBy(first, last).agg(F.count("*"), F.max(F.unix_micros("event_time")))
+    days, n_events, newest = {_LONG_VISITS}, 0, _NEVER
+    for start, end, n, latest in spans.collect():
+        days.update(range(start, end + 1))
+        n_events, newest = n_events + n, max(newest, latest)
+    return days, n_events, newest
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    visit = changes.drop("change").columns
+    return changes.groupBy(*visit).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def _extended(visits: DataFrame, events: DataFrame) -> DataFrame:
@@ -99,20 +130,21 @@ def _extended(visits: DataFrame, events: DataFrame) -> DataFrame:
         events, F.count("*").alias("n_events"), F.max("price").alias("max_price"), purchases()
     )
     return (
-        with_visit_start(old.unionByName(new.drop("slot")))
+        with_visit_start(old.drop("change").unionByName(new.drop("slot")))
         .groupBy("user_id", "visit_start")
         .agg(
             F.max("last_event").alias("visit_end"),
             F.sum("n_events").alias("n_events"),
             F.max("max_price").alias("max_price"),
             F.sum("purchases").alias("purchases"),
+            F.lit(1).alias("change"),
         )
     )
 
 
-def _days(table: ParquetTable) -> set[int]:
-    return {int(partition_of(name)) for name in table.folders()}
+def _days(table: ChangeTable) -> set[int]:
+    return set(map(int, table.partitions()))
 
 
-def _folders(table: ParquetTable, days: set[int]) -> list[str]:
-    return table.folders({str(day) for day in days})
+def _read_days(table: ChangeTable, days: set[int]) -> DataFrame:
+    return table.read(table.folders(set(map(str, days))))

@@ -1,48 +1,38 @@
 """Match the stream of views with the stream of purchases."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventdock.functions.measures import has_session, latency
+from eventdock.functions.measures import has_session
 from eventdock.functions.times import seconds_between, slot_number
-from eventdock.operators.skew import SALTS, busy_hashes, salt
 from eventdock.schema import CONVERSION_SECONDS
 
 PAIRING_FIELDS = ("event_id", "event_time", "user_id", "session_id", "product_id")
+VIEW_SHARES = 4
 
-_MATCH = ["user_id", "session_id", "product_id"]
-_SHARED = [*_MATCH, "slot", "salt"]
+_SHARED = ["user_id", "session_id", "product_id", "slot", "share"]
 
 
 def pair_up(
     views: DataFrame,
     purchases: DataFrame,
     max_lateness: str | None = None,
-    crowds: Sequence[int] = (),
+    view_shares: int = VIEW_SHARES,
 ) -> DataFrame:
     """Pair each view with the purchases of its product, session and user in the next 30 minutes.
 
     Either side may arrive first. With ``max_lateness``, rows leave the join's state once no partner
-    that late could still come. Without it, they are kept for good.
+    that late could still come. Without it they are kept for good, and no pair is ever lost.
 
-    ``crowds`` comes from :func:`find_crowds`, and must stay the same for the life of a checkpoint.
-    A crowd's events are salted, and their partners are copied for every salt.
+    A stream can't know which key will be busy. So every key is split by half hour, and its views of
+    one half hour into ``view_shares``, a number that must stay the same for the life of a
+    checkpoint. The join holds each view once, and each purchase twice for every share.
     """
-    many_views, many_purchases = (
-        F.xxhash64(*_MATCH, F.lit(kind)).isin(*crowds) for kind in ("view", "purchase")
-    )
-    own_salt, every_salt = F.array(salt("event_id")), F.sequence(F.lit(0), F.lit(SALTS - 1))
-    view_salts = F.when(many_views, own_salt).when(many_purchases, every_salt)
-    purchase_salts = F.when(many_views, every_salt).when(many_purchases, own_salt)
-
-    # Joining on the time slot too spreads a long session over tasks, and compares each purchase
-    # with an hour of its views rather than with all of them.
     slot = slot_number("event_time", CONVERSION_SECONDS)
-    views = _side(views, "view", F.array(slot), view_salts, max_lateness)
-    purchases = _side(purchases, "purchase", F.array(slot, slot - 1), purchase_salts, max_lateness)
+    own_share = F.array(F.pmod(F.hash("event_id"), F.lit(view_shares)))
+    every_share = F.lit(list(range(view_shares)))
+    views = _side(views, "view", F.array(slot), own_share, max_lateness)
+    purchases = _side(purchases, "purchase", F.array(slot, slot - 1), every_share, max_lateness)
     deadline = F.col("view_time") + F.expr(f"INTERVAL {CONVERSION_SECONDS} SECONDS")
     conditions = [
         *(F.col(f"view_{name}") == F.col(f"purchase_{name}") for name in _SHARED),
@@ -57,32 +47,15 @@ def pair_up(
     )
 
 
-def find_crowds(events: DataFrame) -> list[int]:
-    """Find where one user's views, or purchases, of a product in a session would swamp a task."""
-    return busy_hashes(events.where(has_session()), [*_MATCH, "event_type"])
-
-
-def lossless_lateness(events: DataFrame) -> str | None:
-    """A watermark delay that drops none of these events when they arrive in ingest order.
-
-    An event can't trail an earlier arrival by more than the spread of all latencies. There is no
-    such delay if events date from before 1970, which is where watermarks start.
-    """
-    spread, oldest = events.agg(
-        F.max(latency()) - F.min(latency()), F.min(F.unix_seconds("event_time"))
-    ).first()
-    return None if spread is None or oldest <= 0 else f"{math.ceil(spread) + 1} seconds"
-
-
 def _side(
-    events: DataFrame, role: str, slots: Column, salts: Column, max_lateness: str | None
+    events: DataFrame, role: str, slots: Column, shares: Column, max_lateness: str | None
 ) -> DataFrame:
     if max_lateness:
         events = events.withWatermark("event_time", max_lateness)
     return (
         events.where(has_session())
         .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(salts.otherwise(F.lit([0]))))
+        .withColumn("share", F.explode(shares))
         .select(
             F.col("event_id").alias(f"{role}_id"),
             F.col("event_time").alias(f"{role}_time"),

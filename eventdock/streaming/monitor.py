@@ -4,9 +4,10 @@ import json
 import logging
 import math
 import time
+import uuid
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,20 +38,15 @@ SAMPLE_SCHEMA = (
 
 def metered(feed: DataFrame) -> DataFrame:
     """Make every query on this feed report what it reads, for :class:`Intake`."""
-    return feed.observe(
-        _INTAKE,
-        F.count("*").alias("records"),
-        F.max(F.unix_micros("landed_at")).alias("newest_landing"),
-    )
+    return feed.observe(_INTAKE, F.count("*").alias("records"))
 
 
 class Intake:
-    """How far one query has got through a :func:`metered` feed."""
+    """How much one query has read of a :func:`metered` feed."""
 
     def __init__(self, query: StreamingQuery):
         self.query = query
         self.records = 0
-        self.newest_landing: int | None = None
         self._last_batch = -1
 
     def catch_up(self) -> list[float]:
@@ -64,65 +60,66 @@ class Intake:
             if read and read.records and progress.batchId > self._last_batch:
                 self._last_batch = progress.batchId
                 self.records += read.records
-                self.newest_landing = read.newest_landing
                 durations.append(progress.batchDuration / 1000)
         return durations
 
-    def unread(self) -> Column:
-        """True for the files or records that landed after the newest one this query has read."""
-        if self.newest_landing is None:
-            return F.lit(True)
-        return F.unix_micros("landed_at") > self.newest_landing
-
 
 class LoadMonitor:
-    """Samples a load that was started on a :func:`metered` feed, into a folder of JSON lines."""
-
-    def __init__(self, load: Running, input_dir: str, health_dir: str):
+    """Samples a load of a :func:`metered` landing folder, into a folder of JSON lines.
+
+    A query's backlog is the listed files that its checkpoint doesn't show as committed.
+    """
+
+    def __init__(
+        self,
+        load: Running,
+        input_dir: str,
+        health_dir: str,
+        trigger_seconds: float = TRIGGER_SECONDS,
+    ):
         self._load = load
+        self._trigger_seconds = trigger_seconds
+        self._recent = deque(maxlen=RECENT_SAMPLES + 1)
         self._spark = load.spark
         self._input_dir = input_dir
         self._log = Folder(load.spark, health_dir)
         self._log.create()
         self._table = Intake(load.queries["table"])
-        self._quarantine = Intake(load.queries["quarantine"])
+        self._quarantine_files = 0
         self._quarantine_moved = time.time()
-        self._samples = 0
+        self._run_id, self._samples = uuid.uuid4().hex, 0
 
-    def watch(self, seconds: float = 0, trigger_seconds: float = TRIGGER_SECONDS) -> None:
-        """Sample once per trigger and log a warning on trouble, for ``seconds`` or to the end."""
+    def watch(self, seconds: float = 0) -> bool:
+        """Sample once per trigger and log a warning on trouble, for ``seconds`` or to the end.
+
+        Tells whether the load still runs.
+        """
         deadline = time.monotonic() + (seconds or math.inf)
-        recent = deque(maxlen=RECENT_SAMPLES + 1)
         running = True
         while running and (left := deadline - time.monotonic()) > 0:
-            running = self._load.wait(min(trigger_seconds, left))
-            recent.append(self.sample())
-            health = assess(read_samples(self._spark, *recent), trigger_seconds)
+            running = self._load.wait(min(self._trigger_seconds, left))
+            self._recent.append(self.sample())
+            health = assess(read_samples(self._spark, *self._recent), self._trigger_seconds)
             latest = health.where(f"sample_no = {self._samples}").first()
             if alarms := [name for name in ALARMS if latest[name]]:
                 logger.warning("%s with %d files waiting", ", ".join(alarms), latest.backlog_files)
+        return running
 
     def sample(self) -> str:
         """Record the backlog now and the work done since the last sample. Returns the file."""
         records_before = self._table.records
         durations = self._table.catch_up()
-        quarantine_batches = self._quarantine.catch_up()
         landed, backlog, quarantine_backlog = (
-            list_landing(self._spark, self._input_dir)
-            .agg(
-                F.count("*"),
-                F.count_if(self._table.unread()),
-                F.count_if(self._quarantine.unread()),
-            )
+            list_landing(self._spark, self._input_dir, **self._load.checkpoints)
+            .agg(F.count("*"), F.count_if(~F.col("table")), F.count_if(~F.col("quarantine")))
             .first()
         )
         now = time.time()
-        if quarantine_batches or not quarantine_backlog:
-            self._quarantine_moved = now
+        if not quarantine_backlog or landed - quarantine_backlog != self._quarantine_files:
+            self._quarantine_files, self._quarantine_moved = landed - quarantine_backlog, now
         self._samples += 1
-        run_id = self._table.query.runId
         sample = {
-            "run_id": run_id,
+            "run_id": self._run_id,
             "sample_no": self._samples,
             "sampled_at": now,
             "files_landed": landed,
@@ -133,9 +130,9 @@ class LoadMonitor:
             "longest_batch_sec": max(durations, default=None),
             "quarantine_backlog_files": quarantine_backlog,
             "quarantine_waiting_sec": now - self._quarantine_moved,
-            "quarantine_active": self._quarantine.query.isActive,
+            "quarantine_active": self._load.queries["quarantine"].isActive,
         }
-        name = f"{run_id}.{self._samples:09d}.jsonl"
+        name = f"{self._run_id}.{self._samples:09d}.jsonl"
         self._log.publish_text(name, json.dumps(sample) + "\n")
         return f"{self._log.path}/{name}"
 

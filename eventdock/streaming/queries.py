@@ -83,16 +83,22 @@ def write_parquet(
             f"{path} was written under another checkpoint. Spark would skip the batch numbers that "
             "it has already seen there, so a new checkpoint needs a new output folder."
         )
+    if checkpoint.last_name("commits/[0-9]*") and not Folder(spark, path).exists(SINK_LOG):
+        raise ValueError(f"{path} has lost its list of files, so it needs a new checkpoint")
     writer = stream.writeStream.format("parquet").option("path", path)
     return _start(spark, writer, checkpoint, trigger_seconds)
 
 
 class Running:
-    """Named queries that succeed or fail together. Leaving the ``with`` block stops them all."""
+    """Named queries that succeed or fail together. Leaving the ``with`` block stops them all.
+
+    ``checkpoints`` has the folders of those queries whose progress can be monitored.
+    """
 
     def __init__(self, spark: SparkSession, **queries: StreamingQuery):
         self.spark = spark
         self.queries = queries
+        self.checkpoints: dict[str, str] = {}
 
     def __enter__(self) -> "Running":
         return self
@@ -149,7 +155,9 @@ class Running:
 
 def _is_working(query: StreamingQuery) -> bool:
     status = query.status
-    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+    # A query that is interrupted while it opens its checkpoint reports that as a failure.
+    is_starting = status["message"].startswith("Initializing")
+    return query.isActive and (is_starting or status["isTriggerActive"] and status["isDataAvailable"])
 
 
 def _finished_batch(query: StreamingQuery) -> str | None:

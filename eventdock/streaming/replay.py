@@ -5,17 +5,24 @@ then moves into the watched folder whole, so it becomes one micro-batch however
 """
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventdock.functions.times import epoch_micros
 from eventdock.session import for_small_files
 from eventdock.sources.datasets import across_cores
 from eventdock.sources.folder import Folder
-from eventdock.sources.landing import restore_landing, stream_landing
+from eventdock.sources.landing import ROWS_PER_FILE, stream_landing
+from eventdock.sources.restored import as_archived, restore_landing
 from eventdock.streaming.queries import Running
 
-WAVES = 3
+MIN_WAVES = 3
+
+# A wave has about this many rows for each core at most, so it doesn't grow with the archive.
+ROWS_PER_CORE = 100_000
 
 
 class Replay:
@@ -38,6 +45,12 @@ class Replay:
         wave = self.waiting.pop(0)
         self._folder.move(f"waiting/wave={wave}", f"watched/{wave}")
 
+    def rewind(self) -> None:
+        """Take the landed waves back, for a stream with a new checkpoint."""
+        for wave in self._folder.names("watched/*"):
+            self._folder.move(f"watched/{wave}", f"waiting/wave={wave}")
+            self.waiting = sorted([*self.waiting, int(wave)])
+
     def play(self, start: Callable[[DataFrame], Running], waves: int | None = None) -> None:
         """Run ``start(stream)`` until it has read the waiting waves, or the next few, one by one.
 
@@ -59,8 +72,15 @@ class Replay:
             self.play(start, waves=1)
 
 
-def even_cuts(rows: DataFrame, arrival: str = "landed_at", waves: int = WAVES) -> list[int]:
-    """Instants, in microseconds, that cut the rows into waves of about equal size."""
+def even_cuts(
+    rows: DataFrame, arrival: str = "landed_at", min_waves: int = MIN_WAVES, weight: int = 1
+) -> list[int]:
+    """Instants, in microseconds, that cut the rows into waves of about equal, bounded size.
+
+    Each row counts as ``weight`` records.
+    """
+    wave_size = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    waves = max(min_waves, ceil(weight * rows.count() / wave_size))
     if waves < 2:
         return []
     shares = [wave / waves for wave in range(1, waves)]
@@ -82,14 +102,26 @@ def replay_rows(
     return Replay(spark, path, watch)
 
 
-def replay_files(files: DataFrame, path: str, cuts: Sequence[int] | None = None) -> Replay:
+def replay_around(feed: DataFrame, path: str, moment: datetime) -> tuple[Replay, int]:
+    """Replay a feed with a cut at ``moment``, and tell how many of its waves land before that."""
+    cut = epoch_micros(moment)
+    is_early = F.unix_micros("landed_at") < cut
+    early = even_cuts(feed.where(is_early), min_waves=2)
+    cuts = [*early, cut, *even_cuts(feed.where(~is_early), min_waves=1)]
+    replay = replay_rows(feed, path, cuts=cuts)
+    return replay, sum(wave <= len(early) for wave in replay.waiting)
+
+
+def replay_files(files: DataFrame, path: str, min_waves: int = MIN_WAVES) -> Replay:
     """Replay an archived landing folder as its original CSV files."""
     spark = files.sparkSession
+    cuts = even_cuts(files, min_waves=min_waves, weight=ROWS_PER_FILE)
     subfolder = F.format_string("wave=%d", _wave(files, "landed_at", cuts))
     restore_landing(files, f"{path}/waiting", subfolder)
-    return Replay(spark, path, lambda folder: stream_landing(spark, folder))
+    return Replay(spark, path, lambda folder: as_archived(stream_landing(spark, folder)))
 
 
 def _wave(rows: DataFrame, arrival: str, cuts: Sequence[int] | None) -> Column:
     cuts = even_cuts(rows, arrival) if cuts is None else cuts
-    return sum(((F.unix_micros(arrival) >= cut).cast("int") for cut in cuts), F.lit(0))
+    passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda c: F.unix_micros(arrival) >= c)
+    return F.size(passed)

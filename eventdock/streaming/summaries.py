@@ -1,7 +1,7 @@
 """Live summary tables.
 
-Each micro-batch rewrites only the partitions that it touches, and takes effect exactly once. No row
-is dropped for being late, so the tables don't depend on how rows fall into micro-batches.
+Each micro-batch takes effect exactly once. No row is dropped for being late, so the tables don't
+depend on how rows fall into micro-batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,7 @@ from eventdock.operators.acceptance import candidates, valid_deliveries
 from eventdock.operators.cleaning import clean
 from eventdock.operators.quality import label, rejection_counts
 from eventdock.schema import TRIGGER_SECONDS
-from eventdock.sources.lookups import user_bucket
-from eventdock.sources.parquet_table import ParquetTable
+from eventdock.sources.parquet_table import ChangeTable, ParquetTable
 from eventdock.sources.target import Batch
 from eventdock.streaming.dedup import first_sightings, with_copy_counts
 from eventdock.streaming.queries import Running, write_batches
@@ -110,17 +109,17 @@ class ErrorAlerts(ParquetTable):
         return unchanged.unionByName(counts.where(alarming))
 
 
-class UserTotals(ParquetTable):
-    """One current row per user. The table is the only state; choose ``buckets`` for its size."""
+class UserTotals(ChangeTable):
+    """Totals per user, merged on read. A micro-batch writes one row for each of its own users."""
 
     FIELDS = ("event_id", "event_time", "user_id", "event_type", "product_id", "total_amount")
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str):
         schema = (
             f"user_id bigint, {_SALES_SCHEMA}, first_seen timestamp, "
             "latest struct<event_time: timestamp, event_id: string, product_id: bigint>"
         )
-        super().__init__(spark, path, schema, user_bucket("user_id", buckets), ["user_id"])
+        super().__init__(spark, path, schema, F.lit(0), ["user_id"], self._added_up)
 
     def follow(
         self,
@@ -136,7 +135,7 @@ class UserTotals(ParquetTable):
     def current(self) -> DataFrame:
         """Each user's totals, first and last event time, and last product."""
         return (
-            self.read()
+            self.fold(self.read())
             .withColumn("last_seen", F.col("latest.event_time"))
             .withColumn("last_product_id", F.col("latest.product_id"))
             .drop("latest")
@@ -148,8 +147,10 @@ class UserTotals(ParquetTable):
             F.min("event_time").alias("first_seen"),
             F.max(F.struct("event_time", "event_id", "product_id")).alias("latest"),
         )
-        self.merge(changes, self._added_up, batch)
+        if not self.has(batch):
+            self.write(changes, batch=batch)
+        self.tidy(["0"])
 
-    def _added_up(self, old: DataFrame, new: DataFrame) -> DataFrame:
+    def _added_up(self, changes: DataFrame) -> DataFrame:
         extremes = F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest")
-        return old.unionByName(new).groupBy("user_id").agg(*summed_sales(), *extremes)
+        return changes.groupBy("user_id").agg(*summed_sales(), *extremes)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from eventdock.session import runs_in_one_process
+from eventdock.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +30,19 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/eventdock/{job}-{uuid.uuid4().hex}"
 
 
+class RunFolder(Folder):
+    """A new folder of this run's own. Only in such a folder is anything ever deleted."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        super().__init__(spark, new_run_folder(spark, job))
+
+    def delete_superseded(self) -> None:
+        """Delete the replaced and abandoned files of the tables that this run has made here."""
+        for entry in self._glob("*.aside/{retired,staged}"):
+            if not self._fs.delete(entry.getPath(), True):
+                raise OSError(f"Could not delete {entry.getPath()}")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them as a checkpoint in the shared folder."""
     spark = rows.sparkSession

@@ -1,17 +1,23 @@
 """The database target, on embedded Derby."""
 
+import re
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from eventdock.operators.cleaning import clean
 from eventdock.operators.quality import label
-from eventdock.sources.database import DatabaseSettings, DatabaseTable
-from eventdock.sources.dialects import DERBY, POSTGRESQL
+from eventdock.plans.feed import ACCEPT_EVENTS_SQL
+from eventdock.plans.loads import dry_run_database_load
+from eventdock.sources.database import COLUMNS, DatabaseSettings, DatabaseTable, Statements
+from eventdock.sources.dialects import DERBY, DERBY_KEY_BYTES, POSTGRESQL, POSTGRESQL_KEY_BYTES
+from eventdock.sources.dry_run import DryRunTable
 from eventdock.sources.scratch_database import scratch_table
 from eventdock.sources.target import Batch, Receipt
-from tests.compare import records_of, rows_of
+from tests.compare import records_of, rows_of, run_sql
 from tests.rows import at, delivery, event, frame
 
 
@@ -72,12 +78,13 @@ def test_readers_share_the_rows_evenly_and_read_each_once(spark, table):
 @pytest.mark.parametrize(
     "dialect, reasons",
     [
-        (DERBY, ["event_id_too_long", None, "event_time_out_of_range", None]),
-        (POSTGRESQL, ["event_id_too_long", "nul_in_text", None, None]),
+        (DERBY, [None, None, "event_time_out_of_range", None, "event_id_too_long"]),
+        (POSTGRESQL, ["event_id_too_long", "nul_in_text", None, None, "event_id_too_long"]),
     ],
 )
 def test_rows_that_a_database_would_refuse_are_rejected_first(spark, dialect, reasons):
-    changes = [{"event_id": "é" * 1301}, {"category": "a\0"}, {"event_time": "0000-06-01"}, {}]
+    changes = [{"event_id": "é" * (POSTGRESQL_KEY_BYTES // 2 + 1)}, {"category": "a\0"}, {"event_time": "0000-06-01"}, {}]
+    changes.append({"event_id": "😀" * (DERBY_KEY_BYTES // 6 + 1)})
     feed = frame(spark, "raw_events", [delivery(row_id=n, **c) for n, c in enumerate(changes)])
     labels = label(clean(feed), dialect.unstorable).selectExpr("row_id", "dq_error")
     assert rows_of(labels) == list(enumerate(reasons))
@@ -91,3 +98,89 @@ def test_settings_are_checked_and_do_not_show_credentials(spark):
         DatabaseSettings(url, table="events; --")
     with pytest.raises(ValueError, match="must start with"):
         DatabaseTable(spark, DatabaseSettings("jdbc:other:shop"))
+
+
+def test_ids_up_to_the_databases_own_limit_are_keys_and_a_keyless_copy_takes_any(spark, table):
+    rows = [event("a" * 5000), event("b" * DERBY_KEY_BYTES), event("😀" * (DERBY_KEY_BYTES // 6))]
+    store(table, 0, *rows)
+    assert records_of(table.read()) == rows
+    rows.insert(2, event("c" * 50_000, event_type="t" * 50_000))
+    copy = DatabaseTable(spark, replace(table.settings, table="copied"))
+    copy.restore(frame(spark, "stored_events", rows))
+    assert records_of(copy.read()) == rows
+
+
+def test_rows_that_a_repeated_task_wrote_twice_do_no_harm(spark, table, monkeypatch):
+    jdbc, seen = DataFrameWriter.jdbc, set()
+
+    def twice_at_first(writer, url, name, *more):
+        for _ in range(1 if name in seen else 2):
+            jdbc(writer, url, name, *more)
+        seen.add(name)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
+    rows = [event("a"), event("a "), event("b")]
+    assert store(table, 0, *rows) == Receipt(3, 60.0)
+    copy = DatabaseTable(spark, replace(table.settings, table="copied"))
+    copy.restore(frame(spark, "stored_events", rows))
+    assert records_of(table.read()) == records_of(copy.read()) == rows
+
+
+def test_all_writers_insert_at_once_in_batches_of_the_given_size(spark, table, monkeypatch):
+    table = DatabaseTable(spark, replace(table.settings, writers=3, batch_size=7))
+    together, inserts, staging = Barrier(3, timeout=60), [], []
+    execute, options = Statements.execute, DataFrameWriter.options
+
+    def meeting(database, sql):
+        if sql.startswith(f"INSERT INTO {table.name}"):
+            inserts.append(together.wait())
+        return execute(database, sql)
+
+    def recording(writer, **given):
+        staging.append((writer._df.rdd.getNumPartitions(), given["batchsize"]))
+        return options(writer, **given)
+
+    monkeypatch.setattr(Statements, "execute", meeting)
+    monkeypatch.setattr(DataFrameWriter, "options", recording)
+    assert store(table, 0, *(event(f"e{n}") for n in range(60))).rows == 60
+    assert (sorted(inserts), staging) == ([0, 1, 2], [(3, 7)])
+
+
+def test_the_statements_for_postgresql(spark):
+    table = DryRunTable(spark, DatabaseSettings("jdbc:postgresql:", writers=1, readers=1))
+    table.create()
+    store(table, 0, event("a"), event("b", event_time=at(days=400)))
+    table.plan_read()
+    statements = [re.sub(r"stage_\w+", "stage", row[2]) for row in rows_of(table.statements())]
+    definitions = (
+        '"event_id" TEXT NOT NULL, "event_time" TIMESTAMPTZ NOT NULL, "user_id" BIGINT NOT NULL, '
+        '"session_id" TEXT NOT NULL, "event_type" TEXT NOT NULL, "product_id" BIGINT NOT NULL, '
+        '"product_name" TEXT NOT NULL, "category" TEXT NOT NULL, "price" DECIMAL(10,2) NOT NULL, '
+        '"quantity" INT NOT NULL, "total_amount" DECIMAL(12,2) NOT NULL, '
+        '"ingest_time" TIMESTAMPTZ DEFAULT CURRENT_TIMESTAMP NOT NULL, '
+        """CHECK ("event_type" IN ('view', 'purchase'))"""
+    )
+    name, cut = "rt.ecommerce_events", "'2026-05-06 12:00:00'"
+    assert statements == [
+        "CREATE SCHEMA rt",
+        f'CREATE TABLE {name} ({definitions}, PRIMARY KEY ("event_id"))',
+        f'CREATE INDEX ecommerce_events_by_event_time ON {name} ("event_time")',
+        f'CREATE INDEX ecommerce_events_by_user_id ON {name} ("user_id")',
+        f'CREATE UNLOGGED TABLE rt.stage ({definitions}, "latency" DOUBLE PRECISION, "share" INT)',
+        f'INSERT INTO rt.stage ({COLUMNS}, "latency", "share") VALUES (?{", ?" * 13})',
+        "SELECT COUNT(*) FROM rt.stage",
+        f'INSERT INTO {name} ({COLUMNS}) SELECT {COLUMNS} FROM rt.stage WHERE "share" = 0 '
+        'ON CONFLICT ("event_id") DO NOTHING',
+        "DROP TABLE rt.stage",
+        f'SELECT MIN("event_time") FROM {name} WHERE "event_time" > CAST(? AS TIMESTAMPTZ)',
+        f'SELECT {COLUMNS} FROM {name} WHERE 1 = 1 AND "event_time" < {cut}',
+        f'SELECT {COLUMNS} FROM {name} WHERE "event_time" >= {cut}',
+    ]
+
+
+def test_a_dry_run_shares_the_accepted_events_among_the_writers(spark, sample_dir):
+    steps = records_of(dry_run_database_load(spark, sample_dir))
+    inserts = [step["n_rows"] for step in steps if "ON CONFLICT" in step["statement"]]
+    assert len(inserts) == 4
+    assert sum(inserts) == run_sql(ACCEPT_EVENTS_SQL, sample_dir).num_rows
+    assert sum(step["phase"] == "read" for step in steps) > 8

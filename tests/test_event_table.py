@@ -4,19 +4,24 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 
+from eventdock.batch.archive import ArchivedTable
 from eventdock.batch.backfill import backfill
 from eventdock.batch.compaction import compact, file_counts
 from eventdock.batch.corrections import upsert
 from eventdock.batch.daily_totals import DailyTotals
+from eventdock.batch.erasure import erase_users
 from eventdock.batch.recovery import recover
 from eventdock.plans.upkeep import compact_event_table, lookup_user_history
 from eventdock.sources import lookups
 from eventdock.sources.event_table import EventTable
+from eventdock.sources.folder import Folder
 from eventdock.sources.parquet_table import ConcurrentChange
 from eventdock.sources.quarantine import read_quarantine
 from eventdock.sources.target import Batch, Receipt
+from eventdock.workspace import RunFolder
 from tests.compare import assert_same, plan_of, records_of, rows_of, run_sql
 from tests.rows import at, delivery, event, frame, land
 
@@ -51,10 +56,10 @@ def test_setup_keeps_rows_and_truncation_keeps_the_definition(table, events):
     table.insert_new(events(event("a")))
     table.create()
     before = table.read()
+    assert ids(before) == ["a"]
     table.truncate()
     assert table.read().isEmpty()
     assert table.read().dtypes == before.dtypes
-    assert ids(before) == ["a"]
     assert ids(table.insert_new(events(event("a")))) == ["a"]
 
 
@@ -219,3 +224,113 @@ def test_a_busy_users_history_is_numbered_without_gaps(spark, crowded_dir, many_
         FROM stored_events WHERE user_id = 0
     """
     assert_same(lookup_user_history(spark, crowded_dir, user_id=0), run_sql(expected, crowded_dir))
+
+
+def test_any_parquet_reader_sees_just_the_current_rows(spark, table, events):
+    def seen():
+        by_spark = rows_of(spark.read.parquet(table.path).select("event_id", "user_id"))
+        files = f"read_parquet('{table.path}/**/*.parquet')"
+        assert duckdb.sql(f"SELECT event_id, user_id FROM {files} ORDER BY 1").fetchall() == by_spark
+        return by_spark
+
+    for name in "ab":
+        table.insert_new(events(event(name)))
+    upsert(table, events(event("a", user_id=2, ingest_time=at(5))))
+    assert seen() == [("a", 2), ("b", 1)]
+    table.insert_new(events(event("c")))
+    compact(table)
+    assert seen() == [("a", 2), ("b", 1), ("c", 1)]
+    table.truncate()
+    assert seen() == []
+
+
+def test_an_append_after_a_thousand_others_costs_what_the_first_did(
+    table, events, tmp_path, monkeypatch
+):
+    def cost(number):
+        touched, glob, publish = [], Folder._glob, Folder.publish
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "_glob", lambda *a: touched.append(len(glob(*a))) or glob(*a))
+            patch.setattr(Folder, "publish", lambda *a: touched.append(len(a[2])) or publish(*a))
+            table.store(events(event(f"e{number}")), Batch("w", number), new_to_writer=True)
+        return touched
+
+    table.hand_over("w", str(tmp_path / "ids"))
+    first = cost(0)
+    for number in range(1, 1000):
+        Path(table.path, "event_date=2025-04-01", f"write=0-{number}").mkdir()
+        Path(table.swaps.aside.path, "notes", "batches", "w", f"{number:012d}.json").touch()
+    assert cost(1000) == first
+
+
+def test_the_keeper_checks_only_the_ids_that_others_added(table, events, tmp_path):
+    table.insert_new(events(event("old")))
+    table.hand_over("w", str(tmp_path / "ids"))
+    table.insert_new(events(event("backfilled")))
+    upsert(table, events(event("upserted"), event("old", user_id=2, ingest_time=at(5))))
+    for path in Path(table.path).rglob("*.parquet"):
+        path.write_bytes(b"destroyed for the test")
+    batch = events(event("backfilled"), event("upserted"), event("new"))
+    assert ids(table.insert_new(batch, Batch("w", 0), new_to_writer=True)) == ["new"]
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 3])
+def test_a_swap_that_stopped_halfway_is_finished_by_the_next_job(
+    spark, table, events, monkeypatch, moves_made
+):
+    for name in "ab":
+        table.write(events(event(name)))
+    made, move = [], Folder.move
+
+    def dying(*arguments):
+        if len(made) == moves_made:
+            raise KeyboardInterrupt
+        made.append(move(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", dying)
+        compact(table)
+    assert ids(EventTable(spark, table.path).read()) == ["a", "b"]
+    assert len(table.folders()) == 1
+
+
+def test_users_are_looked_up_in_files_sorted_by_user(table, events):
+    table.insert_new(events(*(event(f"e{n}", user_id=n * 7 % 10) for n in range(10))))
+    assert [row.user_id for row in table.read().collect()] == list(range(10))
+    assert "PushedFilters: [In(user_id, [1,7])]" in plan_of(table.read_users([1, 7]))
+    assert ids(table.read_users([1, 7])) == ["e1", "e3"]
+
+
+def test_an_interrupted_move_to_the_archive_can_be_repeated(spark, table, events, tmp_path, monkeypatch):
+    table.insert_new(events(event("old", event_time=at(-1)), event("recent")))
+    both = ArchivedTable(table, EventTable(spark, str(tmp_path / "archive")), at())
+    both.create()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(table, "rewrite", None)
+        both.move_old()
+    load = events(event("old"), event("recent", event_time=at(-9)), event("late", event_time=at(-9)))
+    for added in (["late"], []):
+        both.move_old()
+        assert ids(both.insert_new(load)) == added
+        assert (ids(table.read()), ids(both.archive.read())) == (["recent"], ["late", "old"])
+
+
+def test_an_interrupted_erasure_can_be_repeated_and_leaves_no_trace(spark, events, monkeypatch):
+    run = RunFolder(spark, "erasure")
+    rows = [event("gone", user_id=7), event("stays"), event("elsewhere", event_time=at(days=-1))]
+    table, quarantine = EventTable.holding(events(*rows), f"{run.path}/events"), f"{run.path}/bad"
+    rejected = [event("other", user_id=7), event("gone", user_id=None), *[event("stays", user_id=None)] * 2]
+    events(*rejected).write.parquet(quarantine)
+    untouched, users = table.folders(["2025-03-31"]), events(*rejected)
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(table, "rewrite", None)
+        erase_users(users, table, quarantine)
+    monkeypatch.setattr("eventdock.batch.erasure.MAX_BROADCAST_ROWS", 0)
+    assert f"{table.path}.aside/retired" in erase_users(users, table, quarantine)
+    run.delete_superseded()
+    every_file = spark.read.schema("event_id string").parquet(
+        run.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
+    assert ids(every_file) == ["elsewhere", *["stays"] * 3]
+    assert table.folders(["2025-03-31"]) == untouched

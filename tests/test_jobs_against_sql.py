@@ -27,6 +27,7 @@ SPLITTING_BUSY_KEYS = [
 
 STAMPED = [
     (loads.ingest_csv_stream, loads.LANDED_EVENTS_SQL),
+    (loads.recover_misread_files, loads.REREAD_EVENTS_SQL),
     (loads.quarantine_stream, loads.REJECTED_ROWS_SQL),
     (loads.ingest_stream_to_database, f"SELECT {feed.FIELDS_SQL} FROM ({feed.ACCEPT_EVENTS_SQL})"),
     (upkeep.replay_quarantine, upkeep.RECOVERED_EVENTS_SQL),

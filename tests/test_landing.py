@@ -10,11 +10,22 @@ from hypothesis import strategies as st
 
 from eventdock.functions.text import parse_integer
 from eventdock.schema import EVENT_FIELDS
-from eventdock.sources.landing import list_landing, read_landing, restore_landing, write_landing
+from eventdock.session import overridden
+from eventdock.sources.landing import list_landing, read_landing, reread_by_header, write_landing
+from eventdock.sources.restored import restore_landing
 from tests.compare import records_of, rows_of
 from tests.rows import HEADER, at, csv_line, delivery, event, frame, land
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def either_reader(request, spark, monkeypatch):
+    """Treat the files as small, or as so large that several tasks read each."""
+    if request.param == "in blocks":
+        monkeypatch.setattr("eventdock.sources.landing.SMALL_FILE_BYTES", 0)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        yield
+
+
 def test_finished_files_are_read_with_their_names_and_landing_times(spark, tmp_path):
     root = tmp_path / "in box"
     path = land(root / "run 1", "é+100%", delivery("a"))
@@ -38,11 +49,11 @@ def test_any_field_may_straddle_the_end_of_the_parsers_buffer(spark, tmp_path, q
         assert rows_of(read_landing(spark, str(tmp_path)).select(*fields)) == expected
 
 
-def test_tens_of_thousands_of_surplus_fields_are_dropped(spark, tmp_path):
-    lines = [HEADER, *(csv_line(delivery(f"e{n}")) + ",x" * n for n in (1, 50_000, 2))]
+def test_hundreds_of_thousands_of_surplus_fields_are_dropped(spark, tmp_path):
+    lines = [HEADER, *(csv_line(delivery(f"e{n}")) + ",x" * n for n in (1, 200_000, 2))]
     (tmp_path / "wide.csv").write_text("\n".join(lines))
     records = read_landing(spark, str(tmp_path))
-    expected = [("e1", "39.98"), ("e2", "39.98"), ("e50000", "39.98")]
+    expected = [("e1", "39.98"), ("e2", "39.98"), ("e200000", "39.98")]
     assert rows_of(records.select("event_id", "total_amount")) == expected
     assert [(row["event_id"], row["total_amount"]) for row in records_of(records)] == expected
 
@@ -90,3 +101,33 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path_factory, text
 def test_restoring_never_writes_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         restore_landing(frame(spark, "landing_files", []), str(tmp_path))
+
+
+def test_only_ascii_white_space_makes_a_line_blank(spark, tmp_path, either_reader):
+    (tmp_path / "inner.csv").write_bytes(b" \t\r\n\v\f\nheader\r\x1a\n\x00\r\n \x01 \n\na")
+    (tmp_path / "first.csv").write_bytes(b"\x1a\nb\nc\n")
+    (tmp_path / "long.csv").write_text("\n".join(["header", *["x"] * 5000]))
+    counts = read_landing(spark, str(tmp_path)).groupBy("event_id").count()
+    assert dict(rows_of(counts)) == dict.fromkeys(["\x1a", "\x00", " \x01 ", *"abc"], 1) | {"x": 5000}
+
+
+def test_a_lone_byte_order_mark_is_the_line_that_is_skipped(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text("﻿\na\nb\n", encoding="utf-8")
+    assert rows_of(read_landing(spark, str(tmp_path)).select("event_id")) == [("a",), ("b",)]
+
+
+def test_hidden_files_are_reported_and_no_name_is_special(spark, tmp_path, caplog):
+    for name in ("_2", "run/.3", "_run/4", "_temporary/5", "landed@0@other"):
+        land((tmp_path / name).parent, name.rpartition("/")[2], delivery())
+    (tmp_path / "_SUCCESS").touch()
+    names = read_landing(spark, str(tmp_path)).select("file_name")
+    assert rows_of(names) == [("landed@0@other.csv",)]
+    assert caplog.messages[-1].endswith("until renamed: _2.csv, _run, run/.3.csv")
+
+
+def test_misread_files_are_bound_by_their_own_headers(spark, tmp_path, either_reader):
+    land(tmp_path, "usual", delivery("usual"))
+    (tmp_path / "bare.csv").write_text("a,,1\nb,,2")
+    (tmp_path / "odd.csv").write_text('﻿" User_ID ",x,event_id,user_id\n3,4,c,5', encoding="utf-8")
+    records = reread_by_header(spark, str(tmp_path)).select("event_id", "user_id", "price")
+    assert rows_of(records) == [("a", 1, None), ("b", 2, None), ("c", 3, None)]

@@ -4,6 +4,7 @@ import json
 import os
 import time
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,8 @@ from eventdock.sources.quarantine import append_rejected, read_quarantine
 from eventdock.sources.scratch_database import scratch_table
 from eventdock.sources.target import Batch, Receipt
 from eventdock.streaming.load import LoadSettings, reset_load, run_load, start_load
-from eventdock.streaming.queries import BACK_TO_BACK, UNTIL_DRAINED
+from eventdock.streaming.queries import BACK_TO_BACK, UNTIL_DRAINED, Running, write_batches
+from eventdock.streaming.replay import Replay, even_cuts
 from tests.compare import assert_same, records_of, rows_of, run_sql
 from tests.rows import at, delivery, event, frame, land
 
@@ -230,10 +232,55 @@ def test_the_metrics_log_accounts_for_the_table(spark, data_dir):
     assert row["batches"] > 1 if row["stored_rows"] else row["batches"] == 0
 
 
-def test_a_timed_run_stops_cleanly(spark, data_dir):
+def test_a_timed_run_stops_cleanly(spark, data_dir, monkeypatch):
+    landings, land_next = [], Replay.land_next
+    monkeypatch.setattr(Replay, "land_next", lambda r: landings.append(time.time()) or land_next(r))
     started = time.monotonic()
     (row,) = records_of(loads.ingest_timed_run(spark, data_dir, run_seconds=4))
     assert time.monotonic() - started >= 4
     assert row["stopped_cleanly"]
+    assert not landings or landings[-1] - landings[0] > 2.5
     assert row["records_landed"] == run_sql(feed.READ_LANDING_CSV_SQL, data_dir).num_rows
     assert bool(row["stored_rows"]) == bool(row["records_landed"])
+
+
+def test_back_dated_wide_and_large_files_are_loaded_once(site, monkeypatch):
+    monkeypatch.setattr("eventdock.sources.landing.SMALL_FILE_BYTES", 100_000)
+    site.land(delivery("a"))
+    site.run()
+    old = land(site.landing, "old", delivery("old"), delivery(None))
+    os.utime(old, (0, at(days=-30).timestamp()))
+    wide = land(site.landing, "wide", delivery("wide"))
+    wide.write_text(wide.read_text().rstrip() + ",x" * 200_000)
+    site.run()
+    site.run()
+    assert (site.stored(), len(site.rejected())) == (["a", "old", "wide"], 1)
+
+
+def test_the_table_branch_reads_each_file_once(site):
+    site.land(delivery("a"), delivery("b"))
+    site.land(delivery("a", user_id=0))
+    with site.start() as load:
+        load.wait()
+    assert sum(progress.numInputRows for progress in load.queries["table"].recentProgress) == 2
+    assert rows_of(site.table.read().select("event_id", "user_id")) == [("a", 1), ("b", 1)]
+
+
+def test_no_two_batches_start_in_one_trigger_interval(spark, tmp_path):
+    ticks, batches = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), []
+    query = write_batches(ticks, lambda rows, batch: batches.append(batch), str(tmp_path), 1)
+    with Running(spark, ticks=query) as job:
+        while len(batches) < 6:
+            job.wait(0.1)
+    seconds = [int(datetime.fromisoformat(p.timestamp).timestamp()) for p in query.recentProgress]
+    assert len(set(seconds)) == len(seconds) >= 5
+
+
+def test_waves_stay_bounded_as_the_input_grows(spark, monkeypatch):
+    monkeypatch.setattr("eventdock.streaming.replay.ROWS_PER_CORE", 10)
+    wave = 10 * spark.sparkContext.defaultParallelism
+    for n_rows, n_waves in ((wave, 3), (20 * wave, 20)):
+        rows = spark.range(n_rows).selectExpr("timestamp_micros(id) AS landed_at")
+        bounds = [0, *even_cuts(rows), n_rows]
+        assert len(bounds) - 1 == n_waves
+        assert max(end - start for start, end in zip(bounds, bounds[1:])) <= wave + 2
