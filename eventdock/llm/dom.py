@@ -26,10 +26,10 @@ FURNITURE_ROLES = frozenset(
     "search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright foot footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright foot footer masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 # For a tag that ends an open one of its kind: those kinds, and the containers that shield them.
@@ -68,7 +68,7 @@ class Node:
 def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """A page's nodes, and its blocks of text in order, each with the index of its node."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html).replace("<![", "<! [").lstrip("﻿"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! [").lstrip("\ufeff"))
     reader.close()
     return reader.nodes, reader.blocks
 

@@ -1,7 +1,6 @@
 """Building blocks for long expressions over the arrays of one row."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,6 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A-Z, and no other letters, in lower case."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if lambdas in the body refer to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,6 +6,7 @@ it. Shingles are compared as 64-bit hashes.
 """
 
 from fractions import Fraction
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from eventdock.operators.skew import salted_join
 
 _TILE_ROWS = 500
 
-# Pivots are tried again while more pairs than this remain for each posting.
+# New pivots are tried while they halve the pairs left, down to this many for each posting.
 _PAIRS_PER_POSTING = 16
 
 
@@ -74,17 +75,19 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = join.members.withColumnRenamed("representative", "group")
 
     def unite(pairs: DataFrame) -> DataFrame:
-        links = join.verified(pairs).select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+        links = join.verified(pairs).select("a_group", "b_group").toDF("a", "b")
         return stored(connected_components(links).toDF("group", "root"), "groups")
 
+    pairs_before = inf
     while True:
         pivots = _pivots(postings)
         roots = unite(join.pairs_with_pivots(postings, pivots))
         members = _regrouped(members, roots)
         postings = _still_divided(_regrouped(_without_pivots(postings, pivots), roots))
         n_postings, n_pairs = postings.agg(F.count("*"), F.sum("n_outsiders")).first()
-        if not n_postings or n_pairs <= _PAIRS_PER_POSTING * n_postings or roots.isEmpty():
+        if not n_postings or not _PAIRS_PER_POSTING * n_postings < n_pairs <= pairs_before / 2:
             break
+        pairs_before = n_pairs
     if n_postings:
         outsiders = postings.where(F.col("group") != F.col("largest"))
         members = _regrouped(members, unite(join.pairs(outsiders, postings)))
@@ -147,8 +150,8 @@ class _Join:
         """The candidates that one of ``some`` postings is part of."""
         sides = (_as_side(side, "posting") for side in (some, postings))
         left, right = tiled(*sides, ["signature"], "posting", _TILE_ROWS)
-        left, right = left.withColumnRenamed("posting", "x"), right.withColumnRenamed("posting", "y")
-        return self._candidates(left.join(right, ["signature", *TILE_KEYS]))
+        xs, ys = left.withColumnRenamed("posting", "x"), right.withColumnRenamed("posting", "y")
+        return self._candidates(xs.join(ys, ["signature", *TILE_KEYS]))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates that link, with their ``jaccard``."""

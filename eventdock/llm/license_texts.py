@@ -9,7 +9,11 @@ NAMES = {
     "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
     "mpl": ("Mozilla Public License", "MPL-2.0"),
-    "cc-by": ("Creative Commons Attribution 4.0", "Creative Commons Attribution License", "CC BY 4.0"),
+    "cc-by": (
+        "Creative Commons Attribution 4.0",
+        "Creative Commons Attribution License",
+        "CC BY 4.0",
+    ),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA"),
     "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC"),
     "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND"),
@@ -17,7 +21,13 @@ NAMES = {
 }
 
 # The phrases in which a name grants its licence.
-GRANTS = ("under the {}", "under {}", "under a {}", "terms of the {}", "SPDX-License-Identifier: {}")
+GRANTS = (
+    "under the {}",
+    "under {}",
+    "under a {}",
+    "terms of the {}",
+    "SPDX-License-Identifier: {}",
+)
 
 # Sentences of the licences' own standard notices.
 NOTICES = {
@@ -55,7 +65,7 @@ OPENINGS = (
     "This project is available",
     "This program is free software: you can redistribute it and/or modify it under the",
 )
-CLOSINGS = ("", "", "4.0", "Version 2.0", "version 3", "or any later version", "see the LICENSE file")
+CLOSINGS = ("", "4.0", "Version 2.0", "version 3", "or any later version", "see the LICENSE file")
 
 # Made-up sentences that use the same words and grant no known licence.
 LOOKALIKES = (

@@ -30,6 +30,9 @@ MIN_SIMILARITY = 0.8
 # One line of a wrapped notice is enough to confirm it, if it has this many word pairs.
 _PAIRS_OF_A_LINE = 8
 
+# A paragraph this similar to a template is no safe example of the unknown class.
+_SUSPECT = 0.7
+
 _EXAMPLES_PER_FAMILY = 300
 _MAX_EXAMPLE_CHARS = 2000
 _HELD_OUT_EVERY = 5
@@ -111,7 +114,7 @@ def train_licenses(
     pairs = {family: [frozenset(pairwise(w)) for w in own] for family, own in wordings.items()}
     every_template = [template for own in pairs.values() for template in own]
     background = map(_words, _sample_paragraphs(docs, background_paragraphs))
-    background = [words for words in background if _similarity(words, every_template) < 0.7]
+    background = [words for words in background if _similarity(words, every_template) < _SUSPECT]
 
     framing = map(_words, (*OPENINGS, *CLOSINGS, *LOOKALIKES))
     grams = Grams([*framing, *(words for own in wordings.values() for words in own)])
@@ -119,7 +122,8 @@ def train_licenses(
     held_out = examples[::_HELD_OUT_EVERY]
     del examples[::_HELD_OUT_EVERY]
     weights, intercepts = _fit(docs.sparkSession, grams, examples)
-    return _calibrated(LicenseModel([UNKNOWN, *wordings], grams, weights, intercepts, pairs), held_out)
+    model = LicenseModel([UNKNOWN, *wordings], grams, weights, intercepts, pairs)
+    return _calibrated(model, held_out)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -172,7 +176,8 @@ def _similarity(words: list[str], templates: Sequence[WordPairs]) -> float:
 
 def _sample_paragraphs(docs: DataFrame, size: int) -> list[str]:
     """Thin the documents out first, so that tasks don't each offer a full sample."""
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(docs.count() // max(size, 1), 1))) == 0)
+    one_in = max(docs.count() // max(size, 1), 1)
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
     lines = chosen.select(F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.where(F.length("line").between(1, _MAX_EXAMPLE_CHARS))
     return [row.line for row in lines.orderBy(F.xxhash64("line")).limit(size).collect()]
@@ -240,7 +245,8 @@ def _calibrated(model: LicenseModel, held_out: Sequence[tuple[str, int]]) -> Lic
         probabilities = _softmax(logits / setting[0] + setting[1] * is_unknown)
         return -np.log(probabilities[np.arange(len(labels)), labels] + 1e-12).mean()
 
-    temperature, lift = min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=log_loss)
+    settings = product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13))
+    temperature, lift = min(settings, key=log_loss)
     intercepts = model.intercepts / temperature + lift * is_unknown
     return model._replace(weights=model.weights / temperature, intercepts=intercepts)
 

@@ -76,7 +76,7 @@ def nearest_neighbours(
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Like :func:`nearest_neighbours`, by brute force in blocks: for measuring recall."""
-    return _search_all(_usable(vectors).distinct(), _usable(queries), k)
+    return _search_all(_usable(vectors).distinct(), stored(_usable(queries), "queries"), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ _PROFILE = pa.schema(
 def profiles(
     texts: DataFrame, threshold: Fraction, width: int, class_limits: tuple[int, int]
 ) -> DataFrame:
-    """For each ``doc_id`` and ``text``: ``n_shingles``, ``fingerprint``, ``signatures``, ``misses``.
+    """Each ``doc_id``'s ``n_shingles``, ``fingerprint``, ``signatures`` and their ``misses``.
 
     The fingerprint is a 128-bit hash of the set, and null if that is empty. A document with too
     many shingles of its own to resemble another has no signatures.
@@ -120,12 +120,12 @@ def _answer(messages: pa.Table) -> pa.Table:
     entries, bounds = _unpack(messages["entries"], np.uint64)
     counts = np.where(entries & _SEVERAL, entries & (_TAG ^ _SEVERAL), 1)
     _, shingle = np.unique(entries & ~_TAG, return_inverse=True)
-    frequencies = np.bincount(shingle, counts).clip(max=2**32 - 1).astype(np.uint32)[shingle]
+    totals = np.bincount(shingle, counts).clip(max=2**32 - 1).astype(np.uint32)[shingle]
 
-    shared = np.flatnonzero(frequencies > 1)
+    shared = np.flatnonzero(totals > 1)
     by_block = np.split(shared, np.searchsorted(shared, bounds[1:-1]))
     answers = [
-        {"block": block, "entries": entries[own].tobytes(), "frequencies": frequencies[own].tobytes()}
+        {"block": block, "entries": entries[own].tobytes(), "frequencies": totals[own].tobytes()}
         for block, own in zip(messages["block"].to_pylist(), by_block)
         if len(own)
     ]

@@ -54,7 +54,8 @@ def judge_quality(
     and must not erase itself. A null text is empty and fails. Null hosts are one host. Every row is
     returned, also if its id is null or repeats.
     """
-    text, key, own, removal = or_empty("text"), *(spare_name(docs, s) for s in ("key", "own", "cut"))
+    text = or_empty("text")
+    key, own, removal = (spare_name(docs, stem) for stem in ("key", "own", "cut"))
     identity = F.struct(F.col("doc_id").alias("id"), F.xxhash64(host, text).alias("content"))
 
     lines = stored(_hashed_lines(docs, identity, F.col(host)), "lines")

@@ -128,13 +128,13 @@ def style_tree(parsed: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide(link_chars, chars), F.lit(0.0)).alias("link_share"),
         )
     )
-    wording = F.xxhash64("text").alias("wording")
+    wording, weight = F.xxhash64("text").alias("wording"), n * F.col("n_chars")
     texts = (
         parsed.select("site", "content", F.inline("blocks"))
         .groupBy(_node_id("path"), wording, F.length("text").alias("n_chars"))
         .agg(F.count_distinct("content").alias("n"))
         .groupBy("node_id")
-        .agg((F.sum(n * F.col("n_chars") * F.log(n)) / F.sum(n * F.col("n_chars"))).alias("variety"))
+        .agg((F.sum(weight * F.log(n)) / F.sum(weight)).alias("variety"))
     )
     entropies = {
         name: 1 - F.coalesce(F.try_divide(name, F.log(n_pages)), F.lit(0.0))

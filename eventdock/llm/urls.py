@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.functions import ColumnOrName
-from eventdock.llm.expressions import lower_ascii, or_empty, spare_name
+from eventdock.functions.text import lower_ascii
+from eventdock.llm.expressions import or_empty, spare_name
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)

@@ -43,7 +43,7 @@ def brute_groups(texts):
 
 
 def borderline_texts():
-    """Families whose members drift apart, so that many pairs lie on either side of the threshold."""
+    """Families whose members drift apart, so that pairs lie on either side of the threshold."""
     draw, texts = random.Random(8), []
     for family, length in enumerate([6, 9, 13, 20, 36, 40, 68, 72, 130, 270]):
         relatives = [prose(family, length).split()]
@@ -62,7 +62,7 @@ def borderline_texts():
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_similar_sets_share_a_signature_whose_misses_are_true(percent):
-    draw = np.random.default_rng(percent)
+    draw, threshold = np.random.default_rng(percent), Fraction(percent, 100)
     for _ in range(1500):
         size = int(draw.choice([draw.integers(1, 40), draw.integers(40, 300)]))
         tokens = draw.integers(0, 2**63, size).astype(np.uint64)
@@ -73,7 +73,7 @@ def test_similar_sets_share_a_signature_whose_misses_are_true(percent):
         found = []
         for lacking in (apart[:cut], apart[cut:]):
             own = np.delete(np.arange(size), lacking)
-            signed = signatures(tokens[own], frequencies[own], len(own), Fraction(percent, 100), (2, 5))
+            signed = signatures(tokens[own], frequencies[own], len(own), threshold, (2, 5))
             found.append(dict(zip(*signed)))
         x, y = found
         assert any(x[s] <= len(apart) - cut and y[s] <= cut for s in x.keys() & y.keys())
@@ -112,12 +112,12 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b = prose("a", 50), prose("b", 50)
-    rows = [(3, a), (3, a), (5, a + " more"), (None, a), (4, b), (4, "z"), (6, None), (7, None)]
+    rows = [(3, a), (3, a), (5, a + " more"), (None, a), (4, b), (4, "zz"), (6, None), (7, None)]
     ids, texts = zip(*rows)
     docs = documents(spark, texts, ids)
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == [(3, a), (4, min(b, "z")), (6, None), (7, None)]
+    assert rows_of(kept.select("doc_id", "text")) == [(3, a), (4, b), (6, None), (7, None)]
     assert_extras_kept(kept.collect())
 
 

@@ -42,7 +42,8 @@ def test_unseen_wordings_get_their_family_and_lookalikes_get_none(spark, model):
 
 def test_a_notice_is_found_at_the_end_of_a_long_text_and_a_jumble_is_not_confirmed(spark, model):
     long_text = "\n".join([*(prose(n, 20) for n in range(5000)), "Released under GPLv3"])
-    found = by_id(find_licenses(documents(spark, [long_text, "the Apache License, Apache 2.0"]), model))
+    docs = documents(spark, [long_text, "the Apache License, Apache 2.0"])
+    found = by_id(find_licenses(docs, model))
     (notice,), (jumble,) = (found[n]["license_findings"] for n in (0, 1))
     assert (notice["paragraph"], notice["family"], notice["confirmed"]) == (5000, "gpl", True)
     assert (jumble["family"], jumble["confirmed"], found[1]["licenses"]) == ("apache", False, [])
@@ -64,11 +65,12 @@ def test_the_job_finds_the_notices_of_the_sample_and_no_others(spark, sample_dir
         "mit": "MIT License",
         "proprietary": "All rights reserved",
     }
-    found, docs = by_id(jobs.document_licenses(spark, sample_dir)), read_dataset(sample_dir, "documents")
-    expected = {(d["doc_id"], family) for d in docs for family in marks if marks[family] in d["text"]}
+    found = by_id(jobs.document_licenses(spark, sample_dir))
+    docs = read_dataset(sample_dir, "documents")
+    expected = {(d["doc_id"], name) for d in docs for name in marks if marks[name] in d["text"]}
     named = {(n, family) for n, row in found.items() for family in row["licenses"].split(",")}
     named = {(n, family) for n, family in named if family != "unknown"}
     assert len(found) == len(docs)
     assert len(expected & named) >= 0.95 * len(expected | named) > 0
-    odds = [one["probability"] for n, _ in expected & named for one in json.loads(found[n]["findings"])]
+    odds = [one["probability"] for n, _ in named for one in json.loads(found[n]["findings"])]
     assert sum(odds) / len(odds) > 0.9

@@ -54,8 +54,8 @@ def test_clustered_vectors_need_few_probes_even_with_a_crowd_of_copies(spark, mo
         return counts[-1]
 
     monkeypatch.setattr(neighbours, "_probes_needed", recording)
-    rows = embeddings(spark, vectors)
-    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, SearchSettings(trial_queries=20))
+    rows, settings = embeddings(spark, vectors), SearchSettings(trial_queries=20)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, settings)
     assert recall(rows_of(found), list(brute_force(vectors, range(0, 2700, 20)))) >= 0.95
     assert counts[0] <= 2
 

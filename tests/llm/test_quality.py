@@ -25,7 +25,7 @@ def brute_force(texts, hosts, limits=QualityLimits()):
         left = [x for x in lines if not normalised(x) or with_line[host, normalised(x)] <= most]
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         counts = Counter(windows)
-        repeated = {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
+        repeated = {i + k for i, own in enumerate(windows) if counts[own] > 1 for k in range(5)}
         worded = [line for line in lines if re.search(WORD, line)]
         chars, chars_left = len("".join(words)), len("".join(re.findall(WORD, "\n".join(left))))
         failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)

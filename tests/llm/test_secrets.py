@@ -98,7 +98,7 @@ def test_a_stored_index_narrows_the_documents_that_a_rule_sees(spark, tmp_path):
     assert kinds(index.limit(0)) == [(1, "digit"), (3, "digit")]
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "ab", "abc|d", "(abc)*", r"\p{L}abc", "[a[bc]]de"])
+@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "ab", "abc|d", "(abc)*", r"\p{L}abc", "[a[b]]cd"])
 def test_patterns_without_a_sure_trigram_scan_everything(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

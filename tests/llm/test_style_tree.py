@@ -4,7 +4,6 @@ import html
 import re
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,7 +49,7 @@ def test_a_template_is_learned_from_the_pages_of_its_own_host(spark, either_plan
 
 
 def test_entropies_by_hand(spark):
-    sources = [f"<p>same</p><h2>{n // 2}</h2><h3>own {n}</h3>" + "<pre></pre>" * (n % 2) for n in range(4)]
+    sources = [f"<p>same<h2>{n // 2}</h2><h3>own {n}</h3>" + "<pre>" * (n % 2) for n in range(4)]
     tree = style_tree(parse_pages(pages(spark, sources, ["http://a.example"] * 4)))
     assert_rows(
         rows_of(tree.select("mean_chars", "n_pages", "n_styles", "presentation", "variety")),
@@ -88,7 +87,7 @@ def test_odd_pages(spark):
         "<p>Cut off <a hre": "Cut off",
         "<div>" * 3000 + "deep" + "</span></p>" * 3000: "deep",
         f"<p>{long_text}": long_text,
-        "<p>&#" + "9" * 5000 + "; <![odd x": "�",
+        "<p>&#" + "9" * 5000 + "; <![odd x": "\ufffd",
     }
     assert texts_of(extract_main_text(pages(spark, [*cases]))) == [*cases.values()]
     repeated = pages(spark, ["<p>Same"] * 3, [None] * 3, [1, 1, None])

@@ -83,7 +83,8 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, name, monkeypatch)
     found = by_id(encoded.withColumn("back", bpe.decode("packed", definition)))
     encode, decode = library(name)
     for n, text in enumerate(texts):
-        assert (found[n]["packed"], found[n]["back"]) == (packed(encode(text)), decode(encode(text)))
+        ids = encode(text)
+        assert (found[n]["packed"], found[n]["back"]) == (packed(ids), decode(ids))
         assert name == jobs.WORD_TOKENIZER or found[n]["back"] == (text or "")
     assert_extras_kept(found.values())
     assert documents(spark, []).select(bpe.encode("text", definition)).collect() == []
@@ -93,8 +94,8 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, name, monkeypatch)
 def test_unknown_ids_and_broken_characters_decode_as_in_the_library(spark, name):
     lists = [[], [4_000_000_000], [70_000, 65, 70_000, 66], [127, 172, 65]]
     rows = spark.createDataFrame([(None,), *((packed(ids),) for ids in lists)], "ids binary")
-    texts = [text for (text,) in rows.coalesce(1).select(bpe.decode("ids", read_tokenizer(name))).collect()]
-    assert texts == ["", *map(library(name)[1], lists)]
+    decoded = rows.coalesce(1).select(bpe.decode("ids", read_tokenizer(name)))
+    assert [text for (text,) in decoded.collect()] == ["", *map(library(name)[1], lists)]
 
 
 def test_tokenizers_that_would_be_misread_are_refused():
