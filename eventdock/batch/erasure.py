@@ -30,7 +30,7 @@ def erase_users(users: DataFrame, table: EventTable, quarantine_dir: str) -> lis
 
     def others(rejected: DataFrame) -> DataFrame:
         known = marked(rejected.where(F.isnotnull("user_id")))
-        unknown = _marked(rejected.where(F.isnull("user_id")), erased.select("event_id"), "event_id")
+        unknown = _marked(rejected.where(F.isnull("user_id")), erased, "event_id")
         return known.unionByName(unknown).where(~_is_marked()).select(*rejected.columns)
 
     thin_quarantine(table.spark, quarantine_dir, others)
@@ -41,7 +41,7 @@ def erase_users(users: DataFrame, table: EventTable, quarantine_dir: str) -> lis
 
 
 def _marked(rows: DataFrame, keys: DataFrame, key: str, are_few: bool = False) -> DataFrame:
-    keys = keys.withColumn("_erased", F.lit(True))
+    keys = keys.select(key, F.lit(True).alias("_erased"))
     if are_few:
         return rows.join(F.broadcast(keys), key, "left")
     return salted_join(rows, keys, [key], F.xxhash64(*rows.columns), "left")

@@ -10,6 +10,7 @@ from eventdock.functions.measures import is_purchase
 from eventdock.functions.text import lower_ascii
 from eventdock.operators.cleaning import zero_view_amount
 from eventdock.operators.quality import DEFAULT_RULES, Rule
+from eventdock.operators.skew import look_up
 from eventdock.schema import EVENT_FIELDS
 from eventdock.sources.event_table import EventTable
 
@@ -20,7 +21,7 @@ def repair(rejected: DataFrame, products: DataFrame) -> DataFrame:
     lower_type = lower_ascii("event_type")
     amount_due = F.when(is_purchase(), F.col("price") * F.col("quantity"))
     return (
-        rejected.join(list_prices, "product_id", "left")
+        look_up(rejected, list_prices, ["product_id"], F.xxhash64(*rejected.columns), "left")
         .withColumns({"event_type": lower_type, "price": F.coalesce("price", "list_price")})
         .transform(zero_view_amount)
         .withColumn("total_amount", F.coalesce("total_amount", amount_due))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventdock.functions.measures import plain_category
 from eventdock.operators.ordered import Ordering, numbered
-from eventdock.operators.skew import with_group_totals
+from eventdock.operators.skew import look_up, with_group_totals
 from eventdock.workspace import cut_lineage
 
 # The shop's mix of categories weighs as much as this many products that the user has seen.
@@ -34,14 +34,14 @@ def recommend(events: DataFrame, places: int = 5) -> DataFrame:
     user = Window.partitionBy("user_id")
     reach = F.sequence(F.lit(1), F.col("seen_here") + places)
     browsed = (
-        seen.join(shelves, "product_id")
+        look_up(seen, shelves, ["product_id"], "user_id")
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("seen_here"))
         .withColumn("seen_in_all", F.max("seen_here").over(user))
         .withColumn("position", F.explode(reach))
     )
     return (
-        browsed.join(shelves, ["shelf", "position"])
+        look_up(browsed, shelves, ["shelf", "position"], "user_id")
         .groupBy(*pair)
         .agg(F.max(_probability(seen.count())).alias("score"))
         .join(seen, pair, "left_anti")

@@ -81,17 +81,21 @@ def salted_join(
 
 
 def look_up(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: ColumnOrName
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
 ) -> DataFrame:
-    """Like an inner :func:`salted_join`, for entries of fixed width that are usually few.
+    """Like :func:`salted_join`, for entries of fixed width that are usually few.
 
     They are computed once, and broadcast if a count allows it, so that ``rows`` are not shuffled.
     Spark would find that out too, but only after it has begun to shuffle them.
     """
     entries = cut_lineage(entries)
     if entries.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(entries), list(keys))
-    return salted_join(rows, entries, keys, spread_by)
+        return rows.join(F.broadcast(entries), list(keys), how)
+    return salted_join(rows, entries, keys, spread_by, how)
 
 
 def narrow_to_groups(

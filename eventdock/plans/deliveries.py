@@ -75,7 +75,8 @@ def unfinished_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNFINISHED_UPLOADS_SQL = r"""
 WITH files AS (
-    SELECT *, regexp_extract(file_name, '(.*)/events_\d{8}_\d{6}_(\d+)\....$', ['folder', 'n']) AS place
+    SELECT *,
+           regexp_extract(file_name, '(.*)/events_\d{8}_\d{6}_(\d+)\....$', ['folder', 'n']) place
     FROM landing_files
 )
 SELECT file_name, landed_at, strlen(body) AS n_bytes, (

@@ -53,7 +53,8 @@ def dedup_memory_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUP_MEMORY_TRADEOFF_SQL = f"""
 WITH RECURSIVE valid AS MATERIALIZED ({VALID_SQL}), passed AS (
-    SELECT event_id, unnest([1, 5, 10, 20, 60, 1440]) AS span, false AS again, min(landed_at) AS since
+    SELECT event_id, unnest([1, 5, 10, 20, 60, 1440]) AS span, false AS again,
+           min(landed_at) AS since
     FROM valid GROUP BY event_id
     UNION ALL
     SELECT event_id, span, true, min(landed_at) FROM passed JOIN valid USING (event_id)

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.functions.money import total
-from eventdock.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between, shifted, slot_number
+from eventdock.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    seconds_between,
+    shifted,
+    slot_number,
+)
 from eventdock.operators.cleaning import conform
 from eventdock.operators.combining import stacked
 from eventdock.operators.ordered import Ordering, max_of, with_running

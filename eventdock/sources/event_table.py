@@ -61,7 +61,7 @@ class EventTable(ParquetTable, EventTarget):
         if batch and new_to_writer and batch.writer == self._keeper():
             known = self._ids_of_others(batch.writer)
         else:
-            known = self.read() if self.swaps.aside.names("notes/{batches,others}") else None
+            known = self.read() if self.partitions() else None
         if known is None:
             return self._append(events, batch)
         with cached(events):

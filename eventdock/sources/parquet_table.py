@@ -75,8 +75,9 @@ class ParquetTable:
     def create(self) -> None:
         """Set up the table, and the folders above it, if it is missing."""
         if not self.swaps.aside.exists(_SCHEMA_FILE):
-            empty, content = to_arrow_schema(StructType.fromDDL(self.schema)), pa.BufferOutputStream()
-            pq.write_table(empty.empty_table(), content, store_decimal_as_integer=True)
+            empty = to_arrow_schema(StructType.fromDDL(self.schema)).empty_table()
+            content = pa.BufferOutputStream()
+            pq.write_table(empty, content, store_decimal_as_integer=True)
             name = f"{self.LEVEL}={self.ANY_VALUE}/{DEFINITION}/empty.parquet"
             self._folder.publish(name, content.getvalue().to_pybytes())
             self.swaps.aside.publish_text(_SCHEMA_FILE, self.schema)
@@ -87,12 +88,13 @@ class ParquetTable:
         moves = list(map(self.swaps.retiring, self.folders()))
         if self.swaps.aside.exists("notes"):
             moves.append(("notes", f"retired/notes-{uuid.uuid4().hex}"))
-        self.swaps.apply(moves, f"../retired/truncation-{uuid.uuid4().hex}")
+        self.swaps.apply(moves)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table now, or only the given partition values."""
         self._open()
-        patterns = (f"{self.LEVEL}={v}/write=*" for v in (["*"] if partitions is None else partitions))
+        values = ["*"] if partitions is None else partitions
+        patterns = (f"{self.LEVEL}={value}/write=*" for value in values)
         names = (name for pattern in patterns for name in self._folder.matches(pattern))
         return sorted(name for name in names if not name.endswith(DEFINITION))
 

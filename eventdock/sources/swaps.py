@@ -5,7 +5,7 @@ All that is not the folder's current content lies beside it, out of every reader
     <folder>.aside/staged/    files that are written, but not yet in place
     <folder>.aside/pending/   the renames of a change that has begun
     <folder>.aside/retired/   files that were replaced
-    <folder>.aside/notes/     the records of finished changes
+    <folder>.aside/notes/     which numbered writes have taken effect
 
 Nothing here deletes. A change costs the same however many came before it.
 """
@@ -41,36 +41,44 @@ class Swaps:
         return self.in_place(name), f"retired/{name}"
 
     def apply(self, moves: Sequence[Move], note: str | None = None) -> None:
-        """Record the moves, make them, and keep the record as ``notes/<note>.json``."""
-        name = uuid.uuid4().hex
-        record = {"moves": list(moves), "note": note or f"others/{name}"}
-        self.aside.publish_text(f"pending/{name}.json", json.dumps(record))
-        self._carry_out(f"{name}.json", record)
+        """Record the moves and make them. With a ``note``, the record is kept under that name."""
+        name = f"{uuid.uuid4().hex}.json"
+        filing = f"pending/{name}", f"notes/{note}.json" if note else f"retired/{name}"
+        moves = [*moves, filing]
+        self.aside.publish_text(f"pending/{name}", json.dumps(moves))
+        for move in moves:
+            self._move(*move)
 
     def finish(self) -> None:
         """Complete any change that was interrupted."""
         for name in self.aside.names("pending/*.json"):
-            self._carry_out(name, json.loads(self.aside.read_text(f"pending/{name}")))
+            for move in json.loads(self.aside.read_text(f"pending/{name}")):
+                self._move(*move)
 
     def noted(self, note: str) -> list[Move] | None:
         """The moves of the change with this note, if it has been made."""
         self.finish()
         name = f"notes/{note}.json"
-        return json.loads(self.aside.read_text(name))["moves"] if self.aside.exists(name) else None
+        return json.loads(self.aside.read_text(name)) if self.aside.exists(name) else None
 
     def leftovers(self) -> list[str]:
         """Where replaced and abandoned files are. They may be removed while no job runs."""
         self.finish()
         return [f"{self.aside.path}/{name}" for name in self.aside.names("{retired,staged}")]
 
-    def _carry_out(self, name: str, record: dict) -> None:
-        for source, target in [*record["moves"], (f"pending/{name}", f"notes/{record['note']}.json")]:
-            self._move(source, target)
-
     def _move(self, source: str, target: str) -> None:
         try:
             self.aside.create(posixpath.dirname(target))
             self.aside.move(source, target)
         except (OSError, Py4JJavaError):
-            if self.aside.exists(source) or not self.aside.exists(target):
+            if not self.aside.exists(target):
                 raise
+            if self.aside.exists(source):
+                self._resume(source, target)
+
+    def _resume(self, source: str, target: str) -> None:
+        """An object store moves a folder by copying file after file, and may stop halfway."""
+        for name in set(self.aside.names(f"{source}/*")) - set(self.aside.names(f"{target}/*")):
+            self.aside.move(f"{source}/{name}", f"{target}/{name}")
+        if self.aside.exists(source):
+            self._move(source, f"retired/{uuid.uuid4().hex}")

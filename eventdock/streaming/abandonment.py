@@ -85,7 +85,7 @@ class AbandonedVisits:
         first, last = (moment - VISIT_GAP * MICROS_PER_SECOND for moment in (before, now))
         end, day = F.unix_micros("visit_end"), DAY * MICROS_PER_SECOND
         days = {n for n in _days(self.visits) if first // day <= n <= last // day}
-        closing = _read_days(self.visits, days | {_LONG_VISITS}).where((end >= first) & (end < last))
+        closing = _read_days(self.visits, days | {_LONG_VISITS}).where(end.between(first, last - 1))
         changes = self.visits.added_by(batch).where(end < first).unionByName(_net(closing))
         return changes.where(F.col("purchases") == 0).drop("purchases")
 

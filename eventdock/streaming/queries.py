@@ -157,7 +157,8 @@ def _is_working(query: StreamingQuery) -> bool:
     status = query.status
     # A query that is interrupted while it opens its checkpoint reports that as a failure.
     is_starting = status["message"].startswith("Initializing")
-    return query.isActive and (is_starting or status["isTriggerActive"] and status["isDataAvailable"])
+    is_in_batch = status["isTriggerActive"] and status["isDataAvailable"]
+    return query.isActive and (is_starting or is_in_batch)
 
 
 def _finished_batch(query: StreamingQuery) -> str | None:

@@ -123,5 +123,5 @@ def replay_files(files: DataFrame, path: str, min_waves: int = MIN_WAVES) -> Rep
 
 def _wave(rows: DataFrame, arrival: str, cuts: Sequence[int] | None) -> Column:
     cuts = even_cuts(rows, arrival) if cuts is None else cuts
-    passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda c: F.unix_micros(arrival) >= c)
-    return F.size(passed)
+    starts = F.lit(list(cuts)).cast("array<bigint>")
+    return F.size(F.filter(starts, lambda start: F.unix_micros(arrival) >= start))

@@ -83,8 +83,13 @@ def test_readers_share_the_rows_evenly_and_read_each_once(spark, table):
     ],
 )
 def test_rows_that_a_database_would_refuse_are_rejected_first(spark, dialect, reasons):
-    changes = [{"event_id": "é" * (POSTGRESQL_KEY_BYTES // 2 + 1)}, {"category": "a\0"}, {"event_time": "0000-06-01"}, {}]
-    changes.append({"event_id": "😀" * (DERBY_KEY_BYTES // 6 + 1)})
+    changes = [
+        {"event_id": "é" * (POSTGRESQL_KEY_BYTES // 2 + 1)},
+        {"category": "a\0"},
+        {"event_time": "0000-06-01"},
+        {},
+        {"event_id": "😀" * (DERBY_KEY_BYTES // 6 + 1)},
+    ]
     feed = frame(spark, "raw_events", [delivery(row_id=n, **c) for n, c in enumerate(changes)])
     labels = label(clean(feed), dialect.unstorable).selectExpr("row_id", "dq_error")
     assert rows_of(labels) == list(enumerate(reasons))

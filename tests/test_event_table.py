@@ -1,5 +1,6 @@
 """The Parquet event table, and the jobs that keep it."""
 
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +16,7 @@ from eventdock.batch.daily_totals import DailyTotals
 from eventdock.batch.erasure import erase_users
 from eventdock.batch.recovery import recover
 from eventdock.plans.upkeep import compact_event_table, lookup_user_history
+from eventdock.session import overridden
 from eventdock.sources import lookups
 from eventdock.sources.event_table import EventTable
 from eventdock.sources.folder import Folder
@@ -229,8 +231,8 @@ def test_a_busy_users_history_is_numbered_without_gaps(spark, crowded_dir, many_
 def test_any_parquet_reader_sees_just_the_current_rows(spark, table, events):
     def seen():
         by_spark = rows_of(spark.read.parquet(table.path).select("event_id", "user_id"))
-        files = f"read_parquet('{table.path}/**/*.parquet')"
-        assert duckdb.sql(f"SELECT event_id, user_id FROM {files} ORDER BY 1").fetchall() == by_spark
+        query = f"SELECT event_id, user_id FROM '{table.path}/**/*.parquet' ORDER BY 1"
+        assert duckdb.sql(query).fetchall() == by_spark
         return by_spark
 
     for name in "ab":
@@ -294,6 +296,20 @@ def test_a_swap_that_stopped_halfway_is_finished_by_the_next_job(
     assert len(table.folders()) == 1
 
 
+def test_a_folder_that_an_object_store_moved_halfway_arrives_whole(table, events, monkeypatch):
+    def copy_one_file(folder, source, target):
+        Path(folder.path, target).mkdir()
+        shutil.copy(min(Path(folder.path, source).glob("*.parquet")), Path(folder.path, target))
+        raise KeyboardInterrupt
+
+    one_row_each = overridden(table.spark, {"spark.sql.files.maxRecordsPerFile": "1"})
+    with one_row_each, monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", copy_one_file)
+        table.insert_new(events(event("a"), event("b")))
+    assert table.insert_new(events(event("a"), event("b"))).isEmpty()
+    assert ids(table.read()) == ["a", "b"]
+
+
 def test_users_are_looked_up_in_files_sorted_by_user(table, events):
     table.insert_new(events(*(event(f"e{n}", user_id=n * 7 % 10) for n in range(10))))
     assert [row.user_id for row in table.read().collect()] == list(range(10))
@@ -301,14 +317,16 @@ def test_users_are_looked_up_in_files_sorted_by_user(table, events):
     assert ids(table.read_users([1, 7])) == ["e1", "e3"]
 
 
-def test_an_interrupted_move_to_the_archive_can_be_repeated(spark, table, events, tmp_path, monkeypatch):
+def test_an_interrupted_move_to_the_archive_can_be_repeated(
+    spark, table, events, tmp_path, monkeypatch
+):
     table.insert_new(events(event("old", event_time=at(-1)), event("recent")))
     both = ArchivedTable(table, EventTable(spark, str(tmp_path / "archive")), at())
     both.create()
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(table, "rewrite", None)
         both.move_old()
-    load = events(event("old"), event("recent", event_time=at(-9)), event("late", event_time=at(-9)))
+    load = events(event("old"), *(event(name, event_time=at(-9)) for name in ("recent", "late")))
     for added in (["late"], []):
         both.move_old()
         assert ids(both.insert_new(load)) == added
@@ -319,7 +337,8 @@ def test_an_interrupted_erasure_can_be_repeated_and_leaves_no_trace(spark, event
     run = RunFolder(spark, "erasure")
     rows = [event("gone", user_id=7), event("stays"), event("elsewhere", event_time=at(days=-1))]
     table, quarantine = EventTable.holding(events(*rows), f"{run.path}/events"), f"{run.path}/bad"
-    rejected = [event("other", user_id=7), event("gone", user_id=None), *[event("stays", user_id=None)] * 2]
+    rejected = [event("other", user_id=7), event("gone", user_id=None)]
+    rejected += [event("stays", user_id=None)] * 2
     events(*rejected).write.parquet(quarantine)
     untouched, users = table.folders(["2025-03-31"]), events(*rejected)
 

@@ -108,11 +108,12 @@ def test_only_ascii_white_space_makes_a_line_blank(spark, tmp_path, either_reade
     (tmp_path / "first.csv").write_bytes(b"\x1a\nb\nc\n")
     (tmp_path / "long.csv").write_text("\n".join(["header", *["x"] * 5000]))
     counts = read_landing(spark, str(tmp_path)).groupBy("event_id").count()
-    assert dict(rows_of(counts)) == dict.fromkeys(["\x1a", "\x00", " \x01 ", *"abc"], 1) | {"x": 5000}
+    once_each = dict.fromkeys(["\x1a", "\x00", " \x01 ", *"abc"], 1)
+    assert dict(rows_of(counts)) == once_each | {"x": 5000}
 
 
 def test_a_lone_byte_order_mark_is_the_line_that_is_skipped(spark, tmp_path):
-    (tmp_path / "marked.csv").write_text("﻿\na\nb\n", encoding="utf-8")
+    (tmp_path / "marked.csv").write_text("\ufeff\na\nb\n", encoding="utf-8")
     assert rows_of(read_landing(spark, str(tmp_path)).select("event_id")) == [("a",), ("b",)]
 
 
@@ -128,6 +129,6 @@ def test_hidden_files_are_reported_and_no_name_is_special(spark, tmp_path, caplo
 def test_misread_files_are_bound_by_their_own_headers(spark, tmp_path, either_reader):
     land(tmp_path, "usual", delivery("usual"))
     (tmp_path / "bare.csv").write_text("a,,1\nb,,2")
-    (tmp_path / "odd.csv").write_text('﻿" User_ID ",x,event_id,user_id\n3,4,c,5', encoding="utf-8")
+    (tmp_path / "odd.csv").write_bytes('\ufeff" User_ID ",x,event_id,user_id\n3,4,c,5'.encode())
     records = reread_by_header(spark, str(tmp_path)).select("event_id", "user_id", "price")
     assert rows_of(records) == [("a", 1, None), ("b", 2, None), ("c", 3, None)]
