@@ -45,17 +45,17 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "products")
 
 
-def across_cores(dataset: DataFrame) -> DataFrame:
+def across_cores(dataset: DataFrame, *keys: str) -> DataFrame:
     """Spread a dataset before costly work on each row, if most cores would otherwise be idle.
 
     A task reads at least one Parquet row group, and a single file may have very few. Any other
-    dataset is returned as it is, without a shuffle.
+    dataset is returned as it is, without a shuffle. Rows are dealt by ``keys``, or by all columns.
     """
     spark = dataset.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, dataset.inputFiles()
     if len(files) != 1 or 2 * count_row_groups(spark, files[0]) >= cores:
         return dataset
-    return dataset.repartition(cores, *dataset.columns)
+    return dataset.repartition(cores, *(keys or dataset.columns))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -46,14 +46,12 @@ class Swaps:
         filing = f"pending/{name}", f"notes/{note}.json" if note else f"retired/{name}"
         moves = [*moves, filing]
         self.aside.publish_text(f"pending/{name}", json.dumps(moves))
-        for move in moves:
-            self._move(*move)
+        self._make(moves)
 
     def finish(self) -> None:
         """Complete any change that was interrupted."""
         for name in self.aside.names("pending/*.json"):
-            for move in json.loads(self.aside.read_text(f"pending/{name}")):
-                self._move(*move)
+            self._make(json.loads(self.aside.read_text(f"pending/{name}")))
 
     def noted(self, note: str) -> list[Move] | None:
         """The moves of the change with this note, if it has been made."""
@@ -66,9 +64,14 @@ class Swaps:
         self.finish()
         return [f"{self.aside.path}/{name}" for name in self.aside.names("{retired,staged}")]
 
+    def _make(self, moves: Sequence[Move]) -> None:
+        for parent in {posixpath.dirname(target) for _, target in moves}:
+            self.aside.create(parent)
+        for source, target in moves:
+            self._move(source, target)
+
     def _move(self, source: str, target: str) -> None:
         try:
-            self.aside.create(posixpath.dirname(target))
             self.aside.move(source, target)
         except (OSError, Py4JJavaError):
             if not self.aside.exists(target):
@@ -81,4 +84,4 @@ class Swaps:
         for name in set(self.aside.names(f"{source}/*")) - set(self.aside.names(f"{target}/*")):
             self.aside.move(f"{source}/{name}", f"{target}/{name}")
         if self.aside.exists(source):
-            self._move(source, f"retired/{uuid.uuid4().hex}")
+            self._make([(source, f"retired/{uuid.uuid4().hex}")])
