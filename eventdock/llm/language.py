@@ -6,6 +6,7 @@ styles. A text is rejected if it lies farther from its nearest centroid than tha
 texts of the same length do.
 """
 
+import re
 from functools import partial
 from typing import NamedTuple
 
@@ -35,6 +36,7 @@ _LEAST_LIMIT = 0.75
 
 _EXAMPLES_PER_CENTROID = 25
 _ITERATIONS = 10
+_PIECE = re.compile(r".{1,1000000}\S{0,1000}", re.DOTALL)
 _MIX = np.uint32(0x9E3779B1)
 
 _COUNTS = pa.struct(
@@ -118,7 +120,17 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 
 def _count(text: str) -> tuple[int, np.ndarray]:
-    """The number of letters, and of each feature. All between two words is one blank."""
+    """The number of letters, and of each feature. A long text is counted piece by piece."""
+    n_letters, counts = 0, np.zeros(N_FEATURES, np.int64)
+    for piece in _PIECE.finditer(text):
+        letters, features = _features(piece[0])
+        n_letters += letters
+        counts += np.bincount(features, minlength=N_FEATURES)
+    return n_letters, counts
+
+
+def _features(text: str) -> tuple[int, np.ndarray]:
+    """All that stands between two words is one blank."""
     chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     is_letter = np.char.isalpha(chars.view("<U1"))
     stays = is_letter | np.concatenate([[True], is_letter[:-1]])
@@ -127,7 +139,7 @@ def _count(text: str) -> tuple[int, np.ndarray]:
     pairs = ((singles[:-1] >> 7) + chars[1:] + 0x110000) * _MIX
     triples = ((pairs[:-1] >> 7) + chars[2:] + 0x220000) * _MIX
     grams = np.concatenate([singles[chars > 0], pairs, triples]) >> (32 - FEATURE_BITS)
-    return np.count_nonzero(is_letter), np.bincount(grams, minlength=N_FEATURES)
+    return np.count_nonzero(is_letter), grams
 
 
 def _count_sparsely(texts: pa.Array) -> list[tuple]:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventdock.llm.cross_polytope import Hasher
 from eventdock.llm.tables import TILE_KEYS, stored, tiled
@@ -21,7 +22,7 @@ from eventdock.llm.tables import TILE_KEYS, stored, tiled
 _TILE_ROWS = 1024
 _PROBES_AT_ONCE = 1 << 15
 _BUCKET = ["dimensions", "bucket"]
-_FOUND = "query_id long, vec_id long, score double"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class SearchSettings(NamedTuple):
@@ -145,7 +146,7 @@ def _search_all(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _search(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        return _nearest_in_tile(queries, rows, k)
+        return _nearest_in_tile(queries, rows, k) if queries and rows else _FOUND.empty_table()
 
     bucket = F.explode("buckets").alias("bucket")
     sides = (side.select("vec_id", "embedding", "dimensions", bucket) for side in (probes, index))
@@ -156,7 +157,7 @@ def _search(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
         asking.cogroup(held)
-        .applyInArrow(rerank, _FOUND)
+        .applyInArrow(rerank, from_arrow_schema(_FOUND))
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
         .distinct()
@@ -181,9 +182,7 @@ def _nearest_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         scores[part] = np.sqrt(((asking[query[part]] - held[row[part]]) ** 2).sum(axis=1))
     order = np.lexsort((ids[row], scores, query))
     best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table(
-        {"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": scores[best]}
-    )
+    return pa.table([query_ids[query[best]], ids[row[best]], scores[best]], schema=_FOUND)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

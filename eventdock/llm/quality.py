@@ -3,14 +3,15 @@
 Everything here is built-in Spark functions. Lines are shuffled as hashes, never as text.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventdock.llm.expressions import let, once, or_empty, spare_name
-from eventdock.llm.tables import broadcast_if_small, stored
-from eventdock.operators.skew import look_up
+from eventdock.llm.tables import broadcast_if_small, joined, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -60,7 +61,7 @@ def judge_quality(
 
     lines = stored(_hashed_lines(docs, identity, F.col(host)), "lines")
     removals = (
-        look_up(lines, _boilerplate(lines, limits), ["line"], "document")
+        joined(lines, stored(_boilerplate(lines, limits), "boilerplate"), ["line"], "document")
         .groupBy("document")
         .agg(F.map_from_entries(F.collect_set(F.struct("position", "word_chars"))))
         .toDF(key, removal)
@@ -106,7 +107,7 @@ def text_measures(text: Column) -> Column:
             F.length(F.concat_ws("", words)),
             F.regexp_count(text, F.lit(SYMBOL)),
             let(lines, _n_repeats),
-            F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _n_covered)).otherwise(0),
+            F.when(F.size(words) > WINDOW_WORDS, _n_covered(words)).otherwise(0),
         )
         return F.struct(*(n.cast("long").alias(name) for name, n in zip(MEASURES, counts)))
 
@@ -132,7 +133,7 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     repeated = counted.where(F.col("with_line") > limits.max_line_documents)
     hosts = hosts.where(F.col("in_host") > limits.max_line_documents)
     return (
-        look_up(repeated, hosts, ["host"], "line")
+        joined(repeated, stored(hosts, "hosts"), ["host"], "line")
         .where(F.col("with_line") > limits.max_line_share * F.col("in_host"))
         .select("line")
     )
@@ -150,20 +151,12 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    offsets = range(WINDOW_WORDS)
-    return F.transform(starts, lambda i: F.concat_ws(" ", *(words[i + k] for k in offsets)))
+def _n_covered(words: Column) -> Column:
+    """Hashes single out the windows that may repeat, and only those are compared word by word."""
 
-
-def _n_covered(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, and skip it."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(*(F.get(ordered, i + k)["words"] for k in (-1, 1)))
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + k] for k in range(WINDOW_WORDS)))
+        return F.struct(text.alias("words"), start.alias("start"))
 
     def cover(starts: Column) -> Column:
         fresh = F.transform(
@@ -171,6 +164,39 @@ def _n_covered(windows: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
-    numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-    covered = let(let(F.sort_array(numbered), repeated_starts), cover)
-    return F.when(_n_repeats(windows) > 0, covered).otherwise(0)
+    def from_hashes(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, i: F.shiftleft(value.cast("long"), 32) + i)
+        suspects = _with_twins(tagged, lambda tag: F.shiftright(tag, 32))
+        starts = F.transform(suspects, lambda tag: tag.bitwiseAND(2**31 - 1).cast("int"))
+        repeated = _with_twins(F.transform(starts, window), lambda entry: entry["words"])
+        covered = let(F.sort_array(repeated["start"]), cover)
+        return F.when(_n_repeats(hashes) > 0, covered).otherwise(0)
+
+    return let(_window_hashes(words), from_hashes)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Runs of 1, 2, 4 and 5 words, each hashed from two shorter ones."""
+
+    def widened(step: int, hashes: Column) -> Column:
+        n_runs = F.size(hashes) - step
+        heads, tails = F.slice(hashes, 1, n_runs), F.slice(hashes, step + 1, n_runs)
+        return F.zip_with(heads, tails, lambda head, tail: F.hash(head, tail))
+
+    hashes, width = F.transform(words, lambda word: F.hash(word)), 1
+    while step := min(width, WINDOW_WORDS - width):
+        hashes, width = let(hashes, partial(widened, step)), width + step
+    return hashes
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. They must sort by their key."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + k)) for k in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)
