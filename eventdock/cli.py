@@ -280,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--seed", type=int, help="by default, a new one for each run")
 
     command(_setup, target)
+    command(_archive, target)
     command(_audit, target)("--metrics-dir")
     command(_reset, target)("--new-state", required=True)
     command(_snapshot, target)("--output", required=True, help="a new folder")
