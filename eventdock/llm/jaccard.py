@@ -9,24 +9,26 @@ from fractions import Fraction
 from math import inf
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventdock.llm.batches import converted
-from eventdock.llm.expressions import once, or_empty, spare_name
+from eventdock.llm.expressions import or_empty, spare_name
+from eventdock.llm.overlaps import LINK, is_enough, links_in_tile
 from eventdock.llm.prefixes import CLASS_LIMITS
 from eventdock.llm.profiles import profiles
 from eventdock.llm.shingles import SHINGLE_WORDS, shingle_sets
 from eventdock.llm.tables import TILE_KEYS, broadcast_if_small, joined, stored, tiled
 from eventdock.operators.graph import connected_components
-from eventdock.operators.skew import salted_join
 
-_TILE_ROWS = 500
+# A side of a tile holds about this many documents, or this many shingles if they are long.
+_TILE_ROWS = 256
+_TILE_SHINGLES = 1_000_000
 
 # New pivots are tried while they halve the pairs left, down to this many for each posting.
-_PAIRS_PER_POSTING = 16
+_PAIRS_PER_POSTING = 4 * _TILE_ROWS
 
 
 class Similarity(NamedTuple):
@@ -54,9 +56,9 @@ def similar_pairs(
     Odd rows are treated as they are there.
     """
     join = _Join(docs, similarity)
-    postings = join.postings.withColumn("group", F.col("doc_id"))
-    links = join.verified(join.pairs(postings, postings))
-    return links.select("a", "b", "jaccard"), join.members.drop("fingerprint")
+    links = join.links(join.in_blocks(join.postings).withColumn("asks", F.lit(True)), False)
+    links = links.where("a < b").select("a", "b", "jaccard").distinct()
+    return links, join.members.drop("fingerprint")
 
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,26 +73,25 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     else has a null ``component_id``.
     """
     join = _Join(docs, similarity)
-    postings = join.postings.withColumn("group", F.col("doc_id"))
-    members = join.members.withColumnRenamed("representative", "group")
+    postings, members = join.postings, join.members.withColumnRenamed("representative", "group")
 
-    def unite(pairs: DataFrame) -> DataFrame:
-        links = join.verified(pairs).select("a_group", "b_group").toDF("a", "b")
+    def unite(in_blocks: DataFrame) -> DataFrame:
+        links = join.links(in_blocks, spanning=True).select("a_group", "b_group").toDF("a", "b")
         return stored(connected_components(links).toDF("group", "root"), "groups")
 
     pairs_before = inf
     while True:
-        pivots = _pivots(postings)
-        roots = unite(join.pairs_with_pivots(postings, pivots))
+        postings = _around_pivots(postings)
+        roots = unite(postings)
         members = _regrouped(members, roots)
-        postings = _still_divided(_regrouped(_without_pivots(postings, pivots), roots))
+        postings = _still_divided(_regrouped(postings.where("NOT asks"), roots))
         n_postings, n_pairs = postings.agg(F.count("*"), F.sum("n_outsiders")).first()
         if not n_postings or not _PAIRS_PER_POSTING * n_postings < n_pairs <= pairs_before / 2:
             break
         pairs_before = n_pairs
     if n_postings:
-        outsiders = postings.where(F.col("group") != F.col("largest"))
-        members = _regrouped(members, unite(join.pairs(outsiders, postings)))
+        postings = postings.withColumn("asks", F.col("group") != F.col("largest"))
+        members = _regrouped(members, unite(join.in_blocks(postings)))
     return members.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
 
 
@@ -132,7 +133,8 @@ class _Join:
         profiled = stored(profiles(texts, threshold, width, similarity.class_limits), "profiles")
 
         self.members = stored(_members(profiled), "members")
-        self.postings = stored(self._shared_postings(profiled), "postings")
+        postings = stored(self._shared_postings(profiled), "postings")
+        self.postings = postings.withColumn("group", F.col("doc_id"))
 
         def pack_sets(values: pa.Array) -> list[bytes]:
             return [hashes.tobytes() for hashes in shingle_sets(values, width)]
@@ -140,30 +142,44 @@ class _Join:
         wanted = stored(self.postings.select("doc_id").distinct(), "candidates")
         texts = texts.join(broadcast_if_small(wanted), "doc_id", "semi").distinct()
         shingles = converted(F.col("text"), lambda: pack_sets, pa.binary())
-        self._sets = stored(texts.select("doc_id", shingles.alias("shingles")), "sets")
-
-    def pairs_with_pivots(self, postings: DataFrame, pivots: DataFrame) -> DataFrame:
-        """The candidates that each signature's pivot is part of."""
-        return self._candidates(joined(_as_side(postings, "y"), pivots, ["signature"], "y"))
-
-    def pairs(self, some: DataFrame, postings: DataFrame) -> DataFrame:
-        """The candidates that one of ``some`` postings is part of."""
-        sides = (_as_side(side, "posting") for side in (some, postings))
-        left, right = tiled(*sides, ["signature"], "posting", _TILE_ROWS)
-        xs, ys = left.withColumnRenamed("posting", "x"), right.withColumnRenamed("posting", "y")
-        return self._candidates(xs.join(ys, ["signature", *TILE_KEYS]))
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The candidates that link, with their ``jaccard``."""
-        pairs = stored(pairs, "pairs")
-        with_sets = salted_join(pairs, self._sets.toDF("b", "b_set"), ["b"], "a")
-        with_sets = salted_join(with_sets, self._sets.toDF("a", "a_set"), ["a"], "b")
-        shared = F.col("shared")
-        union = (F.length("a_set").cast("long") + F.length("b_set")) / 8 - shared
+        sets = stored(texts.select("doc_id", shingles.alias("shingles")), "sets")
+        self._sets = sets.withColumn("size", (F.length("shingles") / 8).cast("long"))
+
+    def in_blocks(self, postings: DataFrame) -> DataFrame:
+        """The postings that have a partner of a size that they could link with, and their block."""
+        summary = F.min("doc_id").alias("block"), F.collect_set("size").alias("sizes")
+        blocks = stored(postings.groupBy("signature").agg(*summary), "blocks")
+        size, left = F.col("size"), F.col("size") - F.col("misses")
+        fits = F.exists("sizes", lambda n: is_enough(F.least(left, n), size, n, self._percent))
+        return joined(postings, blocks, ["signature"], "doc_id").where(fits)
+
+    def links(self, postings: DataFrame, spanning: bool) -> DataFrame:
+        """Verify each posting that ``asks`` against the others of its signature.
+
+        Signatures with the same ``block`` are verified together, so that a document's set travels
+        once for all of them. A large block is cut into tiles.
+        """
+        percent = self._percent
+
+        def verify(tile: pa.Table) -> pa.Table:
+            return links_in_tile(tile, percent, spanning)
+
+        own = F.sort_array(F.collect_set(F.struct("signature", "misses"))).alias("own")
+        rows = (
+            postings.groupBy("block", "doc_id", "group", "size")
+            .agg(F.bool_or("asks").alias("asks"), own)
+            .withColumns({"signatures": F.col("own.signature"), "misses": F.col("own.misses")})
+        )
+        rows = stored(rows.drop("own"), "block_rows")
+        by_size = F.least(F.col("size") / _TILE_SHINGLES, F.lit(1))
+        share = F.greatest(by_size, F.lit(1 / _TILE_ROWS))
+        sides = rows.where("asks"), rows.withColumn("asks", F.lit(False))
+        asking, held = tiled(*sides, ["block"], "doc_id", share)
         return (
-            with_sets.withColumn("shared", once(F.arrow_udf(_n_shared, "long")("a_set", "b_set")))
-            .where(100 * shared >= self._percent * union)
-            .select(*pairs.columns, (shared / union).alias("jaccard"))
+            asking.unionByName(held)
+            .join(self._sets, ["doc_id", "size"])
+            .groupBy("block", *TILE_KEYS)
+            .applyInArrow(verify, from_arrow_schema(LINK))
         )
 
     def _shared_postings(self, profiled: DataFrame) -> DataFrame:
@@ -183,25 +199,10 @@ class _Join:
         size = F.col("size")
         return (
             joined(postings, stored(shared.drop("several"), "signatures"), ["signature"], "doc_id")
-            .where(self._could_link(size - F.col("misses"), size, F.col("least")))
+            .where(is_enough(size - F.col("misses"), size, F.col("least"), self._percent))
             .drop("least")
         )
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        x, y = F.col("x"), F.col("y")
-        most_shared = F.least(x["size"] - x["misses"], y["size"] - y["misses"])
-        a, b = F.least(x, y), F.greatest(x, y)
-        return (
-            met.where(x["group"] != y["group"])
-            .where(self._could_link(most_shared, x["size"], y["size"]))
-            .select(a["doc_id"], b["doc_id"], a["group"], b["group"])
-            .toDF("a", "b", "a_group", "b_group")
-            .distinct()
-        )
-
-    def _could_link(self, shared: Column, size: Column, other_size: Column) -> Column:
-        return 100 * shared >= self._percent * (size + other_size - shared)
-
 
 def _members(profiled: DataFrame) -> DataFrame:
     rows = profiled.select("doc_id", "n_shingles", "fingerprint")
@@ -215,19 +216,12 @@ def _members(profiled: DataFrame) -> DataFrame:
     return rows.withColumn("representative", F.coalesce("representative", "doc_id"))
 
 
-def _as_side(postings: DataFrame, name: str) -> DataFrame:
-    return postings.select("signature", F.struct("doc_id", "group", "size", "misses").alias(name))
-
-
-def _pivots(postings: DataFrame) -> DataFrame:
+def _around_pivots(postings: DataFrame) -> DataFrame:
     """The document with the fewest rarer shingles is the likeliest to resemble the others."""
-    best = F.min_by("x", F.struct("x.misses", "x.doc_id")).alias("x")
-    return stored(_as_side(postings, "x").groupBy("signature").agg(best), "pivots")
-
-
-def _without_pivots(postings: DataFrame, pivots: DataFrame) -> DataFrame:
-    ids = pivots.select("signature", F.col("x.doc_id").alias("pivot"))
-    return joined(postings, ids, ["signature"], "doc_id").where("doc_id != pivot").drop("pivot")
+    pivot = F.min_by("doc_id", F.struct("misses", "doc_id")).alias("block")
+    pivots = stored(postings.groupBy("signature").agg(pivot), "pivots")
+    in_blocks = joined(postings, pivots, ["signature"], "doc_id")
+    return in_blocks.withColumn("asks", F.col("doc_id") == F.col("block"))
 
 
 def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -237,7 +231,7 @@ def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _still_divided(postings: DataFrame) -> DataFrame:
     """The postings of signatures with several groups, with the ``largest`` and ``n_outsiders``."""
-    postings = postings.drop("largest", "n_outsiders")
+    postings = postings.select("signature", "doc_id", "group", "size", "misses")
     largest = F.max_by("group", "count").alias("largest")
     divided = (
         postings.groupBy("signature", "group")
@@ -247,11 +241,3 @@ def _still_divided(postings: DataFrame) -> DataFrame:
         .where(F.col("n_outsiders") > 0)
     )
     return stored(joined(postings, stored(divided, "divided"), ["signature"], "doc_id"), "postings")
-
-
-def _n_shared(these: pa.Array, those: pa.Array) -> pa.Array:
-    def count(a: pa.BinaryScalar, b: pa.BinaryScalar) -> int:
-        sets = (np.frombuffer(packed.as_buffer(), np.uint64) for packed in (a, b))
-        return len(np.intersect1d(*sets, assume_unique=True))
-
-    return pa.array(map(count, these, those), pa.int64())

@@ -150,9 +150,8 @@ def _search(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
 
     bucket = F.explode("buckets").alias("bucket")
     sides = (side.select("vec_id", "embedding", "dimensions", bucket) for side in (probes, index))
-    asking, held = (
-        side.groupBy(*_BUCKET, *TILE_KEYS) for side in tiled(*sides, _BUCKET, "vec_id", _TILE_ROWS)
-    )
+    tiles = tiled(*sides, _BUCKET, "vec_id", F.lit(1 / _TILE_ROWS))
+    asking, held = (side.groupBy(*_BUCKET, *TILE_KEYS) for side in tiles)
     # A row that several tables return has one rank. Spark cuts each task's rows to k ranks first.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (

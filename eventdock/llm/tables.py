@@ -46,15 +46,15 @@ def joined(
 
 
 def tiled(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, tile_rows: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, share: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``TILE_KEYS``, which split a key's rows into tiles of about ``tile_rows`` a side.
+    """Add ``TILE_KEYS``, which split a key's rows into tiles. A row fills ``share`` of a side.
 
     Each left and right row of a key meet in exactly one tile. Rows without a counterpart go.
     """
 
     def n_tiles(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return rows.groupBy(*keys).agg(F.ceil(F.sum(share)).alias(name))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (

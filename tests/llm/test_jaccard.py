@@ -81,11 +81,19 @@ def test_similar_sets_share_a_signature_whose_misses_are_true(percent):
 
 def test_groups_match_brute_force(spark, either_plan, monkeypatch):
     monkeypatch.setattr("eventdock.llm.profiles.BLOCK_BYTES", 5000)
+    monkeypatch.setattr(jaccard, "_TILE_ROWS", 4)
     texts = borderline_texts()
     found = near_copy_groups(documents(spark, texts), COMBINING)
     assert rows_of(found) == brute_groups(dict(enumerate(texts)))
 
 
+def test_further_pivots_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_POSTING", 0)
+    texts = borderline_texts()
+    found = near_copy_groups(documents(spark, texts))
+    assert rows_of(found) == brute_groups(dict(enumerate(texts)))
+
+
 def test_every_link_between_different_sets_is_found(spark):
     texts = borderline_texts()
     sets = [frozenset(shingles(text)) for text in texts]
@@ -97,13 +105,15 @@ def test_every_link_between_different_sets_is_found(spark):
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    words, compared, verified = prose(0, 120).split(), [], jaccard._Join.verified
+    words, compared, links = prose(0, 120).split(), [], jaccard._Join.links
 
-    def counting(join, pairs):
-        compared.append(pairs.count())
-        return verified(join, pairs)
+    def counting(join, postings, spanning):
+        asking = postings.where("asks").selectExpr("signature", "doc_id AS other")
+        pairs = postings.join(asking, "signature").select("doc_id", "other")
+        compared.append(pairs.distinct().count())
+        return links(join, postings, spanning)
 
-    monkeypatch.setattr(jaccard._Join, "verified", counting)
+    monkeypatch.setattr(jaccard._Join, "links", counting)
     texts = [" ".join([*words[: n % 120], f"w{n}", *words[n % 120 + 1 :]]) for n in range(1500)]
     groups = near_copy_groups(documents(spark, texts + texts[:1] * 1500))
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 3000)]
