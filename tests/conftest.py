@@ -11,7 +11,10 @@ from tests.rows import write_datasets
 def spark(tmp_path_factory):
     """A session far from UTC, with daylight saving, since no result may depend on its zone."""
     scratch = tmp_path_factory.mktemp("spark")
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_start = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    )
     session = build_session(
         "local[*]",
         {
