@@ -106,17 +106,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Find each language's last draw first, so that only the chosen texts are shuffled."""
+    """Each language is thinned to a little over ``size`` texts before any of them is shuffled."""
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    firsts = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    lasts = firsts.where(F.col("place") <= size).groupBy("lang").agg(F.max("draw").alias("last"))
-    lasts = stored(lasts, "language_draws")
-    if lasts.count() > MAX_LANGUAGES:
+    drawn = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    share = (1.2 * size + 50) / F.approx_count_distinct("draw")
+    shares = stored(drawn.groupBy("lang").agg(share.alias("share")), "language_shares")
+    if shares.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    chosen = drawn.join(F.broadcast(lasts), "lang").where(F.col("draw") <= F.col("last"))
-    return chosen.select("lang", "draw", "text").distinct()
+    thinned = drawn.join(F.broadcast(shares), "lang").where("draw <= share").drop("share")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.distinct().withColumn("place", place).where(F.col("place") <= size)
 
 
 def _count(text: str) -> tuple[int, np.ndarray]:
