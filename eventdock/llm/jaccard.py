@@ -70,7 +70,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text that is null or has no word has no shingles and is alone. Every row is returned. Rows
     with the same id are in one group. A row without an id joins only a row with the same set, and
-    else has a null ``component_id``.
+    else has a null ``component_id``. Texts count whole, however long, and a pair exactly at the
+    threshold links. An empty table stays empty, and other columns are ignored.
     """
     join = _Join(docs, similarity)
     postings, members = join.postings, join.members.withColumnRenamed("representative", "group")

@@ -97,7 +97,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``rejected``: the text is too far from it to be trusted.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. So is every text if
-    the model knows no language.
+    the model knows no language. Every row is returned and read whole, however long or often
+    repeated, and an empty table stays empty. Columns of these three names are replaced.
     """
     name = spare_name(docs, "language")
     prediction = converted(or_empty("text"), lambda: partial(_predict_all, model), _PREDICTION)

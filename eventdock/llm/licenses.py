@@ -134,7 +134,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
       ``confirmed`` it. In a tie, the family that was given first wins.
     - ``licenses``: the confirmed families, sorted.
 
-    A null or empty text has none. Every row is returned and judged on its own.
+    A null or empty text has none. Every row is returned and judged on its own, however long or
+    often repeated, and an empty table stays empty. Columns of these two names are replaced.
     """
     findings = converted(or_empty("text"), lambda: partial(_scan, model), _FINDINGS)
     confirmed = F.filter("license_findings", lambda finding: finding["confirmed"])

@@ -54,6 +54,7 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Only vectors of equal length are compared. A repeated row counts once.
+    Without queries or vectors the result is empty. Other columns are ignored.
     """
     vectors, queries = stored(_contenders(vectors, k), "vectors"), _usable(queries).distinct()
     queries = stored(queries, "queries")

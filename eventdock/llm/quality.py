@@ -53,7 +53,8 @@ def judge_quality(
     Lines are compared without white space and case, and with all numbers alike. Rows of a host with
     the same text count as one document: a page that was copied is for deduplication to thin out,
     and must not erase itself. A null text is empty and fails. Null hosts are one host. Every row is
-    returned, also if its id is null or repeats.
+    returned and measured whole, however long, also if its id is null or repeats. An empty table
+    stays empty. Columns with the name of a result are replaced, and all others are kept.
     """
     text = or_empty("text")
     key, own, removal = (spare_name(docs, stem) for stem in ("key", "own", "cut"))

@@ -75,8 +75,9 @@ def find_secrets(
 
     ``index`` is a stored :func:`trigrams.build_index` of these documents, if there is one.
 
-    Every row is kept and judged by its own whole text, also if its id repeats. A null or empty text
-    has no secrets. A row without an id can't be indexed, so all rules run on it.
+    Every row is kept and judged by its own whole text, however long, also if its id repeats. A null
+    or empty text has no secrets. A row without an id can't be indexed, so all rules run on it. An
+    empty table stays empty. A column called ``secrets`` is replaced, and all others are kept.
     """
     queries = {rule: trigrams.trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule in rules if queries[rule] != trigrams.ANY_TEXT]

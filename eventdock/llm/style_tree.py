@@ -59,7 +59,8 @@ def extract_main_text(
     itself marks as such, or leaves outside a marked article, has no importance either.
 
     Null or empty HTML gives the empty text. Pages without a host are one site. Copies of a page
-    count once in the tree. Every row is returned, also if its id is null or repeats.
+    count once in the tree. Every row is returned and read whole, however long, also if its id is
+    null or repeats. An empty table stays empty, and other columns are ignored.
     """
     parsed = stored(parse_pages(pages, trust_markup), "parsed_pages")
     tree = stored(style_tree(parsed), "style_tree")

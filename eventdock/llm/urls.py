@@ -65,7 +65,8 @@ def judge_urls(
 
     ``rule`` is the host and path of the longest rule that fits, or of the first such in a tie, and
     else null. The verdict is that rule's, and else the classifier's. A URL that is null or has no
-    ``://`` has an empty host and path, and is judged as such. Every row is returned.
+    ``://`` has an empty host and path, and is judged as such. Every row is returned, however long
+    or often repeated, and an empty table stays empty. Columns of these five names are replaced.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
