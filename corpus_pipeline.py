@@ -3,6 +3,9 @@
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns of ``documents``. :func:`run` stores each result as Parquet in the shared
 folder, so a lost executor repeats work of one stage only.
+
+Every stage reads whole texts, ignores further columns, accepts nulls in any column, and leaves an
+empty table empty. Repeated rows stay until the third stage, which also drops rows without an id.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
