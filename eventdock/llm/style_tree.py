@@ -33,6 +33,9 @@ FURNITURE, PLAIN, ARTICLE = range(3)
 PRIOR_PAGES = 3
 PRIOR_IMPORTANCE = {PLAIN: 0.7, ARTICLE: 1.0}
 
+# A template often rotates a few texts. So outside a marked article, variety is raised to a power.
+STRICTNESS = {PLAIN: 3, ARTICLE: 1}
+
 _NODE = pa.struct(
     {
         "path": pa.int64(),
@@ -55,7 +58,7 @@ def extract_main_text(
     Blocks are joined by a line feed, with references decoded and white space collapsed. A page's
     most informative branch always stays, so a site of near copies doesn't erase its own article.
 
-    Comments and rotating adverts vary as much as articles do. With ``trust_markup``, what a page
+    Comments, and a small site's adverts, vary as articles do. With ``trust_markup``, what a page
     itself marks as such, or leaves outside a marked article, has no importance either.
 
     Null or empty HTML gives the empty text. Pages without a host are one site. Copies of a page
@@ -225,6 +228,7 @@ def _choose(nodes: Sequence[dict], least: float) -> list[bool]:
 def _text_importance(node: dict) -> float:
     if node["role"] == FURNITURE:
         return 0.0
-    seen, imagined = node["n_pages"] * node["variety"], PRIOR_PAGES * PRIOR_IMPORTANCE[node["role"]]
+    seen = node["n_pages"] * node["variety"] ** STRICTNESS[node["role"]]
+    imagined = PRIOR_PAGES * PRIOR_IMPORTANCE[node["role"]]
     prose = 1 if node["role"] == ARTICLE else 1 - node["link_share"]
     return round(prose * (seen + imagined) / (node["n_pages"] + PRIOR_PAGES), 9)

@@ -48,6 +48,12 @@ def test_a_template_is_learned_from_the_pages_of_its_own_host(spark, either_plan
     assert articles[0] in alone and prose("imprint", 90) in alone
 
 
+def test_an_unmarked_slot_that_rotates_a_few_texts_goes(spark):
+    sources = [f"<div>{prose(n % 10, 12)}</div><div>{prose(100 + n, 30)}</div>" for n in range(40)]
+    found = extract_main_text(pages(spark, sources, ["http://a.example"] * 40), trust_markup=False)
+    assert texts_of(found) == [prose(100 + n, 30) for n in range(40)]
+
+
 def test_entropies_by_hand(spark):
     sources = [f"<p>same<h2>{n // 2}</h2><h3>own {n}</h3>" + "<pre>" * (n % 2) for n in range(4)]
     tree = style_tree(parse_pages(pages(spark, sources, ["http://a.example"] * 4)))
