@@ -56,9 +56,9 @@ def similar_pairs(
     Odd rows are treated as they are there.
     """
     join = _Join(docs, similarity)
-    links = join.links(join.in_blocks(join.postings).withColumn("asks", F.lit(True)), False)
-    links = links.where("a < b").select("a", "b", "jaccard").distinct()
-    return links, join.members.drop("fingerprint")
+    postings = join.in_blocks(join.postings).withColumn("asks", F.lit(True))
+    links = join.links(postings, spanning=False).where("a < b")
+    return links.select("a", "b", "jaccard").distinct(), join.members.drop("fingerprint")
 
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,10 +68,11 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     group of near copies in linear time. After that, only candidates from different groups are
     compared, all of them, so the groups are those that all links would give.
 
-    A text that is null or has no word has no shingles and is alone. Every row is returned. Rows
-    with the same id are in one group. A row without an id joins only a row with the same set, and
-    else has a null ``component_id``. Texts count whole, however long, and a pair exactly at the
-    threshold links. An empty table stays empty, and other columns are ignored.
+    A text that is null or has no word has no shingles and is alone. Texts count whole, however
+    long, and a pair exactly at the threshold links. Every row is returned, and a repeated one is an
+    exact copy. Different texts under one id may have their groups united. A row without an id joins
+    only a row with the same set, and else has a null ``component_id``. An empty table stays empty,
+    and other columns are ignored.
     """
     join = _Join(docs, similarity)
     postings, members = join.postings, join.members.withColumnRenamed("representative", "group")
