@@ -5,9 +5,7 @@ Both are column expressions that shuffle nothing. Ids are packed as :mod:`.chunk
 """
 
 import json
-import re
-import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -15,11 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventdock.functions import ColumnOrName, as_column
 from eventdock.llm.batches import Converter, converted, text_bytes
-from eventdock.llm.chunks import ID_TYPE, ChunkEncoder, load_tokenizer, require_word_breaks
+from eventdock.llm.chunks import ID_TYPE, ChunkEncoder, load_tokenizer, packed, require_word_breaks
 from eventdock.llm.expressions import or_empty
 
 _UNSUPPORTED = (
@@ -45,8 +42,7 @@ def encode(text: ColumnOrName, definition: str) -> Column:
     require_word_breaks(load_tokenizer(definition))
 
     def start() -> Converter:
-        tokenizer = load_tokenizer(definition)
-        return ChunkEncoder(tokenizer, _Encoder(tokenizer, json.loads(definition)["model"]))
+        return ChunkEncoder(load_tokenizer(definition), _word_encoder(definition))
 
     return converted(or_empty(text), start, pa.binary())
 
@@ -61,8 +57,8 @@ def decode(ids: ColumnOrName, definition: str) -> Column:
     decoder = json.loads(definition)["decoder"]
     if decoder and decoder["type"] != "ByteLevel":
         raise ValueError(f"Can't decode for {decoder['type']}")
-    packed = F.coalesce(as_column(ids), F.lit(b""))
-    return converted(packed, lambda: _Decoder(definition), pa.string())
+    ids = F.coalesce(as_column(ids), F.lit(b""))
+    return converted(ids, lambda: _Decoder(definition), pa.string())
 
 
 def merge(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -95,35 +91,18 @@ def merge(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]])
     return [symbol for symbol in symbols if symbol != _NONE]
 
 
-class _Encoder:
-    def __init__(self, tokenizer: Tokenizer, model: dict):
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
-        self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._encode_word = lru_cache(_REMEMBERED_WORDS)(self._merge_word)
-
-    def __call__(self, chunk: str) -> bytes:
-        packed = []
-        for part in self._special_pattern.split(chunk):
-            if part in self._special:
-                packed.append(struct.pack("<I", self._special[part]))
-                continue
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            packed += [self._encode_word(word) for word, _ in self._splitter.pre_tokenize_str(part)]
-        return b"".join(packed)
-
-    def _merge_word(self, word: str) -> bytes:
-        letters = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-        ids = merge([letter for letter in letters if letter is not None], self._merges)
-        return struct.pack(f"<{len(ids)}I", *ids)
+def _word_encoder(definition: str) -> Callable[[str], bytes]:
+    model = json.loads(definition)["model"]
+    ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def encode_word(word: str) -> bytes:
+        letters = map(ids.get, [*word[:-1], word[-1] + word_end])
+        return packed(merge([letter for letter in letters if letter is not None], merges))
+
+    return encode_word
 
 
 class _Decoder:
@@ -139,8 +118,8 @@ class _Decoder:
         spelled |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
         self._tokens = pa.array([spelled.get(i) for i in range(max(spelled) + 2)], pa.binary())
 
-    def __call__(self, packed: pa.Array) -> pa.Array | list[str]:
-        data, bounds = text_bytes(packed)
+    def __call__(self, ids: pa.Array) -> pa.Array | list[str]:
+        data, bounds = text_bytes(ids)
         bounds //= ID_TYPE.itemsize
         tokens = self._tokens.take(data.view(ID_TYPE).clip(max=len(self._tokens) - 1))
         if tokens.null_count:

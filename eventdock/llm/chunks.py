@@ -5,8 +5,11 @@ map into memory, and one that Spark can cut and hash without unpacking it.
 """
 
 import os
+import re
 import string
+import struct
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from eventdock.functions import ColumnOrName
 from eventdock.llm.batches import text_bytes, texts_between
@@ -25,7 +29,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A task forgets the chunks that it has encoded when they take more memory than this.
 MAX_CACHE_BYTES = 48 << 20
 
-_CHUNKS_PER_CALL = 2000
+_CHUNKS_AT_ONCE = 10_000
+
+_LATIN_LETTERS = [char for char in map(chr, range(0x250)) if char.isalpha()]
 
 _PROBE = "It's  a test,\n\nof 12 words; café, déjà vu!? \tOK. "
 
@@ -46,6 +52,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as one binary value."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def n_ids(ids: ColumnOrName) -> Column:
     """The number of packed ids."""
     return (F.length(ids) / ID_TYPE.itemsize).cast("long")
@@ -53,21 +64,68 @@ def n_ids(ids: ColumnOrName) -> Column:
 
 def require_word_breaks(tokenizer: Tokenizer) -> None:
     """Refuse a tokenizer that treats the start of a text specially or merges across words."""
+    for token in tokenizer.get_added_tokens_decoder().values():
+        is_normalized = token.normalized and tokenizer.normalizer is not None
+        if is_normalized or token.lstrip or token.rstrip or token.single_word:
+            raise ValueError(f"The added token {token.content} must match its plain spelling")
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
     (in_chunks,) = ChunkEncoder(tokenizer)(pa.array([_PROBE])).to_pylist()
     if np.frombuffer(in_chunks, ID_TYPE).tolist() != whole:
         raise ValueError("The tokenizer must encode words independently of each other")
 
 
+class WordEncoder:
+    """Encodes a short text: special tokens first, then the words that the tokenizer makes of it.
+
+    ``encode_word`` replaces the tokenizer's own model. Most texts are a run of Latin letters. How
+    the tokenizer spells each of those is asked once, so such a run needs no call to it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode_word: Callable[[str], bytes] | None = None):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._encode_word = encode_word or partial(_encode_by_model, tokenizer.model)
+        self._special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
+        self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+        inside = {char: self._words(f"a{char}a") for char in _LATIN_LETTERS}
+        spellings = {char: words[0][1:-1] for char, words in inside.items() if len(words) == 1}
+        pattern = f"[{''.join(spellings)}]+" if spellings else "(?!)"
+        if len(spaced := self._words(" a")) == 1:
+            spellings[" "], pattern = spaced[0][:-1], f" ?{pattern}"
+        if any(re.fullmatch(pattern, token) for token in self._special):
+            pattern = "(?!)"
+        self._is_plain, self._spellings = re.compile(pattern).fullmatch, str.maketrans(spellings)
+
+    def __call__(self, text: str) -> bytes:
+        """The packed ids of the text."""
+        if self._is_plain(text):
+            return self._encode_word(text.translate(self._spellings))
+        parts = []
+        for part in self._special_pattern.split(text):
+            if part in self._special:
+                parts.append(packed([self._special[part]]))
+            else:
+                parts += map(self._encode_word, self._words(part))
+        return b"".join(parts)
+
+    def _words(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        if self._splitter is None:
+            return [text] if text else []
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+
 class ChunkEncoder:
     """Encodes texts by cutting them where a word ends, which no token crosses.
 
     That is before white space that follows a visible character, and before punctuation that
-    follows an ASCII letter. ``encode_chunk`` replaces the tokenizer's own encoding of the pieces.
+    follows an ASCII letter. A :class:`WordEncoder` encodes each distinct chunk.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode_chunk: Callable[[str], bytes] | None = None):
-        self._tokenizer, self._encode_chunk = tokenizer, encode_chunk
+    def __init__(self, tokenizer: Tokenizer, encode_word: Callable[[str], bytes] | None = None):
+        self._encode = WordEncoder(tokenizer, encode_word)
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._is_break = np.zeros(256, bool)
         self._is_break[[ord(c) for c in f" \t\n\r{string.punctuation}" if c not in special]] = True
@@ -99,20 +157,16 @@ class ChunkEncoder:
         is_new = places < 0
         new = chunks.filter(is_new)
         places[is_new] = len(self._chunks) + np.arange(len(new))
-        calls = (new[i : i + _CHUNKS_PER_CALL] for i in range(0, len(new), _CHUNKS_PER_CALL))
-        encoded = [pa.array(self._encode(part.to_pylist()), pa.binary()) for part in calls]
+        parts = (new[i : i + _CHUNKS_AT_ONCE] for i in range(0, len(new), _CHUNKS_AT_ONCE))
+        strings = (part.to_numpy(zero_copy_only=False) for part in parts)
+        encoded = [pa.array(list(map(self._encode, part)), pa.binary()) for part in strings]
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        if self._encode_chunk:
-            return list(map(self._encode_chunk, chunks))
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        firsts = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        bounds = (firsts * ID_TYPE.itemsize).tolist()
-        return [packed[start:end] for start, end in zip(bounds, bounds[1:])]
-
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+
+def _encode_by_model(model: Model, word: str) -> bytes:
+    return packed([token.id for token in model.tokenize(word)])

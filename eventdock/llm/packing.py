@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventdock.llm.batches import slices
-from eventdock.llm.chunks import ID_TYPE, ChunkEncoder, load_tokenizer, require_word_breaks
+from eventdock.llm.chunks import ID_TYPE, ChunkEncoder, load_tokenizer, packed, require_word_breaks
 from eventdock.llm.expressions import or_empty
 from eventdock.llm.tables import broadcast_if_small, stored
 
@@ -81,7 +81,7 @@ def sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0)
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     n_tokens, ordered = F.col("n_tokens"), F.col("pieces")
     missing = F.when(F.bit_count(n_tokens) == 1, 0).otherwise(length - n_tokens).cast("int")
-    padding = F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing)
+    padding = F.repeat(F.lit(packed([pad_id]).hex()), missing)
     ids = F.unhex(F.concat_ws("", F.transform(ordered, lambda p: F.hex(p["ids"])), padding))
     boundaries = F.transform(ordered, lambda p: p.dropFields("ids"))
     return (
@@ -94,7 +94,7 @@ def sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0)
 def _encode_partition(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    part, end = TaskContext.get().partitionId(), np.array(end_id, ID_TYPE).tobytes()
+    part, end = TaskContext.get().partitionId(), packed([end_id])
     encode, total = None, 0
     for batch in batches:
         encode = encode or ChunkEncoder(load_tokenizer(definition))
