@@ -5,7 +5,8 @@ Both are column expressions that shuffle nothing. Ids are packed as :mod:`.chunk
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -61,46 +62,56 @@ def decode(ids: ColumnOrName, definition: str) -> Column:
     return converted(ids, lambda: _Decoder(definition), pa.string())
 
 
-def merge(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, from a pair to its rank and result, lowest rank first and then leftmost.
-
-    The symbols are a doubly linked list, and a heap holds the pairs of neighbours. An entry that
-    an earlier merge made stale is skipped when it comes up, so n symbols take O(n log n) steps.
-    """
-    queue = [
-        (found[0], left, found)
-        for left, pair in enumerate(zip(symbols, symbols[1:]))
-        if (found := merges.get(pair))
-    ]
-    heapify(queue)
-    # One sentinel stands both after the last symbol and, at index -1, before the first.
-    symbols = [*symbols, _NONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    while queue:
-        _, left, queued = heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != queued:
-            continue
-        symbols[left], symbols[right] = queued[1], _NONE
-        after[left] = after[right]
-        before[after[left]] = left
-        if found := merges.get((symbols[before[left]], symbols[left])):
-            heappush(queue, (found[0], before[left], found))
-        if found := merges.get((symbols[left], symbols[after[left]])):
-            heappush(queue, (found[0], left, found))
-    return [symbol for symbol in symbols if symbol != _NONE]
+class Merges:
+    """Rules ``(left, right, result)`` that make one symbol of two, in the order of their rank."""
+
+    def __init__(self, rules: Iterable[tuple[int, int, int]]):
+        self._ranks, self._results = defaultdict(dict), [_NONE]
+        for rank, (left, right, result) in enumerate(rules, 1):
+            self._ranks[left][right] = rank
+            self._results.append(result)
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge as long as a rule fits, lowest rank first and then leftmost.
+
+        The symbols are a doubly linked list, and a heap holds rank and place of each pair of
+        neighbours, as one number. An entry whose pair has changed since is stale, and is skipped
+        when it comes up. So n symbols take O(n log n) steps.
+        """
+        # One sentinel stands both after the last symbol and, at index -1, before the first.
+        symbols, ranks, size = [*symbols, _NONE], self._ranks, len(symbols) + 1
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        rank_at = [ranks[a].get(b) for a, b in zip(symbols, symbols[1:])] + [None]
+        queue = [rank * size + left for left, rank in enumerate(rank_at) if rank]
+        heapify(queue)
+        while queue:
+            rank, left = divmod(heappop(queue), size)
+            if rank_at[left] != rank:
+                continue
+            previous, right = before[left], after[left]
+            symbols[left] = merged = self._results[rank]
+            symbols[right], rank_at[right] = _NONE, None
+            after[left] = following = after[right]
+            before[following] = left
+            rank_at[previous] = rank = ranks[symbols[previous]].get(merged)
+            if rank:
+                heappush(queue, rank * size + previous)
+            rank_at[left] = rank = ranks[merged].get(symbols[following])
+            if rank:
+                heappush(queue, rank * size + left)
+        return [symbol for symbol in symbols if symbol != _NONE]
 
 
 def _word_encoder(definition: str) -> Callable[[str], bytes]:
     model = json.loads(definition)["model"]
     ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+    merges = Merges((ids[a], ids[b], ids[a + b]) for a, b in pairs)
 
     @lru_cache(_REMEMBERED_WORDS)
     def encode_word(word: str) -> bytes:
         letters = map(ids.get, [*word[:-1], word[-1] + word_end])
-        return packed(merge([letter for letter in letters if letter is not None], merges))
+        return packed(merges.apply([letter for letter in letters if letter is not None]))
 
     return encode_word
 

@@ -67,11 +67,11 @@ def assert_packed(pieces, texts, length):
 
 
 def test_merges_go_by_rank_then_from_the_left_and_stale_ones_are_skipped():
-    merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (1, 23): (3, 123)}
-    assert bpe.merge([1, 2, 3], merges) == [123]
-    assert bpe.merge([1, 1, 1], merges) == [11, 1]
-    assert bpe.merge([1, 1, 2, 3, 1, 2], merges) == [11, 23, 12]
-    assert bpe.merge([], merges) == []
+    merges = bpe.Merges([(2, 3, 23), (1, 2, 12), (1, 1, 11), (1, 23, 123)])
+    assert merges.apply([1, 2, 3]) == [123]
+    assert merges.apply([1, 1, 1]) == [11, 1]
+    assert merges.apply([1, 1, 2, 3, 1, 2]) == [11, 23, 12]
+    assert merges.apply([]) == []
 
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, jobs.PACKING_TOKENIZER])
