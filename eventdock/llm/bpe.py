@@ -37,15 +37,7 @@ def encode(text: ColumnOrName, definition: str) -> Column:
     No special token is added, but one that is spelled out in the text gets its id. A null or empty
     text has no ids. A tokenizer with options that aren't implemented here is refused.
     """
-    model = json.loads(definition)["model"]
-    if model.get("type") != "BPE" or any(model.get(option) for option in _UNSUPPORTED):
-        raise ValueError(f"Expected a BPE model without any of {', '.join(_UNSUPPORTED)}")
-    require_word_breaks(load_tokenizer(definition))
-
-    def start() -> Converter:
-        return ChunkEncoder(load_tokenizer(definition), _word_encoder(definition))
-
-    return converted(or_empty(text), start, pa.binary())
+    return converted(or_empty(text), _encoding(definition), pa.binary())
 
 
 def decode(ids: ColumnOrName, definition: str) -> Column:
@@ -55,11 +47,24 @@ def decode(ids: ColumnOrName, definition: str) -> Column:
     no decoder gives its tokens with a space between them. Null ids give the empty text, and ids
     outside the vocabulary are skipped.
     """
-    decoder = json.loads(definition)["decoder"]
-    if decoder and decoder["type"] != "ByteLevel":
-        raise ValueError(f"Can't decode for {decoder['type']}")
-    ids = F.coalesce(as_column(ids), F.lit(b""))
-    return converted(ids, lambda: _Decoder(definition), pa.string())
+    return converted(F.coalesce(as_column(ids), F.lit(b"")), _decoding(definition), pa.string())
+
+
+def round_trip(text: ColumnOrName, definition: str) -> Column:
+    """A struct of a text's ``ids`` and their ``decoded`` form, from one Python worker, not two."""
+    start_encoder, start_decoder = _encoding(definition), _decoding(definition)
+    both = pa.struct({"ids": pa.binary(), "decoded": pa.string()})
+
+    def start() -> Converter:
+        to_ids, to_texts = start_encoder(), start_decoder()
+
+        def convert(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_texts(ids)], both.names)
+
+        return convert
+
+    return converted(or_empty(text), start, both)
 
 
 class Merges:
@@ -102,6 +107,21 @@ class Merges:
         return [symbol for symbol in symbols if symbol != _NONE]
 
 
+def _encoding(definition: str) -> Callable[[], Converter]:
+    model = json.loads(definition)["model"]
+    if model.get("type") != "BPE" or any(model.get(option) for option in _UNSUPPORTED):
+        raise ValueError(f"Expected a BPE model without any of {', '.join(_UNSUPPORTED)}")
+    require_word_breaks(load_tokenizer(definition))
+    return lambda: ChunkEncoder(load_tokenizer(definition), _word_encoder(definition))
+
+
+def _decoding(definition: str) -> Callable[[], Converter]:
+    decoder = json.loads(definition)["decoder"]
+    if decoder and decoder["type"] != "ByteLevel":
+        raise ValueError(f"Can't decode for {decoder['type']}")
+    return lambda: _Decoder(definition)
+
+
 def _word_encoder(definition: str) -> Callable[[str], bytes]:
     model = json.loads(definition)["model"]
     ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -129,7 +149,7 @@ class _Decoder:
         spelled |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
         self._tokens = pa.array([spelled.get(i) for i in range(max(spelled) + 2)], pa.binary())
 
-    def __call__(self, ids: pa.Array) -> pa.Array | list[str]:
+    def __call__(self, ids: pa.Array) -> pa.Array:
         data, bounds = text_bytes(ids)
         bounds //= ID_TYPE.itemsize
         tokens = self._tokens.take(data.view(ID_TYPE).clip(max=len(self._tokens) - 1))
@@ -139,7 +159,8 @@ class _Decoder:
         by_text = pa.LargeListArray.from_arrays(bounds, tokens)
         if not self._is_byte_level:
             return pc.binary_join(by_text, b" ").cast(pa.string())
-        return [text.decode(errors="replace") for text in pc.binary_join(by_text, b"").to_pylist()]
+        texts = pc.binary_join(by_text, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _byte_alphabet() -> dict[str, int]:
