@@ -2,11 +2,13 @@
 
 A multinomial logistic regression sees which words and word pairs of the known notices a paragraph
 has. One of its classes is "unknown", learned from the corpus's own prose, and its probabilities are
-calibrated on held-out examples. A paragraph is a line of the text.
+calibrated on held-out examples. A paragraph ends with its line, unless the break falls inside a
+word pair of a known notice, as it does where the notice was wrapped.
 """
 
 import random
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import cycle, islice, pairwise, product
 from typing import NamedTuple
@@ -33,6 +35,9 @@ _PAIRS_OF_A_LINE = 8
 # A paragraph this similar to a template is no safe example of the unknown class.
 _SUSPECT = 0.7
 
+# Stands for a word that was taken out, so that its neighbours don't become a pair.
+_BLANK = "\N{HORIZONTAL ELLIPSIS}"
+
 _EXAMPLES_PER_FAMILY = 300
 _MAX_EXAMPLE_CHARS = 2000
 _HELD_OUT_EVERY = 5
@@ -69,26 +74,41 @@ class Grams:
 
     def find(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sparse matrix of which paragraph has which n-gram, as its rows and columns."""
-        words, rows = _split(paragraphs)
+        ids, rows, pairs = self._locate(paragraphs)
+        is_pair = (pairs >= 0) & (np.diff(rows) == 0)
+        rows = np.concatenate([rows, rows[1:][is_pair]])
+        columns = np.concatenate([ids, len(self._words) + pairs[is_pair]])
+        return np.divmod(np.unique(rows * self.size + columns), self.size)
+
+    def continued(self, lines: pa.Array) -> np.ndarray:
+        """The lines whose first word makes a known pair with the last word of the line before."""
+        _, rows, pairs = self._locate(lines)
+        return rows[1:][(pairs >= 0) & (np.diff(rows) == 1)]
+
+    def _locate(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The known words in order, their texts, and the pair or -1 between each and the next."""
+        words, rows = _split(texts)
         ids = pc.index_in(words, pa.array(self._words, words.type)).fill_null(-1).to_numpy()
         places = np.flatnonzero(ids >= 0)
-        ids, rows = ids[places].astype(np.int64), rows[places]
+        ids = ids[places].astype(np.int64)
         pairs = ids[:-1] * len(self._words) + ids[1:]
         slots = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
-        is_pair = (self._pairs[slots] == pairs) & (np.diff(places) == 1) & (np.diff(rows) == 0)
-        rows = np.concatenate([rows, rows[1:][is_pair]])
-        columns = np.concatenate([ids, len(self._words) + slots[is_pair]])
-        return np.divmod(np.unique(rows * self.size + columns), self.size)
+        is_pair = (self._pairs[slots] == pairs) & (np.diff(places) == 1)
+        return ids, rows[places], np.where(is_pair, slots, -1)
 
 
 class LicenseModel(NamedTuple):
-    """What :func:`train_licenses` learns. Class 0 is ``UNKNOWN``."""
+    """What :func:`train_licenses` learns.
+
+    Class 0 is ``UNKNOWN``. A family's ``telling_words`` are those that most other families lack.
+    """
 
     families: list[str]
     grams: Grams
     weights: np.ndarray
     intercepts: np.ndarray
     templates: dict[str, list[WordPairs]]
+    telling_words: dict[str, set[str]]
 
     def logits(self, paragraphs: pa.Array) -> np.ndarray:
         """Each paragraph's score for each class."""
@@ -122,16 +142,18 @@ def train_licenses(
     held_out = examples[::_HELD_OUT_EVERY]
     del examples[::_HELD_OUT_EVERY]
     weights, intercepts = _fit(docs.sparkSession, grams, examples)
-    model = LicenseModel([UNKNOWN, *wordings], grams, weights, intercepts, pairs)
+    families, telling = [UNKNOWN, *wordings], _telling_words(wordings)
+    model = LicenseModel(families, grams, weights, intercepts, pairs, telling)
     return _calibrated(model, held_out)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Classify every paragraph of each whole ``text``, and add two columns.
 
-    - ``license_findings``: each ``paragraph``, from 0, that is probably of a ``family``, with that
-      ``probability``, its ``similarity`` to the family's nearest template, and whether that has
-      ``confirmed`` it. In a tie, the family that was given first wins.
+    - ``license_findings``: each ``paragraph``, by its first line from 0, that is probably of a
+      ``family``, with that ``probability``, its ``similarity`` to the family's nearest template,
+      and whether that has ``confirmed`` it. In a tie, the family that was given first wins. Further
+      confirmed families of the same paragraph follow, as for a dual licence.
     - ``licenses``: the confirmed families, sorted.
 
     A null or empty text has none. Every row is returned and judged on its own, however long or
@@ -144,20 +166,52 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _scan(model: LicenseModel, texts: pa.Array) -> list[list[tuple]]:
-    lines = pc.split_pattern(texts, "\n")
-    paragraphs, owners = lines.flatten(), pc.list_parent_indices(lines).to_numpy()
-    probabilities = _softmax(model.logits(paragraphs))
-    best, confidence = probabilities.argmax(axis=1), probabilities.max(axis=1)
-
+    paragraphs, owners, first_lines = _paragraphs(texts, model.grams)
     findings = [[] for _ in range(len(texts))]
-    for place in np.flatnonzero((best > 0) & (confidence >= MIN_PROBABILITY)):
-        family, number = model.families[best[place]], place - np.searchsorted(owners, owners[place])
-        similarity = _similarity(_words(paragraphs[place].as_py()), model.templates[family])
-        found = (number, family, confidence[place], similarity, similarity >= MIN_SIMILARITY)
-        findings[owners[place]].append(found)
+    for place, *finding in sorted(_notices(model, paragraphs), key=lambda notice: notice[0]):
+        findings[owners[place]].append((first_lines[place], *finding))
     return findings
 
 
+def _paragraphs(texts: pa.Array, grams: Grams) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All paragraphs in order, the text of each, and the number of its first line there."""
+    by_text = pc.split_pattern(texts, "\n")
+    lines, owners = by_text.flatten(), pc.list_parent_indices(by_text).to_numpy()
+    numbers = np.arange(len(lines)) - np.searchsorted(owners, owners)
+    continued = grams.continued(lines)
+    firsts = np.delete(np.arange(len(lines)), continued[numbers[continued] > 0])
+    runs = pa.LargeListArray.from_arrays(np.append(firsts, len(lines)), lines)
+    return pc.binary_join(runs, pa.scalar(" ", lines.type)), owners[firsts], numbers[firsts]
+
+
+def _notices(model: LicenseModel, paragraphs: pa.Array) -> Iterator[tuple]:
+    """A confirmed paragraph is classified again, with its family's telling words blanked out."""
+    places, seen = range(len(paragraphs)), {}
+    while places:
+        probabilities = _softmax(model.logits(paragraphs))
+        best, confidence = probabilities.argmax(axis=1), probabilities.max(axis=1)
+        rests = {}
+        for row in np.flatnonzero((best > 0) & (confidence >= MIN_PROBABILITY)):
+            place, family = places[row], model.families[best[row]]
+            words, earlier = _words(paragraphs[row].as_py()), seen.setdefault(place, set())
+            similarity = _similarity(words, model.templates[family])
+            confirmed = similarity >= MIN_SIMILARITY and family not in earlier
+            if confirmed or not earlier:
+                yield place, family, confidence[row], similarity, confirmed
+            if confirmed:
+                earlier.add(family)
+                telling = model.telling_words[family]
+                rests[place] = " ".join(_BLANK if word in telling else word for word in words)
+        places, paragraphs = list(rests), pa.array(rests.values(), pa.string())
+
+
+def _telling_words(wordings: Mapping[str, Sequence[list[str]]]) -> dict[str, set[str]]:
+    used = {family: set().union(*own) for family, own in wordings.items()}
+    n_families = Counter(word for words in used.values() for word in words)
+    common = {word for word, n in n_families.items() if 2 * n > len(used)}
+    return {family: words - common for family, words in used.items()}
+
+
 def _split(paragraphs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = text_bytes(paragraphs)
     folded = texts_between(_FOLDED[data], bounds)

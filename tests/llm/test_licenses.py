@@ -1,4 +1,5 @@
 import json
+import textwrap
 
 import pytest
 
@@ -49,6 +50,39 @@ def test_a_notice_is_found_at_the_end_of_a_long_text_and_a_jumble_is_not_confirm
     assert (jumble["family"], jumble["confirmed"], found[1]["licenses"]) == ("apache", False, [])
 
 
+def test_a_notice_keeps_its_family_wherever_its_lines_are_wrapped(spark, model):
+    notices = {
+        "mit": "This project is released under the MIT License",
+        "lgpl": "You can modify it under the terms of the GNU Lesser General Public License",
+        "cc-by-sa": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0",
+    }
+    wrapped = {
+        "Title\n\n" + textwrap.indent(textwrap.fill(notice, width), " * "): [family]
+        for family, notice in notices.items()
+        for width in range(12, 80)
+    }
+    found = by_id(find_licenses(documents(spark, [*wrapped]), model)).values()
+    assert {row["text"]: row["licenses"] for row in found} == wrapped
+    assert min(one["paragraph"] for row in found for one in row["license_findings"]) == 2
+
+
+def test_a_notice_runs_neither_over_a_blank_line_nor_into_the_next_document(spark, model):
+    texts = ["Released under the\n\nMIT License", *["Released under the", "MIT License"] * 20]
+    found = by_id(find_licenses(documents(spark, texts), model))
+    assert not any(row["licenses"] for row in found.values())
+
+
+def test_a_paragraph_may_have_several_families(spark, model):
+    notices = {
+        "Licensed under the MIT License or the Apache License, as you like.": ["apache", "mit"],
+        "All rights reserved. Distributed under the\nBSD License.": ["bsd", "proprietary"],
+        "Under the MIT License. Yes, under the MIT License.": ["mit"],
+    }
+    found = by_id(find_licenses(documents(spark, [*notices]), model)).values()
+    assert {row["text"]: row["licenses"] for row in found} == notices
+    assert all(len(row["license_findings"]) == len(row["licenses"]) for row in found)
+
+
 def test_own_templates_and_no_documents(spark):
     empty = documents(spark, [])
     model = train_licenses(empty, {"house": ["shared under the house rules"]})
