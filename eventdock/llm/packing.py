@@ -1,8 +1,9 @@
 """Packing documents into training sequences: concatenate all ids, and cut fixed windows.
 
 The first pass encodes each partition, numbers its ids from 0 and stores them. A prefix sum of the
-partitions' totals then tells the second pass where each document lies in the whole stream. Neither
-pass shuffles ids, and the offsets are stored, so a repeated task can't shift them.
+partitions' totals then tells the second pass where each document lies in the whole stream. The
+offsets are stored, so a repeated task can't shift them. Those of up to a million partitions, or
+128 TB at the default size, are broadcast, and then neither pass shuffles ids.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from eventdock.llm.batches import slices
 from eventdock.llm.chunks import ID_TYPE, ChunkEncoder, load_tokenizer, packed, require_word_breaks
 from eventdock.llm.expressions import or_empty
-from eventdock.llm.tables import broadcast_if_small, stored
+from eventdock.llm.tables import stored
+from eventdock.operators import skew
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -50,7 +52,9 @@ def pack(
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", (F.sum("total").over(earlier) - F.col("total")).alias("base"))
-    bases = broadcast_if_small(stored(bases, "offsets"))
+    bases = stored(bases, "offsets")
+    if bases.count() <= skew.MAX_BROADCAST_ROWS:
+        bases = F.broadcast(bases)
 
     first = F.col("base") + F.col("before")
     end = first + F.col("doc_tokens")
