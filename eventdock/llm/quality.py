@@ -23,12 +23,15 @@ class QualityLimits(NamedTuple):
     """When a line is boilerplate, and when a document goes.
 
     Attributes:
-        max_line_documents: A line is boilerplate if more of a host's documents than this have it
-        max_line_share: and these are more than this share of the host's documents.
+        max_line_documents: A line is boilerplate if more of a host's documents than this have it.
+        max_line_share: A very short line can repeat by chance, so it alone must also be in more
+            than this share of the host's documents.
         min_chars_left: A document that lost lines is depleted with fewer word characters left,
         min_share_left: or with less than this share of its word characters.
         min_words: A document fails on its own with fewer words,
         max_repeat_percent: or with more of its words in repeated windows.
+        short_line_chars: A line is very short with at most this many word characters, where a
+            number counts as one.
     """
 
     max_line_documents: int = 5
@@ -37,6 +40,7 @@ class QualityLimits(NamedTuple):
     min_share_left: float = 0.25
     min_words: int = 10
     max_repeat_percent: int = 20
+    short_line_chars: int = 10
 
 
 def judge_quality(
@@ -122,7 +126,8 @@ def _hashed_lines(docs: DataFrame, identity: Column, host: Column) -> DataFrame:
         docs.select(identity.alias("document"), F.xxhash64(host).alias("host"), "text")
         .select("document", "host", F.posexplode(F.split(squeezed, "\n")).alias("position", "line"))
         .where(F.col("line") != "")
-        .withColumns({"word_chars": F.length("line"), "line": F.xxhash64("host", normalised)})
+        .withColumns({"word_chars": F.length("line"), "line": normalised})
+        .withColumns({"compared_chars": F.length("line"), "line": F.xxhash64("host", "line")})
     )
 
 
@@ -130,12 +135,14 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """A distinct count is first spread by document, so no task gets all of a host or a line."""
     n_documents = F.count_distinct("document.content")
     hosts = lines.groupBy("host").agg(n_documents.alias("in_host"))
-    counted = lines.groupBy("host", "line").agg(n_documents.alias("with_line"))
+    counted = lines.groupBy("host", "line", "compared_chars").agg(n_documents.alias("with_line"))
     repeated = counted.where(F.col("with_line") > limits.max_line_documents)
     hosts = hosts.where(F.col("in_host") > limits.max_line_documents)
+    is_short = F.col("compared_chars") <= limits.short_line_chars
+    by_chance = is_short & (F.col("with_line") <= limits.max_line_share * F.col("in_host"))
     return (
         joined(repeated, stored(hosts, "hosts"), ["host"], "line")
-        .where(F.col("with_line") > limits.max_line_share * F.col("in_host"))
+        .where(~by_chance)
         .select("line")
     )
 

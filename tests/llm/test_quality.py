@@ -19,10 +19,15 @@ def brute_force(texts, hosts, limits=QualityLimits()):
     with_line = Counter(
         (host, line) for host, text in distinct for line in {*map(normalised, text.split("\n"))}
     )
+
+    def stays(host, line):
+        share = limits.max_line_share if len(line) <= limits.short_line_chars else 0
+        most = max(limits.max_line_documents, share * in_host[host])
+        return not line or with_line[host, line] <= most
+
     for text, host in zip(texts, hosts):
         lines, words = (text or "").split("\n"), re.findall(WORD, text or "")
-        most = max(limits.max_line_documents, limits.max_line_share * in_host[host])
-        left = [x for x in lines if not normalised(x) or with_line[host, normalised(x)] <= most]
+        left = [x for x in lines if stays(host, normalised(x))]
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         counts = Counter(windows)
         repeated = {i + k for i, own in enumerate(windows) if counts[own] > 1 for k in range(5)}
@@ -73,6 +78,20 @@ def test_a_line_goes_only_where_its_host_repeats_it_and_copies_count_once(spark)
     assert not re.search("Python|Pandas|InArrow", plan_of(judged))
 
 
+def test_a_large_host_loses_a_shared_line_at_the_same_count_as_a_small_one(spark, either_plan):
+    footer, passage, rare = prose("footer", 4), prose("passage", 60), prose("rare", 12)
+    shared = [footer] * 36 + [passage] * 6 + [rare] * 5 + ["Yes."] * 36 + ["Log in"] * 41
+    bodies = [prose(n, 12) for n in range(20_000)]
+    texts = [f"{body}\n{line}" for body, line in zip(bodies, shared)] + bodies[len(shared) :]
+    judged = judge_quality(documents(spark, texts, source=["large"] * len(texts)))
+    cut = judged.where("n_boilerplate_lines > 0 OR clean_text != text OR NOT kept")
+    assert rows_of(cut.select("doc_id", "n_boilerplate_lines", "clean_text", "kept")) == [
+        (n, 1, bodies[n], line != passage)
+        for n, line in enumerate(shared)
+        if line in (footer, passage, "Log in")
+    ]
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [], source=[])).isEmpty()
 
