@@ -1,7 +1,6 @@
 """The statements that a database table would get, written down for review instead of being run."""
 
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 from eventdock.functions.times import EPOCH
 from eventdock.sources.database import COLUMNS, DatabaseSettings, DatabaseTable
 from eventdock.sources.target import Receipt
+from eventdock.workspace import new_run_folder, written
 
-# This many quantiles of the written event times stand in for the table's time index.
-_QUANTILES = 1000
+_EPOCH, _TICK = EPOCH.replace(tzinfo=None), timedelta(microseconds=1)
 
 _LOG = pa.schema({"phase": pa.string(), "statement": pa.string(), "n_rows": pa.int64()})
 
@@ -26,15 +25,18 @@ class DryRunTable(DatabaseTable):
         super().__init__(spark, settings)
         self.phase = "setup"
         self._log: list[tuple[str, str, int | None]] = []
-        self._times: list[datetime] = []
+        self._events: DataFrame | None = None
+        self._answers: dict[datetime, datetime | None] = {}
+        self._asked: set[datetime] = set()
 
     def plan_read(self) -> None:
-        """Write down the queries of a parallel read."""
-        for condition in self.ranges():
-            self.execute(f"SELECT {COLUMNS} FROM {self.name} WHERE {condition}")
+        """Write down the queries of a parallel read, and how many rows each would fetch."""
+        self.execute(self._probe())
+        for condition, (n_rows, _) in zip(self.ranges(), self._summarise(self._cuts())):
+            self.execute(f"SELECT {COLUMNS} FROM {self.name} WHERE {condition}", n_rows)
 
     def statements(self) -> DataFrame:
-        """Each ``step`` so far: its ``phase``, ``statement`` and the ``n_rows`` sent with it."""
+        """Each ``step`` so far: its ``phase``, ``statement`` and the ``n_rows`` sent or read."""
         log = pa.Table.from_pylist([dict(zip(_LOG.names, entry)) for entry in self._log], _LOG)
         steps = pa.array(range(1, len(log) + 1), pa.int64())
         return self.spark.createDataFrame(log.add_column(0, "step", steps))
@@ -57,14 +59,13 @@ class DryRunTable(DatabaseTable):
         return False
 
     def _append(self, rows: DataFrame, table: str) -> int:
-        shares = [n / _QUANTILES for n in range(_QUANTILES + 1)]
-        times = F.percentile_approx(F.unix_micros("event_time"), shares)
-        n_rows, micros = rows.agg(F.count("*"), times).first()
-        epoch, tick = EPOCH.replace(tzinfo=None), timedelta(microseconds=1)
-        first, last = ((bound - epoch) // tick for bound in (datetime.min, datetime.max))
-        moments = (epoch + n * tick for n in micros or () if first <= n <= last)
-        self._times = sorted({*self._times, *moments})
+        events = rows.select("event_id", F.unix_micros("event_time").alias("micros"))
+        if self._events is not None:
+            events = self._events.unionByName(events.join(self._events, "event_id", "anti"))
+        self._events = written(events, new_run_folder(self.spark, "dry_run"))
+        self._answers, self._asked = {}, set()
 
+        n_rows = rows.count()
         columns, marks = '", "'.join(rows.columns), ", ".join("?" * len(rows.columns))
         self.execute(f'INSERT INTO {table} ("{columns}") VALUES ({marks})', n_rows)
         self.execute(f"SELECT COUNT(*) FROM {table}")
@@ -74,8 +75,44 @@ class DryRunTable(DatabaseTable):
         self.execute(self._for_share(self.dialect.insert_missing, stage, share), staged.rows)
         return staged
 
+    def _cuts(self) -> list[datetime]:
+        """Repeat a real read's search until all its probes are answered.
+
+        One aggregate answers the open probes of a whole pass, which spares a scan for each.
+        """
+        while True:
+            cuts = super()._cuts()
+            if not (moments := sorted(self._asked - self._answers.keys())):
+                return cuts
+            firsts = [first for _, first in self._summarise([moment + _TICK for moment in moments])]
+            for n, moment in enumerate(moments, 1):
+                self._answers[moment] = next(filter(None, firsts[n:]), None)
+
     def _first_time_after(self, database: "DryRunTable", moment: datetime) -> datetime | None:
-        if self._log[-1][1] != self._probe():
-            self.execute(self._probe())
-        place = bisect_right(self._times, moment)
-        return self._times[place] if place < len(self._times) else None
+        self._asked.add(moment)
+        return self._answers.get(moment)
+
+    def _summarise(self, cuts: Sequence[datetime]) -> list[tuple[int, datetime | None]]:
+        """The row count, and the first time before the year 10000, of each range that cuts make."""
+        ranges = [(0, None)] * (len(cuts) + 1)
+        if self._events is not None:
+            number = F.expr(_range_number(list(map(_micros, cuts)))).alias("number")
+            first = F.min(F.when(F.col("micros") <= _micros(datetime.max), F.col("micros")))
+            numbered = self._events.select(number, "micros")
+            for n, n_rows, micros in numbered.groupBy("number").agg(F.count("*"), first).collect():
+                ranges[n] = n_rows, None if micros is None else _EPOCH + micros * _TICK
+        return ranges
+
+
+def _micros(moment: datetime) -> int:
+    return (moment - _EPOCH) // _TICK
+
+
+def _range_number(cuts: Sequence[int], first: int = 0) -> str:
+    """SQL that counts the sorted cuts up to ``micros``, in a few comparisons per row."""
+    if not cuts:
+        return str(first)
+    half = len(cuts) // 2
+    below = _range_number(cuts[:half], first)
+    above = _range_number(cuts[half + 1 :], first + half + 1)
+    return f"if(micros < {cuts[half]}L, {below}, {above})"

@@ -183,6 +183,23 @@ def test_the_statements_for_postgresql(spark):
     ]
 
 
+def test_a_dry_run_plans_and_counts_the_ranges_of_a_real_read(spark, table):
+    rows = [event(f"e{n}", event_time=at(seconds=n**1.5)) for n in range(3000)]
+    more = [event("e0", event_time=at(days=90)), event("wrong clock", event_time=at(days=-9000))]
+    dry_run = DryRunTable(spark, table.settings)
+    dry_run.create()
+    for number, batch in enumerate([[], rows, more]):
+        for target in (table, dry_run):
+            store(target, number, *batch)
+        dry_run.plan_read()
+        sources = [f"FROM {table.name} WHERE {condition}" for condition in table.ranges()]
+        with table.transaction() as database:
+            counts = [int(database.first_row(f"SELECT COUNT(*) {own}")[0]) for own in sources]
+        steps = rows_of(dry_run.statements())[-len(sources) :]
+        assert [step[2] for step in steps] == [f"SELECT {COLUMNS} {own}" for own in sources]
+        assert [step[3] or 0 for step in steps] == counts
+
+
 def test_a_dry_run_shares_the_accepted_events_among_the_writers(spark, sample_dir):
     steps = records_of(dry_run_database_load(spark, sample_dir))
     inserts = [step["n_rows"] for step in steps if "ON CONFLICT" in step["statement"]]
