@@ -10,7 +10,7 @@ change a table, and a query that overlaps a rewrite must be run again.
 """
 
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
@@ -181,12 +181,13 @@ class ParquetTable:
                 return parts.withColumnRenamed(split_by, "split").hint("rebalance", "part", "split")
             return parts.hint("rebalance", "part")
 
-    def stage(self, arranged: DataFrame, tier: int = 0) -> list[str]:
+    def stage(self, arranged: DataFrame) -> list[str]:
         """Write rows beside the table by their ``part``, and return their future folders.
 
         Rows that differ in an extra whole number called ``split`` share no file.
         """
-        write, aside = f"{tier}-{uuid.uuid4().hex[:16]}", self.swaps.aside
+        # The prefix keeps readers from taking the id for a number.
+        write, aside = f"0-{uuid.uuid4().hex[:16]}", self.swaps.aside
         levels = [name for name in ("part", "split") if name in arranged.columns]
         with overridden(arranged.sparkSession, WRITE_SETTINGS):
             ordered = arranged.sortWithinPartitions(*levels, *self.sort_by)
@@ -243,8 +244,7 @@ class ParquetTable:
 class ChangeTable(ParquetTable):
     """A table that is only appended to, and whose rows ``fold`` adds up to the current state.
 
-    Whenever a partition has ``FAN_IN`` folders of one tier, they are folded into one of the next.
-    A row is thus rewritten only a logarithmic number of times, and a read opens few files.
+    After every ``FAN_IN`` batches, one job folds the changes, so a read opens few files.
     """
 
     ANY_VALUE = "0"
@@ -262,14 +262,14 @@ class ChangeTable(ParquetTable):
         super().__init__(spark, path, schema, partition_by, sort_by)
         self.fold = fold
 
-    def tidy(self, partitions: Collection[str]) -> None:
-        """Fold the full tiers of these partitions."""
-        tiers = defaultdict(list)
-        for name in self.folders(partitions):
-            tiers[partition_of(name), int(name.rpartition("=")[2].partition("-")[0])].append(name)
-        for (_, tier), names in tiers.items():
-            if len(names) >= self.FAN_IN:
-                self.commit(self.stage(self.arranged(self.fold(self.read(names))), tier + 1), names)
+    def tidy(self, batch: Batch) -> None:
+        """If it is this batch's turn, fold all partitions that have more than one folder."""
+        if (batch.number + 1) % self.FAN_IN:
+            return
+        folders = self.folders()
+        n_folders = Counter(map(partition_of, folders))
+        scattered = [name for name in folders if n_folders[partition_of(name)] > 1]
+        self.rewrite(self.fold(self.read(scattered)), scattered)
 
 
 def partition_of(folder: str) -> str:

@@ -15,7 +15,7 @@ from eventdock.functions.times import DAY, MICROS_PER_SECOND, shifted, slot_numb
 from eventdock.operators.skew import MAX_BROADCAST_ROWS
 from eventdock.operators.visits import VISIT_GAP, slot_pieces, with_visit_start
 from eventdock.schema import STORED_TYPES, TRIGGER_SECONDS
-from eventdock.sources.parquet_table import ChangeTable, partition_of
+from eventdock.sources.parquet_table import ChangeTable
 from eventdock.sources.target import Batch
 from eventdock.streaming.queries import Running, write_batches
 
@@ -76,9 +76,9 @@ class AbandonedVisits:
             withdrawn = old.withColumn("change", -F.col("change"))
             self.visits.write(_net(_extended(old, events).unionByName(withdrawn)), batch=batch)
         self._newest = max(before, newest)
-        added = self.abandoned.write(self._report(batch, before, self._newest), batch=batch)
-        self.visits.tidy(set(map(str, days)))
-        self.abandoned.tidy(set(map(partition_of, added)))
+        self.abandoned.write(self._report(batch, before, self._newest), batch=batch)
+        self.visits.tidy(batch)
+        self.abandoned.tidy(batch)
 
     def _report(self, batch: Batch, before: int, now: int) -> DataFrame:
         """The batch's changes to visits that were closed already, and the visits that it closes."""

@@ -149,7 +149,7 @@ class UserTotals(ChangeTable):
         )
         if not self.has(batch):
             self.write(changes, batch=batch)
-        self.tidy(["0"])
+        self.tidy(batch)
 
     def _added_up(self, changes: DataFrame) -> DataFrame:
         extremes = F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest")
