@@ -34,9 +34,9 @@ FRAGMENTS = [
 ]
 
 
-def brute_force(text, rules=DEFAULT_RULES):
+def brute_force(text, rules=DEFAULT_RULES, whole=()):
     spans = [
-        (match.start(rule.group), rank, match.end(), rule.kind)
+        (match.start(0 if rule.kind in whole else rule.group), rank, match.end(), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -123,7 +123,8 @@ def test_a_query_never_rules_out_a_match(pattern, data):
 def test_the_job_digests_the_basic_kinds(spark, sample_dir):
     found = by_id(jobs.secret_spans(spark, sample_dir))
     for doc in read_dataset(sample_dir, "documents"):
-        spans = ["{kind}:{start}:{end}".format(**span) for span in brute_force(doc["text"])]
+        expected = brute_force(doc["text"], whole=["assign"])
+        spans = ["{kind}:{start}:{end}".format(**span) for span in expected]
         basic = [span for span in spans if span.startswith(("assign", "access", "hex"))]
         assert found.pop(doc["doc_id"]) == {
             "doc_id": doc["doc_id"],
@@ -132,3 +133,11 @@ def test_the_job_digests_the_basic_kinds(spark, sample_dir):
             "spans": ",".join(spans),
         }
     assert not found
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀token = "{HEX}"', "password = 1234567", "a Secret:12345678"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_spans(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    spans = ["assign:1:42,hex:10:42", "", "assign:2:17"]
+    assert rows_of(found) == [(n, s, sha256(s.encode()).hexdigest()) for n, s in enumerate(spans)]
