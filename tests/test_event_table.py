@@ -353,3 +353,13 @@ def test_an_interrupted_erasure_can_be_repeated_and_leaves_no_trace(spark, event
     )
     assert ids(every_file) == ["elsewhere", *["stays"] * 3]
     assert table.folders(["2025-03-31"]) == untouched
+
+
+def test_compaction_gives_each_new_file_a_task_of_its_own(table, events):
+    for n in range(3):
+        table.write(events(*(event(f"{n}-{m}", event_time=at(days=m % 8)) for m in range(160))))
+    rows = rows_of(table.read())
+    compact(table, max(row["n_bytes"] for row in records_of(file_counts(table))) // 2 + 1)
+    tasks = [path.name.split("-")[1] for path in Path(table.path).rglob("part-*.parquet")]
+    assert len(set(tasks)) == len(tasks) == 16
+    assert rows_of(table.read()) == rows
