@@ -58,14 +58,13 @@ class DryRunTable(DatabaseTable):
         """A new database has no table."""
         return False
 
-    def _append(self, rows: DataFrame, table: str) -> int:
+    def _append(self, rows: DataFrame, table: str, n_rows: int) -> int:
         events = rows.select("event_id", F.unix_micros("event_time").alias("micros"))
         if self._events is not None:
             events = self._events.unionByName(events.join(self._events, "event_id", "anti"))
         self._events = written(events, new_run_folder(self.spark, "dry_run"))
         self._answers, self._asked = {}, set()
 
-        n_rows = rows.count()
         columns, marks = '", "'.join(rows.columns), ", ".join("?" * len(rows.columns))
         self.execute(f'INSERT INTO {table} ("{columns}") VALUES ({marks})', n_rows)
         self.execute(f"SELECT COUNT(*) FROM {table}")

@@ -206,3 +206,36 @@ def test_a_dry_run_shares_the_accepted_events_among_the_writers(spark, sample_di
     assert len(inserts) == 4
     assert sum(inserts) == run_sql(ACCEPT_EVENTS_SQL, sample_dir).num_rows
     assert sum(step["phase"] == "read" for step in steps) > 8
+
+
+def test_a_dry_run_does_not_funnel_its_rows_through_the_writers(spark, monkeypatch):
+    table, tasks = DryRunTable(spark, DatabaseSettings("jdbc:postgresql:", writers=2)), []
+    append = table._append
+
+    def recording(rows, *more):
+        tasks.append(rows.rdd.getNumPartitions())
+        return append(rows, *more)
+
+    monkeypatch.setattr(table, "_append", recording)
+    events = frame(spark, "stored_events", [event(f"e{n}") for n in range(60)]).repartition(12)
+    assert table.store(events, Batch("w", 0)) == Receipt(60, 60.0)
+    assert tasks == [12]
+
+
+def test_many_rows_reach_the_database_in_bounded_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("eventdock.sources.database.ROWS_PER_TASK", 25)
+    jdbc, writes = DataFrameWriter.jdbc, []
+
+    def recording(writer, *more):
+        tasks = writer._df.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        writes.append([size for _, size in rows_of(tasks)])
+        jdbc(writer, *more)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", recording)
+    rows = [event(f"e{n:03d}", event_time=at(microseconds=n)) for n in range(300)]
+    assert store(table, 0, *rows).rows == 300
+    copy = DatabaseTable(spark, replace(table.settings, table="copied"))
+    copy.restore(frame(spark, "stored_events", rows))
+    assert records_of(table.read()) == records_of(copy.read()) == rows
+    assert list(map(len, writes)) == [4] * 6
+    assert max(map(max, writes)) <= 50
