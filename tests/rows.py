@@ -105,6 +105,15 @@ def land(folder: Path, name: str, *deliveries: dict) -> Path:
     return draft.rename(folder / f"{name}.csv")
 
 
+def archived_files(n_files: int, records: int = 1) -> list[dict]:
+    """Rows of ``landing_files`` that land a minute apart, each with events of its own."""
+
+    def body(n: int) -> str:
+        return "\n".join([HEADER, *(csv_line(delivery(f"e{n}-{m}")) for m in range(records))])
+
+    return [{"file_name": f"{n}.csv", "landed_at": at(n), "body": body(n)} for n in range(n_files)]
+
+
 def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
     """Rows with the columns of a dataset, or of a schema written out."""
     fields = (column.split(" ") for column in SCHEMAS.get(schema, schema).split(", "))

@@ -20,9 +20,9 @@ from eventdock.sources.scratch_database import scratch_table
 from eventdock.sources.target import Batch, Receipt
 from eventdock.streaming.load import LoadSettings, reset_load, run_load, start_load
 from eventdock.streaming.queries import BACK_TO_BACK, UNTIL_DRAINED, Running, write_batches
-from eventdock.streaming.replay import Replay, even_cuts
+from eventdock.streaming.replay import Replay, even_cuts, replay_files
 from tests.compare import assert_same, records_of, rows_of, run_sql
-from tests.rows import at, delivery, event, frame, land
+from tests.rows import archived_files, at, delivery, event, frame, land
 
 
 class Site:
@@ -284,3 +284,38 @@ def test_waves_stay_bounded_as_the_input_grows(spark, monkeypatch):
         bounds = [0, *even_cuts(rows), n_rows]
         assert len(bounds) - 1 == n_waves
         assert max(end - start for start, end in zip(bounds, bounds[1:])) <= wave + 2
+
+
+def test_a_replay_keeps_one_wave_of_files_in_the_watched_folder(spark, site, tmp_path):
+    files = frame(spark, "landing_files", archived_files(12))
+    replay, listed = replay_files(files, str(tmp_path / "replay")), []
+    settings = replace(site.settings, trigger_seconds=BACK_TO_BACK)
+
+    def note_files(batch):
+        listed.extend(path.name for path in Path(replay.watched).rglob("*.csv"))
+
+    replay.play(lambda stream: start_load(stream, site.table, settings, note_files))
+    assert len(listed) == len(set(listed)) == 12
+    assert site.stored() == sorted(f"e{n}-0" for n in range(12))
+    replay.rewind()
+    assert replay.waiting == [0, 1, 2]
+    assert len(list((tmp_path / "replay" / "waiting").rglob("*.csv"))) == 12
+
+
+@pytest.mark.parametrize("records, n_waves", [(39, 4), (99, 10)])
+def test_waves_of_files_are_sized_by_their_lines(spark, tmp_path, monkeypatch, records, n_waves):
+    monkeypatch.setattr("eventdock.streaming.replay.ROWS_PER_CORE", 200)
+    rows = archived_files(20 * spark.sparkContext.defaultParallelism, records)
+    assert len(replay_files(frame(spark, "landing_files", rows), str(tmp_path)).waiting) == n_waves
+
+
+@pytest.mark.parametrize("small_file_bytes, n_sources", [(10_000, 1), (100, 2)])
+def test_a_replay_has_a_source_for_large_files_only_if_there_are_any(
+    spark, site, tmp_path, monkeypatch, small_file_bytes, n_sources
+):
+    monkeypatch.setattr("eventdock.sources.landing.SMALL_FILE_BYTES", small_file_bytes)
+    files = frame(spark, "landing_files", archived_files(2))
+    replay = replay_files(files, str(tmp_path / "replay"), min_waves=1)
+    replay.play(lambda stream: start_load(stream, site.table, site.settings))
+    assert site.stored() == ["e0-0", "e1-0"]
+    assert len(os.listdir(f"{site.settings.checkpoint_dir}/table/sources")) == n_sources
