@@ -85,7 +85,7 @@ class LoadMonitor:
         self._log = Folder(load.spark, health_dir)
         self._log.create()
         self._table = Intake(load.queries["table"])
-        self._quarantine_files = 0
+        self._files_landed = self._files_cleared = self._quarantine_files = 0
         self._quarantine_moved = time.time()
         self._run_id, self._samples = uuid.uuid4().hex, 0
 
@@ -105,15 +105,23 @@ class LoadMonitor:
                 logger.warning("%s with %d files waiting", ", ".join(alarms), latest.backlog_files)
         return running
 
+    def note_cleared(self) -> None:
+        """Keep counting the files of the last sample as landed, now that they have been moved away.
+
+        Later samples then list only the files that have landed since.
+        """
+        self._files_cleared = self._files_landed
+
     def sample(self) -> str:
         """Record the backlog now and the work done since the last sample. Returns the file."""
         records_before = self._table.records
         durations = self._table.catch_up()
-        landed, backlog, quarantine_backlog = (
+        listed, backlog, quarantine_backlog = (
             list_landing(self._spark, self._input_dir, **self._load.checkpoints)
             .agg(F.count("*"), F.count_if(~F.col("table")), F.count_if(~F.col("quarantine")))
             .first()
         )
+        landed = self._files_landed = self._files_cleared + listed
         now = time.time()
         if not quarantine_backlog or landed - quarantine_backlog != self._quarantine_files:
             self._quarantine_files, self._quarantine_moved = landed - quarantine_backlog, now
