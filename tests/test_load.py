@@ -12,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 
 from eventdock.plans import feed, loads
 from eventdock.reports.loader_health import reconcile
+from eventdock.session import overridden
 from eventdock.sources.event_table import EventTable
 from eventdock.sources.landing import stream_landing
 from eventdock.sources.metrics_log import MetricsLog
 from eventdock.sources.quarantine import append_rejected, read_quarantine
 from eventdock.sources.scratch_database import scratch_table
 from eventdock.sources.target import Batch, Receipt
+from eventdock.streaming.drills import load_replay
 from eventdock.streaming.load import LoadSettings, reset_load, run_load, start_load
 from eventdock.streaming.queries import BACK_TO_BACK, UNTIL_DRAINED, Running, write_batches
-from eventdock.streaming.replay import Replay, even_cuts, replay_files
+from eventdock.streaming.replay import Replay, even_cuts, replay_files, replay_rows
 from tests.compare import assert_same, records_of, rows_of, run_sql
 from tests.rows import archived_files, at, delivery, event, frame, land
 
@@ -319,3 +321,30 @@ def test_a_replay_has_a_source_for_large_files_only_if_there_are_any(
     replay.play(lambda stream: start_load(stream, site.table, site.settings))
     assert site.stored() == ["e0-0", "e1-0"]
     assert len(os.listdir(f"{site.settings.checkpoint_dir}/table/sources")) == n_sources
+
+
+def test_the_table_branch_reads_each_row_of_a_parquet_feed_once(spark, site, tmp_path):
+    rows = frame(spark, "raw_events", [delivery(name, row_id=n) for n, name in enumerate("abac")])
+    replay = replay_rows(rows, str(tmp_path / "replay"), cuts=[])
+    replay.land_next()
+    with start_load(replay.stream(), site.table, site.settings) as load:
+        load.wait()
+    assert sum(progress.numInputRows for progress in load.queries["table"].recentProgress) == 4
+    assert site.stored() == ["a", "b", "c"]
+
+
+def test_a_wave_from_one_task_can_be_read_by_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventdock.streaming.replay.ROWS_PER_CORE", 40)
+    rows = spark.range(80, numPartitions=1).selectExpr("timestamp_micros(id) AS landed_at")
+    replay_rows(rows, str(tmp_path), cuts=[])
+    files = spark.read.parquet(str(tmp_path / "waiting")).groupBy("_metadata.file_name").count()
+    assert [size for _, size in rows_of(files)] == [10] * 8
+
+
+def test_a_replayed_load_has_no_more_state_partitions_than_cores(spark, site, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    replay = replay_rows(frame(spark, "raw_events", [delivery("a")]), str(tmp_path / "replay"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        load_replay(replay, site.table, site.settings)
+    assert len(list(Path(site.settings.checkpoint_dir).glob("table/state/0/[0-9]*"))) == cores
+    assert site.stored() == ["a"]
